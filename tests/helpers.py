@@ -1,6 +1,7 @@
 """Building input tables, reading outputs back and comparing results."""
 
 import csv
+import io
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -78,6 +79,12 @@ def csv_rows(folder):
     return rows
 
 
+def fully_quoted(rows):
+    text = io.StringIO()
+    csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(rows)
+    return text.getvalue()
+
+
 def text_lines(folder):
     texts = (path.read_text("utf-8") for path in sorted(Path(folder).glob("part-*")))
     return [line for text in texts for line in text.split("\n") if line]

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_payload(body: Column, schema: str) -> Column:
     """Read a JSON body as a struct of ``payload``, in the declared schema, and ``readable``.
@@ -17,7 +19,10 @@ def parse_payload(body: Column, schema: str) -> Column:
     # Spark stops reading after the first value, so the envelope makes trailing text an error.
     envelope = F.concat(F.lit('{"payload":'), body, F.lit(',"readable":true}'))
     declared = f"struct<payload: {schema}, readable: boolean>"
-    return F.try_variant_get(F.try_parse_json(envelope), "$", declared)
+    parsed = F.try_variant_get(F.try_parse_json(envelope), "$", declared)
+    # That parser refuses an object that repeats a key, although it is valid JSON.
+    is_valid = F.from_json(envelope, "readable boolean", _STRICT)["readable"]
+    return F.coalesce(parsed, F.when(is_valid, F.from_json(envelope, declared, _STRICT)))
 
 
 def json_record(fields: Mapping[str, Column]) -> Column:

@@ -13,7 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.runtime import materialize, small_frame
+from titlemill.runtime import broadcast_if_small, materialize, small_frame
+
+MAX_BROADCAST_PIECES = 100_000
 
 Order = Sequence[Column | str]
 
@@ -38,7 +40,7 @@ def _pieces(placed: DataFrame, group: Sequence[str]) -> DataFrame:
 def _ranked(placed: DataFrame, pieces: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return (
         placed.withColumn("_piece", F.struct("_range", *group))
-        .join(pieces.drop(*group), "_piece")
+        .join(broadcast_if_small(pieces.drop(*group), MAX_BROADCAST_PIECES), "_piece")
         .withColumn(name, F.col("_place") + F.col("_offset"))
         .drop("_piece", "_range", "_place", "_offset")
     )

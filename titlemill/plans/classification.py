@@ -23,6 +23,16 @@ from titlemill.sources.formats import write_csv, write_table
 from titlemill.sources.tables import read_table, read_tables
 from titlemill.tracking import Experiment, Run
 
+__all__ = [
+    "classification_scores",
+    "classify_papers_by_text",
+    "confusion_matrix",
+    "forest_feature_importance",
+    "forest_grid_search",
+    "forest_train_predict",
+    "split_train_test",
+]
+
 GRID_TREES = (10, 50, 100)
 GRID_DEPTHS = (None, 5, 10)
 EMBEDDING_FEATURES = tuple(f"embedding (dim {dim})" for dim in range(DIMENSION))

@@ -15,6 +15,16 @@ from titlemill.runtime import materialize, output_folder, spread
 from titlemill.sources.formats import HEADERS, write_csv
 from titlemill.sources.tables import read_as_stored, read_tables
 
+__all__ = [
+    "clean_authors",
+    "clean_metadata",
+    "clean_text_by_language",
+    "clean_titles",
+    "title_records_json",
+    "title_tokens",
+    "token_lemmas",
+]
+
 
 def _clean_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None, corpus: Corpus, language: str

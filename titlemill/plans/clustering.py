@@ -24,6 +24,15 @@ from titlemill.sources.formats import write_csv, write_table
 from titlemill.sources.tables import read_table, table_path
 from titlemill.tracking import Experiment, Run
 
+__all__ = [
+    "cluster_titles",
+    "compare_corpus_clusterings",
+    "k_sweep_scores",
+    "kmeans_embeddings",
+    "silhouette_euclidean",
+    "silhouette_squared",
+]
+
 SAMPLE_TITLES = 5
 
 

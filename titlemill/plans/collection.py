@@ -14,6 +14,19 @@ from titlemill.sources.search_pages import HIT_FIELDS, HTTP_OK
 from titlemill.sources.tables import read_table, read_tables
 from titlemill.tracking import Experiment
 
+__all__ = [
+    "collect_html_titles",
+    "collect_json_titles",
+    "collect_paper_metadata",
+    "page_outcomes",
+    "page_plan",
+    "pages_to_resume",
+    "paper_id_batches",
+    "paper_id_union",
+    "query_list",
+    "unresolved_paper_ids",
+]
+
 EXCERPT_LENGTH = 500
 
 

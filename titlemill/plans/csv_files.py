@@ -5,6 +5,9 @@ They read the ``csv_files`` table or, given ``csv_path``, the files at that path
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,12 @@ from titlemill.operators.cleaning import CLEANED_COLUMNS, add_cleaned
 from titlemill.plans.corpora import prepare_cleaner
 from titlemill.runtime import concurrently, materialize, output_folder
 from titlemill.sources import csv_text
-from titlemill.sources.formats import HEADERS, write_csv, write_lines, write_table
+from titlemill.sources.formats import HEADERS, quoted, write_csv, write_lines, write_table
 from titlemill.sources.tables import read_table
 from titlemill.tracking import Experiment
 
+__all__ = ["clean_csv_files", "csv_header_check", "csv_to_json", "load_csv_files"]
+
 _KEYS = ("file_id", "rec_no")
 
 
@@ -55,24 +60,45 @@ def load_csv_files(
     )[0]
 
 
-def _output_layout() -> Column:
-    """The cleaned columns that a file's header allows."""
-    allowed = [
-        F.when(csv_text.has_column(name.removeprefix("cleaned_")), name) for name in CLEANED_COLUMNS
-    ]
+def _allowed_fields(field: Callable[[str], Column]) -> Column:
+    """One field for each cleaned column that the file's header allows, joined by commas."""
+    allowed = (
+        F.when(csv_text.has_column(name.removeprefix("cleaned_")), field(name))
+        for name in CLEANED_COLUMNS
+    )
     return F.concat_ws(",", *allowed)
 
 
-def _write_by_layout(cleaned: DataFrame, folder: str) -> int:
-    """Write one CSV folder per combination of optional columns; return the number of records."""
+def _output_name() -> Column:
+    name = F.col("file_name")
+    return F.concat(file_stem(name), F.lit("_cleaned"), file_extension(name)).alias("output_name")
+
+
+def _write_by_layout(cleaned: DataFrame, folder: str) -> None:
+    layout = _allowed_fields(F.lit)
+
+    def write(listed: str) -> None:
+        columns = listed.split(",")
+        rows = cleaned.where(layout == listed).select(*columns, _output_name(), *_KEYS)
+        write_csv(rows, f"{folder}/{'-'.join(map(HEADERS.get, columns))}", quote_all=True)
+
     # Five optional columns allow at most 32 layouts, however many files there are.
-    layouts = dict(cleaned.groupBy("layout").count().collect())
-    for layout in layouts:
-        columns = layout.split(",")
-        rows = cleaned.where(F.col("layout") == layout).select(*columns, "output_name", *_KEYS)
-        name = "-".join(HEADERS[column] for column in columns)
-        write_csv(rows, f"{folder}/{name}", quote_all=True)
-    return sum(layouts.values())
+    found = cleaned.select(layout).distinct().collect()
+    # Writing no rows first replaces the whole folder, with any layout of an earlier run.
+    write_lines(cleaned.select("title", "file_id").limit(0), folder, "file_id")
+    concurrently(cleaned.sparkSession, *(partial(write, listed) for (listed,) in found))
+
+
+def _write_per_file(cleaned: DataFrame, headers: DataFrame, folder: str) -> None:
+    def lines(rows: DataFrame, field: Callable[[str], Column]) -> DataFrame:
+        line = _allowed_fields(lambda name: quoted(field(name)))
+        return rows.select(*_KEYS, _output_name(), line.alias("line"))
+
+    first_lines = lines(headers, lambda name: F.lit(HEADERS[name]))
+    all_lines = first_lines.unionByName(lines(cleaned, lambda name: F.col(name).cast("string")))
+    # A file arrived as a single value, so its lines fit one task.
+    in_order = all_lines.repartition("file_id").sortWithinPartitions("output_name", *_KEYS)
+    write_lines(in_order.drop("rec_no"), folder, "output_name", "file_id")
 
 
 def clean_csv_files(
@@ -82,9 +108,14 @@ def clean_csv_files(
     *,
     csv_path: str | None = None,
     language: str = "english",
+    per_file: bool = False,
 ) -> DataFrame:
     """Check, clean and rewrite CSV files, every field quoted.
 
+    So that millions of small inputs do not become millions of small outputs, ``cleaned`` gets one
+    CSV folder per combination of optional columns, whose last three columns trace each record to
+    its file. With ``per_file`` it gets one file per input instead, with the records in order.
+
     Files without Title or Authors go to ``rejects`` and do not stop the others.
     ``absent_columns`` lists the optional columns that each file lacks.
     """
@@ -93,31 +124,30 @@ def clean_csv_files(
         lambda: materialize(_split_input(spark, data_dir, csv_path)),
         lambda: prepare_cleaner(spark, data_dir, language=language),
     )
-    name = F.col("file_name")
-    described = {
-        "output_name": F.concat(file_stem(name), F.lit("_cleaned"), file_extension(name)),
-        "cleaned_abstract": F.when(csv_text.has_column("abstract"), F.col("cleaned_abstract")),
-        "layout": _output_layout(),
-    }
-    cleaned = add_cleaned(csv_text.typed_records(records), _KEYS, cleaner).withColumns(described)
-    cleaned = materialize(cleaned.select(*_KEYS, "output_name", "layout", *CLEANED_COLUMNS))
-    absent = records.where(~csv_text.is_data() & csv_text.is_accepted()).select(
-        "file_id",
-        "file_name",
-        F.explode(csv_text.absent_headers(csv_text.OPTIONAL_COLUMNS)).alias("column"),
-    )
+    cleaned = add_cleaned(csv_text.typed_records(records), _KEYS, cleaner)
+    cleaned = materialize(cleaned.drop("abstract"))
+    headers = records.where(~csv_text.is_data() & csv_text.is_accepted())
+    absent = F.explode(csv_text.absent_headers(csv_text.OPTIONAL_COLUMNS)).alias("column")
+    absent_columns = headers.select("file_id", "file_name", absent)
+    write_cleaned = partial(_write_per_file, headers=headers) if per_file else _write_by_layout
     folder = output_folder(spark, output_dir, "clean_csv")
     with Experiment.start(spark, folder, "cleaning").run("clean_csv_files") as run:
-        n_records, _, _ = concurrently(
+        n_records, *_ = concurrently(
             spark,
-            lambda: _write_by_layout(cleaned, run.artifact("cleaned")),
+            cleaned.count,
+            lambda: write_cleaned(cleaned, folder=run.artifact("cleaned")),
             lambda: write_table(csv_text.rejects(records), run.artifact("rejects")),
-            lambda: write_table(absent, run.artifact("absent_columns")),
+            lambda: write_table(absent_columns, run.artifact("absent_columns")),
         )
         run.params(language=language)
         run.metrics(records_cleaned=n_records)
+    abstract = F.when(csv_text.has_column("abstract"), F.col("cleaned_abstract"))
     return cleaned.select(
-        *_KEYS, "output_name", "cleaned_title", "cleaned_authors", "cleaned_abstract"
+        *_KEYS,
+        _output_name(),
+        "cleaned_title",
+        "cleaned_authors",
+        abstract.alias("cleaned_abstract"),
     )
 
 

@@ -22,6 +22,8 @@ from titlemill.sources.api_answers import PAPER_FIELDS
 from titlemill.sources.tables import read_table
 from titlemill.tracking import Experiment
 
+__all__ = ["corpus_end_to_end"]
+
 logger = logging.getLogger(__name__)
 
 _KEYS = ("source_id", "item_key")

@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.operators import polled_metrics, request_metrics
 from titlemill.sources.tables import read_table, read_tables
 
+__all__ = [
+    "bucket_rate",
+    "counter_rate",
+    "dashboard_snapshot",
+    "duration_histogram",
+    "duration_quantiles",
+    "late_request_events",
+    "request_counters",
+    "run_totals",
+    "status_rate",
+    "status_totals_over_time",
+]
+
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current values of the panels for durations, request rates, statuses and last scrape."""

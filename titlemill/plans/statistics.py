@@ -17,6 +17,22 @@ from titlemill.runtime import concurrently, materialize, output_folder, spread
 from titlemill.sources.formats import write_table
 from titlemill.sources.tables import read_table, read_tables, require_tables
 
+__all__ = [
+    "approx_corpus_profile",
+    "approx_frequent_terms",
+    "author_paper_counts",
+    "combined_corpus",
+    "content_ngrams",
+    "corpus_profile",
+    "duplicate_titles",
+    "match_titles_to_metadata",
+    "query_yield",
+    "term_frequency",
+    "title_collocations",
+    "token_length_stats",
+    "word_cloud_weights",
+]
+
 COMBINED_COLUMNS = (
     "corpus",
     "source_id",

@@ -19,6 +19,20 @@ from titlemill.sources.formats import write_csv, write_table
 from titlemill.sources.tables import read_table, read_tables, require_tables
 from titlemill.tracking import Experiment
 
+__all__ = [
+    "assign_new_papers",
+    "titles_by_topic",
+    "topic_centroids",
+    "topic_distribution",
+    "topic_info",
+    "topic_map",
+    "topic_merge",
+    "topic_probabilities",
+    "topic_share_by_year",
+    "topic_similarity",
+    "topic_term_weights",
+]
+
 ALL_TOPICS = "all"
 MERGE_COSINE = 0.35
 

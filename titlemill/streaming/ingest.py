@@ -16,6 +16,14 @@ from titlemill.sources import api_answers, files, search_pages
 from titlemill.sources.tables import read_tables
 from titlemill.streaming.sinks import Pace, append_to_table, keep_table_current
 
+__all__ = [
+    "stream_clean_metadata",
+    "stream_collect_titles",
+    "stream_distinct_titles",
+    "stream_paper_catalog",
+    "stream_title_topics",
+]
+
 ENCODER_BATCH_SIZE = 256
 
 

@@ -12,6 +12,14 @@ from titlemill.operators import request_metrics, run_log
 from titlemill.runtime import output_folder
 from titlemill.streaming.sinks import Pace, keep_table_current
 
+__all__ = [
+    "stream_bucket_rate",
+    "stream_duration_histogram",
+    "stream_request_counters",
+    "stream_run_log",
+    "stream_status_rate",
+]
+
 
 def stream_request_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
