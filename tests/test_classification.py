@@ -92,7 +92,11 @@ def test_grid_agrees_with_the_report_on_its_own_log(spark, medium_dir, tmp_path)
     assert list(report.run_name) == list(found.run_name)
     assert list(report.f1_score) == list(found.weighted_f1)
     assert set(report.max_depth) == {"None", "5", "10"}
-    assert len(list(tmp_path.glob("*/rf_*/model/trees"))) == 9
+    for trial in found.itertuples():
+        [folder] = tmp_path.glob(f"*/{trial.run_name}/model")
+        groves = Forest.load(spark, str(folder)).groves
+        assert sum(grove.getNumTrees for grove in groves) == trial.n_estimators
+        assert len({grove.getSeed() for grove in groves}) == len(groves)
 
 
 def test_importance_goes_to_the_cell_that_decides(spark, tmp_path):

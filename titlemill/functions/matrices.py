@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
 # Intermediate matrices of this many cells still fit a processor cache.
-SLAB_CELLS = 1 << 19
+SLAB_CELLS = 1 << 17
+BLOCK_COLUMNS = 256
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -67,7 +69,40 @@ def moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def sum_by_group(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the rows of ``values`` for each group from 0 to ``n_groups - 1``."""
-    totals = np.zeros((n_groups, values.shape[1]))
-    for rows in slabs(len(values), n_groups):
-        totals += (groups[rows] == np.arange(n_groups)[:, None]).astype(np.float64) @ values[rows]
-    return totals
+    if n_groups < values.shape[1]:
+        return (groups == np.arange(n_groups)[:, None]).astype(np.float64) @ values
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
+
+
+def _gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """Shared rows and dot product of each two columns, for sparse cells in the order of rows."""
+    rows = np.unique(rows, return_inverse=True)[1]
+    products = np.zeros((2, width, width))
+    for slab in slabs(rows.max(initial=-1) + 1, width):
+        cells = slice(*np.searchsorted(rows, [slab.start, slab.stop]))
+        filled, dense = np.zeros((2, slab.stop - slab.start, width))
+        places = rows[cells] - slab.start, columns[cells]
+        filled[places], dense[places] = 1, values[cells]
+        products += filled.T @ filled, dense.T @ dense
+    return products
+
+
+def column_products(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, block: int = BLOCK_COLUMNS
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For columns ``a <= b`` of a sparse matrix that share rows: a, b, how many, and their dot.
+
+    Two blocks of columns are multiplied at a time, so that the matrix may have any width.
+    """
+    names, columns = np.unique(columns, return_inverse=True)
+    yield names, names, np.bincount(columns), np.bincount(columns, values**2).astype(np.float64)
+    in_order = np.argsort(rows, kind="stable")
+    blocks = columns[in_order] // block
+    for first, second in combinations_with_replacement(np.unique(blocks), 2):
+        cells = in_order[(blocks == first) | (blocks == second)]
+        cells = cells[np.bincount(rows[cells])[rows[cells]] > 1]
+        used, places = np.unique(columns[cells], return_inverse=True)
+        shared, dots = _gram(rows[cells], places, values[cells], len(used))
+        is_wanted = (used // block == first)[:, None] & (used // block == second)
+        a, b = np.nonzero(np.triu(shared * is_wanted, 1))
+        yield names[used[a]], names[used[b]], shared[a, b].astype(np.int64), dots[a, b]

@@ -16,13 +16,21 @@ def parse_payload(body: Column, schema: str) -> Column:
     The struct is null unless the whole body is valid JSON. A value of an unexpected type becomes
     null alone and leaves its siblings intact.
     """
-    # Spark stops reading after the first value, so the envelope makes trailing text an error.
-    envelope = F.concat(F.lit('{"payload":'), body, F.lit(',"readable":true}'))
-    declared = f"struct<payload: {schema}, readable: boolean>"
+    # Spark stops reading after the first value. In an envelope, trailing text shows: as an error,
+    # as a second value, or as an envelope that ends early.
+    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
+    declared = f"struct<values: array<{schema}>, complete: boolean>"
     parsed = F.try_variant_get(F.try_parse_json(envelope), "$", declared)
     # That parser refuses an object that repeats a key, although it is valid JSON.
-    is_valid = F.from_json(envelope, "readable boolean", _STRICT)["readable"]
-    return F.coalesce(parsed, F.when(is_valid, F.from_json(envelope, declared, _STRICT)))
+    is_valid = F.from_json(envelope, "complete boolean", _STRICT)["complete"]
+    parsed = F.coalesce(parsed, F.when(is_valid, F.from_json(envelope, declared, _STRICT)))
+
+    def unwrap(read: Column) -> Column:
+        content = F.struct(read["values"][0].alias("payload"), F.lit(True).alias("readable"))
+        return F.when(read["complete"] & (F.size(read["values"]) == 1), content)
+
+    # As the argument of a lambda, the body is parsed once however often it is referred to.
+    return F.get(F.transform(F.array(parsed), unwrap), 0)
 
 
 def json_record(fields: Mapping[str, Column]) -> Column:

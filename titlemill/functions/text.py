@@ -27,13 +27,18 @@ def strip_spaces(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """The text trimmed, with each run of white space made one blank."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # A lone blank does not match, which spares nearly all replacements.
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s++|(?<! ))", " "))
+
+
+def has_title(title: Column) -> Column:
+    """Whether the title is neither a missing marker nor only white space."""
+    return null_if_missing(title).rlike(r"(?U)\S")
 
 
 def title_key(title: Column) -> Column:
     """What spellings of one title share, case and spacing aside; null without a title."""
-    present = null_if_missing(title).rlike(r"(?U)\S")
-    return F.when(present, squeeze_spaces(F.lower(title)))
+    return F.when(has_title(title), squeeze_spaces(F.lower(title)))
 
 
 def clean_byline(byline: Column, *, strict: bool = False) -> Column:

@@ -24,15 +24,18 @@ _STANDALONE_RULES = (
     r"(?<=\p{L}{2,4})\.(?=\s++\p{Lu})",
 )
 # The lookahead lets the matcher pass over ordinary characters without trying every rule.
-_STANDALONE = rf"(?U)(?=[^\w])(?:{'|'.join(_STANDALONE_RULES)})"
-_CONTRACTION = r"(?U)(?<=\S)(?:n't|'(?:s|m|re|ve|ll|d))(?!\S)"
+_STANDALONE_OR_SPACE = rf"(?![\w ])(?U:({'|'.join(_STANDALONE_RULES)})|\s)"
+_CONTRACTION = r"(?<=[^ ])(?:n't|'(?:s|m|re|ve|ll|d))(?![^ ])"
 
-_TERM = r"[\p{L}\p{N}_]{2,}"
-_CLOUD_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+_LETTER = r"[\p{L}\p{N}_]"
+_TERM = rf"{_LETTER}{{2,}}+"
+_WORD_END = rf"(?:'s)?(?!{_LETTER}|')"
+# A bare number matches the first branch, which leaves the group empty.
+_CLOUD_WORD = rf"[0-9]++{_WORD_END}|({_LETTER}++(?:(?!{_WORD_END})'{_LETTER}*+)*+){_WORD_END}"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
 def split_on_spaces(text: Column) -> Column:
@@ -40,17 +43,28 @@ def split_on_spaces(text: Column) -> Column:
     return _matches(or_empty(text), r"(?U)\S+")
 
 
-def word_tokens(text: Column) -> Column:
-    """Lower-case word and punctuation tokens in the Penn Treebank style; none for null.
+def spaced_tokens(text: Column) -> Column:
+    """The text in lower case, with one or more blanks between its Penn Treebank tokens.
 
     Brackets, ellipses, most punctuation and sentence-ending periods stand alone. Double quotes
     turn into opening and closing tokens, and contractions split (``don't`` gives ``do`` and
-    ``n't``). Hyphens, slashes, decimals and initials stay inside their word.
+    ``n't``). Hyphens, slashes, decimals and initials stay inside their word. Null gives ``''``.
     """
-    closed = F.regexp_replace(text, _CLOSING_QUOTE, " '' ")
-    padded = F.regexp_replace(closed, _STANDALONE, " $0 ")
+
+    def rewritten(so_far: Column, needed: str, pattern: str, replacement: str) -> Column:
+        # Most texts lack the needed character, and looking for it is far cheaper than matching.
+        replaced = F.regexp_replace(so_far, pattern, replacement)
+        return F.when(text.contains(needed), replaced).otherwise(so_far)
+
+    closed = rewritten(or_empty(text), '"', _CLOSING_QUOTE, " '' ")
+    padded = F.regexp_replace(closed, _STANDALONE_OR_SPACE, " $1 ")
     opened = F.replace(padded, F.lit('"'), F.lit(" `` "))
-    return split_on_spaces(F.regexp_replace(F.lower(opened), _CONTRACTION, " $0"))
+    return rewritten(F.lower(opened), "'", _CONTRACTION, " $0")
+
+
+def word_tokens(text: Column) -> Column:
+    """The ``spaced_tokens`` of a text as an array; none for null."""
+    return F.array_remove(F.split(spaced_tokens(text), " "), "")
 
 
 def without(words: Column, unwanted: Collection[str]) -> Column:
@@ -65,11 +79,7 @@ def terms(text: Column, stop_words: Collection[str] = ()) -> Column:
 
 def cloud_words(text: Column) -> Column:
     """Lower-case words with their inner apostrophes, less possessive endings and bare numbers."""
-    words = F.transform(
-        _matches(F.lower(or_empty(text)), _CLOUD_WORD),
-        lambda word: F.when(word.endswith("'s"), F.left(word, F.length(word) - 2)).otherwise(word),
-    )
-    return F.filter(words, lambda word: word.rlike("[^0-9]"))
+    return F.array_remove(_matches(F.lower(or_empty(text)), _CLOUD_WORD, 1), "")
 
 
 def bigrams(words: Column) -> Column:

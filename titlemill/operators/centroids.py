@@ -20,8 +20,8 @@ MIN_COSINE = 0.5
 MAX_CENTRES = 200_000
 
 _MODEL_SCHEMA = "topic int, centre array<double>, min_cosine double"
-# Cosines that agree to this many places are a tie, whatever rounding made of them.
-_TIE_PLACES = 13
+# Scores this close are a tie, whatever rounding made of them.
+_TIE_MARGIN = 1e-13
 
 
 def centroid_table(papers: DataFrame) -> DataFrame:
@@ -38,6 +38,10 @@ def centroid_table(papers: DataFrame) -> DataFrame:
     return means.groupBy("topic", "n_papers").agg(centre.alias("centre"))
 
 
+def _first_greatest(scores: np.ndarray) -> np.ndarray:
+    return (scores >= scores.max(axis=1, keepdims=True) - _TIE_MARGIN).argmax(axis=1)
+
+
 def _units_of(vector_array: pa.Array, dimension: int) -> np.ndarray:
     """Unit vectors as a matrix, in which null and zero vectors are zero rows."""
     units = np.zeros((len(vector_array), dimension))
@@ -95,8 +99,7 @@ class CentroidModel:
 
         def match(units: np.ndarray) -> pa.Array:
             cosines, blank = units @ self.centres.T, ~units.any(axis=1)
-            best = cosines.max(axis=1)
-            topics = self.topics[cosines.round(_TIE_PLACES).argmax(axis=1)]
+            best, topics = cosines.max(axis=1), self.topics[_first_greatest(cosines)]
             topics[blank | (best < self.min_cosine)] = OUTLIER
             fields = [pa.array(topics), pa.array(best, mask=blank)]
             return pa.StructArray.from_arrays(fields, ["topic", "cosine"])
@@ -123,7 +126,7 @@ class CentroidModel:
         @F.arrow_udf("shares array<double>, top bigint")
         def weigh(vector_array: pa.Array) -> pa.Array:
             shares = self.memberships(_units_of(vector_array, self.centres.shape[1]))
-            fields = [to_vectors(shares), shares.round(_TIE_PLACES).argmax(axis=1)]
+            fields = [to_vectors(shares), _first_greatest(shares)]
             return pa.StructArray.from_arrays(fields, ["shares", "top"])
 
         others = [column for column in rows.columns if column != vector]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,23 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.missing import null_if_missing, publication_year
 from titlemill.functions.text import clean_byline, or_empty
-from titlemill.functions.tokens import PUNCTUATION, without, word_tokens
+from titlemill.functions.tokens import PUNCTUATION, spaced_tokens, without, word_tokens
 from titlemill.operators import lexicon
 from titlemill.runtime import collect_if_small, concurrently, materialize
 
 MAX_BROADCAST_LEMMAS = 1_000_000
 
 
+def _rewrite_tokens(texts: pa.Array, rewrites: pa.RecordBatch) -> pa.Array:
+    """Replace each listed ``token`` of blank-separated texts by its ``lemma``; null drops it."""
+    lists = pc.split_pattern(texts, " ")
+    found = pc.index_in(lists.values, rewrites["token"])
+    tokens = pc.if_else(found.is_valid(), rewrites["lemma"].take(found), lists.values)
+    kept_before = np.append(0, tokens.is_valid().to_numpy(zero_copy_only=False).cumsum())
+    kept = pa.ListArray.from_arrays(kept_before[lists.offsets.to_numpy()], tokens.drop_null())
+    return pc.binary_join(kept, " ")
+
+
 class TextCleaner:
     """Lower-case tokens, less stop words and lone punctuation, as lemmas joined by blanks.
 
@@ -38,35 +49,36 @@ class TextCleaner:
             lambda: lexicon.stop_words(word_lists, language),
             lambda: collect_if_small(lemmas, max_broadcast),
         )
+        self._dropped = [*self.stop_words, *PUNCTUATION]
         self._lemmas = materialize(lemmas) if collected is None else None
-        self._broadcast = None if collected is None else spark.sparkContext.broadcast(collected)
+        self._rewrites = None
+        if collected is not None:
+            # The first row for a token counts, so a stop word is dropped even if it has a lemma.
+            rows = [pa.table({"token": ["", *self._dropped]}), collected]
+            table = pa.concat_tables(rows, promote_options="permissive").combine_chunks()
+            self._rewrites = spark.sparkContext.broadcast(table.to_batches()[0])
 
     def clean(self, rows: DataFrame, keys: Sequence[str], texts: Mapping[str, Column]) -> DataFrame:
         """Add each of ``texts``, cleaned, under its name. ``keys`` identify a row."""
-        if self._broadcast is not None:
+        if self._rewrites is not None:
             return rows.withColumns({name: self._in_place(text) for name, text in texts.items()})
         cleaned = rows
         for name, text in texts.items():
             cleaned = cleaned.join(self._by_join(rows, keys, text, name), list(keys), "left")
         return cleaned.select(*rows.columns, *(or_empty(F.col(name)).alias(name) for name in texts))
 
-    def _kept_tokens(self, text: Column) -> Column:
-        return without(word_tokens(text), [*self.stop_words, *PUNCTUATION])
-
     def _in_place(self, text: Column) -> Column:
-        broadcast = self._broadcast
+        rewrites = self._rewrites
 
         @F.arrow_udf("string")
-        def join_lemmas(token_lists: pa.Array) -> pa.Array:
-            table = broadcast.value
-            found = pc.index_in(token_lists.values, table["token"].combine_chunks())
-            lemmas = pc.coalesce(table["lemma"].combine_chunks().take(found), token_lists.values)
-            return pc.binary_join(pa.ListArray.from_arrays(token_lists.offsets, lemmas), " ")
+        def rewrite_tokens(texts: pa.Array) -> pa.Array:
+            return _rewrite_tokens(texts, rewrites.value)
 
-        return join_lemmas(self._kept_tokens(text))
+        return rewrite_tokens(spaced_tokens(text))
 
     def _by_join(self, rows: DataFrame, keys: Sequence[str], text: Column, name: str) -> DataFrame:
-        tokens = rows.select(*keys, F.posexplode(self._kept_tokens(text)).alias("pos", "token"))
+        kept = without(word_tokens(text), self._dropped)
+        tokens = rows.select(*keys, F.posexplode(kept).alias("pos", "token"))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "lemma")))["lemma"]
         lemmas = lexicon.with_lemma(tokens, self._lemmas)
         return lemmas.groupBy(*keys).agg(F.array_join(in_order, " ").alias(name))

@@ -100,7 +100,7 @@ def unanswered_ids(wanted: DataFrame, answers: DataFrame) -> DataFrame:
     """The wanted ids that their own run got no answer for, and whether another run did."""
     answered = materialize(answers.select("run_id", "paper_id").distinct())
     unanswered = wanted.join(answered, ["run_id", "paper_id"], "left_anti")
-    known = answered.select("paper_id", F.lit(True).alias("known")).distinct()
-    return lookup(materialize(unanswered), known, "paper_id", row_id="run_id").select(
+    known = materialize(answered.select("paper_id", F.lit(True).alias("known")).distinct())
+    return lookup(unanswered, known, "paper_id", row_id="run_id").select(
         "run_id", "paper_id", F.col("known").isNotNull().alias("answered_elsewhere")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions.tokens import cloud_words
+from titlemill.operators.joins import lookup
 from titlemill.runtime import materialize
 
 MIN_SCORE = 30.0
@@ -31,8 +32,28 @@ def count_successions(texts: DataFrame, column: str, stop_words: Collection[str]
     return materialize(counted.agg(F.count("*").alias("n")))
 
 
-def _word_counts(successions: DataFrame) -> DataFrame:
-    return successions.groupBy(F.col("word1").alias("word")).agg(F.sum("n").alias("n"))
+def _word_counts(successions: DataFrame, *, fold_plurals: bool) -> DataFrame:
+    """Each ``word``, the ``form`` that it counts as, and that form's occurrences ``n``.
+
+    Folding counts a word that ends in a single ``s`` as its shorter form, if that occurs too.
+    """
+    words = successions.groupBy(F.col("word1").alias("word")).agg(F.sum("n").alias("n"))
+    form, n = F.col("word"), F.col("n")
+    if fold_plurals:
+        same_stem = Window.partitionBy(F.regexp_replace("word", r"(?<!s)s\z", ""))
+        form, n = F.min(form).over(same_stem), F.sum(n).over(same_stem)
+    return materialize(words.select("word", form.alias("form"), n.alias("n")))
+
+
+def _form_counts(words: DataFrame) -> DataFrame:
+    return words.where(F.col("word") == F.col("form")).select("form", "n")
+
+
+def _pairs(successions: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs with the ``form1`` and ``form2`` of their words, and those forms' counts."""
+    pairs = successions.where(F.col("word2").isNotNull())
+    pairs = lookup(pairs, words.toDF("word1", "form1", "n1"), "word1", row_id="word2")
+    return lookup(pairs, words.toDF("word2", "form2", "n2"), "word2", row_id="word1")
 
 
 def _log_likelihood(hits: Column, trials: Column, chance: Column) -> Column:
@@ -48,37 +69,21 @@ def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column
     dependent = sum(
         _log_likelihood(hits, trials, F.try_divide(hits, trials)) for hits, trials in cases
     )
-    return F.when((first == total) | (second == total), 0.0).otherwise(2 * (dependent - independent))
+    is_everywhere = (first == total) | (second == total)
+    return F.when(is_everywhere, 0.0).otherwise(2 * (dependent - independent))
 
 
-def collocations(successions: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The pairs whose log-likelihood ``score`` is above ``min_score``."""
-    words = _word_counts(successions)
-    total = successions.agg(F.sum("n")).scalar()
-    score = _likelihood_ratio(F.col("n"), F.col("n1"), F.col("n2"), F.col("total"))
-    return (
-        successions.join(words.toDF("word1", "n1"), "word1")
-        .join(words.toDF("word2", "n2"), "word2")
-        .withColumn("total", total)
-        .select("word1", "word2", "n", score.alias("score"))
-        .where(F.col("score") > min_score)
-    )
+def _above_chance(pairs: DataFrame, words: DataFrame, min_score: float) -> DataFrame:
+    total = F.lit(_form_counts(words).agg(F.sum("n")).first()[0])
+    score = _likelihood_ratio(F.col("n"), F.col("n1"), F.col("n2"), total)
+    return pairs.withColumn("score", score).where(F.col("score") > min_score)
 
 
-def fold_plurals(successions: DataFrame) -> DataFrame:
-    """Count a word ending in a single ``s`` as its shorter form, where that is counted too."""
-    word = F.col("word1")
-    singulars = successions.select(word).where(~word.endswith("s")).distinct()
-    folds = singulars.select(F.concat(word, F.lit("s")), word)
-    folded = (
-        successions.join(folds.toDF("word1", "singular1"), "word1", "left")
-        .join(folds.toDF("word2", "singular2"), "word2", "left")
-        .groupBy(
-            F.coalesce("singular1", "word1").alias("word1"),
-            F.coalesce("singular2", "word2").alias("word2"),
-        )
-    )
-    return materialize(folded.agg(F.sum("n").alias("n")))
+def collocations(successions: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The pairs whose log-likelihood ``score`` is above ``min_score``."""
+    words = _word_counts(successions, fold_plurals=False)
+    scored = _above_chance(_pairs(successions, words), words, min_score)
+    return scored.select("word1", "word2", "n", "score")
 
 
 def cloud_weights(
@@ -88,13 +93,13 @@ def cloud_weights(
 
     The occurrences of a collocation no longer count for its two words.
     """
-    successions = fold_plurals(count_successions(texts, column, stop_words))
-    n = F.col("n")
-    phrase = F.concat_ws(" ", "word1", "word2")
-    changes = collocations(successions).select(
-        F.stack(F.lit(3), phrase, n, "word1", -n, "word2", -n).alias("entry", "n")
-    )
-    counts = _word_counts(successions).toDF("entry", "n").unionByName(changes)
+    successions = count_successions(texts, column, stop_words)
+    words, n = _word_counts(successions, fold_plurals=True), F.col("n")
+    folded = _pairs(successions, words).groupBy("form1", "form2", "n1", "n2")
+    phrases = _above_chance(folded.agg(F.sum(n).alias("n")), words, MIN_SCORE)
+    phrase = F.concat_ws(" ", "form1", "form2")
+    changes = phrases.select(F.stack(F.lit(3), phrase, n, "form1", -n, "form2", -n))
+    counts = _form_counts(words).union(changes).toDF("entry", "n")
     totals = counts.groupBy("entry").agg(F.sum(n).alias("n")).where(n > 0)
     top = totals.orderBy(n.desc(), "entry").limit(entries)
     return top.withColumn("weight", n / F.max(n).over(Window.partitionBy()))

@@ -52,7 +52,7 @@ def _all_stars(links: DataFrame) -> bool:
 
 def _hook_and_jump(links: DataFrame) -> DataFrame:
     """Move each node up to its grandparent, and link its other parents to its smallest one."""
-    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    smallest = materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
     extended = lookup(links, smallest.toDF("parent", "grandparent"), "parent", row_id="node")
     is_smallest = F.col("parent") == F.col("smallest")
     return extended.join(smallest, "node").select(
@@ -62,12 +62,15 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, portion: int = BATCHES_PER_CONTRACTION) -> DataFrame:
-    """For edges between two id columns, each ``node``'s ``component``: its smallest id.
+    """For edges between two integer columns, each ``node``'s ``component``: its smallest id.
 
     That smallest node has no row itself. Each iteration halves the depth of the trees, so a chain
     takes a logarithmic number of them.
     """
-    links = materialize(_contract(edges, portion))
+    id_type = edges.schema[0].dataType
+    as_longs = edges.select(*(F.col(end).cast("bigint") for end in edges.columns))
+    links = materialize(_contract(as_longs, portion))
     while not _all_stars(links):
         links = materialize(_contract(_hook_and_jump(links), portion))
-    return links.toDF("node", "component")
+    node, parent = (F.col(end).cast(id_type) for end in links.columns)
+    return links.select(node, parent.alias("component"))

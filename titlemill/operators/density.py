@@ -34,7 +34,7 @@ def _scan_tiles(
         ids, weights = tile["id"].to_numpy(), tile["weight"].to_numpy()
         every = np.arange(len(ids))
         neighbours, roots, links = np.zeros(len(ids), np.int64), every, []
-        for ones, others, _ in tile_pairs(tile, min_cosine):
+        for ones, others in tile_pairs(tile, min_cosine):
             np.add.at(neighbours, ones, weights[others])
             np.add.at(neighbours, others, weights[ones])
             is_core = neighbours + weights >= min_neighbours

@@ -1,91 +1,146 @@
-"""Spark ML's random forest for integer labels of any sign."""
+"""Spark ML's random forest for integer labels of any sign, grown in groves of a few trees.
+
+Between the levels of a fit, Spark ML works alone on all trees grown so far and ships them to every
+task. Trees do not depend on each other, so several small fits side by side give the same kind of
+forest, keep the cluster busy, and let a larger forest reuse the trees of a smaller one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import random
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
 from titlemill.functions.text import log_key
 from titlemill.operators.evaluation import MAX_CLASSES
 from titlemill.operators.points import SEED
-from titlemill.runtime import collect_bounded, concurrently, small_frame
+from titlemill.runtime import collect_bounded, concurrently, materialize, small_frame
 from titlemill.sources.formats import write_table
 
 TREES = 100
 DEPTH = 10
+BINS = 32
+GROVE_TREES = 10
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
 
-
-def find_classes(train: DataFrame) -> list[int]:
-    """The sorted labels of the training rows."""
-    labels = collect_bounded(train.select("label").distinct(), MAX_CLASSES, "classes")["label"]
-    if not len(labels):
-        raise ValueError("There are no labelled rows to train on.")
-    return sorted(labels.to_pylist())
+# Every task fills a histogram for every open node, which only pays off over many rows.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 2_000_000
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A forest over the vector column ``features``, with the label behind each class index."""
+class TrainingSet:
+    """Stored ``features`` with the index of their class, in a layout that fits can share."""
 
-    model: RandomForestClassificationModel
+    rows: DataFrame
     classes: list[int]
+    n_tasks: int
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        classes: list[int],
-        n_trees: int = TREES,
-        max_depth: int | None = DEPTH,
-        seed: int = SEED,
-    ) -> Forest:
-        """Train on rows of ``features`` and ``label``."""
+    def of(cls, labelled: DataFrame, key: str) -> TrainingSet:
+        """Lay out rows of ``features`` and ``label`` by their key, so that fits are repeatable."""
+        counts = collect_bounded(labelled.groupBy("label").count(), MAX_CLASSES, "classes")
+        classes, n_rows = sorted(counts["label"].to_pylist()), sum(counts["count"].to_pylist())
+        if not classes:
+            raise ValueError("There are no labelled rows to train on.")
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), n_rows // _MAX_TASK_ROWS)
         index = F.array_position(array_literal(classes, "int"), F.col("label")) - 1
         # Declaring the number of classes saves Spark a scan to find it.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        indexed = train.select("features", index.cast("double").alias("label", metadata=nominal))
-        learner = RandomForestClassifier(
-            numTrees=n_trees,
-            maxDepth=DEEPEST if max_depth is None else max_depth,
-            seed=seed,
-            predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
-        )
-        return cls(learner.fit(indexed), classes)
+        in_order = labelled.repartition(n_tasks, key).sortWithinPartitions(key)
+        rows = in_order.select("features", index.cast("double").alias("label", metadata=nominal))
+        return cls(materialize(rows), classes, n_tasks)
+
+
+def _add_votes(some: Column, more: Column) -> Column:
+    return F.zip_with(some, more, lambda one, other: one + other)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Groves over the vector column ``features``, with the label behind each class index."""
+
+    groves: Sequence[RandomForestClassificationModel]
+    classes: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """Read a forest written by ``save``."""
-        classes = find_classes(spark.read.schema("label int").parquet(f"{path}/classes"))
-        return cls(RandomForestClassificationModel.load(f"{path}/trees"), classes)
+        n_groves, classes = spark.read.parquet(f"{path}/forest").first()
+        load = RandomForestClassificationModel.load
+        loads = (partial(load, f"{path}/groves/{number}") for number in range(n_groves))
+        return cls(concurrently(spark, *loads), classes)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the ``trees`` and their ``classes``."""
-        classes = small_frame(spark, zip(self.classes), "label int").coalesce(1)
-        concurrently(
-            spark,
-            lambda: self.model.write().overwrite().save(f"{path}/trees"),
-            lambda: write_table(classes, f"{path}/classes"),
+        """Write each of the ``groves`` as a Spark ML model, and then the table ``forest``."""
+        saves = (
+            partial(grove.write().overwrite().save, f"{path}/groves/{number}")
+            for number, grove in enumerate(self.groves)
         )
+        concurrently(spark, *saves)
+        about = [(len(self.groves), self.classes)]
+        write_table(small_frame(spark, about, "n_groves int, classes array<int>"), f"{path}/forest")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, always a label that was seen in training."""
-        label = array_literal(self.classes, "int")[F.col("_class").cast("int")]
-        return self.model.transform(rows).select(*rows.columns, label.alias("prediction"))
+        """Add ``prediction``: the training label with the highest mean probability in the trees."""
+        voted = PipelineModel(list(self.groves)).transform(rows)
+        votes = (vector_to_array(grove.getRawPredictionCol()) for grove in self.groves)
+        totals = voted.select(*rows.columns, reduce(_add_votes, votes).alias("_votes"))
+        winner = F.array_position("_votes", F.array_max("_votes")) - 1
+        label = array_literal(self.classes, "int")[winner]
+        return totals.select(*rows.columns, label.alias("prediction"))
 
     def importances(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, greatest first."""
-        shares = self.model.featureImportances.toArray().tolist()
+        totals = sum(one.featureImportances.toArray() * one.getNumTrees for one in self.groves)
+        shares = (totals / (totals.sum() or 1)).tolist()
         ranked = sorted(range(len(names)), key=lambda dim: -shares[dim])
         rows = [(dim, names[dim], shares[dim], place) for place, dim in enumerate(ranked, start=1)]
         table = small_frame(spark, rows, "dim int, feature string, importance double, place int")
         metric_key = F.concat(F.lit("importance_"), log_key(F.col("feature"))).alias("metric_key")
         return table.select("dim", "feature", metric_key, "importance", "place")
+
+
+def grow_forests(
+    train: TrainingSet,
+    tree_counts: Collection[int] = (TREES,),
+    max_depth: int | None = DEPTH,
+    *,
+    bins: int = BINS,
+    seed: int = SEED,
+) -> dict[int, Forest]:
+    """A forest for each number of trees. Every tree learns from a bootstrap of all rows."""
+    if min(tree_counts) < 1:
+        raise ValueError("A forest needs at least one tree.")
+    edges = sorted({*range(0, max(tree_counts), GROVE_TREES), *tree_counts})
+    seeds = random.Random(seed)
+    learners = [
+        RandomForestClassifier(
+            numTrees=end - start,
+            maxDepth=DEEPEST if max_depth is None else max_depth,
+            maxBins=bins,
+            featureSubsetStrategy="sqrt",
+            seed=seeds.getrandbits(31),
+            rawPredictionCol=f"_votes_{start}",
+            probabilityCol="",
+            predictionCol="",
+        )
+        for start, end in pairwise(edges)
+    ]
+    spark = train.rows.sparkSession
+    # Each running fit caches the rows, so only about as many run as it takes to fill the cores.
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / train.n_tasks)
+    fits = (partial(learner.fit, train.rows) for learner in learners)
+    groves = concurrently(spark, *fits, at_once=at_once)
+    return {count: Forest(groves[: edges.index(count)], train.classes) for count in tree_counts}

@@ -1,16 +1,47 @@
-"""A lookup join that stays balanced when a few keys hold much of the data."""
+"""Joins that broadcast only what was measured to fit, and stay balanced on hot keys otherwise."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from titlemill.functions.literals import array_literal
+from titlemill.runtime import materialize
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 100_000
+# Only the hottest keys are salted. Any other holds too small a share of the rows to matter.
 MAX_SALTED_KEYS = 256
 PROBE_SHARE = 0.01
 
+_SLOT_BYTES = 8
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * _SLOT_BYTES
+    elif isinstance(kind, ArrayType | StringType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES + F.coalesce(content, F.lit(0)).cast("bigint")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows, measured by a scan, take no more than ``MAX_BROADCAST_BYTES``."""
+    row_bytes = _bytes_of(F.struct(*stored.columns), stored.schema)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, and marked for a broadcast join if they turn out to fit."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
 
 def _salt_count(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
     """Into how many parts to split each key, judged from a probe; ``None`` if no key is hot."""
@@ -31,11 +62,14 @@ def _salt_count(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, *, row_id: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per ``key``; both may be of any size.
+    """Left-join ``rows`` to a stored ``table`` with one row per ``key``; both may be of any size.
 
-    The rows of a hot key, null included, are salted by their ``row_id``, and the table's row is
-    repeated once per salt. The probe only decides the layout; it never changes the result.
+    A small table is broadcast. Otherwise the rows of a hot key, null included, are salted by their
+    ``row_id``, and the table's row is repeated once per salt. The probe that finds the hot keys
+    only decides the layout; it never changes the result.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
     salts = _salt_count(rows, key, rows_per_salt)
     if salts is None:
         return rows.join(table, key, "left")

@@ -29,6 +29,8 @@ STARTS = 10
 MAX_SCANS = 100
 # A fit has settled when at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
+# A start is given up when it would not catch up with the best in this many scans at its last pace.
+CATCH_UP_SCANS = 10
 
 _SEEDING_POINTS = 2048
 _SEEDING_POINTS_PER_CENTRE = 8
@@ -112,27 +114,43 @@ def sample_for_seeding(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarra
     return sample_points(points, max(_SEEDING_POINTS, _SEEDING_POINTS_PER_CENTRE * k))
 
 
+def _seeded(
+    sample: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int
+) -> list[np.ndarray]:
+    """The different sets of centres that the starts lead to on the sample."""
+    generators = (np.random.default_rng([seed, k, start]) for start in range(starts))
+    found = (seed_centres(sample, weights, k, rng) for rng in generators)
+    in_order = (centres[np.lexsort(centres.T)] for centres in found)
+    return list({centres.tobytes(): centres for centres in in_order}.values())
+
+
 def _step(points: DataFrame, fits: Sequence[Clustering]) -> list[tuple[Clustering, float]]:
-    """Reassign all points to each fit's means; give the new fit and the share of rows that moved."""
+    """Reassign all points to each fit's means. Gives the new fit and the share of rows moved."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         matrix, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-        values = np.column_stack([moments(matrix, weights), weights])
+        values = np.asfortranarray(np.column_stack([moments(matrix, weights), weights]))
         totals = []
         for fit in fits:
             clusters = nearest(matrix, fit.means)
-            values[:, -1] = weights * (clusters != nearest(matrix, fit.centres))
+            before = nearest(matrix, fit.centres) if len(fit.sizes) else clusters
+            values[:, -1] = weights * (clusters != before)
             totals.append(sum_by_group(values, clusters, len(fit.means)))
         return np.concatenate(totals)
 
     ends = np.cumsum([len(fit.means) for fit in fits])
     summed = sum_over_batches(points, measure, (ends[-1], fits[0].means.shape[1] + 3))
+    n_rows = summed[: ends[0], 0].sum()
     return [
-        (Clustering.from_totals(fit.k, fit.means, part[:, :-1]), part[:, -1].sum() / part[:, 0].sum())
+        (Clustering.from_totals(fit.k, fit.means, part[:, :-1]), part[:, -1].sum() / n_rows)
         for fit, part in zip(fits, np.split(summed, ends[:-1]))
     ]
 
 
+def _cheapest(fits: Iterable[Clustering]) -> dict[int, Clustering]:
+    return {fit.k: fit for fit in sorted(fits, key=lambda fit: (fit.k, -fit.cost))}
+
+
 def fit_kmeans(
     points: DataFrame,
     ks: Iterable[int],
@@ -146,18 +164,22 @@ def fit_kmeans(
     sample, weights = sample_for_seeding(points, max(ks))
     if not len(sample):
         return {k: Clustering(k, sample, sample, np.zeros(0), 0.0) for k in ks}
-    seeds = (
-        (k, seed_centres(sample, weights, k, np.random.default_rng([seed, k, start])))
+    unmeasured = [
+        Clustering(k, centres, centres, np.zeros(0), np.inf)
         for k in ks
-        for start in range(starts)
-    )
-    unmeasured = [Clustering(k, centres, centres, np.zeros(0), np.inf) for k, centres in seeds]
+        for centres in _seeded(sample, weights, k, starts, seed)
+    ]
     moving, settled = [fit for fit, _ in _step(points, unmeasured)], []
     for _ in range(max_scans - 1):
         outcomes = list(zip(moving, _step(points, moving)))
         settled += [fit for fit, (_, moved) in outcomes if moved <= SETTLED_SHARE]
-        moving = [successor for _, (successor, moved) in outcomes if moved > SETTLED_SHARE]
+        advanced = [(old, new) for old, (new, moved) in outcomes if moved > SETTLED_SHARE]
+        best = _cheapest([*settled, *(new for _, new in advanced)])
+        moving = [
+            new
+            for old, new in advanced
+            if new.cost - best[new.k].cost <= CATCH_UP_SCANS * max(old.cost - new.cost, 0)
+        ]
         if not moving:
             break
-    by_cost = sorted(settled + moving, key=lambda fit: fit.cost)
-    return {k: next(fit for fit in by_cost if fit.k == k) for k in ks}
+    return _cheapest(settled + moving)

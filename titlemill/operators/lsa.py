@@ -6,21 +6,27 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.linalg.distributed import CoordinateMatrix, RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
-from titlemill.runtime import concurrently
+from titlemill.runtime import concurrently, materialize
 
 COMPONENTS = 2
 # A projection shorter than this has no meaningful direction.
 MIN_LENGTH = 1e-6
+# A square matrix of up to this width is decomposed in one process.
+MAX_LOCAL_WIDTH = 2048
 
 _ROUNDING_NOISE = 1e-12
 
 
+def _oriented(direction: np.ndarray) -> np.ndarray:
+    return direction * np.sign(direction[np.abs(direction).argmax()])
+
+
 def leading_directions(gram: np.ndarray, count: int = COMPONENTS) -> tuple[np.ndarray, np.ndarray]:
     """The greatest singular values of a matrix and its directions, from its Gram matrix.
 
@@ -28,10 +34,30 @@ def leading_directions(gram: np.ndarray, count: int = COMPONENTS) -> tuple[np.nd
     """
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
     values, directions = np.zeros(count), np.zeros((count, len(gram)))
-    for place, (value, direction) in enumerate(zip(eigenvalues[::-1][:count], eigenvectors.T[::-1])):
+    greatest_first = zip(eigenvalues[::-1][:count], eigenvectors.T[::-1])
+    for place, (value, direction) in enumerate(greatest_first):
         if value > _ROUNDING_NOISE * eigenvalues[-1]:
             values[place] = np.sqrt(value)
-            directions[place] = direction * np.sign(direction[np.abs(direction).argmax()])
+            directions[place] = _oriented(direction)
+    return values, directions
+
+
+def leading_directions_of_cells(
+    cells: DataFrame, width: int, max_local_width: int = MAX_LOCAL_WIDTH
+) -> tuple[np.ndarray, np.ndarray]:
+    """``leading_directions`` for a Gram matrix held as ``row <= column`` and ``value``."""
+    if width <= max_local_width:
+        row, column, value = (part.to_numpy() for part in cells.toArrow().columns)
+        gram = np.zeros((width, width))
+        gram[row, column] = gram[column, row] = value
+        return leading_directions(gram)
+    mirrored = cells.where(F.col("row") < F.col("column")).select("column", "row", "value")
+    matrix = CoordinateMatrix(materialize(cells.union(mirrored)).rdd.map(tuple), width, width)
+    found = matrix.toRowMatrix().computeSVD(COMPONENTS)
+    rank = len(found.s)
+    values, directions = np.zeros(COMPONENTS), np.zeros((COMPONENTS, width))
+    values[:rank] = np.sqrt(found.s.toArray())
+    directions[:rank] = [_oriented(direction) for direction in found.V.toArray().T]
     return values, directions
 
 
@@ -45,7 +71,7 @@ class LsaModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, n_documents: int, width: int) -> LsaModel:
-        """Sum the Gram matrix over the cluster; only its ``width`` squared cells are solved here."""
+        """Sum the Gram matrix over the cluster, and solve its ``width`` squared cells here."""
         if n_documents == 0:
             return cls(np.zeros((COMPONENTS, width)), [0.0] * COMPONENTS, [None] * COMPONENTS)
         features = documents.select("features")

@@ -31,9 +31,10 @@ from titlemill.functions.matrices import (
     to_vectors,
     unit_rows,
 )
+from titlemill.operators.joins import broadcast_if_small
 from titlemill.operators.kmeans import sample_for_seeding, seed_centres
 from titlemill.operators.points import SEED, random_draw
-from titlemill.runtime import broadcast_if_small, materialize, shuffle_partitions
+from titlemill.runtime import materialize, shuffle_partitions
 
 BLOCK_ROWS = 20_000
 MAX_PIVOTS = 4096
@@ -41,7 +42,6 @@ POINTS_PER_BUCKET = 1000
 MISS_CHANCE = 0.01
 
 _MIN_HASH_BITS = 4
-_MAX_BROADCAST_CELLS = 1_000_000
 _ROUNDING_SLACK = 1e-6
 _STRIP_ROWS, _STRIP_COLUMNS = 256, 1024
 
@@ -114,7 +114,7 @@ def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
     partners = F.sequence(F.lit(0), F.when(visits, own).otherwise(own + guests) - 1)
     tile = ("cell", "first_block", "second_block")
     return (
-        members.join(broadcast_if_small(crowded, _MAX_BROADCAST_CELLS), "cell", "left")
+        members.join(broadcast_if_small(crowded), "cell", "left")
         .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
@@ -138,39 +138,52 @@ def _met_elsewhere(tile: pa.Table, residents: np.ndarray, visitors: np.ndarray)
     return (homes < tile["cell"][0].as_py()) & np.isin(residents * MAX_PIVOTS + homes, visits)
 
 
-def tile_pairs(
-    tile: pa.Table, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The neighbours in a tile, in portions: two arrays of row numbers, and their cosines."""
+def _cosines(units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    cosines = np.empty(len(ones))
+    for pairs in slabs(len(ones), units.shape[1]):
+        cosines[pairs] = np.einsum("ij,ij->i", units[ones[pairs]], units[others[pairs]])
+    return cosines
+
+
+def tile_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The neighbours in a tile, in portions, as two arrays of row numbers.
+
+    Single precision is twice as fast and decides nearly all pairs. Those within its rounding error
+    of the threshold are decided in double precision.
+    """
     blocks = tile["block"].to_numpy()
     first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
     left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
     if not len(left) or not len(right):
         return
     units = unit_rows(to_matrix(tile["vector"]))
-    right_units = units[right]
+    rough_left, rough_right = units[left].astype(np.float32), units[right].astype(np.float32)
+    error = (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
     has_visitors = tile["home"][right[0]] != tile["cell"][0]
     for top in range(0, len(left), _STRIP_ROWS):
-        strip, found = units[left[top : top + _STRIP_ROWS]], []
+        strip, found = rough_left[top : top + _STRIP_ROWS], []
         for start in range(top if first == second else 0, len(right), _STRIP_COLUMNS):
-            cosines = strip @ right_units[start : start + _STRIP_COLUMNS].T
-            row, column = np.divmod(np.flatnonzero(cosines >= min_cosine), cosines.shape[1])
-            found.append((left[top + row], right[start + column], cosines[row, column]))
-        ones, others, cosines = map(np.concatenate, zip(*found))
-        kept = ones < others if first == second else np.ones(len(ones), bool)
-        if has_visitors and len(ones):
-            kept = ~_met_elsewhere(tile, ones, others)
+            rough = strip @ rough_right[start : start + _STRIP_COLUMNS].T
+            row, column = np.divmod(np.flatnonzero(rough >= min_cosine - error), rough.shape[1])
+            found.append((left[top + row], right[start + column], rough[row, column]))
+        ones, others, rough = map(np.concatenate, zip(*found))
+        kept = rough >= min_cosine + error
+        kept[~kept] = _cosines(units, ones[~kept], others[~kept]) >= min_cosine
+        if first == second:
+            kept &= ones < others
+        elif has_visitors and len(ones):
+            kept &= ~_met_elsewhere(tile, ones, others)
         if kept.any():
-            yield ones[kept], others[kept], cosines[kept]
+            yield ones[kept], others[kept]
 
 
 def _pair_rows(tiles: GroupedData, min_cosine: float) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches).combine_chunks()
-        ids = tile["id"].to_numpy()
-        for ones, others, cosines in tile_pairs(tile, min_cosine):
-            ordered = np.sort([ids[ones], ids[others]], axis=0)
-            yield pa.record_batch([*ordered, cosines], ["id_a", "id_b", "cosine"])
+        ids, units = tile["id"].to_numpy(), unit_rows(to_matrix(tile["vector"]))
+        for ones, others in tile_pairs(tile, min_cosine):
+            columns = [*np.sort([ids[ones], ids[others]], axis=0), _cosines(units, ones, others)]
+            yield pa.record_batch(columns, ["id_a", "id_b", "cosine"])
 
     return tiles.applyInArrow(find, "id_a bigint, id_b bigint, cosine double")
 

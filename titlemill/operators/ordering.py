@@ -13,9 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.runtime import broadcast_if_small, materialize, small_frame
-
-MAX_BROADCAST_PIECES = 100_000
+from titlemill.operators.joins import broadcast_if_small
+from titlemill.runtime import materialize, small_frame
 
 Order = Sequence[Column | str]
 
@@ -34,13 +33,14 @@ def _pieces(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     up_to_here = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
     offset = up_to_here - F.col("_size") - F.col("_first") + 1
-    return pieces.select(F.struct("_range", *group).alias("_piece"), offset.alias("_offset"), *group)
+    piece = F.struct("_range", *group)
+    return pieces.select(piece.alias("_piece"), offset.alias("_offset"), *group)
 
 
 def _ranked(placed: DataFrame, pieces: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return (
         placed.withColumn("_piece", F.struct("_range", *group))
-        .join(broadcast_if_small(pieces.drop(*group), MAX_BROADCAST_PIECES), "_piece")
+        .join(broadcast_if_small(pieces.drop(*group)), "_piece")
         .withColumn(name, F.col("_place") + F.col("_offset"))
         .drop("_piece", "_range", "_place", "_offset")
     )

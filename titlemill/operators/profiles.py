@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions.missing import null_if_missing, publication_year
-from titlemill.functions.text import author_names, title_key, word_count
+from titlemill.functions.text import author_names, has_title, title_key, word_count
 from titlemill.functions.times import utc_date
 from titlemill.functions.tokens import split_on_spaces
 from titlemill.operators.joins import lookup
+from titlemill.runtime import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -51,9 +52,18 @@ def daily_distinct_estimates(hits: DataFrame) -> DataFrame:
 
 
 def repeated_titles(hits: DataFrame) -> DataFrame:
-    """The title keys of two or more hits, with their spellings, runs and first hit."""
-    groups = hits.groupBy(title_key(F.col("title")).alias("title_key")).agg(
-        F.count(title_key(F.col("title"))).alias("n_rows"),
+    """The title keys of two or more hits, with their spellings, runs and first hit.
+
+    Most titles occur once. Counting short digests first keeps those out of the wide aggregation,
+    which still groups by the whole key, so digests that collide do no harm.
+    """
+    key = F.col("title_key")
+    keyed = hits.select("row_id", "run_id", "title", title_key(F.col("title")).alias("title_key"))
+    keyed = keyed.where(has_title(F.col("title"))).withColumn("digest", F.xxhash64(key))
+    repeated = materialize(keyed.groupBy("digest").count().where(F.col("count") > 1))
+    suspects = lookup(keyed, repeated, "digest", row_id="row_id").where(F.col("count").isNotNull())
+    groups = suspects.groupBy(key).agg(
+        F.count("*").alias("n_rows"),
         F.count_distinct("title").alias("n_spellings"),
         F.count_distinct("run_id").alias("n_runs"),
         F.min("row_id").alias("first_row_id"),
@@ -88,7 +98,7 @@ def match_by_title(hits: DataFrame, papers: DataFrame) -> DataFrame:
     """For each hit, how many papers share its title key, and the latest of them."""
     key = title_key(F.col("title")).alias("title_key")
     latest = F.max(F.struct("saved_at", "record_id", "doi")).alias("latest")
-    known = papers.groupBy(key).agg(F.count("*").alias("n_matches"), latest)
+    known = materialize(papers.groupBy(key).agg(F.count("*").alias("n_matches"), latest))
     return lookup(hits.select("row_id", key), known, "title_key", row_id="row_id").select(
         "row_id",
         F.coalesce("n_matches", F.lit(0)).alias("n_matches"),
@@ -115,7 +125,8 @@ def papers_per_author(papers: DataFrame) -> DataFrame:
 
 def encoder_input_sizes(rows: DataFrame, known_tokens: DataFrame) -> DataFrame:
     """One row: mean and longest title in tokens, and the shares of padding and unknown tokens."""
-    tokens = rows.select(F.posexplode_outer(split_on_spaces(F.lower("title"))).alias("pos", "token"))
+    pieces = split_on_spaces(F.lower("title"))
+    tokens = rows.select(F.posexplode_outer(pieces).alias("pos", "token"))
     length = F.coalesce(F.col("pos") + 1, F.lit(0))
     counted = tokens.groupBy("token").agg(
         F.count_if(length <= 1).alias("rows_begun"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.vectors import DIMENSION, is_complete
 from titlemill.operators import evaluation
-from titlemill.operators.forest import DEPTH, TREES, Forest, find_classes
+from titlemill.operators.forest import BINS, DEPTH, TREES, Forest, TrainingSet, grow_forests
 from titlemill.operators.points import SEED
 from titlemill.operators.splits import TEST_SHARE, with_test_flag
 from titlemill.plans.corpora import METADATA
@@ -36,6 +36,13 @@ __all__ = [
 GRID_TREES = (10, 50, 100)
 GRID_DEPTHS = (None, 5, 10)
 EMBEDDING_FEATURES = tuple(f"embedding (dim {dim})" for dim in range(DIMENSION))
+# A term is absent from most papers, so finer thresholds on its weight would only cost time.
+TERM_WEIGHT_BINS = 4
+
+_GRID_SCHEMA = """
+    run_name string, n_estimators int, max_depth int, n_train bigint, n_test bigint,
+    accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double,
+    place int"""
 
 
 @dataclass(frozen=True)
@@ -43,25 +50,31 @@ class _Dataset:
     """Stored labelled rows with ``features`` and ``is_test``, and what runs log about them."""
 
     rows: DataFrame
+    train: TrainingSet
     feature_names: Sequence[str]
-    classes: list[int]
     size: int
+    n_classes: int
 
     @classmethod
     def split(cls, labelled: DataFrame, feature_names: Sequence[str]) -> _Dataset:
         stored = materialize(labelled.select(METADATA.key, "label", "features"))
         rows = with_test_flag(stored, METADATA.key)
-        classes, size = concurrently(
-            rows.sparkSession, lambda: find_classes(rows.where(~F.col("is_test"))), rows.count
+        train, (size, n_classes) = concurrently(
+            rows.sparkSession,
+            lambda: TrainingSet.of(rows.where(~F.col("is_test")), METADATA.key),
+            rows.agg(F.count("*"), F.count_distinct("label")).first,
         )
-        return cls(rows, feature_names, classes, size)
+        return cls(rows, train, feature_names, size, n_classes)
 
-    def train(self, run: Run, n_trees: int, max_depth: int | None) -> Forest:
+    def log(self, run: Run, n_trees: int, max_depth: int | None) -> None:
         run.params(model_type="RandomForestClassifier", random_state=SEED)
         run.params(n_estimators=n_trees, max_depth=str(max_depth))
         run.metrics(dataset_size=self.size, n_features=len(self.feature_names))
-        run.metrics(n_classes=len(self.classes))
-        return Forest.fit(self.rows.where(~F.col("is_test")), self.classes, n_trees, max_depth)
+        run.metrics(n_classes=self.n_classes)
+
+    def grow(self, run: Run, n_trees: int, max_depth: int | None, bins: int = BINS) -> Forest:
+        self.log(run, n_trees, max_depth)
+        return grow_forests(self.train, [n_trees], max_depth, bins=bins)[n_trees]
 
 
 def _run_name(n_trees: int, max_depth: int | None) -> str:
@@ -95,17 +108,15 @@ def _save_importances(run: Run, forest: Forest, dataset: _Dataset) -> DataFrame:
     return importances
 
 
-def _train_and_save(
-    run: Run, dataset: _Dataset, n_trees: int, max_depth: int | None
-) -> tuple[Forest, Row]:
-    spark, forest = dataset.rows.sparkSession, dataset.train(run, n_trees, max_depth)
+def _score_and_save(run: Run, forest: Forest, dataset: _Dataset) -> Row:
+    spark = dataset.rows.sparkSession
     scores, *_ = concurrently(
         spark,
         lambda: _score_held_out(run, forest, dataset),
         lambda: _save_importances(run, forest, dataset),
         lambda: forest.save(spark, run.artifact("model")),
     )
-    return forest, scores
+    return scores
 
 
 def _experiment(spark: SparkSession, output_dir: str | None) -> Experiment:
@@ -126,7 +137,8 @@ def forest_train_predict(
     """
     dataset = _embedding_dataset(spark, data_dir)
     with _experiment(spark, output_dir).run(_run_name(n_trees, max_depth)) as run:
-        forest, _ = _train_and_save(run, dataset, n_trees, max_depth)
+        forest = dataset.grow(run, n_trees, max_depth)
+        _score_and_save(run, forest, dataset)
     return forest.predict(dataset.rows).drop("features")
 
 
@@ -140,27 +152,27 @@ def forest_grid_search(
 ) -> DataFrame:
     """Train a forest for each tree count and depth on one split, and rank them by accuracy.
 
-    Each forest is a run of its own, with its model, importances and confusion matrix.
+    Forests of one depth share their first trees, so that they differ by the added trees and not by
+    luck. Each is a run of its own, with its model, importances and confusion matrix.
     """
     dataset, experiment = _embedding_dataset(spark, data_dir), _experiment(spark, output_dir)
 
-    def try_out(n_trees: int, max_depth: int | None) -> Row:
+    def judge(forest: Forest, n_trees: int, max_depth: int | None) -> Row:
         name = _run_name(n_trees, max_depth)
         with experiment.run(name, experiment.run_folder(name)) as run:
-            scores = _train_and_save(run, dataset, n_trees, max_depth)[1].asDict()
+            dataset.log(run, n_trees, max_depth)
+            scores = _score_and_save(run, forest, dataset).asDict()
         n_test = scores.pop("n_rows")
         sizes = {"n_train": dataset.size - n_test, "n_test": n_test}
         return Row(run_name=name, n_estimators=n_trees, max_depth=max_depth, **sizes, **scores)
 
-    trials = concurrently(spark, *(partial(try_out, *cell) for cell in product(tree_counts, depths)))
-    ranked = sorted(trials, key=lambda trial: (-trial.accuracy, trial.run_name))
-    return small_frame(
-        spark,
-        [(*trial, place) for place, trial in enumerate(ranked, start=1)],
-        "run_name string, n_estimators int, max_depth int, n_train bigint, n_test bigint,"
-        " accuracy double, weighted_precision double, weighted_recall double,"
-        " weighted_f1 double, place int",
-    )
+    def try_depth(max_depth: int | None) -> list[Row]:
+        forests = grow_forests(dataset.train, tree_counts, max_depth)
+        return concurrently(spark, *(partial(judge, forests[n], n, max_depth) for n in forests))
+
+    trials = chain(*concurrently(spark, *(partial(try_depth, depth) for depth in depths)))
+    ranked = enumerate(sorted(trials, key=lambda trial: (-trial.accuracy, trial.run_name)), start=1)
+    return small_frame(spark, [(*trial, place) for place, trial in ranked], _GRID_SCHEMA)
 
 
 def forest_feature_importance(
@@ -172,7 +184,7 @@ def forest_feature_importance(
     """
     dataset = _embedding_dataset(spark, data_dir)
     with _experiment(spark, output_dir).run(_run_name(TREES, DEPTH)) as run:
-        return _save_importances(run, dataset.train(run, TREES, DEPTH), dataset)
+        return _save_importances(run, dataset.grow(run, TREES, DEPTH), dataset)
 
 
 def classify_papers_by_text(
@@ -188,7 +200,8 @@ def classify_papers_by_text(
     features = tfidf.with_features(documents).select(METADATA.key, "features")
     dataset = _Dataset.split(features.join(labels, METADATA.key), tfidf.terms)
     with _experiment(spark, output_dir).run("rf_text") as run:
-        forest, _ = _train_and_save(run, dataset, TREES, DEPTH)
+        forest = dataset.grow(run, TREES, DEPTH, TERM_WEIGHT_BINS)
+        _score_and_save(run, forest, dataset)
         tfidf.save(spark, run.artifact("vocabulary"))
     is_test = F.col("is_test")
     data_split = F.when(is_test, "test").when(~is_test, "train").otherwise("new")

@@ -65,7 +65,7 @@ def _analyse(
         lambda: TfidfModel.fit(documents),
         lambda: titles.orderBy(corpus.key).take(SAMPLE_TITLES),
     )
-    features = tfidf.with_features(documents)
+    features = materialize(tfidf.with_features(documents).select(*titles.columns, "features"))
     lsa = LsaModel.fit(features, tfidf.n_documents, tfidf.width)
     placed = materialize(lsa.project(features).select(*titles.columns, "x", "y"))
     placed = placed.withColumn("vector", F.array("x", "y"))

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions import vectors
 from titlemill.functions.missing import publication_year
 from titlemill.operators.centroids import MIN_COSINE, OUTLIER, CentroidModel, centroid_table
-from titlemill.operators.topic_model import number_groups
-from titlemill.operators.topic_terms import MAX_BROADCAST_TOPICS, TOP_TERMS, TopicTerms
+from titlemill.operators.joins import lookup
+from titlemill.operators.topic_terms import TOP_TERMS, TopicTerms
 from titlemill.plans.corpora import METADATA
 from titlemill.plans.statistics import paper_terms
-from titlemill.runtime import broadcast_if_small, output_folder, small_frame
+from titlemill.runtime import materialize, output_folder
 from titlemill.sources.formats import write_csv, write_table
 from titlemill.sources.tables import read_table, read_tables, require_tables
 from titlemill.tracking import Experiment
@@ -85,13 +83,11 @@ def titles_by_topic(
     Writes the table ``papers``, partitioned by topic, and the CSV folder ``topic_<query>_titles``.
     """
     topic = parse_topic_query(topic_query)
-    names = _topic_terms(spark, data_dir).info().select("topic", "topic_name")
-    named = (
-        read_table(spark, data_dir, METADATA.table)
-        .join(_labels(spark, data_dir), METADATA.key, "left")
-        .join(broadcast_if_small(names, MAX_BROADCAST_TOPICS), "topic", "left")
-        .select(METADATA.key, "title", "topic", "topic_name")
-    )
+    names = materialize(_topic_terms(spark, data_dir).info().select("topic", "topic_name"))
+    titles = read_table(spark, data_dir, METADATA.table).select(METADATA.key, "title")
+    labelled = titles.join(_labels(spark, data_dir), METADATA.key, "left")
+    named = lookup(labelled, names, "topic", row_id=METADATA.key)
+    named = named.select(*titles.columns, *names.columns)
     folder = output_folder(spark, output_dir, "titles_by_topic")
     # Rebalancing gathers a small topic into one file and splits a large one over many tasks.
     stored = write_table(named.hint("rebalance", "topic"), f"{folder}/papers", "topic")
@@ -140,15 +136,7 @@ def topic_merge(
     spark: SparkSession, data_dir: str, *, min_cosine: float = MERGE_COSINE
 ) -> DataFrame:
     """Reduce the number of topics by merging those whose term weights are similar."""
-    terms = _topic_terms(spark, data_dir)
-    sizes = terms.paper_counts
-    numbers = number_groups(terms.merge_groups(min_cosine), sizes, dict(zip(sizes, sizes)))
-    merged = {topic: numbers.get(topic, OUTLIER) for topic in sizes}
-    merged_sizes = Counter()
-    for topic, size in sizes.items():
-        merged_sizes[merged[topic]] += size
-    rows = [(topic, number, merged_sizes[number]) for topic, number in merged.items()]
-    return small_frame(spark, rows, "topic int, merged_topic int, merged_size bigint")
+    return _topic_terms(spark, data_dir).merged(min_cosine)
 
 
 def topic_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+MAX_CONCURRENT_ACTIONS = 16
 
 _folder_lock = threading.Lock()
 
@@ -57,11 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out an input of a few small files over all cores, ahead of costly per-row work.
 
-    An input with enough files or row groups to occupy the cluster is not shuffled.
+    Spark cuts a small file into splits too, but most of them hold no row group. An input with
+    more splits than cores, or with a file for each core, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if size >= cores * ROW_GROUP_BYTES or len(rows._jdf.inputFiles()) >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *keys)
 
@@ -85,14 +84,6 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
-def broadcast_if_small(rows: DataFrame, limit: int) -> DataFrame:
-    """``rows`` marked for a broadcast join if there are at most ``limit``, else unchanged."""
-    table = collect_if_small(rows, limit)
-    if table is None:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, such as model coefficients or scores."""
     struct = StructType.fromDDL(schema)
@@ -100,8 +91,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
