@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from titlemill.operators import joins
 from titlemill.session import build_session
 
 
@@ -61,8 +62,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_partitions(settings):
+def many_partitions(settings, monkeypatch):
     """Make small data behave like large data: no coalescing, no broadcasts, small batches."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -47,7 +47,8 @@ def _title(rng):
     """A third of all titles are spellings of one."""
     draw = rng.random()
     if draw < 0.33:
-        return rng.choice(["Cats of boxes studies", "CATS  of boxes studies ", "cats of boxes studies"])
+        spellings = ["Cats of boxes studies", "CATS  of boxes studies ", "cats of boxes studies"]
+        return rng.choice(spellings)
     return rng.choice(NO_VALUE) if draw < 0.43 else odd_text(rng)
 
 
@@ -123,7 +124,9 @@ def _api_responses(rng):
             "abstract": _title(rng),
             "venue": rng.choice(["", None, " V "]),
             "year": rng.choice([None, 1999]),
-            "authors": rng.choice([None, [], [{"name": "A"}, {}, None, {"name": ""}, {"name": "B"}]]),
+            "authors": rng.choice(
+                [None, [], [{"name": "A"}, {}, None, {"name": ""}, {"name": "B"}]]
+            ),
             "journal": rng.choice([None, {}, {"name": "", "publisher": "P"}, {"name": "J"}]),
             "externalIds": rng.choice([None, {"CorpusId": 1}, {"DOI": "10.0000/1", "CorpusId": 2}]),
         }
@@ -132,7 +135,8 @@ def _api_responses(rng):
 
     def payload(request_type):
         if request_type == "fetch_id":
-            return {"data": [rng.choice([{"paperId": paper_id()}] * 8 + [{}, None]) for _ in range(6)]}
+            found = [rng.choice([{"paperId": paper_id()}] * 8 + [{}, None]) for _ in range(6)]
+            return {"data": found}
         return rng.choice([[answer() for _ in range(7)]] * 6 + [answer()])
 
     return [
@@ -155,9 +159,11 @@ CSV_TEXTS = [
     "\n\r\n",
     "\N{BYTE ORDER MARK}",
     "Title,Authors",
-    '\N{BYTE ORDER MARK}"Title","Authors"\r\n"a, ""b""\r\nc",d\\\r\n\r\nN/A,""\r\nshort\r\nx,y,z\r\n',
+    '\N{BYTE ORDER MARK}"Title","Authors"\r\n'
+    '"a, ""b""\r\nc",d\\\r\n\r\nN/A,""\r\nshort\r\nx,y,z\r\n',
     '\n\nAuthors,Year,Title,Title,DOI\nA - B, 2019.0 ,Cats,Boxes,nan\n,,,,\n""\n"open,\nto the end',
-    'Title,Abstract,Authors,Venue,Publisher,Year,DOI\nsay "hi","x"y,é,V,P,2019?,1\nCats,,A\nCats,,A',
+    'Title,Abstract,Authors,Venue,Publisher,Year,DOI\n'
+    'say "hi","x"y,é,V,P,2019?,1\nCats,,A\nCats,,A',
     "title,authors\n mice ,A\n",
     "Title, Authors,,\n1,2,3,4\n",
 ]
@@ -234,7 +240,9 @@ def _request_events(rng):
             "status": rng.choice(["success", "failure", "Success"]),
             "raised": rng.random() < 0.2,
             "n_items": rng.choice([None, 0, 2**31 - 1]),
-            "duration_s": rng.choice([None, NAN, INFINITY, 0.005, 0.1, 10.0, -1.0, rng.expovariate(1)]),
+            "duration_s": rng.choice(
+                [None, NAN, INFINITY, 0.005, 0.1, 10.0, -1.0, rng.expovariate(1)]
+            ),
             "ts": at(ended),
             "arrived_at": at(rng.choice([ended, ended + 5, 1800, 90_000])),
         }
@@ -269,7 +277,8 @@ def _metric_samples(rng):
 
 
 def _run_log(rng):
-    names = ["analysis_titles", "analysis_metadata", "analysisX", "rf_n10_d5", "rf_n50_dNone", "rfX"]
+    names = ["analysis_titles", "analysis_metadata", "analysisX"]
+    names += ["rf_n10_d5", "rf_n50_dNone", "rfX"]
     keys = [f"silhouette_score_k{k}" for k in (1, 2, 3, 10, 11, "02")]
     keys += ["accuracy", "f1_score", "n_estimators", "max_depth"]
     values = ["0.5", "5e-1", ".5", "-1", "0.75", "NaN", "inf", "1e999", "1d", "None", "", None]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.geometry import usable_vectors
+from tests.geometry import usable_vectors, vector_frame
 from tests.helpers import csv_rows, land, logged, stored
-from titlemill.operators.forest import Forest
+from titlemill.operators.forest import Forest, TrainingSet, grow_forests
 from titlemill.operators.splits import with_test_flag
 from titlemill.operators.tfidf import TfidfModel
 from titlemill.plans import classification, experiments
@@ -25,7 +25,8 @@ def held_out(rows, **options):
 def test_split_is_exact_and_independent_of_layout(spark, n_rows):
     chosen = held_out(spark.range(n_rows))
     assert len(chosen) == -(-n_rows // 5)
-    assert held_out(spark.range(n_rows).orderBy(F.desc("id")).repartition(3), max_sorted=1) == chosen
+    rearranged = spark.range(n_rows).orderBy(F.desc("id")).repartition(3)
+    assert held_out(rearranged, max_sorted=1) == chosen
 
 
 def test_split_is_even_and_follows_its_seed(spark):
@@ -57,7 +58,8 @@ def test_forest_on_embeddings(spark, medium_dir, tmp_path):
     assert set(found.prediction) <= set(train.label)
 
     log = logged(spark, tmp_path, "rf_n100_d10")
-    assert float(log["metric", "accuracy"]) == float(log["metric", "recall"]) == pytest.approx(accuracy)
+    assert float(log["metric", "accuracy"]) == pytest.approx(accuracy)
+    assert log["metric", "recall"] == log["metric", "accuracy"]
     assert (log["metric", "dataset_size"], log["metric", "n_features"]) == (str(len(found)), "32")
     assert log["metric", "n_classes"] == str(found.label.nunique())
     assert spark.read.parquet(str(tmp_path / "confusion_matrix")).toPandas().n.sum() == len(test)
@@ -72,20 +74,23 @@ def test_held_out_rows_have_no_influence(spark, odd_dir, tmp_path):
     before = classification.forest_train_predict(spark, odd_dir, n_trees=5).toPandas()
     tested = set(before.record_id[before.is_test])
     changed = {"label": 99, "embedding": [5.0] * 32}
-    papers = [row | changed if row["record_id"] in tested else row for row in stored(odd_dir, "paper_vectors")]
+    papers = stored(odd_dir, "paper_vectors")
+    papers = [row | changed if row["record_id"] in tested else row for row in papers]
     land(tmp_path, "paper_vectors", papers)
     after = classification.forest_train_predict(spark, tmp_path, n_trees=5).toPandas()
     assert 99 not in set(after.prediction)
-    trained = [rows[~rows.is_test].set_index("record_id").prediction.to_dict() for rows in (before, after)]
-    assert trained[0] == trained[1]
+    first, second = (rows[~rows.is_test].set_index("record_id") for rows in (before, after))
+    assert first.prediction.to_dict() == second.prediction.to_dict()
 
 
 def test_grid_agrees_with_the_report_on_its_own_log(spark, medium_dir, tmp_path):
-    found = classification.forest_grid_search(spark, medium_dir, tmp_path).orderBy("place").toPandas()
+    result = classification.forest_grid_search(spark, medium_dir, tmp_path)
+    found = result.orderBy("place").toPandas()
     names = {f"rf_n{trees}_d{depth}" for trees in (10, 50, 100) for depth in (None, 5, 10)}
     assert set(found.run_name) == names and list(found.place) == list(range(1, 10))
     labels = classification.split_train_test(spark, medium_dir).toPandas()
-    assert set(zip(found.n_train, found.n_test)) == {((~labels.is_test).sum(), labels.is_test.sum())}
+    n_test = labels.is_test.sum()
+    assert set(zip(found.n_train, found.n_test)) == {(len(labels) - n_test, n_test)}
     assert found.accuracy.min() > labels[labels.is_test].label.value_counts(normalize=True).max()
 
     report = experiments.grid_leaderboard(spark, tmp_path).orderBy("place").toPandas()
@@ -108,7 +113,8 @@ def test_importance_goes_to_the_cell_that_decides(spark, tmp_path):
     ]
     land(tmp_path, "paper_vectors", papers)
     out = tmp_path / "out"
-    found = classification.forest_feature_importance(spark, tmp_path, out).orderBy("place").toPandas()
+    result = classification.forest_feature_importance(spark, tmp_path, out)
+    found = result.orderBy("place").toPandas()
     assert tuple(found.iloc[0, :3]) == (7, "embedding (dim 7)", "importance_embedding_dim_7")
     assert found.importance.sum() == pytest.approx(1)
     assert list(found.dim[found.importance == 0]) == list(range(20, 32))
@@ -134,6 +140,25 @@ def test_forest_on_text(spark, medium_dir, tmp_path):
     )
 
 
+def test_groves_vote_as_one_forest_whatever_the_row_order(spark):
+    rng = np.random.default_rng(0)
+    cells, labels = rng.normal(size=(200, 4)), rng.choice([-1, 3, 8], 200).astype(np.int32)
+    rows = vector_frame(spark, cells, id=np.arange(200), label=labels)
+    rows = rows.withColumn("features", array_to_vector("vector"))
+    forests = grow_forests(TrainingSet.of(rows, "id"), [1, 13], max_depth=3)
+    assert [grove.getNumTrees for grove in forests[13].groves] == [1, 9, 3]
+
+    found = forests[13].predict(rows).orderBy("id").collect()
+    trees = [tree for grove in forests[13].groves for tree in grove.trees]
+    for row in found[:20]:
+        votes = sum(tree.predictProbability(row.features).toArray() for tree in trees)
+        assert row.prediction == [-1, 3, 8][votes.argmax()]
+
+    rearranged = TrainingSet.of(rows.orderBy(F.desc("id")).repartition(3), "id")
+    again = grow_forests(rearranged, [1, 13], max_depth=3)[13]
+    assert again.predict(rows).orderBy("id").collect() == found
+
+
 def test_nothing_to_train_on(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
         classification.forest_train_predict(spark, empty_dir)

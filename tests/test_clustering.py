@@ -101,7 +101,8 @@ def test_comparison_agrees_with_the_report_on_its_own_log(spark, odd_dir, tmp_pa
     assert [row.corpus for row in rows if row.is_better] == [report.winner]
     for row in rows:
         assert row.n_records == len(stored(odd_dir, f"raw_{row.corpus}"))
-        assert (row.best_k, row.best_score) == (report[f"{row.corpus}_k"], report[f"{row.corpus}_score"])
+        assert row.best_k == report[f"{row.corpus}_k"]
+        assert row.best_score == report[f"{row.corpus}_score"]
     assert report.winner in logged(spark, tmp_path, "comparison")["tag", "conclusion"]
 
 
@@ -111,7 +112,8 @@ def test_corpora_too_small_to_score(spark, tmp_path):
         clustering.compare_corpus_clusterings(spark, tmp_path)
     land(tmp_path, "raw_titles", [{"row_id": n, "title": f"word{n % 3} both"} for n in range(19)])
     land(tmp_path, "raw_metadata", [])
-    assert [tuple(row) for row in clustering.compare_corpus_clusterings(spark, tmp_path).collect()] == [
+    compared = clustering.compare_corpus_clusterings(spark, tmp_path)
+    assert [tuple(row) for row in compared.collect()] == [
         ("titles", 19, 4, 2, None, False),
         ("metadata", 0, 0, 2, None, True),
     ]
@@ -152,5 +154,6 @@ def test_silhouette_of_equal_points_and_of_one_label(spark, squared):
     rows = geometry.vector_frame(spark, np.full((7, 3), 0.1), label=np.arange(7) % 2)
     both = score_labels(distinct_points(rows, "label"), 3, squared=squared).collect()
     assert [tuple(row) for row in both] == [(0, 4, 0.0, 0.0), (1, 3, 0.0, 0.0)]
-    one = score_labels(distinct_points(rows.where(F.col("label") == 1), "label"), 3, squared=squared)
+    alone = distinct_points(rows.where(F.col("label") == 1), "label")
+    one = score_labels(alone, 3, squared=squared)
     assert [tuple(row) for row in one.collect()] == [(1, 3, None, None)]

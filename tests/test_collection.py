@@ -1,6 +1,7 @@
 """Records from landed pages and API answers. All pages here are made up for the tests."""
 
 import html
+import json
 import re
 from collections import Counter
 
@@ -74,7 +75,8 @@ def hits_by_pattern(body):
     visible = re.sub(r"(?s)<!--.*?-->|<script>.*?</script>", "", body)
     for entry in visible.split('<div class="gs_ri">')[1:]:
         heading = re.match(r'(?is)<h3 class="?gs_rt"?>(.*?)(?:</h3>|$)', entry)
-        byline = re.search(r'(?s)<div class="?gs_a(?: gs_more)?"?>(.*?)</div>', entry.split("gs_rs")[0])
+        before_snippet = entry.split("gs_rs")[0]
+        byline = re.search(r'(?s)<div class="?gs_a(?: gs_more)?"?>(.*?)</div>', before_snippet)
         if heading and text(heading[1]):
             link = re.search(r""" href=["']([^"']*)""", heading[1])
             yield text(heading[1]), byline and text(byline[1]), link and html.unescape(link[1])
@@ -142,6 +144,21 @@ def test_first_cause_of_failure(spark, failing_pages):
     assert all((row.status == "success") == (row.reason is None) for row in outcomes)
 
 
+def test_only_wholly_valid_json_gives_records(spark, tmp_path):
+    # One sound answer, and copies that are spoiled on purpose.
+    sound = '{"organic_results": [{"title": "T"}]}'
+    endings = ["", " \n", "}", "]", "]}", ",", ", 1", ', "x": 2', sound, '], "values": [1']
+    bodies = [sound + ending for ending in endings] + [sound[:-1], " ", sound.replace('"', "'")]
+    page = {"run_id": 1, "body_format": "json", "http_status": 200}
+    pages = [page | {"page_id": n, "body": body} for n, body in enumerate(bodies)]
+    for row in collection.page_outcomes(spark, land(tmp_path, "result_pages", pages)).collect():
+        try:
+            expected = (len(json.loads(bodies[row.page_id])["organic_results"]), None)
+        except ValueError:
+            expected = (0, "bad_json")
+        assert (row.n_records, row.reason) == expected, bodies[row.page_id]
+
+
 def test_title_files_and_reports(spark, failing_pages, tmp_path):
     for _ in range(2):
         collection.collect_html_titles(spark, failing_pages, tmp_path / "html")

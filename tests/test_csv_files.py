@@ -7,7 +7,17 @@ import re
 
 import pytest
 
-from tests.helpers import assert_same_rows, csv_rows, fully_quoted, land, logged, records, run_sql, stored, text_lines
+from tests.helpers import (
+    assert_same_rows,
+    csv_rows,
+    fully_quoted,
+    land,
+    logged,
+    records,
+    run_sql,
+    stored,
+    text_lines,
+)
 from titlemill.functions.missing import MISSING_MARKERS
 from titlemill.plans import csv_files
 from titlemill.plans.cleaning_sql import CLEANED_METADATA
@@ -41,7 +51,8 @@ def accepted_records(folder):
     for file, header, rows in parsed_files(folder):
         for rec_no, row in enumerate(rows, start=1):
             if set(REQUIRED) <= set(header) and len(row) <= len(header):
-                yield file, header, {"file_id": file["file_id"], "rec_no": rec_no}, typed(header, row)
+                keys = {"file_id": file["file_id"], "rec_no": rec_no}
+                yield file, header, keys, typed(header, row)
 
 
 def test_header_check(spark, folder):
@@ -68,7 +79,8 @@ def test_load(spark, folder, tmp_path):
     set_aside = set()
     for file, header, rows in parsed_files(folder):
         overlong = [number for number, row in enumerate(rows, start=1) if len(row) > len(header)]
-        set_aside |= {(file["file_id"], n) for n in (overlong if set(REQUIRED) <= set(header) else [0])}
+        numbers = overlong if set(REQUIRED) <= set(header) else [0]
+        set_aside |= {(file["file_id"], number) for number in numbers}
     rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
     assert {(row.file_id, row.rec_no) for row in rejects} == set_aside
     assert all(("columns found" in row.reason) == (row.rec_no == 0) for row in rejects)
@@ -76,7 +88,7 @@ def test_load(spark, folder, tmp_path):
 
 def test_clean(spark, folder, tmp_path):
     accepted = list(accepted_records(folder))
-    papers = [values | {"record_id": n, "pub_year": None} for n, (*_, values) in enumerate(accepted)]
+    papers = [row | {"record_id": n, "pub_year": None} for n, (*_, row) in enumerate(accepted)]
     land(tmp_path, "raw_metadata", papers)
     land(tmp_path, "word_lists", stored(folder, "word_lists"))
     cleaned = {row["record_id"]: row for row in run_sql(tmp_path, CLEANED_METADATA)}
@@ -94,11 +106,12 @@ def test_clean(spark, folder, tmp_path):
     assert_same_rows(records(csv_files.clean_csv_files(spark, folder, out)), expected)
 
     def written_header(header):
-        optional = [name.replace("Abstract", "CleanedAbstract") for name in OPTIONAL if name in header]
+        present = (name for name in OPTIONAL if name in header)
+        optional = [name.replace("Abstract", "CleanedAbstract") for name in present]
         return [*REQUIRED, "CleanedTitle", "CleanedAuthors", *optional]
 
     written = {(int(row["file_id"]), int(row["rec_no"])): row for row in csv_rows(out / "cleaned")}
-    assert logged(spark, out)["metric", "records_cleaned"] == str(len(accepted)) == str(len(written))
+    assert int(logged(spark, out)["metric", "records_cleaned"]) == len(accepted) == len(written)
     files = {
         file["file_id"]: [written_header(header)]
         for file, header, _ in parsed_files(folder)
@@ -128,7 +141,8 @@ def test_convert(spark, folder, tmp_path):
         for (file_id, rec_no, json_name), fields in objects.items()
         for field in fields
     ]
-    assert_same_rows(records(csv_files.csv_to_json(spark, folder, tmp_path)), expected)
+    converted = csv_files.csv_to_json(spark, folder, tmp_path, per_file=True)
+    assert_same_rows(records(converted), expected)
 
     lines = text_lines(tmp_path / "records")
     for line, parsed in zip(lines, map(json.loads, lines)):
@@ -137,6 +151,19 @@ def test_convert(spark, folder, tmp_path):
         assert line == json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
     assert logged(spark, tmp_path)["metric", "records_converted"] == str(len(objects))
 
+    for file in stored(folder, "csv_files"):
+        [path] = tmp_path.glob(f"arrays/json_name=*/file_id={file['file_id']}/part-*")
+        own = [fields for (file_id, *_), fields in objects.items() if file_id == file["file_id"]]
+        assert json.loads(path.read_bytes(), object_pairs_hook=list) == own
+
+
+def test_a_rerun_leaves_no_records_of_an_earlier_layout(spark, tmp_path):
+    land(tmp_path, "word_lists", [])
+    for text in ("Title,Authors,DOI\nold,A,1", "Title,Authors\nnew,A"):
+        land(tmp_path, "csv_files", [{"file_id": 1, "file_name": "a.csv", "csv_text": text}])
+        csv_files.clean_csv_files(spark, tmp_path, tmp_path / "out")
+    assert [row["Title"] for row in csv_rows(tmp_path / "out/cleaned")] == ["new"]
+
 
 def test_files_on_storage_in_another_language(spark, odd_dir, tmp_path):
     (tmp_path / "papers.csv").write_text("Authors,Title,Year\nA - B,Le chat of mice,1999\n")

@@ -7,7 +7,15 @@ import pytest
 
 from tests import tiny_transformer
 from tests.geometry import dense, unit
-from tests.helpers import assert_same_rows, land, logged, physical_plan, records, run_sql, text_lines
+from tests.helpers import (
+    assert_same_rows,
+    land,
+    logged,
+    physical_plan,
+    records,
+    run_sql,
+    text_lines,
+)
 from titlemill.operators.encoders import Encoded, Encoder, word_vector_encoder
 from titlemill.operators.tfidf import TfidfModel
 from titlemill.operators.transformer import TransformerEncoder
@@ -76,7 +84,8 @@ def test_word_vectors_by_any_batch_size_or_by_join(spark, odd_dir, unknown_token
     joined = word_vector_encoder(table, unknown_token=unknown_token, max_broadcast_cells=64)
     expected = records(joined.encode(rows, ["id"], "text"))
     for batch_size in (1, 2, 16):
-        assert_same_rows(records(in_tasks.encode(rows.coalesce(1), ["id"], "text", batch_size)), expected)
+        encoded = in_tasks.encode(rows.coalesce(1), ["id"], "text", batch_size)
+        assert_same_rows(records(encoded), expected)
 
 
 def test_own_encoder_statistics_and_preview(spark, odd_dir, tmp_path):
@@ -84,11 +93,13 @@ def test_own_encoder_statistics_and_preview(spark, odd_dir, tmp_path):
         def load(self):
             def encode_batch(texts):
                 lengths = np.array([len(text) for text in texts])
-                return Encoded(lengths, np.full(len(texts), len(texts)), np.outer(lengths, range(12)))
+                batch_sizes = np.full(len(texts), len(texts))
+                return Encoded(lengths, batch_sizes, np.outer(lengths, range(12)))
 
             return encode_batch
 
-    found = features.embed_titles(spark, odd_dir, tmp_path, encoder=Lengths(), batch_size=5).toPandas()
+    result = features.embed_titles(spark, odd_dir, tmp_path, encoder=Lengths(), batch_size=5)
+    found = result.toPandas()
     assert found.n_unknown.max() == 5
     cells, log = np.stack(found.embedding), logged(spark, tmp_path)
     expected = {
@@ -112,8 +123,7 @@ def test_transformer_reads_whole_texts_and_ignores_padding(spark, tmp_path, batc
     encoder = TransformerEncoder(spark, str(tmp_path), window=6)
     for row in encoder.encode(rows, ["id"], "text", batch_size).collect():
         words = row.text.split()
-        windows = [words[start : start + 4] for start in range(0, len(words) or 1, 4)]
-        states = np.vstack([tiny_transformer.last_layer(vectors, window) for window in windows])
+        states = tiny_transformer.last_layer(vectors, words, window=6)
         assert (row.n_tokens, row.n_unknown) == (len(states), words.count("strange"))
         np.testing.assert_allclose(row.embedding, states.mean(axis=0), atol=1e-5)
 

@@ -24,18 +24,30 @@ def crowded_points(count, dimension):
 
 
 @pytest.mark.parametrize("dimension, min_cosine, block_rows", [(3, 0.97, 60), (8, 0.7, 10_000)])
-def test_exact_search_finds_every_pair_once(spark, many_partitions, dimension, min_cosine, block_rows):
+def test_exact_search_finds_every_pair_once(
+    spark, many_partitions, dimension, min_cosine, block_rows
+):
     ids, points = crowded_points(1200, dimension)
     rows = geometry.vector_frame(spark, points, id=ids)
     found = neighbours.similar_pairs(rows, min_cosine, block_rows).toPandas()
     expected = geometry.close_pairs(ids, points, min_cosine)
-    assert sorted(zip(found.id_a, found.id_b)) == sorted(expected)
-    np.testing.assert_allclose(found.cosine, [expected[pair] for pair in zip(found.id_a, found.id_b)])
+    pairs = list(zip(found.id_a, found.id_b))
+    assert sorted(pairs) == sorted(expected)
+    np.testing.assert_allclose(found.cosine, [expected[pair] for pair in pairs])
+
+
+def test_pairs_too_close_to_the_threshold_for_single_precision(spark):
+    cosines = 0.9 + 1e-10 * np.array([1, -1, 3, -3, 50, -50])
+    others = np.column_stack([cosines, np.diag(np.sqrt(1 - cosines**2))])
+    rows = geometry.vector_frame(spark, np.vstack([np.eye(7)[0], others]), id=np.arange(7))
+    found = neighbours.similar_pairs(rows, 0.9).collect()
+    assert sorted((row.id_a, row.id_b) for row in found) == [(0, 1), (0, 3), (0, 5)]
 
 
 def test_a_crowded_cell_is_cut_into_small_tiles(spark):
     ids, points = crowded_points(3000, 8)
-    tiles = neighbours.exact_tiles(geometry.vector_frame(spark, points, id=ids), 0.95, block_rows=50)
+    rows = geometry.vector_frame(spark, points, id=ids)
+    tiles = neighbours.exact_tiles(rows, 0.95, block_rows=50)
     assert tiles.count().toPandas()["count"].max() < 3 * 50
 
 

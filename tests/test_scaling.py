@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, land, physical_plan, records
 from titlemill import runtime
-from titlemill.operators import ordering
-from titlemill.operators.joins import lookup
+from titlemill.functions.matrices import column_products
+from titlemill.operators import joins, lsa, ordering
 from titlemill.operators.points import FAN_IN, sum_over_batches
 from titlemill.plans import cleaning, collection, monitoring, topics
 from titlemill.sources.tables import read_table
@@ -44,7 +44,7 @@ def test_running_maximum_equals_a_window(many_partitions, skewed):
 
 def test_lookup_equals_a_join_and_splits_the_hot_key(spark, many_partitions, skewed):
     table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    found = lookup(skewed, table, "key", row_id="id", rows_per_salt=500)
+    found = joins.lookup(skewed, table, "key", row_id="id", rows_per_salt=500)
     joined = skewed.join(table, "key", "left")
     assert_same_rows(records(found), records(joined))
     assert largest_partition(found) < N_ROWS / 3 < largest_partition(joined)
@@ -57,12 +57,42 @@ def test_sums_over_more_partitions_than_one_task_reads(spark):
     assert list(sum_over_batches(spark.range(0, 100, 1, FAN_IN + 6), measure, (2,))) == [100, 4950]
 
 
-def test_collects_and_broadcasts_check_their_size(spark):
+def test_collects_check_their_size(spark):
     assert runtime.collect_bounded(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(runtime.SizeLimitError, match="more than 5 rows"):
         runtime.collect_bounded(spark.range(6), 5, "rows")
-    large = spark.range(6)
-    assert runtime.broadcast_if_small(large, 5) is large
+
+
+@pytest.mark.parametrize("text_length, fits", [(10, True), (1_000_000, False)])
+def test_a_broadcast_depends_on_bytes_and_not_on_rows(spark, settings, text_length, fits):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    nested = F.struct(F.rpad(F.col("id").cast("string"), text_length, "x").alias("text"))
+    table = joins.broadcast_if_small(spark.range(40).withColumn("nested", nested))
+    assert ("Broadcast" in physical_plan(spark.range(100).join(table, "id"))) == fits
+
+
+@pytest.mark.parametrize("block", [3, 100])
+def test_column_products_equal_a_dense_product(block):
+    rng = np.random.default_rng(0)
+    matrix = rng.uniform(size=(20_000, 11)) * (rng.uniform(size=(20_000, 11)) < 0.2)
+    matrix[:, 4] *= matrix[:, 9] == 0
+    rows, columns = rng.permutation(np.argwhere(matrix)).T
+    shared, dots = np.zeros((2, 11, 11))
+    for a, b, n_shared, dot in column_products(rows, columns, matrix[rows, columns], block):
+        shared[a, b] += n_shared
+        dots[a, b] += dot
+    np.testing.assert_allclose(dots, np.triu(matrix.T @ matrix))
+    np.testing.assert_equal(shared, np.triu(np.sign(matrix).T @ np.sign(matrix)))
+
+
+def test_a_wide_matrix_is_decomposed_on_the_cluster_with_the_same_result(spark):
+    matrix = np.random.default_rng(0).normal(size=(30, 12))
+    gram = matrix.T @ matrix
+    upper = [(a, b, gram[a, b]) for a in range(12) for b in range(a, 12)]
+    cells = runtime.small_frame(spark, upper, "row bigint, column bigint, value double")
+    found = lsa.leading_directions_of_cells(cells, 12, max_local_width=5)
+    for part, expected in zip(found, lsa.leading_directions(gram)):
+        np.testing.assert_allclose(part, expected, atol=1e-9)
 
 
 def test_scratch_space_is_the_configured_shared_folder(spark, monkeypatch):

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, land, records, stored
+from tests.helpers import assert_same_rows, at, land, records, stored
 from titlemill.runtime import small_frame
 from titlemill.streaming import ingest, metrics, sinks
 from titlemill.streaming.sinks import KeyedTable, Pace
@@ -60,6 +60,20 @@ def test_shuffled_arrival_with_a_stop_and_a_crash(spark, settings, odd_dir, tmp_
     assert_same_rows(records(resumed), records(job(spark, odd_dir)))
 
 
+@pytest.mark.parametrize("lateness, n_counted, n_remembered", [(None, 4, 4), ("10 minutes", 3, 2)])
+def test_a_lateness_limit_trades_late_events_for_bounded_state(
+    spark, settings, tmp_path, lateness, n_counted, n_remembered
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    for part, seconds in enumerate([(0, 3600), (3600, 3300, 60)]):
+        events = [{"event_id": second, "status": "success", "ts": at(second)} for second in seconds]
+        land(tmp_path, "request_events", events, part)
+        rates = metrics.stream_status_rate(spark, tmp_path, tmp_path / "out", lateness=lateness)
+    assert sum(row.n for row in rates.collect()) == 20 * n_counted
+    reader = spark.read.format("statestore").option("operatorId", 1)
+    assert reader.load(str(tmp_path / "out/status_rates/_progress")).count() == n_remembered
+
+
 def test_keyed_table_over_snapshots_and_replays(spark, tmp_path):
     schema = "key int, kind string, value int"
     table = KeyedTable(str(tmp_path), ["key"], small_frame(spark, [], schema).schema, ["kind"], 2)
@@ -70,7 +84,8 @@ def test_keyed_table_over_snapshots_and_replays(spark, tmp_path):
         table.upsert(rows, batch_id)
         table.upsert(rows, batch_id)
         expected |= changes
-        assert sorted(map(tuple, table.read(spark).drop("kind").collect())) == sorted(expected.items())
+        current = table.read(spark).drop("kind").collect()
+        assert sorted(map(tuple, current)) == sorted(expected.items())
     assert not any("batch=1" in path for path in table.read(spark).inputFiles())
 
 
@@ -78,7 +93,8 @@ def test_unreadable_answers_are_set_aside(spark, tmp_path):
     # The second body is cut off on purpose.
     bodies = ['[{"paperId": "a"}]', '[{"paperId": "b"}, {"pa']
     answer = {"request_type": "fetch_metadata", "http_status": 200}
-    land(tmp_path, "api_responses", [answer | {"response_id": n, "body": b} for n, b in enumerate(bodies)])
+    responses = [answer | {"response_id": n, "body": body} for n, body in enumerate(bodies)]
+    land(tmp_path, "api_responses", responses)
     catalog = ingest.stream_paper_catalog(spark, tmp_path, tmp_path / "out")
     assert [row.paper_id for row in catalog.collect()] == ["a"]
     set_aside = spark.read.parquet(str(tmp_path / "out/unreadable_responses"))
@@ -107,5 +123,6 @@ def test_stream_with_an_interval_picks_up_new_files(spark, odd_dir, tmp_path):
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert_same_rows(records(running.result()), records(metrics.stream_request_counters(spark, odd_dir)))
+    at_once = metrics.stream_request_counters(spark, odd_dir)
+    assert_same_rows(records(running.result()), records(at_once))
     assert all(spark.conf.get(key, None) is None for key in sinks.STATE_SETTINGS)

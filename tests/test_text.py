@@ -9,10 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, csv_rows, fully_quoted, land, physical_plan, records, stored
+from tests.helpers import (
+    assert_same_rows,
+    csv_rows,
+    fully_quoted,
+    land,
+    physical_plan,
+    records,
+    stored,
+)
 from titlemill.functions.payloads import json_record
 from titlemill.functions.text import clean_byline, log_key
-from titlemill.functions.tokens import word_tokens
+from titlemill.functions.tokens import cloud_words, word_tokens
 from titlemill.operators import lexicon
 from titlemill.operators.cleaning import TextCleaner, clean_papers
 from titlemill.plans import cleaning
@@ -51,6 +59,17 @@ def test_tokens(spark):
     assert {text: " ".join(tokens) for text, tokens in found.items()} == expected
 
 
+def test_cloud_words(spark):
+    expected = {
+        None: [],
+        "It's 's ''tis O'Neil's": ["it", "s", "tis", "o'neil"],
+        "cats' a''s it's's": ["cats'", "a'", "it's"],
+        "2019 90's 1's's 3d 4.0 ２": ["1's", "3d", "２"],
+        "a'" * 20_000: ["a'" * 20_000],
+    }
+    assert evaluate(spark, cloud_words, expected) == expected
+
+
 def test_titles_are_cleaned_to_lemmas(spark):
     lists = word_lists(
         spark,
@@ -59,13 +78,13 @@ def test_titles_are_cleaned_to_lemmas(spark):
     )
     expected = {
         "Review of particle physics": "review particle physic",
-        "The power of abnormal-social research : a review .": "power abnormal-social research review",
+        "The power of abnormal-social work : a review .": "power abnormal-social work review",
         "Industry 4.0 and related technologies": "industry 4.0 related technology",
         "A review of micropumps": "review micropumps",
         "Rotaviruses: a review": "rotavirus review",
         "Mixed methods : A paradigm whose time has come": "mixed method paradigm whose time come",
         "Note on a paper of John W. Miles": "note paper john w. mile",
-        "Research review /teacher learning: What matters": "research review /teacher learning matter",
+        "Review /teacher learning: What matters": "review /teacher learning matter",
         "The... ": "...",
         "Of the": "",
         None: "",
@@ -160,5 +179,6 @@ def test_language_selects_the_stop_list(spark, odd_dir):
 
 
 def test_published_records_keep_all_keys(spark, small_dir):
+    keys = ["Title", "Authors", "CleanedTitle", "CleanedAuthors"]
     for row in records(cleaning.title_records_json(spark, small_dir)):
-        assert list(json.loads(row["record"])) == ["Title", "Authors", "CleanedTitle", "CleanedAuthors"]
+        assert list(json.loads(row["record"])) == keys

@@ -8,15 +8,24 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import LocalLDAModel
 
-from tests import geometry
-from tests.helpers import assert_same_rows, csv_rows, land, logged, physical_plan, records, run_sql, stored
+from tests import geometry, tiny_transformer
+from tests.helpers import (
+    assert_same_rows,
+    csv_rows,
+    land,
+    logged,
+    physical_plan,
+    records,
+    run_sql,
+    stored,
+)
 from titlemill.operators.encoders import word_vector_encoder
 from titlemill.operators.tfidf import TfidfModel
-from titlemill.operators.topic_model import TopicModel, TopicSettings, discover_topics
+from titlemill.operators.topic_model import TopicSettings, discover_topics
+from titlemill.operators.transformer import TransformerEncoder
 from titlemill.plans import discovery, topics
 from titlemill.plans.features_sql import CONTENT_WEIGHTS, TITLE_WEIGHTS
 from titlemill.runtime import small_frame
-from titlemill.sources.tables import read_table
 from titlemill.streaming.ingest_sql import CLEANED_CONTENT
 
 
@@ -34,7 +43,8 @@ def term_weights(texts, assigned, stop_words):
     totals = {topic: found.total() for topic, found in counts.items()}
     return {
         topic: {
-            term: f / totals[topic] * math.log(1 + mean / everywhere[term]) for term, f in found.items()
+            term: f / totals[topic] * math.log(1 + mean / everywhere[term])
+            for term, f in found.items()
         }
         for topic, found in counts.items()
     }
@@ -67,7 +77,8 @@ def test_title_topics(spark, medium_dir, tmp_path):
     assert (log["param", "n_gram_range"], log["param", "min_topic_size"]) == ("(1, 2)", "10")
     assert int(log["metric", "dataset_size"]) == len(found) == len(stored(medium_dir, "raw_titles"))
     assert int(log["metric", "number_of_topics"]) == n_topics
-    assert float(log["metric", "topic_1_percentage"]) == pytest.approx(100 * (found.topic == 1).mean())
+    percentage = 100 * (found.topic == 1).mean()
+    assert float(log["metric", "topic_1_percentage"]) == pytest.approx(percentage)
     assert len(log["tag", "topic_1_top_words"].split(", ")) == 5
     assert 1 / n_topics < float(log["metric", "mean_topic_probability"]) < 1
     assert len(csv_rows(tmp_path / "with_topics")) == len(found)
@@ -76,12 +87,33 @@ def test_title_topics(spark, medium_dir, tmp_path):
     assert sorted(exported) == sorted(zip(of_topic.content, of_topic.topic_name))
     assert spark.read.parquet(str(tmp_path / "topic_map")).count() == n_topics
 
-    encoder = word_vector_encoder(read_table(spark, medium_dir, "token_vectors"), unknown_token=None)
-    model = TopicModel.load(spark, str(tmp_path / "model"))
-    applied = model.apply(result.select("row_id", "content"), ["row_id"], encoder)
+    applied = discovery.apply_topic_model(spark, medium_dir, model_dir=str(tmp_path / "model"))
     assert_same_rows(records(applied), records(result))
 
 
+def test_hits_fall_into_the_topics_of_the_papers_with_their_titles(spark, medium_dir, tmp_path):
+    for name in ("raw_metadata", "word_lists", "token_vectors"):
+        land(tmp_path, name, stored(medium_dir, name))
+    hits = [row | {"row_id": row["record_id"]} for row in stored(medium_dir, "raw_metadata")]
+    land(tmp_path, "raw_titles", hits)
+    found = discovery.apply_topic_model(spark, tmp_path, tmp_path / "out").toPandas()
+    assert len(found) == len(hits)
+    papers = csv_rows(tmp_path / "out/with_topics")
+    names = {int(row["record_id"]): row["TopicName"] for row in papers if row["Topic"] != "-1"}
+    matched = found[found.row_id.isin(names) & (found.topic != -1)]
+    assert len(matched) > 50
+    assert (matched.topic_name == matched.row_id.map(names)).mean() > 0.8
+
+
+def test_topics_of_awkward_rows_by_a_transformer(spark, odd_dir, tmp_path):
+    tiny_transformer.write_model(tmp_path, ["cat", "box", "study", "leaf"])
+    encoder, out = TransformerEncoder(spark, str(tmp_path)), tmp_path / "out"
+    learned = discovery.topic_model_titles(spark, odd_dir, out, encoder=encoder)
+    assert_sound_topics(learned.toPandas(), "row_id", english_stop_words(odd_dir))
+    applied = discovery.apply_topic_model(spark, odd_dir, model_dir=f"{out}/model", encoder=encoder)
+    assert_same_rows(records(applied), records(learned))
+
+
 def test_paper_topics_follow_the_curated_subjects(spark, medium_dir):
     found = discovery.topic_model_metadata(spark, medium_dir).toPandas()
     assert_sound_topics(found, "record_id", english_stop_words(medium_dir))
@@ -115,12 +147,13 @@ def test_small_groups_dissolve_and_look_alikes_merge(spark):
     sizes = {"ant" + shared: 12, "bee" + shared: 12, "cod": 20, "doe": 9, " ": 15, "strange": 15}
     found = planted(spark, Counter(sizes).elements())
     assert_sound_topics(found, "id", set())
-    assert [set(found.topic[found.content == text]) for text in sizes] == [{0}, {0}, {1}, {-1}, {-1}, {-1}]
+    assigned = [set(found.topic[found.content == text]) for text in sizes]
+    assert assigned == [{0}, {0}, {1}, {-1}, {-1}, {-1}]
 
 
 def test_corpus_without_topics_is_named_by_single_words(spark):
-    texts = ["research review paper", "research review literature", "research education paper review"]
-    found = planted(spark, [*texts, "research"], with_bigrams=False)
+    endings = ["", " review paper", " review literature", " education paper review"]
+    found = planted(spark, ["research" + ending for ending in endings], with_bigrams=False)
     assert set(found.topic_name) == {"-1_research_review_paper_education"}
 
 
@@ -128,7 +161,8 @@ def test_corpus_without_topics_is_named_by_single_words(spark):
 def test_topic_map_equals_a_dense_decomposition(spark, request, tables):
     folder = request.getfixturevalue(tables)
     labels = {row["record_id"]: row["label"] for row in stored(folder, "paper_vectors")}
-    papers = [row for row in stored(folder, "raw_metadata") if labels.get(row["record_id"]) is not None]
+    papers = stored(folder, "raw_metadata")
+    papers = [row for row in papers if labels.get(row["record_id"]) is not None]
     texts = [f"{row['title'] or ''} {row['abstract'] or ''}" for row in papers]
     assigned = [labels[row["record_id"]] for row in papers]
     cells = [
@@ -151,7 +185,8 @@ def test_one_topic_is_read_without_the_others(spark, odd_dir, tmp_path):
         topics.titles_by_topic(spark, odd_dir, topic_query="some")
     queried = topics.titles_by_topic(spark, odd_dir, tmp_path, topic_query="-1")
     assert re.search(r"PartitionFilters: \[[^\]]*topic#\d+ = -1", physical_plan(queried))
-    expected = [{"Title": row.title or "", "TopicName": row.topic_name} for row in queried.collect()]
+    rows = queried.collect()
+    expected = [{"Title": row.title or "", "TopicName": row.topic_name} for row in rows]
     assert expected
     assert_same_rows(csv_rows(tmp_path / "topic_-1_titles"), expected)
 
@@ -159,7 +194,10 @@ def test_one_topic_is_read_without_the_others(spark, odd_dir, tmp_path):
 def test_tied_and_cancelling_centroids(spark, tmp_path):
     east, west = [1.0] + [0.0] * 31, [-1.0] + [0.0] * 31
     papers = [(east, 7), (east, 3), (east, 5), (west, 5), (east, None), (west, None)]
-    rows = [{"record_id": n, "embedding": cells, "label": label} for n, (cells, label) in enumerate(papers)]
+    rows = [
+        {"record_id": n, "embedding": cells, "label": label}
+        for n, (cells, label) in enumerate(papers)
+    ]
     land(tmp_path, "paper_vectors", rows)
     assigned = topics.assign_new_papers(spark, tmp_path).collect()
     assert sorted(map(tuple, assigned)) == [(4, 3, 1.0), (5, -1, 0.0)]
@@ -171,7 +209,8 @@ def test_tied_and_cancelling_centroids(spark, tmp_path):
 
 def test_topic_mixtures(spark, medium_dir, tmp_path):
     found = discovery.lda_topics(spark, medium_dir, tmp_path).toPandas()
-    counts = geometry.dense(run_sql(medium_dir, CONTENT_WEIGHTS), found.record_id, "record_id", "tf")
+    cells = run_sql(medium_dir, CONTENT_WEIGHTS)
+    counts = geometry.dense(cells, found.record_id, "record_id", "tf")
     mixtures = np.stack(found.mixture)
     assert list(found.n_terms) == list(counts.sum(axis=1)) and found.n_terms.min() > 0
     assert mixtures.shape[1] == 10 and mixtures.min() >= 0

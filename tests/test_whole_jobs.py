@@ -1,6 +1,7 @@
 """The main job, the tracked experiment and the command line."""
 
 import json
+import re
 
 import pytest
 
@@ -48,10 +49,11 @@ def test_from_pages_to_json(spark, request, tables, tmp_path):
         published = list(map(json.loads, text_lines(out / corpus / "json")))
         assert {type(value) for record in published for value in record.values()} == {str}
         assert spark.read.parquet(str(out / corpus / "profile")).first().n_rows == len(found)
-        for name in ("raw", "cleaned", "word_cloud", "vocabulary", "model/cells", "topic_all_titles"):
+        for name in "raw cleaned word_cloud vocabulary model/cells topic_all_titles".split():
             assert (out / corpus / name / "_SUCCESS").exists()
         for stage in ("tfidf", "topics"):
-            assert logged(spark, out, f"{stage}_{corpus}")["metric", "dataset_size"] == str(len(found))
+            log = logged(spark, out, f"{stage}_{corpus}")
+            assert log["metric", "dataset_size"] == str(len(found))
 
 
 def test_main_job_resumes_after_a_stop_and_starts_afresh_after_success(spark, small_dir, tmp_path):
@@ -75,7 +77,8 @@ def test_main_job_resumes_after_a_stop_and_starts_afresh_after_success(spark, sm
 
 def test_all_absent_inputs_are_named_at_once(spark, tmp_path):
     land(tmp_path, "api_responses", [])
-    with pytest.raises(FileNotFoundError, match="result_pages, collect_runs, word_lists, token_vectors"):
+    absent = "result_pages, collect_runs, word_lists, token_vectors"
+    with pytest.raises(FileNotFoundError, match=absent):
         corpus_end_to_end(spark, tmp_path)
 
 
@@ -126,8 +129,11 @@ def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["paper_id_batches", odd_dir, "--batch-size", "4", "--result", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).toPandas().n_ids.max() == 4
-    cli.main(["stream_request_counters", odd_dir, "--output-dir", str(tmp_path / "live")])
+    live = ["--output-dir", str(tmp_path / "live"), "--files-per-batch", "1"]
+    cli.main(["stream_request_counters", odd_dir, *live])
     assert "n_exceptions" in capsys.readouterr().out
+    cli.main(["forest_grid_search", odd_dir, "--tree-counts", "2", "--depths", "None", "1"])
+    assert set(re.findall(r"rf_\w+", capsys.readouterr().out)) == {"rf_n2_dNone", "rf_n2_d1"}
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     usage = capsys.readouterr().out

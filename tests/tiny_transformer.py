@@ -28,7 +28,8 @@ def _message(*fields):
 
 def _constant(name, array):
     kind = _INT64 if array.dtype == np.int64 else _FLOAT
-    return 5, _message(*((1, size) for size in array.shape), (2, kind), (8, name), (9, array.tobytes()))
+    shape = ((1, size) for size in array.shape)
+    return 5, _message(*shape, (2, kind), (8, name), (9, array.tobytes()))
 
 
 def _node(operation, inputs, output, *attribute):
@@ -61,29 +62,34 @@ def _graph(table):
     )
 
 
-def model_files(words, dimension=8):
-    """The content of each model file by name, and the model's vector for each token."""
-    tokens = list(dict.fromkeys([*SPECIAL_TOKENS, *words]))
-    table = np.random.default_rng(0).normal(0, 0.5, (len(tokens), dimension)).astype(np.float32)
-    tokenizer = Tokenizer(models.WordLevel({token: n for n, token in enumerate(tokens)}, "[UNK]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+def model_files(vectors, dimension):
+    """The content of each model file by name. A special token without a vector gets zeros."""
+    vectors = dict.fromkeys(SPECIAL_TOKENS, np.zeros(dimension)) | vectors
+    table = np.array(list(vectors.values()), np.float32)
+    tokenizer = Tokenizer(models.WordLevel({token: n for n, token in enumerate(vectors)}, "[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     tokenizer.post_processor = processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
-    files = {
+    return {
         "model.onnx": _message((1, 8), (7, _graph(table)), (8, _message((2, 17)))),
         "tokenizer.json": tokenizer.to_str().encode(),
     }
-    return files, dict(zip(tokens, table))
 
 
-def write_model(folder, words):
-    files, vectors = model_files(words)
-    for name, content in files.items():
+def write_model(folder, words, dimension=8):
+    """Write a model with random token vectors, and return those."""
+    rng = np.random.default_rng(0)
+    vectors = {token: rng.normal(0, 0.5, dimension) for token in [*SPECIAL_TOKENS, *words]}
+    for name, content in model_files(vectors, dimension).items():
         (Path(folder) / name).write_bytes(content)
     return vectors
 
 
-def last_layer(vectors, words):
-    """What the model computes for one window, in plain NumPy."""
-    tokens = np.array([vectors.get(word, vectors["[UNK]"]) for word in ["[CLS]", *words, "[SEP]"]])
-    attention = np.exp(tokens @ tokens.T)
-    return tokens + attention / attention.sum(axis=1, keepdims=True) @ tokens
+def last_layer(vectors, words, window):
+    """What the model computes for a text that is read window by window, in plain NumPy."""
+    states = []
+    for start in range(0, len(words) or 1, window - 2):
+        framed = ["[CLS]", *words[start : start + window - 2], "[SEP]"]
+        tokens = np.array([vectors.get(word, vectors["[UNK]"]) for word in framed])
+        attention = np.exp(tokens @ tokens.T)
+        states.append(tokens + attention / attention.sum(axis=1, keepdims=True) @ tokens)
+    return np.vstack(states)

@@ -1,6 +1,7 @@
 """Run one job from the command line: ``python -m titlemill JOB DATA_DIR [options]``.
 
-A job's keyword arguments become its options, and the first line of its docstring its help.
+A job's keyword arguments become its options, and the first line of its docstring its help. An
+argument that is a group of settings gives one option per setting.
 """
 
 from __future__ import annotations
@@ -8,10 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import is_dataclass
+from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.operators.transformer import TransformerEncoder
 from titlemill.plans import (
     classification,
     cleaning,
@@ -22,16 +26,17 @@ from titlemill.plans import (
     end_to_end,
     experiments,
     features,
+    landing,
     monitoring,
     statistics,
     topics,
 )
 from titlemill.session import build_session
 from titlemill.streaming import ingest, metrics
-from titlemill.streaming.sinks import Pace
 
 _JOB_MODULES = (
     end_to_end,
+    landing,
     collection,
     csv_files,
     cleaning,
@@ -47,31 +52,53 @@ _JOB_MODULES = (
     metrics,
 )
 
-_OPTION_TYPES = {
-    "bool": {"action": "store_true"},
-    "int": {"type": int},
-    "float": {"type": float},
-    "str": {"type": str},
-    "Sequence[int": {"type": int, "nargs": "+"},
-}
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("data_dir", help="folder that holds the input tables")
-    command.add_argument("--result", help="new folder for the returned rows, as Parquet")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        kind = _OPTION_TYPES.get(parameter.annotation.split(" |")[0].rstrip("]"))
-        if kind is not None:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
-        elif name == "pace":
-            command.add_argument("--interval", help="keep running, as in '15 seconds'")
-            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+def _options(target: Callable) -> Iterator[inspect.Parameter]:
+    parameters = inspect.signature(target, eval_str=True).parameters.values()
+    return (parameter for parameter in parameters if parameter.default is not parameter.empty)
+
+
+def _converter(annotation: Any) -> Callable[[str], Any]:
+    """Read a value as the annotation's first type; ``None`` is itself where that is allowed."""
+    kinds = get_args(annotation) or (annotation,)
+
+    def value(text: str) -> Any:
+        return None if text == "None" and type(None) in kinds else kinds[0](text)
+
+    return value
+
+
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    for option in _options(target):
+        flag = f"--{option.name.replace('_', '-')}"
+        about = {"default": option.default, "help": "default: %(default)s"}
+        if is_dataclass(option.annotation):
+            _add_options(command, option.annotation)
+        elif option.name == "encoder":
+            command.add_argument(flag, help="folder with a transformer's ONNX export")
+        elif option.annotation is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, **about)
+        elif get_origin(option.annotation) is Sequence:
+            item = _converter(*get_args(option.annotation))
+            command.add_argument(flag, type=item, nargs="+", **about)
+        else:
+            command.add_argument(flag, type=_converter(option.annotation), **about)
+
+
+def _arguments(spark: SparkSession, target: Callable, given: Mapping[str, Any]) -> dict[str, Any]:
+    def value(option: inspect.Parameter) -> Any:
+        if is_dataclass(option.annotation):
+            return option.annotation(**_arguments(spark, option.annotation, given))
+        if option.name == "encoder" and given["encoder"]:
+            return TransformerEncoder(spark, given["encoder"])
+        return given[option.name]
+
+    return {option.name: value(option) for option in _options(target)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,20 +108,20 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
+        command.add_argument("data_dir", help="folder that holds the input")
+        command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         _add_options(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, then store its rows or show the first of them."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = options.pop("job"), options.pop("result")
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    given = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("titlemill").setLevel(logging.INFO)
-    rows = job(build_session(), **options)
-    if result_path:
-        rows.write.parquet(result_path)
+    spark = build_session()
+    rows = given.job(spark, given.data_dir, **_arguments(spark, given.job, vars(given)))
+    if given.result:
+        rows.write.parquet(given.result)
     else:
         rows.show(truncate=60)

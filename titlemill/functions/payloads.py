@@ -16,21 +16,24 @@ def parse_payload(body: Column, schema: str) -> Column:
     The struct is null unless the whole body is valid JSON. A value of an unexpected type becomes
     null alone and leaves its siblings intact.
     """
-    # Spark stops reading after the first value. In an envelope, trailing text shows: as an error,
-    # as a second value, or as an envelope that ends early.
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    declared = f"struct<values: array<{schema}>, complete: boolean>"
-    parsed = F.try_variant_get(F.try_parse_json(envelope), "$", declared)
-    # That parser refuses an object that repeats a key, although it is valid JSON.
-    is_valid = F.from_json(envelope, "complete boolean", _STRICT)["complete"]
-    parsed = F.coalesce(parsed, F.when(is_valid, F.from_json(envelope, declared, _STRICT)))
+    # Spark stops reading after the first value. So the body is read as the start of an array whose
+    # next element is the body's own checksum, which only a single, whole value leaves in place.
+    checksum = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]"))
 
-    def unwrap(read: Column) -> Column:
-        content = F.struct(read["values"][0].alias("payload"), F.lit(True).alias("readable"))
-        return F.when(read["complete"] & (F.size(read["values"]) == 1), content)
+    def unwrap(parsed: Column) -> Column:
+        payload = F.try_variant_get(parsed, "$[0]", schema).alias("payload")
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == checksum
+        return F.when(is_whole, F.struct(payload, F.lit(True).alias("readable")))
 
     # As the argument of a lambda, the body is parsed once however often it is referred to.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    read = F.get(F.transform(F.array(F.try_parse_json(envelope)), unwrap), 0)
+
+    # That parser refuses an object that repeats a key, although it is valid JSON.
+    is_valid = F.get(F.from_json(envelope, "array<string>", _STRICT), 1) == checksum
+    labelled = F.concat(F.lit('{"readable":true,"payload":'), body, F.lit("}"))
+    declared = f"struct<payload: {schema}, readable: boolean>"
+    return F.coalesce(read, F.when(is_valid, F.from_json(labelled, declared)))
 
 
 def json_record(fields: Mapping[str, Column]) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions import vectors
+from titlemill.functions.literals import array_literal
 
 PREVIEW_ROWS = 5
 PREVIEW_CHARACTERS = 50
@@ -32,7 +35,8 @@ def dataset_shape(rows: DataFrame) -> DataFrame:
         F.array_size(embedding).alias("dimension"),
         F.when(vectors.is_complete(embedding), embedding).alias("usable"),
     )
-    cells = described.select("label", "dimension", F.posexplode_outer("usable").alias("pos", "cell"))
+    cell = F.posexplode_outer("usable").alias("pos", "cell")
+    cells = described.select("label", "dimension", cell)
     is_first = F.col("pos") == 0
     return cells.agg(
         F.count_if(is_first | F.col("pos").isNull()).alias("n_rows"),
@@ -57,6 +61,15 @@ def encoding_summary(encoded: DataFrame) -> DataFrame:
     )
 
 
+def with_padding(encoded: DataFrame, padding: Sequence[float]) -> DataFrame:
+    """Each stored mean ``embedding`` as if its text were filled up to the longest's length."""
+    longest = encoded.agg(F.max("n_tokens")).first()[0] or 1
+    share = F.col("n_tokens") / longest
+    filler = array_literal(padding, "double")
+    padded = F.zip_with("embedding", filler, lambda cell, pad: share * cell + (1 - share) * pad)
+    return encoded.withColumn("embedding", padded)
+
+
 def preview(encoded: DataFrame, key: str, text: str) -> DataFrame:
     """The start of the text and of the vector for the rows with the smallest keys."""
     shortened = encoded.select(

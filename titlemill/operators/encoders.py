@@ -19,6 +19,7 @@ from titlemill.runtime import collect_if_small
 
 BATCH_SIZE = 16
 UNKNOWN_TOKEN = "[UNK]"
+PADDING_TOKEN = "[PAD]"
 MAX_BROADCAST_CELLS = 32_000_000
 
 
@@ -61,6 +62,15 @@ class Encoder:
         return encoded.select(*rows.columns, "_encoded.*")
 
 
+def vector_of(
+    token_vectors: DataFrame, token: str | None, dimension: int = DIMENSION
+) -> list[float]:
+    """One token's vector, or zeros if it has no complete one."""
+    usable = token_vectors.where(is_complete(F.col("weights"), dimension))
+    listed = usable.where(F.col("token") == token).first()
+    return listed.weights if listed else [0.0] * dimension
+
+
 class _BroadcastWordVectors(Encoder):
     name = "token_vectors"
 
@@ -102,8 +112,8 @@ class _JoinedWordVectors(Encoder):
     def encode(
         self, rows: DataFrame, keys: Sequence[str], column: str, batch_size: int = BATCH_SIZE
     ) -> DataFrame:
-        listed = self.vectors.where(F.col("token") == self.unknown_token).first()
-        stand_in = array_literal(listed.weights if listed else [0.0] * self.dimension, "double")
+        unknown = vector_of(self.vectors, self.unknown_token, self.dimension)
+        stand_in = array_literal(unknown, "double")
         tokens = F.explode_outer(F.array_remove(F.split(column, " "), "")).alias("token")
         is_token = F.col("token").isNotNull()
         means = (f"coalesce(avg(cells[{cell}]), 0)" for cell in range(self.dimension))

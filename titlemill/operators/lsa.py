@@ -70,10 +70,12 @@ class LsaModel:
     explained_ratios: list[float | None]
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_documents: int, width: int) -> LsaModel:
+    def fit(
+        cls, documents: DataFrame, n_documents: int, width: int, count: int = COMPONENTS
+    ) -> LsaModel:
         """Sum the Gram matrix over the cluster, and solve its ``width`` squared cells here."""
         if n_documents == 0:
-            return cls(np.zeros((COMPONENTS, width)), [0.0] * COMPONENTS, [None] * COMPONENTS)
+            return cls(np.zeros((count, width)), [0.0] * count, [None] * count)
         features = documents.select("features")
         matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(features), n_documents, width)
         gram, mean = concurrently(
@@ -81,10 +83,10 @@ class LsaModel:
             lambda: matrix.computeGramianMatrix().toArray(),
             lambda: features.agg(Summarizer.mean(F.col("features"))).first()[0].toArray(),
         )
-        values, components = leading_directions(gram)
+        values, components = leading_directions(gram, count)
         explained = np.maximum(values**2 / n_documents - (components @ mean) ** 2, 0)
         total = np.trace(gram) / n_documents - mean @ mean
-        ratios = (explained / total).tolist() if total > _ROUNDING_NOISE else [None] * COMPONENTS
+        ratios = (explained / total).tolist() if total > _ROUNDING_NOISE else [None] * count
         return cls(components, values.tolist(), ratios)
 
     @property

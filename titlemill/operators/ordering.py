@@ -13,9 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.operators.joins import broadcast_if_small
+from titlemill.operators.joins import fits_broadcast
 from titlemill.runtime import materialize, small_frame
 
+_RUN_BITS = 10
+
 Order = Sequence[Column | str]
 
 
@@ -33,17 +35,22 @@ def _pieces(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     up_to_here = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
     offset = up_to_here - F.col("_size") - F.col("_first") + 1
-    piece = F.struct("_range", *group)
-    return pieces.select(piece.alias("_piece"), offset.alias("_offset"), *group)
+    return pieces.withColumns({"_piece": F.struct("_range", *group), "_offset": offset})
 
 
 def _ranked(placed: DataFrame, pieces: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    return (
-        placed.withColumn("_piece", F.struct("_range", *group))
-        .join(broadcast_if_small(pieces.drop(*group)), "_piece")
-        .withColumn(name, F.col("_place") + F.col("_offset"))
-        .drop("_piece", "_range", "_place", "_offset")
-    )
+    rows = placed.withColumn("_piece", F.struct("_range", *group))
+    pieces = materialize(pieces.drop("_range", *group))
+    if fits_broadcast(pieces):
+        joined = rows.join(F.broadcast(pieces), "_piece")
+    else:
+        # Joined run by run of consecutive rows, a large piece spreads over all tasks.
+        ends = (F.col("_first"), F.col("_first") + F.col("_size") - 1)
+        runs = F.explode(F.sequence(*(F.shiftright(end, _RUN_BITS) for end in ends)))
+        rows = rows.withColumn("_run", F.shiftright("_place", _RUN_BITS))
+        joined = rows.join(pieces.withColumn("_run", runs), ["_piece", "_run"])
+    ranked = joined.withColumn(name, F.col("_place") + F.col("_offset"))
+    return ranked.drop("_piece", "_run", "_range", "_place", "_first", "_size", "_offset")
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -95,7 +95,8 @@ def panels(samples: DataFrame) -> DataFrame:
     now = valid.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
     since = F.timestamp_micros(F.lit(now - WINDOW_SECONDS * MICROS))
     metric, value = F.col("metric"), F.col("sample_value")
-    recent = valid.where((F.col("ts") > since) & metric.isin(REQUESTS, DURATION_BUCKETS, LAST_SCRAPE))
+    is_shown = metric.isin(REQUESTS, DURATION_BUCKETS, LAST_SCRAPE)
+    recent = valid.where((F.col("ts") > since) & is_shown)
     step = _increase(F.lag(value).over(Window.partitionBy(*SERIES).orderBy("ts")), value)
     rate = F.when(F.min("ts") < F.max("ts"), F.sum("step") / WINDOW_SECONDS)
     series = (

@@ -16,7 +16,7 @@ from titlemill.operators.ordering import with_running_max
 from titlemill.operators.polled_metrics import REFRESH_SECONDS, WINDOW_SECONDS
 
 # Upper bounds of the duration buckets in seconds, as Prometheus clients label them by default.
-BUCKET_BOUNDS = tuple("0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split())
+BUCKET_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
 LATENESS_SECONDS = 600
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -24,7 +24,10 @@ QUANTILE_ACCURACY = 2000
 
 
 def _once(events: DataFrame, *columns: str) -> DataFrame:
-    return events.select("event_id", *columns).dropDuplicates(["event_id"])
+    """Each event once, with its ``ts`` and the given columns. Rows with one id are copies."""
+    wanted = events.select("event_id", "ts", *columns)
+    # With the time in its key, a stream can forget the events that its watermark has passed.
+    return wanted.dropDuplicates(["event_id", "ts"]) if events.isStreaming else wanted.distinct()
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def _sliding_window() -> Column:
 def counters(events: DataFrame) -> DataFrame:
     """Requests, exceptions, items and the last request time per request type and status."""
     return (
-        _once(events, "request_type", "status", "raised", "n_items", "ts")
+        _once(events, "request_type", "status", "raised", "n_items")
         .groupBy("request_type", "status")
         .agg(
             F.count("*").alias("n_requests"),
@@ -77,7 +80,7 @@ def duration_histogram(events: DataFrame) -> DataFrame:
 def status_rates(events: DataFrame) -> DataFrame:
     """Requests per second by status, over five minutes from every refresh."""
     return (
-        _once(events, "status", "ts")
+        _once(events, "status")
         .groupBy(_sliding_window(), "status")
         .agg(F.count("*").alias("n"))
         .select(F.col("window.start").alias("window_start"), "status", "n")
@@ -88,7 +91,7 @@ def status_rates(events: DataFrame) -> DataFrame:
 def bucket_rates(events: DataFrame, request_type: str = "page") -> DataFrame:
     """Requests per second at or below each duration bound, over five minutes from every refresh."""
     return (
-        _once(_timed(events).where(F.col("request_type") == request_type), "duration_s", "ts")
+        _once(_timed(events).where(F.col("request_type") == request_type), "duration_s")
         .groupBy(_sliding_window())
         .agg(_bucket_counts())
         .select(F.col("window.start").alias("window_start"), F.explode("buckets").alias("le", "n"))
@@ -100,7 +103,7 @@ def totals_per_run(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Outcome counts and wall time of every run, and whether it is its collector's latest."""
     status, raised = F.col("status"), F.col("raised")
     totals = (
-        _once(events, "run_id", "status", "raised", "n_items", "ts")
+        _once(events, "run_id", "status", "raised", "n_items")
         .groupBy("run_id")
         .agg(
             F.count_if(~raised & (status == "success")).alias("n_success"),
@@ -128,9 +131,7 @@ def totals_per_run(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 def lateness(events: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per day and request type, the events that a watermark with this delay would drop."""
-    arrivals = _once(events, "request_type", "ts", "arrived_at").withColumn(
-        "micros", F.unix_micros("ts")
-    )
+    arrivals = _once(events, "request_type", "arrived_at").withColumn("micros", F.unix_micros("ts"))
     # Events that arrive together are ordered by time, so none of them makes another late.
     seen = with_running_max(arrivals, ["arrived_at", "ts", "event_id"], "micros", "horizon")
     return seen.groupBy(utc_date(F.col("ts")).alias("event_day"), "request_type").agg(
@@ -144,7 +145,7 @@ def daily_quantiles(events: DataFrame) -> DataFrame:
     """Approximate quantiles of the durations per day and request type, from mergeable summaries."""
     found = F.percentile_approx("duration_s", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        _once(_timed(events), "request_type", "duration_s", "ts")
+        _once(_timed(events), "request_type", "duration_s")
         .groupBy(utc_date(F.col("ts")).alias("event_day"), "request_type")
         .agg(
             F.count("*").alias("n_requests"),

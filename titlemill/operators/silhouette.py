@@ -103,7 +103,11 @@ def _draw_landmarks(
 
 
 def _silhouette_sums(
-    points: DataFrame, assign_each: Assigner, ks: Sequence[int], dimension: int, landmarks: int | None
+    points: DataFrame,
+    assign_each: Assigner,
+    ks: Sequence[int],
+    dimension: int,
+    landmarks: int | None,
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per clustering, its cluster sizes and summed silhouettes; squared without ``landmarks``."""
     ends = np.cumsum(ks)

@@ -7,7 +7,8 @@ WITH usable AS MATERIALIZED (
     SELECT record_id, label, embedding::DOUBLE[] AS cells FROM paper_vectors
     WHERE {is_complete("embedding")} AND label <> -1),
 distances AS (
-    SELECT a.record_id, a.label, b.label AS other, avg(pow(list_distance(a.cells, b.cells), 2)) AS mean
+    SELECT a.record_id, a.label, b.label AS other,
+           avg(pow(list_distance(a.cells, b.cells), 2)) AS mean
     FROM usable a JOIN usable b ON a.record_id <> b.record_id GROUP BY ALL),
 sides AS (
     SELECT record_id, min(mean) FILTER (other = label) AS a, min(mean) FILTER (other <> label) AS b

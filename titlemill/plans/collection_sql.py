@@ -23,9 +23,11 @@ _QUERY_PIECES = f"""list_filter(
         lambda piece: regexp_replace(piece, '^{SPACE}+|{SPACE}+$', '', 'g')),
     lambda piece: piece <> '')"""
 
+_METADATA_RUNS = "collect_runs WHERE collector = 'metadata'"
+
 QUERY_LIST = f"""
 SELECT *
-FROM {numbered("collect_runs WHERE collector = 'metadata'", "run_id", _QUERY_PIECES, "search_query")}
+FROM {numbered(_METADATA_RUNS, "run_id", _QUERY_PIECES, "search_query")}
 """
 
 PAGE_PLAN = """

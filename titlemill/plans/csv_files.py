@@ -15,7 +15,7 @@ from titlemill.functions.text import file_extension, file_stem
 from titlemill.operators.cleaning import CLEANED_COLUMNS, add_cleaned
 from titlemill.plans.corpora import prepare_cleaner
 from titlemill.runtime import concurrently, materialize, output_folder
-from titlemill.sources import csv_text
+from titlemill.sources import csv_text, files
 from titlemill.sources.formats import HEADERS, quoted, write_csv, write_lines, write_table
 from titlemill.sources.tables import read_table
 from titlemill.tracking import Experiment
@@ -23,12 +23,18 @@ from titlemill.tracking import Experiment
 __all__ = ["clean_csv_files", "csv_header_check", "csv_to_json", "load_csv_files"]
 
 _KEYS = ("file_id", "rec_no")
+_LAST = 2**31 - 1
 
 
-def _split_input(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+def read_csv_input(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+    """The ``csv_files`` table or, in its layout, the files at ``csv_path``."""
     if csv_path is None:
-        return csv_text.split_files(read_table(spark, data_dir, "csv_files"))
-    return csv_text.split_files(csv_text.read_files(spark, csv_path))
+        return read_table(spark, data_dir, "csv_files")
+    return files.read_whole(spark, csv_path).withColumnRenamed("text", "csv_text")
+
+
+def _split_input(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+    return csv_text.split_files(read_csv_input(spark, data_dir, csv_path))
 
 
 def csv_header_check(
@@ -60,13 +66,13 @@ def load_csv_files(
     )[0]
 
 
-def _allowed_fields(field: Callable[[str], Column]) -> Column:
-    """One field for each cleaned column that the file's header allows, joined by commas."""
+def _allowed_fields(field: Callable[[str], Column], separator: str) -> Column:
+    """One field for each cleaned column that the file's header allows, joined."""
     allowed = (
         F.when(csv_text.has_column(name.removeprefix("cleaned_")), field(name))
         for name in CLEANED_COLUMNS
     )
-    return F.concat_ws(",", *allowed)
+    return F.concat_ws(separator, *allowed)
 
 
 def _output_name() -> Column:
@@ -75,30 +81,35 @@ def _output_name() -> Column:
 
 
 def _write_by_layout(cleaned: DataFrame, folder: str) -> None:
-    layout = _allowed_fields(F.lit)
-
-    def write(listed: str) -> None:
-        columns = listed.split(",")
-        rows = cleaned.where(layout == listed).select(*columns, _output_name(), *_KEYS)
-        write_csv(rows, f"{folder}/{'-'.join(map(HEADERS.get, columns))}", quote_all=True)
+    def write(layout: str) -> None:
+        rows = cleaned.where(F.col("layout") == layout)
+        traced = rows.select(*layout.split("-"), _output_name(), *_KEYS)
+        write_csv(traced, f"{folder}/{layout}", quote_all=True)
 
+    spark = cleaned.sparkSession
     # Five optional columns allow at most 32 layouts, however many files there are.
-    found = cleaned.select(layout).distinct().collect()
-    # Writing no rows first replaces the whole folder, with any layout of an earlier run.
-    write_lines(cleaned.select("title", "file_id").limit(0), folder, "file_id")
-    concurrently(cleaned.sparkSession, *(partial(write, listed) for (listed,) in found))
+    layouts = {layout for (layout,) in cleaned.select("layout").distinct().collect()}
+    # A layout that only an earlier run had is written too, so that its records do not linger.
+    earlier = files.folders_holding(spark, folder, "_SUCCESS")
+    layouts.update(name for name in earlier if set(name.split("-")) <= set(CLEANED_COLUMNS))
+    concurrently(spark, *(partial(write, layout) for layout in layouts))
+
+
+def _write_files(lines: DataFrame, name: str, folder: str) -> None:
+    """Write each input's ``line`` values, ordered by ``rec_no``, as one file under its name."""
+    # A file arrived as a single value, so its lines fit one task.
+    in_order = lines.repartition("file_id").sortWithinPartitions(name, *_KEYS)
+    write_lines(in_order.select(name, "file_id", "line"), folder, name, "file_id")
 
 
 def _write_per_file(cleaned: DataFrame, headers: DataFrame, folder: str) -> None:
     def lines(rows: DataFrame, field: Callable[[str], Column]) -> DataFrame:
-        line = _allowed_fields(lambda name: quoted(field(name)))
+        line = _allowed_fields(lambda name: quoted(field(name)), ",")
         return rows.select(*_KEYS, _output_name(), line.alias("line"))
 
     first_lines = lines(headers, lambda name: F.lit(HEADERS[name]))
-    all_lines = first_lines.unionByName(lines(cleaned, lambda name: F.col(name).cast("string")))
-    # A file arrived as a single value, so its lines fit one task.
-    in_order = all_lines.repartition("file_id").sortWithinPartitions("output_name", *_KEYS)
-    write_lines(in_order.drop("rec_no"), folder, "output_name", "file_id")
+    data_lines = lines(cleaned, lambda name: F.col(name).cast("string"))
+    _write_files(first_lines.unionByName(data_lines), "output_name", folder)
 
 
 def clean_csv_files(
@@ -116,8 +127,9 @@ def clean_csv_files(
     CSV folder per combination of optional columns, whose last three columns trace each record to
     its file. With ``per_file`` it gets one file per input instead, with the records in order.
 
-    Files without Title or Authors go to ``rejects`` and do not stop the others.
-    ``absent_columns`` lists the optional columns that each file lacks.
+    The table ``records`` holds the same rows with their types. Files without Title or Authors go
+    to ``rejects`` and do not stop the others. ``absent_columns`` lists the optional columns that
+    each file lacks.
     """
     records, cleaner = concurrently(
         spark,
@@ -125,13 +137,14 @@ def clean_csv_files(
         lambda: prepare_cleaner(spark, data_dir, language=language),
     )
     cleaned = add_cleaned(csv_text.typed_records(records), _KEYS, cleaner)
-    cleaned = materialize(cleaned.drop("abstract"))
+    cleaned = cleaned.drop("abstract").withColumn("layout", _allowed_fields(F.lit, "-"))
     headers = records.where(~csv_text.is_data() & csv_text.is_accepted())
     absent = F.explode(csv_text.absent_headers(csv_text.OPTIONAL_COLUMNS)).alias("column")
     absent_columns = headers.select("file_id", "file_name", absent)
     write_cleaned = partial(_write_per_file, headers=headers) if per_file else _write_by_layout
     folder = output_folder(spark, output_dir, "clean_csv")
     with Experiment.start(spark, folder, "cleaning").run("clean_csv_files") as run:
+        cleaned = write_table(cleaned, run.artifact("records"), "layout")
         n_records, *_ = concurrently(
             spark,
             cleaned.count,
@@ -151,33 +164,43 @@ def clean_csv_files(
     )
 
 
+def _json_name() -> Column:
+    return F.concat(file_stem(F.col("file_name")), F.lit(".json")).alias("json_name")
+
+
+def _write_json_arrays(records: DataFrame, folder: str) -> None:
+    rec_no = F.col("rec_no")
+    item = F.concat(F.when(rec_no > 1, ",").otherwise(" "), F.to_json(csv_text.record_map()))
+    line = F.when(csv_text.is_data(), item).otherwise("[")
+    lines = records.select(*_KEYS, _json_name(), line.alias("line"))
+    closing = lines.where(rec_no == 0).withColumns({"rec_no": F.lit(_LAST), "line": F.lit("]")})
+    _write_files(lines.unionByName(closing), "json_name", folder)
+
+
 def csv_to_json(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     csv_path: str | None = None,
+    per_file: bool = False,
 ) -> DataFrame:
     """Convert CSV files of any layout to JSON records whose values are all strings.
 
     Writes the JSON Lines folder ``records``: each line names its file and holds the ``record``
-    with its keys in header order. Returns what was written, one row per field.
+    with its keys in header order. With ``per_file``, ``arrays`` also gets one JSON array per
+    input. Returns what was written, one row per field.
     """
-    lines = (
-        _split_input(spark, data_dir, csv_path)
-        .where(csv_text.is_data())
-        .select(
-            *_KEYS,
-            F.concat(file_stem(F.col("file_name")), F.lit(".json")).alias("json_name"),
-            csv_text.record_map().alias("record"),
-        )
+    records = _split_input(spark, data_dir, csv_path)
+    lines = records.where(csv_text.is_data()).select(
+        *_KEYS, _json_name(), csv_text.record_map().alias("record")
     )
     folder = output_folder(spark, output_dir, "csv_to_json")
     with Experiment.start(spark, folder, "conversion").run("csv_to_json") as run:
         path = run.artifact("records")
         write_lines(lines.select(F.to_json(F.struct("*"))), path)
-        written = spark.read.schema(lines.schema).json(path)
         run.metrics(records_converted=spark.read.text(path).count())
-    return written.select(
-        *_KEYS, F.explode("record").alias("field_name", "field_value"), "json_name"
-    )
+        if per_file:
+            _write_json_arrays(records, run.artifact("arrays"))
+    fields = F.explode("record").alias("field_name", "field_value")
+    return spark.read.schema(lines.schema).json(path).select(*_KEYS, fields, "json_name")

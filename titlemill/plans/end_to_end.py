@@ -94,7 +94,8 @@ class _CorpusFlow:
         return tuple(name for name in CLEANED_COLUMNS if name.removeprefix("cleaned_") in raw)
 
     def _read(self, name: str, columns: tuple[str, ...]) -> DataFrame:
-        return formats.read_csv(self.spark, f"{self.folder}/{name}", _schema(columns), line_end="\n")
+        path = f"{self.folder}/{name}"
+        return formats.read_csv(self.spark, path, _schema(columns), line_end="\n")
 
     def _cleaned(self) -> DataFrame:
         return self._read("cleaned", self.cleaned_columns).fillna("")

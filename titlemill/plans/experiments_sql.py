@@ -40,7 +40,8 @@ SELECT *, row_number() OVER (
 FROM (SELECT {_RUN},
              max(entry_value) FILTER (entry_kind = 'param' AND entry_key = 'n_estimators')
                  AS n_estimators,
-             max(entry_value) FILTER (entry_kind = 'param' AND entry_key = 'max_depth') AS max_depth,
+             max(entry_value) FILTER (entry_kind = 'param' AND entry_key = 'max_depth')
+                 AS max_depth,
              max(number) FILTER (entry_key = 'accuracy') AS accuracy,
              max(number) FILTER (entry_key = 'f1_score') AS f1_score
       FROM {_CURRENT} WHERE starts_with(run_name, 'rf_') GROUP BY {_RUN})

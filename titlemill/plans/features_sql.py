@@ -59,6 +59,16 @@ means AS (
 SELECT row_id, n_tokens, n_unknown, list(mean ORDER BY dim) AS embedding FROM means GROUP BY ALL
 """
 
+PADDED_TITLE_EMBEDDINGS = f"""
+SELECT row_id, n_tokens, n_unknown,
+       list_transform(embedding, lambda cell, dim:
+           (n_tokens * cell + (longest - n_tokens) * coalesce(pad[dim], 0)) / longest) AS embedding
+FROM (SELECT *, greatest(max(n_tokens) OVER (), 1) AS longest,
+             (SELECT weights::DOUBLE[] FROM token_vectors
+              WHERE token = '[PAD]' AND {is_complete("weights")}) AS pad
+      FROM ({TITLE_EMBEDDINGS}))
+"""
+
 EMBEDDING_STATS = f"""
 WITH usable AS (SELECT * FROM paper_vectors WHERE {is_complete("embedding")})
 SELECT (SELECT count(*) FROM paper_vectors) AS n_rows, (SELECT count(*) FROM usable) AS n_usable,
@@ -76,6 +86,7 @@ SELECT record_id,
        CASE WHEN norm = 0 THEN cells
             WHEN norm > 0 THEN list_transform(cells, lambda cell: cell / norm) END AS unit_embedding
 FROM (SELECT *, CASE WHEN {is_complete("cells")}
-                     THEN sqrt(list_sum(list_transform(cells, lambda cell: cell * cell))) END AS norm
+                     THEN sqrt(list_sum(list_transform(cells, lambda cell: cell * cell)))
+                END AS norm
       FROM (SELECT record_id, embedding::DOUBLE[] AS cells FROM paper_vectors))
 """

@@ -69,7 +69,8 @@ SELECT make_timestamp(epoch_us(ts))::DATE AS event_day, request_type, count(*) A
        count(*) FILTER (horizon - epoch_us(ts) > 600000000) AS n_late,
        max(epoch_us(arrived_at) - epoch_us(ts)) / 1e6 AS max_delay_s
 FROM (SELECT *, max(epoch_us(ts)) OVER (
-          ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS horizon
+          ORDER BY epoch_us(arrived_at)
+          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS horizon
       FROM {_EVENTS})
 GROUP BY ALL
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from titlemill.functions import vectors
 from titlemill.functions.missing import publication_year
 from titlemill.operators.centroids import MIN_COSINE, OUTLIER, CentroidModel, centroid_table
+from titlemill.operators.coherence import coherence
 from titlemill.operators.joins import lookup
 from titlemill.operators.topic_terms import TOP_TERMS, TopicTerms
 from titlemill.plans.corpora import METADATA
@@ -21,6 +22,7 @@ __all__ = [
     "assign_new_papers",
     "titles_by_topic",
     "topic_centroids",
+    "topic_coherence",
     "topic_distribution",
     "topic_info",
     "topic_map",
@@ -71,6 +73,15 @@ def topic_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return _topic_terms(spark, data_dir).info()
 
 
+def topic_coherence(spark: SparkSession, data_dir: str, *, count: int = TOP_TERMS) -> DataFrame:
+    """Judge each topic, from -1 to 1, by how often its leading words meet in the same papers."""
+    require_tables(spark, data_dir, METADATA.table, "paper_vectors", "word_lists")
+    papers = materialize(paper_terms(spark, data_dir))
+    labelled = papers.join(_labels(spark, data_dir), METADATA.key)
+    leading = TopicTerms.count(labelled, with_bigrams=False).top_terms(count)
+    return coherence(papers, METADATA.key, leading, count)
+
+
 def titles_by_topic(
     spark: SparkSession,
     data_dir: str,

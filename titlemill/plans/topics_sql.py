@@ -1,14 +1,16 @@
 """What the jobs on given topics return, in DuckDB SQL."""
 
-from titlemill.plans.shared_sql import PAPER_NGRAMS, UNIT_CELLS, year
+from titlemill.plans.shared_sql import PAPER_NGRAMS, PAPER_TERMS, UNIT_CELLS, year
 
-_WEIGHTS = f"""
+
+def _weights(occurrences: str) -> str:
+    return f"""
 WITH RECURSIVE labelled AS (
     SELECT record_id, label AS topic FROM raw_metadata JOIN paper_vectors USING (record_id)
     WHERE label IS NOT NULL),
 sizes AS (SELECT topic, count(*) AS n_papers FROM labelled GROUP BY topic),
 counts AS (
-    SELECT topic, term, count(*) AS f FROM {PAPER_NGRAMS} JOIN labelled USING (record_id)
+    SELECT topic, term, count(*) AS f FROM {occurrences} JOIN labelled USING (record_id)
     GROUP BY ALL),
 weights AS (
     SELECT *, f / sum(f) OVER (PARTITION BY topic) * ln(
@@ -25,20 +27,40 @@ shared AS (
            sum(a.weight * b.weight) AS cosine
     FROM scaled a JOIN scaled b USING (term) GROUP BY ALL)"""
 
+
+_WEIGHTS = _weights(PAPER_NGRAMS)
+
+TOPIC_COHERENCE = f"""{_weights(PAPER_TERMS)},
+leaders AS (
+    SELECT topic, place, list(DISTINCT record_id) AS papers
+    FROM ranked JOIN {PAPER_TERMS} USING (term) WHERE place <= 10 GROUP BY ALL),
+chances AS (
+    SELECT topic, len(list_intersect(a.papers, b.papers)) / total AS together,
+           len(a.papers) / total * len(b.papers) / total AS by_chance
+    FROM (SELECT *, (SELECT count(*) FROM raw_metadata) AS total FROM leaders) a
+    JOIN leaders b USING (topic) WHERE a.place < b.place)
+SELECT topic, count(*) AS n_pairs,
+       avg(CASE together WHEN 0 THEN -1 WHEN 1 THEN 1
+                         ELSE ln(together / by_chance) / -ln(together) END) AS coherence
+FROM chances GROUP BY topic
+"""
+
 TOPIC_TERM_WEIGHTS = f"""{_WEIGHTS}
 SELECT topic, place, term, f, weight FROM ranked WHERE place <= 10
 """
 
 TOPIC_INFO = f"""{_WEIGHTS}
 SELECT topic, n_papers,
-       concat_ws('_', topic, string_agg(term, '_' ORDER BY place) FILTER (place <= 4)) AS topic_name,
+       concat_ws('_', topic, string_agg(term, '_' ORDER BY place) FILTER (place <= 4))
+           AS topic_name,
        coalesce(string_agg(term, ', ' ORDER BY place) FILTER (place <= 5), '') AS top_words
 FROM sizes LEFT JOIN ranked USING (topic) GROUP BY topic, n_papers
 """
 
 TITLES_BY_TOPIC = f"""
 SELECT record_id, title, topic, topic_name
-FROM raw_metadata LEFT JOIN paper_vectors USING (record_id) LEFT JOIN ({TOPIC_INFO}) ON label = topic
+FROM raw_metadata LEFT JOIN paper_vectors USING (record_id)
+LEFT JOIN ({TOPIC_INFO}) ON label = topic
 """
 
 TOPIC_SIMILARITY = f"""{_WEIGHTS}
@@ -91,7 +113,8 @@ _CENTROID_COSINES = f"""(
     SELECT record_id, topic, sum(cell * unit_value) AS cosine
     FROM {UNIT_CELLS} JOIN ({TOPIC_CENTROIDS}) USING (dim) GROUP BY ALL)"""
 
-_IS_NEAREST = "row_number() OVER (PARTITION BY record_id ORDER BY round(cosine, 12) DESC, topic) = 1"
+_IS_NEAREST = """
+    row_number() OVER (PARTITION BY record_id ORDER BY round(cosine, 12) DESC, topic) = 1"""
 
 TOPIC_PROBABILITIES = f"""
 SELECT record_id, topic,

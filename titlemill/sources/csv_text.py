@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.missing import null_if_missing, publication_year
@@ -26,19 +26,6 @@ _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files on storage as rows of ``file_id``, ``file_name`` and ``csv_text``."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-    )
-
-
 def _records(text: Column) -> Column:
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.array_remove(F.regexp_extract_all(or_empty(unmarked), F.lit(_RECORD), 1), "")
@@ -56,22 +43,20 @@ def _fields(record: Column) -> Column:
     return F.transform(raw, _unquoted)
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, *carried: str) -> DataFrame:
     """One row per record: ``file_id``, ``file_name``, ``header``, ``rec_no`` and ``fields``.
 
     Data records count from 1. Every file also has a row 0 for its header, even an empty file.
     """
     header = F.coalesce(_fields(F.get("records", 0)), F.array())
+    about = ("file_id", "file_name", *carried)
     return (
-        files.select("file_id", "file_name", _records(F.col("csv_text")).alias("records"))
+        files.select(*about, _records(F.col("csv_text")).alias("records"))
         .withColumn("header", header)
-        .select(
-            "file_id", "file_name", "header", F.posexplode_outer("records").alias("pos", "record")
-        )
+        .select(*about, "header", F.posexplode_outer("records").alias("pos", "record"))
         .repartition("file_id", "pos")
         .select(
-            "file_id",
-            "file_name",
+            *about,
             "header",
             F.coalesce("pos", F.lit(0)).alias("rec_no"),
             _fields(F.col("record")).alias("fields"),

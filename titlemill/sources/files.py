@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,3 +41,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def read_whole(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """One row per UTF-8 file: ``file_id``, ``file_name``, ``text`` and ``landed_at``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern).load(str(path))
+    return found.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+        F.col("modificationTime").alias("landed_at"),
+    )

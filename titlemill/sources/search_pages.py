@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.payloads import parse_payload
 from titlemill.functions.text import or_empty
+from titlemill.sources import files
 from titlemill.sources.html_results import ResultLayout, extract_hits
 
 HTTP_OK = 200
@@ -18,6 +19,20 @@ SEARCH_PAYLOAD = """struct<organic_results: array<struct<
 _HITS = "array<struct<title: string, authors: string, link: string>>"
 
 
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.html`` and ``.json`` files of a folder, each as the one answered page of a run."""
+    return files.read_whole(spark, folder, "*.{html,json}").select(
+        F.col("file_id").alias("page_id"),
+        F.col("file_id").alias("run_id"),
+        F.col("file_name").alias("search_query"),
+        F.lit(0).alias("page_no"),
+        F.substring_index("file_name", ".", -1).alias("body_format"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("text").alias("body"),
+        F.col("landed_at").alias("fetched_at"),
+    )
+
+
 def _body_in(body_format: str) -> Column:
     answered = (F.col("http_status") == HTTP_OK) & (F.col("body_format") == body_format)
     return F.when(answered, F.col("body"))

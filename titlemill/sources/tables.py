@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from titlemill.sources import files
 
@@ -68,6 +70,18 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a new table in its declared schema, with null for the columns that ``rows`` lack."""
+    declared = (
+        (F.col(field.name) if field.name in rows.columns else F.lit(None))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field in StructType.fromDDL(SCHEMAS[name])
+    )
+    rows.select(*declared).write.mode("errorifexists").parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

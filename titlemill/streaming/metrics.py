@@ -1,7 +1,9 @@
 """Live request metrics and run states.
 
-These streams set no watermark: an event counts once however late or often it arrives, so the
-results do not depend on the order of arrival.
+By default an event counts once however late or often it arrives, so the results do not depend on
+the order of arrival, and every event id is remembered. A ``lateness`` such as ``'10 minutes'`` sets
+a watermark instead: state stays bounded, and later events are dropped. The batch job
+``late_request_events`` tells how many that would be.
 """
 
 from __future__ import annotations
@@ -21,38 +23,63 @@ __all__ = [
 ]
 
 
+def _events(spark: SparkSession, data_dir: str, pace: Pace, lateness: str | None) -> DataFrame:
+    events = pace.read(spark, data_dir, "request_events")
+    return events.withWatermark("ts", lateness) if lateness else events
+
+
 def stream_request_counters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``counters`` current: requests and exceptions by type and status."""
-    counters = request_metrics.counters(pace.read(spark, data_dir, "request_events"))
+    counters = request_metrics.counters(_events(spark, data_dir, pace, lateness))
     path = f"{output_folder(spark, output_dir, 'request_counters')}/counters"
     return keep_table_current(counters, ["request_type", "status"], path, pace)
 
 
 def stream_duration_histogram(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``histogram`` current: cumulative request durations per request type."""
-    histogram = request_metrics.duration_histogram(pace.read(spark, data_dir, "request_events"))
+    histogram = request_metrics.duration_histogram(_events(spark, data_dir, pace, lateness))
     path = f"{output_folder(spark, output_dir, 'duration_histogram')}/histogram"
     return keep_table_current(histogram, ["request_type", "le"], path, pace)
 
 
 def stream_status_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``status_rates`` current: five-minute rates of successes and failures."""
-    rates = request_metrics.status_rates(pace.read(spark, data_dir, "request_events"))
+    rates = request_metrics.status_rates(_events(spark, data_dir, pace, lateness))
     path = f"{output_folder(spark, output_dir, 'status_rate')}/status_rates"
     return keep_table_current(rates, ["window_start", "status"], path, pace)
 
 
 def stream_bucket_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``bucket_rates`` current: five-minute page rates per duration bucket."""
-    rates = request_metrics.bucket_rates(pace.read(spark, data_dir, "request_events"))
+    rates = request_metrics.bucket_rates(_events(spark, data_dir, pace, lateness))
     path = f"{output_folder(spark, output_dir, 'bucket_rate')}/bucket_rates"
     return keep_table_current(rates, ["window_start", "le"], path, pace)
 

@@ -74,7 +74,7 @@ class Experiment:
 
     def run_folder(self, run_name: str) -> str:
         """A place for a run's artifacts that no other experiment writes to."""
-        return f"{self.folder}/{self.name}/{run_name}"
+        return f"{self.folder}/{self.name}-{self.token[-8:]}/{run_name}"
 
     @contextmanager
     def run(self, run_name: str, artifact_folder: str | None = None) -> Iterator[Run]:
