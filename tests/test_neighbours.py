@@ -75,7 +75,7 @@ def test_components_of_long_chains_and_a_large_star(spark, many_partitions):
     others = np.concatenate([first[1:], second[:-1], np.full(500, star.max()), first[:5]])
     edges = spark.createDataFrame(pa.table({"one": ones, "other": others}))
     expected = {node: part.min() for part in (first, second, star) for node in np.sort(part)[1:]}
-    assert dict(connected_components(edges, portion=2).collect()) == expected
+    assert dict(connected_components(edges, links_per_task=100).collect()) == expected
 
 
 def test_density_topics_across_many_tiles(spark, many_partitions, tmp_path):

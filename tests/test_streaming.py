@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -74,19 +75,22 @@ def test_a_lateness_limit_trades_late_events_for_bounded_state(
     assert reader.load(str(tmp_path / "out/status_rates/_progress")).count() == n_remembered
 
 
-def test_keyed_table_over_snapshots_and_replays(spark, tmp_path):
-    schema = "key int, kind string, value int"
-    table = KeyedTable(str(tmp_path), ["key"], small_frame(spark, [], schema).schema, ["kind"], 2)
-    assert table.read(spark).count() == 0
-    expected = {}
-    for batch_id, changes in enumerate([{1: 1, 2: 1}, {2: None}, {}, {1: 3, 3: 3}, {3: 4}]):
-        rows = small_frame(spark, [(key, "k", value) for key, value in changes.items()], schema)
-        table.upsert(rows, batch_id)
-        table.upsert(rows, batch_id)
-        expected |= changes
-        current = table.read(spark).drop("kind").collect()
-        assert sorted(map(tuple, current)) == sorted(expected.items())
-    assert not any("batch=1" in path for path in table.read(spark).inputFiles())
+def test_keyed_table_over_compactions_and_replays(spark, tmp_path):
+    schema = "key int, kind string, value int, n bigint"
+    table = KeyedTable("t", schema, ["key"], {"n": "sum(n)"}, ["kind"], compact_every=2)
+    assert table.read(spark, tmp_path).count() == 0
+    newest, counts = {}, Counter()
+    batches = [{1: 1, 2: 1}, {2: None}, {}, {1: 3, 3: 3}, {3: 4}, {1: 5}, {4: 6}]
+    for batch_id, changes in enumerate(batches):
+        rows = small_frame(spark, [(key, "k", value, 1) for key, value in changes.items()], schema)
+        table.upsert(tmp_path, rows, batch_id)
+        table.upsert(tmp_path, rows, batch_id)
+        newest |= changes
+        counts.update(changes.keys())
+        current = sorted(map(tuple, table.read(spark, tmp_path).collect()))
+        assert current == [(key, "k", newest[key], counts[key]) for key in sorted(newest)]
+    read = {path.split("/")[-3] for path in table.read(spark, tmp_path).inputFiles()}
+    assert read == {"batch=3", "batch=5", "batch=6"}
 
 
 def test_unreadable_answers_are_set_aside(spark, tmp_path):

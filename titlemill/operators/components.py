@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from titlemill.operators.joins import lookup
 from titlemill.runtime import materialize
 
-BATCHES_PER_CONTRACTION = 200
+LINKS_PER_TASK = 1_000_000
 
 
 def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -29,18 +28,19 @@ def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray
     return roots
 
 
-def _contract(links: DataFrame, portion: int) -> DataFrame:
-    """Within each portion of the links, replace every connected piece by a star."""
+def _contract(links: DataFrame, n_tasks: int) -> DataFrame:
+    """Share the links out evenly, and within each share replace every connected piece by a star."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, portion):
-            ends = np.array([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        if share := list(batches):
+            ends = np.array([column.to_numpy() for column in pa.Table.from_batches(share).columns])
             nodes, codes = np.unique(ends, return_inverse=True)
             parents = nodes[unite(np.arange(len(nodes)), *codes.reshape(ends.shape))]
             is_leaf = parents != nodes
             yield pa.record_batch([nodes[is_leaf], parents[is_leaf]], ["node", "parent"])
 
-    return links.distinct().mapInArrow(to_stars, "node bigint, parent bigint")
+    shares = links.toDF("node", "parent").repartition(n_tasks, "node", "parent").distinct()
+    return materialize(shares.mapInArrow(to_stars, shares.schema))
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -61,16 +61,16 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, portion: int = BATCHES_PER_CONTRACTION) -> DataFrame:
-    """For edges between two integer columns, each ``node``'s ``component``: its smallest id.
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For stored edges between two integer columns, each ``node``'s ``component``: its smallest id.
 
     That smallest node has no row itself. Each iteration halves the depth of the trees, so a chain
     takes a logarithmic number of them.
     """
-    id_type = edges.schema[0].dataType
-    as_longs = edges.select(*(F.col(end).cast("bigint") for end in edges.columns))
-    links = materialize(_contract(as_longs, portion))
-    while not _all_stars(links):
-        links = materialize(_contract(_hook_and_jump(links), portion))
-    node, parent = (F.col(end).cast(id_type) for end in links.columns)
-    return links.select(node, parent.alias("component"))
+    links, n_links = edges, edges.count()
+    while True:
+        n_tasks = n_links // links_per_task + 1
+        stars = _contract(links, n_tasks)
+        if n_tasks == 1 or _all_stars(stars):
+            return stars.toDF("node", "component")
+        links, n_links = _hook_and_jump(stars).distinct(), stars.count()

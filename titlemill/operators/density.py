@@ -62,7 +62,7 @@ def _group_points(points: DataFrame, findings: DataFrame, min_neighbours: int) -
     status = judged.select("id", "is_core")
     links = findings.where(F.col("other").isNotNull()).select("id", "other")
     links = lookup(links, status.toDF("other", "other_is_core"), "other", row_id="id")
-    links = materialize(links.join(status, "id"))
+    links = materialize(lookup(links, status, "id", row_id="other"))
 
     is_core, other_is_core = F.col("is_core"), F.col("other_is_core")
     components = connected_components(links.where(is_core & other_is_core).select("id", "other"))
@@ -78,6 +78,13 @@ def _group_points(points: DataFrame, findings: DataFrame, min_neighbours: int) -
     )
 
 
+def _with_point(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Each row's ``id`` and the ``point`` that stands for it. Only copies are found by vector."""
+    shared = points.where(F.col("weight") > 1).select("vector", F.col("id").alias("point"))
+    found = lookup(rows, shared, "vector", row_id="id")
+    return found.select("id", F.coalesce("point", "id").alias("point"))
+
+
 def density_topics(
     rows: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -99,8 +106,8 @@ def density_topics(
     groups = members.groupBy("group").agg(F.sum("weight").alias("size"), F.min("id").alias("first"))
     large = groups.where(F.col("size") >= min_topic_size)
     topics = with_rank(large, [], [F.desc("size"), "first"], "rank").select("group", "rank")
-    outcomes = lookup(members, topics, "group", row_id="id").join(points, "id")
-    return lookup(rows, outcomes.select("vector", "is_core", "rank"), "vector", row_id="id").select(
+    outcomes = lookup(members, topics, "group", row_id="id").withColumnRenamed("id", "point")
+    return lookup(_with_point(rows, points), materialize(outcomes), "point", row_id="id").select(
         "id",
         F.coalesce("is_core", F.lit(False)).alias("is_core"),
         F.coalesce(F.col("rank") - 1, F.lit(OUTLIER)).cast("int").alias("topic"),

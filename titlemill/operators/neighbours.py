@@ -6,7 +6,7 @@ Points are sorted into cells, such that neighbours share one:
   either side of the plane between the two pivots, so one of them is within half the search radius
   of it. A point therefore *lives* in one cell and *visits* those whose border is that close.
 * The approximate search hashes points by random hyperplanes, in as many tables as the wanted
-  recall takes.
+  recall takes. Only the first table in which a pair meets reports it.
 
 A cell of any size is cut into blocks, and one task compares two blocks, a *tile*, by matrix
 products. So a crowded region spreads over many tasks, and only true pairs ever become rows.
@@ -15,7 +15,9 @@ products. So a crowded region spreads over many tasks, and only true pairs ever
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +40,17 @@ from titlemill.runtime import materialize, shuffle_partitions
 
 BLOCK_ROWS = 20_000
 MAX_PIVOTS = 4096
-POINTS_PER_BUCKET = 1000
+# Comparing a point with this many others costs about as much as shuffling it once more.
+POINTS_PER_BUCKET = 4000
 MISS_CHANCE = 0.01
 
 _MIN_HASH_BITS = 4
+_HASH_SCALE = 1 << 16
 _ROUNDING_SLACK = 1e-6
-_STRIP_ROWS, _STRIP_COLUMNS = 256, 1024
+_STRIP_ROWS, _STRIP_COLUMNS = 256, 512
+
+# Pairs of a tile in portions, each as two arrays of row numbers.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _voronoi_cells(points: DataFrame, min_cosine: float) -> DataFrame:
@@ -76,23 +83,47 @@ def _voronoi_cells(points: DataFrame, min_cosine: float) -> DataFrame:
     return members.withColumn("cells", F.when(F.col("cell") == F.col("home"), F.col("cells")))
 
 
-def _hashed_cells(points: DataFrame, min_cosine: float, miss_chance: float) -> DataFrame:
-    """One row per point and hash table. A pair at the threshold is missed by ``miss_chance``."""
-    bits = max((points.count() // POINTS_PER_BUCKET).bit_length(), _MIN_HASH_BITS)
-    meet_chance = min((1 - math.acos(min_cosine) / math.pi) ** bits, 1 - miss_chance)
-    tables = math.ceil(math.log(miss_chance) / math.log1p(-meet_chance))
+@dataclass(frozen=True)
+class _Hashing:
+    """Hash tables whose cells are the sides of ``bits`` random hyperplanes each."""
 
-    @F.arrow_udf("array<bigint>")
-    def find_cells(vectors: pa.Array) -> pa.Array:
-        matrix, rng = to_matrix(vectors), np.random.default_rng(SEED)
-        cells = np.empty((len(matrix), tables), np.int64)
-        for table in range(tables):
-            sides = matrix @ rng.standard_normal((matrix.shape[1], bits)) > 0
-            cells[:, table] = sides @ (1 << np.arange(bits)) + (table << bits)
-        return to_vectors(cells)
+    bits: int
+    tables: int
+
+    @classmethod
+    def choose(cls, n_points: int, min_cosine: float, miss_chance: float) -> _Hashing:
+        """Enough tables that a pair at the threshold is missed with ``miss_chance``."""
+        bits = max((n_points // POINTS_PER_BUCKET).bit_length(), _MIN_HASH_BITS)
+        meet_chance = min((1 - math.acos(min_cosine) / math.pi) ** bits, 1 - miss_chance)
+        return cls(bits, math.ceil(math.log(miss_chance) / math.log1p(-meet_chance)))
+
+    def _cells(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        # Whole numbers multiply without rounding, so a point gets the same cells in every batch.
+        whole = np.rint(matrix / np.abs(matrix).max(axis=1, keepdims=True) * _HASH_SCALE)
+        rng = np.random.default_rng(SEED)
+        for table in range(self.tables):
+            planes = np.rint(rng.standard_normal((matrix.shape[1], self.bits)) * _HASH_SCALE)
+            yield (whole @ planes > 0) @ (1 << np.arange(self.bits)) + (table << self.bits)
+
+    def members(self, points: DataFrame) -> DataFrame:
+        """One row per point and table."""
 
-    members = points.withColumn("cell", F.explode(find_cells("vector")))
-    return members.withColumn("home", F.col("cell"))
+        @F.arrow_udf("array<bigint>")
+        def find_cells(vectors: pa.Array) -> pa.Array:
+            return to_vectors(np.column_stack(list(self._cells(to_matrix(vectors)))))
+
+        members = points.withColumn("cell", F.explode(find_cells("vector")))
+        return members.withColumn("home", F.col("cell"))
+
+    def new_pairs(self, tile: pa.Table, min_cosine: float) -> Pairs:
+        """Those ``tile_pairs`` that met in no earlier table."""
+        table = tile["cell"][0].as_py() >> self.bits
+        earlier = list(islice(self._cells(to_matrix(tile["vector"])), table))
+        for ones, others in tile_pairs(tile, min_cosine):
+            for cells in earlier:
+                apart = cells[ones] != cells[others]
+                ones, others = ones[apart], others[apart]
+            yield ones, others
 
 
 def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
@@ -126,7 +157,7 @@ def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
 
 
 def exact_tiles(points: DataFrame, min_cosine: float, block_rows: int = BLOCK_ROWS) -> GroupedData:
-    """Tiles of ``id`` and non-zero ``vector``, in which ``tile_pairs`` finds each pair once."""
+    """Tiles of stored ``id`` and non-zero ``vector``; ``tile_pairs`` finds each pair in one."""
     return _tiles(_voronoi_cells(points, min_cosine), block_rows)
 
 
@@ -145,8 +176,8 @@ def _cosines(units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndar
     return cosines
 
 
-def tile_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The neighbours in a tile, in portions, as two arrays of row numbers.
+def tile_pairs(tile: pa.Table, min_cosine: float) -> Pairs:
+    """The neighbours in a tile.
 
     Single precision is twice as fast and decides nearly all pairs. Those within its rounding error
     of the threshold are decided in double precision.
@@ -177,11 +208,13 @@ def tile_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray,
             yield ones[kept], others[kept]
 
 
-def _pair_rows(tiles: GroupedData, min_cosine: float) -> DataFrame:
+def _pair_rows(
+    tiles: GroupedData, min_cosine: float, pairs: Callable[[pa.Table, float], Pairs] = tile_pairs
+) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches).combine_chunks()
         ids, units = tile["id"].to_numpy(), unit_rows(to_matrix(tile["vector"]))
-        for ones, others in tile_pairs(tile, min_cosine):
+        for ones, others in pairs(tile, min_cosine):
             columns = [*np.sort([ids[ones], ids[others]], axis=0), _cosines(units, ones, others)]
             yield pa.record_batch(columns, ["id_a", "id_b", "cosine"])
 
@@ -190,7 +223,7 @@ def _pair_rows(tiles: GroupedData, min_cosine: float) -> DataFrame:
 
 def similar_pairs(points: DataFrame, min_cosine: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair ``id_a < id_b`` whose ``cosine`` is at least ``min_cosine``, exactly once."""
-    return _pair_rows(exact_tiles(points, min_cosine, block_rows), min_cosine)
+    return _pair_rows(exact_tiles(materialize(points), min_cosine, block_rows), min_cosine)
 
 
 def approximate_pairs(
@@ -200,6 +233,6 @@ def approximate_pairs(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """As ``similar_pairs``, but any pair may be absent, with a chance of up to ``miss_chance``."""
-    tiles = _tiles(_hashed_cells(points, min_cosine, miss_chance), block_rows)
-    pairs = _pair_rows(tiles, min_cosine)
-    return pairs.groupBy("id_a", "id_b").agg(F.max("cosine").alias("cosine"))
+    stored = materialize(points)
+    hashing = _Hashing.choose(stored.count(), min_cosine, miss_chance)
+    return _pair_rows(_tiles(hashing.members(stored), block_rows), min_cosine, hashing.new_pairs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.functions.text import content, or_empty, title_key
+from titlemill.functions.text import content, has_title, or_empty, title_key
 from titlemill.functions.tokens import terms
 from titlemill.operators.centroids import CentroidModel, centroid_table
 from titlemill.operators.cleaning import add_cleaned, with_missing_as_null
@@ -14,7 +14,8 @@ from titlemill.plans.corpora import METADATA, TITLES, prepare_cleaner
 from titlemill.runtime import concurrently, output_folder, spread
 from titlemill.sources import api_answers, files, search_pages
 from titlemill.sources.tables import read_tables
-from titlemill.streaming.sinks import Pace, append_to_table, keep_table_current
+from titlemill.streaming import tables
+from titlemill.streaming.sinks import Pace, append_to_table
 
 __all__ = [
     "stream_clean_metadata",
@@ -43,23 +44,27 @@ def stream_collect_titles(
 def stream_distinct_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each search hit once in the table ``hits``, with how often and when it was seen."""
-    keys = ("title_key", "byline")
-    keyed = pace.read(spark, data_dir, TITLES.table).withColumns(
-        {"title_key": title_key(F.col("title")), "byline": or_empty(F.col("authors"))}
-    )
-    hits = (
-        keyed.where(F.col("title_key").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_seen"),
-            F.min("row_id").alias("first_row_id"),
-            F.min("saved_at").alias("first_saved_at"),
-            F.max("saved_at").alias("last_saved_at"),
+    """Keep each search hit once in the table ``hits``, with how often and when it was seen.
+
+    The table itself adds up the sightings of a hit, so the stream keeps no state beside it.
+    """
+
+    def sightings(hits: DataFrame) -> DataFrame:
+        title, byline = F.col("title"), or_empty(F.col("authors"))
+        return (
+            hits.where(has_title(title))
+            .groupBy(title_key(title).alias("title_key"), byline.alias("byline"))
+            .agg(
+                F.count("*").alias("n_seen"),
+                F.min("row_id").alias("first_row_id"),
+                F.min("saved_at").alias("first_saved_at"),
+                F.max("saved_at").alias("last_saved_at"),
+            )
         )
-    )
-    path = f"{output_folder(spark, output_dir, 'distinct_titles')}/hits"
-    return keep_table_current(hits, keys, path, pace)
+
+    landing = pace.read(spark, data_dir, TITLES.table).drop("run_id", "search_query", "link")
+    folder = output_folder(spark, output_dir, "distinct_titles")
+    return tables.HITS.keep_current(folder, landing, pace, sightings)
 
 
 def stream_clean_metadata(
@@ -91,13 +96,15 @@ def stream_paper_catalog(
     A second stream sets aside the responses whose body is not JSON in ``unreadable_responses``.
     """
     responses = pace.read(spark, data_dir, "api_responses")
-    catalog = (
-        api_answers.paper_answers(responses)
-        .groupBy("paper_id")
-        .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
-        .select("paper_id", "n_answers", "newest.*")
-        .select("paper_id", "response_id", "fetched_at", "n_answers", *api_answers.PAPER_FIELDS)
-    )
+
+    def newest_answers(batch: DataFrame) -> DataFrame:
+        return (
+            api_answers.paper_answers(spread(batch, "response_id"))
+            .groupBy("paper_id")
+            .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
+            .select("paper_id", "n_answers", "newest.*")
+            .drop("pos")
+        )
 
     def unreadable(batch: DataFrame) -> DataFrame:
         return api_answers.readability(batch).where(~F.col("readable")).drop("readable")
@@ -105,7 +112,7 @@ def stream_paper_catalog(
     folder = output_folder(spark, output_dir, "paper_catalog")
     return concurrently(
         spark,
-        lambda: keep_table_current(catalog, ["paper_id"], f"{folder}/catalog", pace),
+        lambda: tables.CATALOG.keep_current(folder, responses, pace, newest_answers),
         lambda: append_to_table(responses, unreadable, f"{folder}/unreadable_responses", pace),
     )[0]
 
@@ -139,5 +146,5 @@ def stream_title_topics(
         encoded = encoder.encode(texts, [TITLES.key], "words", ENCODER_BATCH_SIZE)
         return model.assign(encoded, F.col("embedding")).select(TITLES.key, "topic", "cosine")
 
-    titles = pace.read(spark, data_dir, TITLES.table)
+    titles = pace.read(spark, data_dir, TITLES.table).select(TITLES.key, "title")
     return append_to_table(titles, assign, f"{folder}/assignments", pace)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators import request_metrics, run_log
 from titlemill.runtime import output_folder
-from titlemill.streaming.sinks import Pace, keep_table_current
+from titlemill.streaming import tables
+from titlemill.streaming.sinks import Pace
 
 __all__ = [
     "stream_bucket_rate",
@@ -38,8 +39,8 @@ def stream_request_counters(
 ) -> DataFrame:
     """Keep the table ``counters`` current: requests and exceptions by type and status."""
     counters = request_metrics.counters(_events(spark, data_dir, pace, lateness))
-    path = f"{output_folder(spark, output_dir, 'request_counters')}/counters"
-    return keep_table_current(counters, ["request_type", "status"], path, pace)
+    folder = output_folder(spark, output_dir, "request_counters")
+    return tables.COUNTERS.keep_current(folder, counters, pace)
 
 
 def stream_duration_histogram(
@@ -52,8 +53,8 @@ def stream_duration_histogram(
 ) -> DataFrame:
     """Keep the table ``histogram`` current: cumulative request durations per request type."""
     histogram = request_metrics.duration_histogram(_events(spark, data_dir, pace, lateness))
-    path = f"{output_folder(spark, output_dir, 'duration_histogram')}/histogram"
-    return keep_table_current(histogram, ["request_type", "le"], path, pace)
+    folder = output_folder(spark, output_dir, "duration_histogram")
+    return tables.HISTOGRAM.keep_current(folder, histogram, pace)
 
 
 def stream_status_rate(
@@ -66,8 +67,8 @@ def stream_status_rate(
 ) -> DataFrame:
     """Keep the table ``status_rates`` current: five-minute rates of successes and failures."""
     rates = request_metrics.status_rates(_events(spark, data_dir, pace, lateness))
-    path = f"{output_folder(spark, output_dir, 'status_rate')}/status_rates"
-    return keep_table_current(rates, ["window_start", "status"], path, pace)
+    folder = output_folder(spark, output_dir, "status_rate")
+    return tables.STATUS_RATES.keep_current(folder, rates, pace)
 
 
 def stream_bucket_rate(
@@ -80,8 +81,8 @@ def stream_bucket_rate(
 ) -> DataFrame:
     """Keep the table ``bucket_rates`` current: five-minute page rates per duration bucket."""
     rates = request_metrics.bucket_rates(_events(spark, data_dir, pace, lateness))
-    path = f"{output_folder(spark, output_dir, 'bucket_rate')}/bucket_rates"
-    return keep_table_current(rates, ["window_start", "le"], path, pace)
+    folder = output_folder(spark, output_dir, "bucket_rate")
+    return tables.BUCKET_RATES.keep_current(folder, rates, pace)
 
 
 def stream_run_log(
@@ -92,6 +93,5 @@ def stream_run_log(
     The three kinds are stored apart, so that each can be read alone.
     """
     current = run_log.current_entries(pace.read(spark, data_dir, "run_log"))
-    keys = ["tracking_id", "entry_kind", "entry_key"]
-    path = f"{output_folder(spark, output_dir, 'run_log')}/run_state"
-    return keep_table_current(current, keys, path, pace, partition_by=["entry_kind"])
+    folder = output_folder(spark, output_dir, "run_log")
+    return tables.RUN_STATE.keep_current(folder, current, pace)

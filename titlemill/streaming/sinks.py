@@ -7,9 +7,9 @@ under the same id with the same input, so a replay neither loses nor doubles row
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,16 @@ from pyspark.sql.types import StructType
 from titlemill.sources import files
 from titlemill.sources.tables import stream_table
 
-SNAPSHOT_EVERY = 50
+COMPACT_EVERY = 16
 
-# Events count once however late they come, so state is never dropped and must not fill the heap.
+# Without a watermark state is never dropped, so it must not fill the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _settings_lock = threading.Lock()
@@ -97,53 +99,84 @@ def append_to_table(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A table in an output folder that has one current row per key.
 
-    A batch writes only the rows that it changed, so its cost does not grow with the table. Reading
-    takes each key's newest row; a periodic snapshot keeps the number of folders to merge small.
+    A batch writes only the rows that it changes, so its cost does not grow with the table. Reading
+    combines the rows of a key: by the SQL aggregate that ``merges`` gives for a column, and
+    otherwise by taking the newest. Every ``compact_every`` batches are combined ahead of time, and
+    so are every ``compact_every`` of those, so that few folders are left for a reader to combine.
     """
 
-    path: str
+    name: str
+    schema: str
     keys: Sequence[str]
-    schema: StructType
+    merges: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
-    snapshot_every: int = SNAPSHOT_EVERY
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    compact_every: int = COMPACT_EVERY
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The current rows. A stream may be writing meanwhile."""
+        last = max(_complete(spark, self._path(folder, "changes")), default=-1)
+        return self._combined(spark, folder, 0, last)
+
+    def upsert(self, folder: str, changes: DataFrame, batch_id: int) -> None:
+        """Insert new keys and update known ones. Applying a batch twice changes nothing."""
+        spark, span = changes.sparkSession, self._span(batch_id)
+        self._write(changes, folder, "changes", batch_id)
+        if span > 1 and batch_id not in _complete(spark, self._path(folder, "compacted")):
+            combined = self._combined(spark, folder, batch_id - span + 1, batch_id)
+            self._write(combined, folder, "compacted", batch_id)
+
+    def keep_current(
+        self,
+        folder: str,
+        stream: DataFrame,
+        pace: Pace,
+        changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataFrame:
+        """Upsert the ``changes`` of each micro-batch, one row per key, and return the table."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.upsert(folder, changes(batch), batch_id)
+
+        _run(stream, write, f"{folder}/{self.name}", pace)
+        return self.read(stream.sparkSession, folder)
+
+    def _path(self, folder: str, kind: str) -> str:
+        return f"{folder}/{self.name}/{kind}"
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, are compacted when it is written."""
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _write(self, rows: DataFrame, folder: str, kind: str, batch_id: int) -> None:
         writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{kind}/batch={batch_id}")
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert new keys and replace known ones. Applying a batch twice changes nothing."""
-        spark = changes.sparkSession
-        self._write(changes, "changes", batch_id)
-        is_due = (batch_id + 1) % self.snapshot_every == 0
-        if is_due and batch_id not in _complete(spark, f"{self.path}/snapshots"):
-            self._write(self.read(spark), "snapshots", batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        snapshots, changes = f"{self.path}/snapshots", f"{self.path}/changes"
-        base = _complete(spark, snapshots)[-1:]
-        later = [batch for batch in _complete(spark, changes) if batch > max(base, default=-1)]
-        versions = _read(spark, changes, later, self.schema)
-        if base:
-            versions = versions.unionByName(_read(spark, snapshots, base, self.schema))
-        if len(base + later) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("newest"))
-            versions = newest.select(*self.keys, "newest.*")
-        return versions.select(*self.schema.names)
-
-
-def keep_table_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    path: str,
-    pace: Pace,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Upsert the changes of a streaming aggregate into the table at ``path``, and return it."""
-    table = KeyedTable(path, keys, aggregate.schema, partition_by)
-    _run(aggregate, table.upsert, path, pace)
-    return table.read(aggregate.sparkSession)
+        writer.parquet(f"{self._path(folder, kind)}/batch={batch_id}")
+
+    def _combined(self, spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
+        """One row per key for a range of batches, from as few folders as cover it."""
+        compacted_path = self._path(folder, "compacted")
+        available = set(_complete(spark, compacted_path))
+        single, compacted = [], []
+        while last >= first:
+            if last in available:
+                compacted.append(last)
+                last -= self._span(last)
+            else:
+                single.append(last)
+                last -= 1
+        schema = StructType.fromDDL(self.schema)
+        rows = _read(spark, self._path(folder, "changes"), single, schema)
+        if compacted:
+            rows = rows.unionByName(_read(spark, compacted_path, compacted, schema))
+        if len(single + compacted) > 1:
+            merged = (
+                F.expr(self.merges.get(name, f"max_by({name}, batch)")).alias(name)
+                for name in schema.names
+                if name not in self.keys
+            )
+            rows = rows.groupBy(*self.keys).agg(*merged)
+        return rows.select(*schema.names)
