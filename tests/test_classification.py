@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.geometry import usable_vectors, vector_frame
 from tests.helpers import csv_rows, land, logged, stored
-from titlemill.operators.forest import Forest, TrainingSet, grow_forests
+from titlemill.operators.forest import MAX_LEAVES, Forest, TrainingSet, grow_forests
 from titlemill.operators.splits import with_test_flag
 from titlemill.operators.tfidf import TfidfModel
 from titlemill.plans import classification, experiments
-from titlemill.plans.statistics import paper_terms
+from titlemill.plans.corpora import METADATA
 from titlemill.sources.tables import read_table
 
 
@@ -133,7 +133,7 @@ def test_forest_on_text(spark, medium_dir, tmp_path):
     assert float(logged(spark, tmp_path)["metric", "accuracy"]) == pytest.approx(accuracy)
 
     vocabulary = TfidfModel.load(spark, str(tmp_path / "vocabulary"))
-    features = vocabulary.with_features(paper_terms(spark, medium_dir))
+    features = vocabulary.with_features(METADATA.terms(spark, medium_dir))
     again = Forest.load(spark, str(tmp_path / "model")).predict(features)
     assert dict(again.select("record_id", "prediction").collect()) == dict(
         zip(found.record_id, found.prediction)
@@ -159,6 +159,14 @@ def test_groves_vote_as_one_forest_whatever_the_row_order(spark):
     assert again.predict(rows).orderBy("id").collect() == found
 
 
+def test_a_tree_without_a_depth_limit_does_not_grow_with_the_data(spark):
+    features = array_to_vector(F.array(*map(F.rand, range(4)))).alias("features")
+    label = F.pmod(F.hash("id"), 3).alias("label")
+    noise = spark.range(10 * MAX_LEAVES).select("id", label, features)
+    [grove] = grow_forests(TrainingSet.of(noise, "id"), [1], max_depth=None)[1].groves
+    assert grove.trees[0].depth > 15 and grove.totalNumNodes < 2 * MAX_LEAVES
+
+
 def test_nothing_to_train_on(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
         classification.forest_train_predict(spark, empty_dir)

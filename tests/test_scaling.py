@@ -117,5 +117,8 @@ def test_a_table_of_many_files_is_not_shuffled_for_parallelism(spark, tmp_path):
 
 def test_plans_push_down_and_shuffle_sparingly(spark, odd_dir):
     assert "EqualTo(collector,metadata)" in physical_plan(collection.query_list(spark, odd_dir))
-    assert physical_plan(monitoring.counter_rate(spark, odd_dir)).count("Exchange") == 1
+    # One shuffle folds the copies, and one serves both the window and the sums per tick.
+    rates = physical_plan(monitoring.counter_rate(spark, odd_dir))
+    after, between, before = rates.split("Exchange")
+    assert "Window" in after and "HashAggregate" in between and "HashAggregate" in before
     assert "10, Partial" in physical_plan(topics.topic_term_weights(spark, odd_dir))

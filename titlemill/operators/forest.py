@@ -33,6 +33,9 @@ BINS = 32
 GROVE_TREES = 10
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
+# A forest is held whole by every task, so it must not grow with the data. Where its depth allows a
+# tree more leaves than this, each leaf must hold its share of the training rows.
+MAX_LEAVES = 8192
 
 # Every task fills a histogram for every open node, which only pays off over many rows.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 2_000_000
@@ -44,6 +47,7 @@ class TrainingSet:
 
     rows: DataFrame
     classes: list[int]
+    n_rows: int
     n_tasks: int
 
     @classmethod
@@ -60,7 +64,12 @@ class TrainingSet:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         in_order = labelled.repartition(n_tasks, key).sortWithinPartitions(key)
         rows = in_order.select("features", index.cast("double").alias("label", metadata=nominal))
-        return cls(materialize(rows), classes, n_tasks)
+        return cls(materialize(rows), classes, n_rows, n_tasks)
+
+    def min_leaf_rows(self, max_depth: int | None) -> int:
+        """The fewest rows per leaf that keep a tree of this depth to about ``MAX_LEAVES``."""
+        is_shallow = max_depth is not None and 2**max_depth <= MAX_LEAVES
+        return 1 if is_shallow else math.ceil(self.n_rows / MAX_LEAVES)
 
 
 def _add_votes(some: Column, more: Column) -> Column:
@@ -130,6 +139,7 @@ def grow_forests(
             numTrees=end - start,
             maxDepth=DEEPEST if max_depth is None else max_depth,
             maxBins=bins,
+            minInstancesPerNode=train.min_leaf_rows(max_depth),
             featureSubsetStrategy="sqrt",
             seed=seeds.getrandbits(31),
             rawPredictionCol=f"_votes_{start}",

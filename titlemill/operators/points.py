@@ -31,7 +31,12 @@ def random_draw(seed: int, *columns: Column | str) -> Column:
 def distinct_points(rows: DataFrame, *labels: str, seed: int = SEED) -> DataFrame:
     """The stored point set of a ``vector`` column, with equal rows folded into one point."""
     counted = rows.groupBy("vector", *labels).agg(F.count("*").alias("weight"))
-    return materialize(counted.withColumn("draw", random_draw(seed, "vector", *labels)))
+    points = materialize(counted.withColumn("draw", random_draw(seed, "vector", *labels)))
+    # Spark gathers a small result into few partitions, but points cost more than their bytes.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return materialize(points.repartition(cores, "draw"))
+    return points
 
 
 def sample_points(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:

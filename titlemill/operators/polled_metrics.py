@@ -1,7 +1,8 @@
 """Rates and totals from counters and gauges that were polled from the collectors.
 
 No window runs over a whole series. Series are cut into half-hour chunks, each of which also sees
-the five minutes before it, so a long series spreads over many tasks in one shuffle.
+the five minutes before it, so a long series spreads over many tasks. Copies of a sample are folded
+by an aggregation first, so any number of them reach a window as one row.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ LAST_SCRAPE = "last_scrape_unixtime"
 
 
 def _valid(samples: DataFrame) -> DataFrame:
-    return samples.where(is_finite(F.col("sample_value")))
+    return samples.where(is_finite(F.col("sample_value"))).distinct()
 
 
 def _increase(earlier: Column, later: Column) -> Column:
@@ -54,7 +55,6 @@ def counter_rates(samples: DataFrame) -> DataFrame:
     value = F.col("sample_value")
     steps = _in_chunks(_valid(samples).where(F.col("metric").rlike(COUNTER_NAME))).withColumns(
         {
-            "is_copy": F.lag("ts").over(in_order).eqNullSafe(F.col("ts")),
             "step": _increase(F.lag(value).over(in_order), value),
             # A step counts for as long as its earlier sample is still in the window.
             "step_end": F.lag("first_tick").over(in_order) + WINDOW_SECONDS,
@@ -63,8 +63,7 @@ def counter_rates(samples: DataFrame) -> DataFrame:
     ticks = F.explode(_ticks_before(F.col("first_tick") + WINDOW_SECONDS))
     rate = F.sum(F.when(F.col("tick") < F.col("step_end"), F.col("step"))) / WINDOW_SECONDS
     return (
-        steps.where(~F.col("is_copy"))
-        .withColumn("tick", ticks)
+        steps.withColumn("tick", ticks)
         .groupBy(*SERIES, "chunk", "tick")
         .agg(F.count("*").cast("int").alias("n_samples"), rate.alias("rate"))
         .where(F.col("n_samples") >= 2)
@@ -98,7 +97,7 @@ def panels(samples: DataFrame) -> DataFrame:
     is_shown = metric.isin(REQUESTS, DURATION_BUCKETS, LAST_SCRAPE)
     recent = valid.where((F.col("ts") > since) & is_shown)
     step = _increase(F.lag(value).over(Window.partitionBy(*SERIES).orderBy("ts")), value)
-    rate = F.when(F.min("ts") < F.max("ts"), F.sum("step") / WINDOW_SECONDS)
+    rate = F.sum("step") / WINDOW_SECONDS
     series = (
         recent.withColumn("step", step)
         .groupBy(*SERIES)

@@ -69,6 +69,7 @@ class _Dataset:
     def log(self, run: Run, n_trees: int, max_depth: int | None) -> None:
         run.params(model_type="RandomForestClassifier", random_state=SEED)
         run.params(n_estimators=n_trees, max_depth=str(max_depth))
+        run.params(min_samples_leaf=self.train.min_leaf_rows(max_depth))
         run.metrics(dataset_size=self.size, n_features=len(self.feature_names))
         run.metrics(n_classes=self.n_classes)
 

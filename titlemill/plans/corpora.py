@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from titlemill.functions import tokens
+from titlemill.operators import lexicon
 from titlemill.operators.cleaning import TextCleaner, add_cleaned, with_missing_as_null
 from titlemill.runtime import spread
-from titlemill.sources.tables import read_table, require_tables
+from titlemill.sources.tables import read_table, read_tables, require_tables
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,12 @@ class Corpus:
         raw = with_missing_as_null(self.read(spark, data_dir).select(self.key, *columns))
         return add_cleaned(raw, [self.key], cleaner).drop(*columns)
 
+    def terms(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The key and the ``terms`` of each row's raw texts, less English stop words."""
+        _, word_lists = read_tables(spark, data_dir, self.table, "word_lists")
+        listed = tokens.terms(F.concat_ws(" ", *self.texts), lexicon.stop_words(word_lists))
+        return self.read(spark, data_dir).select(self.key, listed.alias("terms"))
+
 
 TITLES = Corpus("titles", "raw_titles", "row_id", ("title",))
 METADATA = Corpus("metadata", "raw_metadata", "record_id", ("title", "abstract"))

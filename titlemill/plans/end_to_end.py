@@ -98,7 +98,7 @@ class _CorpusFlow:
         return formats.read_csv(self.spark, path, _schema(columns), line_end="\n")
 
     def _cleaned(self) -> DataFrame:
-        return self._read("cleaned", self.cleaned_columns).fillna("")
+        return self.spark.read.parquet(f"{self.folder}/cleaned_table")
 
     def collect(self) -> None:
         formats.write_csv(self.collected().select(*_KEYS, *self.raw_columns), f"{self.folder}/raw")
@@ -106,7 +106,11 @@ class _CorpusFlow:
     def clean(self) -> None:
         raw = spread(self._read("raw", self.raw_columns), *_KEYS)
         cleaned = clean_papers(raw, _KEYS, self.topics.cleaner)
-        formats.write_csv(cleaned, f"{self.folder}/cleaned", quote_all=True)
+        # Most later stages need only the titles, which Parquet lets them read alone.
+        formats.write_table(cleaned, f"{self.folder}/cleaned_table")
+
+    def export_cleaned(self) -> None:
+        formats.write_csv(self._cleaned(), f"{self.folder}/cleaned", quote_all=True)
 
     def profile(self) -> None:
         formats.write_table(profiles.profile(self._cleaned()), f"{self.folder}/profile")
@@ -118,11 +122,11 @@ class _CorpusFlow:
 
     def vocabulary(self) -> None:
         with self.attempt.experiment.run(f"tfidf_{self.name}", self.folder) as run:
-            fit_title_tfidf(run, self._cleaned(), f"{self.folder}/cleaned")
+            fit_title_tfidf(run, self._cleaned(), f"{self.folder}/cleaned_table")
 
     def model_topics(self) -> None:
         with self.attempt.experiment.run(f"topics_{self.name}", self.folder) as run:
-            run.params(input=f"{self.folder}/cleaned")
+            run.params(input=f"{self.folder}/cleaned_table")
             self.topics.run(run, self._cleaned(), _KEYS)
 
     def convert(self) -> None:
@@ -135,8 +139,8 @@ class _CorpusFlow:
 
         stage(self.collect)
         stage(self.clean)
-        independent = (self.profile, self.word_cloud, self.vocabulary, self.model_topics)
-        concurrently(self.spark, *(partial(stage, work) for work in independent))
+        reports = (self.export_cleaned, self.profile, self.word_cloud, self.vocabulary)
+        concurrently(self.spark, *(partial(stage, work) for work in (self.model_topics, *reports)))
         stage(self.convert)
 
         schema = _schema(self.cleaned_columns + _TOPIC_COLUMNS, id_type="string")
@@ -160,9 +164,10 @@ def corpus_end_to_end(
     """Collect, clean, profile and model both corpora, and publish them with their topics.
 
     Under ``titles`` and ``metadata`` it writes the CSV folders ``raw``, ``cleaned``,
-    ``with_topics`` and ``topic_all_titles``, then ``profile``, ``word_cloud``, ``vocabulary``,
-    ``model``, ``topic_map`` and finally ``json``, from which the result is read back. Started
-    again after a stop, it skips the completed stages; after a complete run, it starts afresh.
+    ``with_topics`` and ``topic_all_titles``; ``cleaned_table``, ``profile``, ``word_cloud``,
+    ``vocabulary``, ``model`` and ``topic_map``; and finally ``json``, from which the result is read
+    back. Started again after a stop, it skips the completed stages; after a complete run, it starts
+    afresh.
     """
     topics = TopicStage.prepare(spark, data_dir, "result_pages", "api_responses", "collect_runs")
     attempt = _Attempt(spark, output_folder(spark, output_dir, "corpus"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.text import content, word_count
-from titlemill.functions.tokens import bigrams, terms
+from titlemill.functions.tokens import bigrams
 from titlemill.operators import collocations, lexicon, profiles, term_counts
 from titlemill.operators.cleaning import with_missing_as_null
 from titlemill.plans.corpora import CORPORA, METADATA, TITLES, Corpus, prepare_cleaner
@@ -130,22 +130,9 @@ def author_paper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.papers_per_author(METADATA.read(spark, data_dir))
 
 
-def _title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits, word_lists = read_tables(spark, data_dir, TITLES.table, "word_lists")
-    listed = terms(F.col("title"), lexicon.stop_words(word_lists))
-    return spread(hits, TITLES.key).select(listed.alias("terms"))
-
-
-def paper_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paper's ``record_id`` and the ``terms`` of its title and abstract, less stop words."""
-    papers, word_lists = read_tables(spark, data_dir, METADATA.table, "word_lists")
-    listed = terms(content(F.col("title"), F.col("abstract")), lexicon.stop_words(word_lists))
-    return spread(papers, METADATA.key).select(METADATA.key, listed.alias("terms"))
-
-
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every term of the titles, by occurrences and by titles, with its share of all terms."""
-    counts = materialize(term_counts.count_terms(_title_terms(spark, data_dir)))
+    counts = materialize(term_counts.count_terms(TITLES.terms(spark, data_dir)))
     share = F.col("n") / counts.agg(F.sum("n")).scalar()
     return counts.select("term", "n", F.col("df").alias("n_titles"), share.alias("share"))
 
@@ -154,14 +141,14 @@ def approx_frequent_terms(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001, tolerance: float = 0.0002
 ) -> DataFrame:
     """Find the frequent title terms with a bounded error, without counting the long tail."""
-    occurrences = _title_terms(spark, data_dir).select(F.explode_outer("terms").alias("term"))
+    occurrences = TITLES.terms(spark, data_dir).select(F.explode_outer("terms").alias("term"))
     return term_counts.frequent_terms(occurrences.dropna(), min_share, tolerance)
 
 
 def content_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the one- and two-word terms of titles and abstracts, which describe topics."""
     words = F.col("terms")
-    ngrams = paper_terms(spark, data_dir).select(F.concat(words, bigrams(words)).alias("ngrams"))
+    ngrams = METADATA.terms(spark, data_dir).select(F.concat(words, bigrams(words)).alias("ngrams"))
     return term_counts.count_terms(ngrams, "ngrams").select(
         F.col("term").alias("ngram"),
         word_count(F.col("term")).alias("n_words"),

@@ -12,7 +12,6 @@ from titlemill.operators.coherence import coherence
 from titlemill.operators.joins import lookup
 from titlemill.operators.topic_terms import TOP_TERMS, TopicTerms
 from titlemill.plans.corpora import METADATA
-from titlemill.plans.statistics import paper_terms
 from titlemill.runtime import materialize, output_folder
 from titlemill.sources.formats import write_csv, write_table
 from titlemill.sources.tables import read_table, read_tables, require_tables
@@ -59,7 +58,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topic_terms(spark: SparkSession, data_dir: str) -> TopicTerms:
     require_tables(spark, data_dir, METADATA.table, "paper_vectors", "word_lists")
-    documents = paper_terms(spark, data_dir).join(_labels(spark, data_dir), METADATA.key)
+    documents = METADATA.terms(spark, data_dir).join(_labels(spark, data_dir), METADATA.key)
     return TopicTerms.count(documents)
 
 
@@ -76,7 +75,7 @@ def topic_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str, *, count: int = TOP_TERMS) -> DataFrame:
     """Judge each topic, from -1 to 1, by how often its leading words meet in the same papers."""
     require_tables(spark, data_dir, METADATA.table, "paper_vectors", "word_lists")
-    papers = materialize(paper_terms(spark, data_dir))
+    papers = materialize(METADATA.terms(spark, data_dir))
     labelled = papers.join(_labels(spark, data_dir), METADATA.key)
     leading = TopicTerms.count(labelled, with_bigrams=False).top_terms(count)
     return coherence(papers, METADATA.key, leading, count)
