@@ -248,6 +248,9 @@ def _request_events(rng):
         }
 
     events = list(map(event, range(200)))
+    # A retry storm, which only every eighth request interrupts.
+    storm = {n: "failure" if n % 8 else "success" for n in range(200, 260)}
+    events += [event(n) | {"run_id": 3, "status": status} for n, status in storm.items()]
     return events + rng.choices(events, k=40)
 
 

@@ -92,6 +92,9 @@ def test_cluster_titles(spark, medium_dir, tmp_path):
     assert log["tag", "sample_title_5"] == found.sort_values("row_id").cleaned_title.iloc[4]
     written = csv_rows(tmp_path / "clusters")
     assert (len(written), list(written[0])) == (len(found), ["CleanedTitle", "Cluster"])
+    dots = spark.read.parquet(str(tmp_path / "chart")).toPandas()
+    assert len(dots) < len(found) / 10
+    assert list(dots.groupby("cluster").n_titles.sum()) == list(np.bincount(clusters))
 
 
 def test_comparison_agrees_with_the_report_on_its_own_log(spark, odd_dir, tmp_path):

@@ -8,6 +8,7 @@ from tests import geometry
 from tests.helpers import assert_same_rows, land, records, run_sql
 from titlemill.operators import neighbours
 from titlemill.operators.components import connected_components
+from titlemill.operators.crowds import mark_crowds
 from titlemill.operators.density import density_topics
 from titlemill.plans import discovery
 from titlemill.plans.discovery_sql import DENSITY_TOPICS
@@ -88,3 +89,33 @@ def test_density_topics_across_many_tiles(spark, many_partitions, tmp_path):
 
     found = density_topics(geometry.vector_frame(spark, points, id=ids), block_rows=40)
     assert_same_rows(records(found.withColumnRenamed("id", "record_id")), expected)
+
+
+def test_two_crowds_that_only_a_thin_bridge_joins_are_one_topic(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    angles = np.concatenate([np.repeat([0, 1.5, 4], 1200), np.linspace(0, 2.4, 28)])
+    points = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 30)])
+    points = (points + rng.normal(0, 0.01, points.shape)).astype(np.float32)
+    ids = rng.permutation(len(points))
+    papers = [{"record_id": int(n), "embedding": row} for n, row in zip(ids, points.tolist())]
+    rows = geometry.vector_frame(spark, points, id=ids)
+    assert mark_crowds(rows, 0.9, 10, min_size=200).select("crowd").dropna().distinct().count() == 3
+
+    found = density_topics(rows, block_rows=200).withColumnRenamed("id", "record_id")
+    without_crowds = discovery.density_topics(spark, land(tmp_path, "paper_vectors", papers))
+    assert_same_rows(records(found), records(without_crowds))
+    assert {row["topic"] for row in records(found)} == {0, 1}
+
+
+def test_the_work_on_a_crowd_grows_in_proportion_to_it(spark):
+    ids, points = crowded_points(12_000, 32)
+
+    def shuffled_rows(n_crowded):
+        chosen = slice(4000 - n_crowded, 4300)
+        rows = geometry.vector_frame(spark, points[chosen], id=ids[chosen])
+        marked = mark_crowds(rows, 0.9, 10, min_size=100)
+        assert marked.where("crowd is not null").count() == n_crowded
+        tiles = neighbours.tiles_around_crowds(marked, 0.9, block_rows=100)
+        return tiles.count().toPandas()["count"].sum()
+
+    assert shuffled_rows(4000) < 4.5 * shuffled_rows(1000)

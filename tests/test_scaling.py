@@ -11,6 +11,7 @@ from titlemill.functions.matrices import column_products
 from titlemill.operators import joins, lsa, ordering
 from titlemill.operators.points import FAN_IN, sum_over_batches
 from titlemill.plans import cleaning, collection, monitoring, topics
+from titlemill.sources.formats import write_table
 from titlemill.sources.tables import read_table
 
 N_ROWS = 30_000
@@ -42,6 +43,13 @@ def test_running_maximum_equals_a_window(many_partitions, skewed):
     assert_same_rows(records(found), records(skewed.withColumn("peak", peak)))
 
 
+def test_running_count_equals_a_window(many_partitions, skewed):
+    is_positive = F.col("value") > 0
+    found = ordering.with_running_count(skewed, ["key", "id"], is_positive, "n")
+    count = F.count_if(is_positive).over(Window.orderBy("key", "id"))
+    assert_same_rows(records(found), records(skewed.withColumn("n", count)))
+
+
 def test_lookup_equals_a_join_and_splits_the_hot_key(spark, many_partitions, skewed):
     table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
     found = joins.lookup(skewed, table, "key", row_id="id", rows_per_salt=500)
@@ -106,6 +114,14 @@ def test_scratch_space_is_the_configured_shared_folder(spark, monkeypatch):
         runtime.shared_folder(spark)
 
 
+def test_a_rerun_leaves_no_partition_of_the_earlier_run(spark, settings, tmp_path):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for topic in (1, 2):
+        rows = spark.range(1).withColumn("topic", F.lit(topic))
+        written = write_table(rows, str(tmp_path / "papers"), "topic")
+    assert [row.topic for row in written.collect()] == [2]
+
+
 def test_a_table_of_many_files_is_not_shuffled_for_parallelism(spark, tmp_path):
     for part in range(spark.sparkContext.defaultParallelism):
         land(tmp_path, "raw_titles", [{"row_id": part, "title": "x"}], part)

@@ -1,5 +1,6 @@
 """Streams give the batch result for any arrival order, across stops and replayed batches."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -75,6 +76,15 @@ def test_a_lateness_limit_trades_late_events_for_bounded_state(
     assert reader.load(str(tmp_path / "out/status_rates/_progress")).count() == n_remembered
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path):
+    for part, age_days in enumerate([0, 30]):
+        land(tmp_path, "raw_titles", [{"row_id": part, "title": "x"}], part)
+        dated = time.time() - age_days * 86_400
+        os.utime(tmp_path / f"raw_titles.parquet/part-{part}.parquet", (dated, dated))
+        hits = ingest.stream_distinct_titles(spark, tmp_path, tmp_path / "out")
+    assert [row.n_seen for row in hits.collect()] == [2]
+
+
 def test_keyed_table_over_compactions_and_replays(spark, tmp_path):
     schema = "key int, kind string, value int, n bigint"
     table = KeyedTable("t", schema, ["key"], {"n": "sum(n)"}, ["kind"], compact_every=2)

@@ -19,7 +19,7 @@ from tests.helpers import (
     stored,
 )
 from titlemill.functions.payloads import json_record
-from titlemill.functions.text import clean_byline, log_key
+from titlemill.functions.text import byline_parts, clean_byline, log_key
 from titlemill.functions.tokens import cloud_words, word_tokens
 from titlemill.operators import lexicon
 from titlemill.operators.cleaning import TextCleaner, clean_papers
@@ -120,6 +120,25 @@ def test_bylines(spark):
     assert evaluate(spark, both, expected) == expected
 
 
+def test_byline_parts(spark):
+    expected = {
+        "A Bex-Cor, K Xu - Annals, 1999 - a.example": (
+            ["A Bex-Cor", "K Xu"],
+            False,
+            "Annals",
+            1999,
+            "a.example",
+        ),
+        "K Xu… - Notes, Letters - B …, 2001": (["K Xu"], True, "Notes, Letters - B", 2001, None),
+        "K Xu - 2024 - a.example": (["K Xu"], False, None, 2024, "a.example"),
+        "K Xu - Trans. Soc.": (["K Xu"], False, "Trans. Soc.", None, None),
+        "K Xu -": (["K Xu"], False, None, None, None),
+        None: (None,) * 5,
+    }
+    found = evaluate(spark, lambda text: F.struct(*byline_parts(text).values()), expected)
+    assert {text: tuple(parts) for text, parts in found.items()} == expected
+
+
 def test_log_keys_and_json_escapes(spark):
     assert evaluate(spark, log_key, ["width (cm)"]) == {"width (cm)": "width_cm"}
     found = evaluate(spark, lambda text: json_record({"T": text}), ['é/🌱"\\\t\x1f\x7f', ""])

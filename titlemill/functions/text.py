@@ -12,6 +12,10 @@ _DASH_TAIL = r"(?U),?\s*-\s*[^,]+"
 _SPACED_DASH_TAIL = r"(?U),?\s+-\s*[^,]+"
 _PERIOD_RUN = r"\.{2,}"
 
+_HOST_TAIL = r" - ([^ .]++(?:\.[^ .]++)++)\z"
+_YEAR_TAIL = r"(?:\A|, )([0-9]{4})\z"
+_ELLIPSIS = r"\N{HORIZONTAL ELLIPSIS}|\.{2,}"
+
 _EXTENSION = r"\.[^.]*\z"
 
 
@@ -51,6 +55,28 @@ def clean_byline(byline: Column, *, strict: bool = False) -> Column:
     return squeeze_spaces(F.regexp_replace(names, _PERIOD_RUN, ""))
 
 
+def byline_parts(byline: Column) -> dict[str, Column]:
+    """The parts of a byline ``names - venue, year - host`` whose spaces were squeezed.
+
+    An absent part is null. Search pages cut long parts short with an ellipsis, which is dropped;
+    ``more_authors`` tells whether the names were cut.
+    """
+
+    def whole(part: Column) -> Column:
+        return F.trim(F.regexp_replace(part, _ELLIPSIS, ""))
+
+    before_host = F.regexp_replace(byline, _HOST_TAIL, "")
+    names = F.substring_index(byline, " -", 1)
+    source = F.trim(F.substr(before_host, F.length(names) + len(" -") + 1))
+    return {
+        "author_names": F.array_remove(F.split(whole(names), " *, *"), ""),
+        "more_authors": names.rlike(_ELLIPSIS),
+        "venue": F.nullif(whole(F.regexp_replace(source, _YEAR_TAIL, "")), F.lit("")),
+        "pub_year": F.regexp_extract(source, _YEAR_TAIL, 1).try_cast("int"),
+        "host": F.nullif(F.regexp_extract(byline, _HOST_TAIL, 1), F.lit("")),
+    }
+
+
 def author_names(authors: Column) -> Column:
     """The distinct names of a semicolon-separated list, in order of first mention."""
     names = F.split(squeeze_spaces(authors), " ?; ?")

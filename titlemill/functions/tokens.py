@@ -28,7 +28,8 @@ _STANDALONE_OR_SPACE = rf"(?![\w ])(?U:({'|'.join(_STANDALONE_RULES)})|\s)"
 _CONTRACTION = r"(?<=[^ ])(?:n't|'(?:s|m|re|ve|ll|d))(?![^ ])"
 
 _LETTER = r"[\p{L}\p{N}_]"
-_TERM = rf"{_LETTER}{{2,}}+"
+# Naming the commonest letters first spares the lookup of their Unicode category.
+_TERM = r"[a-z\p{L}\p{N}_]{2,}"
 _WORD_END = rf"(?:'s)?(?!{_LETTER}|')"
 # A bare number matches the first branch, which leaves the group empty.
 _CLOUD_WORD = rf"[0-9]++{_WORD_END}|({_LETTER}++(?:(?!{_WORD_END})'{_LETTER}*+)*+){_WORD_END}"
@@ -82,8 +83,13 @@ def cloud_words(text: Column) -> Column:
     return F.array_remove(_matches(F.lower(or_empty(text)), _CLOUD_WORD, 1), "")
 
 
+def successions(words: Column) -> Column:
+    """Each ``word1`` with the ``word2`` after it, null at the end. Pass a column, not a formula."""
+    return F.arrays_zip(words.alias("word1"), F.slice(words, 2, F.size(words)).alias("word2"))
+
+
 def bigrams(words: Column) -> Column:
-    """Each two neighbouring words joined by a blank. Pass a column, as it is read four times."""
+    """Each two neighbouring words joined by a blank. Pass a column, not a formula."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
     return F.zip_with(
         F.slice(words, 1, count),

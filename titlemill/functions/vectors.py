@@ -49,6 +49,12 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(cells, F.lit(0.0), lambda total, cell: total + cell * cell))
 
 
+def dot(one: Column, other: Column) -> Column:
+    """The dot product of two equally long vectors in double precision."""
+    products = F.zip_with(one.cast("array<double>"), other, lambda left, right: left * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def unit(vector: Column) -> Column:
     """The vector scaled to length 1 in double precision; a zero vector stays zero."""
     # Repeating the length computes it once per row; inside a lambda it would be once per cell.

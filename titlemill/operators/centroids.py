@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions import vectors
 from titlemill.functions.literals import array_literal
 from titlemill.functions.matrices import slabs, to_matrix, to_vectors, unit_rows
-from titlemill.runtime import collect_bounded, small_frame
+from titlemill.operators.joins import lookup
+from titlemill.runtime import collect_bounded, materialize, small_frame
 from titlemill.sources.formats import write_table
 
 OUTLIER = -1
@@ -24,13 +25,15 @@ _MODEL_SCHEMA = "topic int, centre array<double>, min_cosine double"
 _TIE_MARGIN = 1e-13
 
 
+def _in_topics(papers: DataFrame) -> DataFrame:
+    usable = papers.where(vectors.has_direction(F.col("embedding")) & (F.col("label") != OUTLIER))
+    return usable.withColumnRenamed("label", "topic")
+
+
 def centroid_table(papers: DataFrame) -> DataFrame:
     """Per ``label`` but the outliers: ``topic``, ``n_papers`` and the mean unit ``centre``."""
-    embedding = F.col("embedding")
-    usable = papers.where(vectors.has_direction(embedding) & (F.col("label") != OUTLIER))
-    cells = usable.withColumn("norm", vectors.norm(embedding)).select(
-        F.col("label").alias("topic"), "norm", F.posexplode(embedding).alias("dim", "cell")
-    )
+    measured = _in_topics(papers).withColumn("norm", vectors.norm(F.col("embedding")))
+    cells = measured.select("topic", "norm", F.posexplode("embedding").alias("dim", "cell"))
     means = cells.groupBy("topic", "dim").agg(
         F.count("*").alias("n_papers"), F.avg(F.col("cell") / F.col("norm")).alias("mean")
     )
@@ -38,6 +41,20 @@ def centroid_table(papers: DataFrame) -> DataFrame:
     return means.groupBy("topic", "n_papers").agg(centre.alias("centre"))
 
 
+def representatives(papers: DataFrame, key: str, count: int) -> DataFrame:
+    """Per topic, the ``count`` papers with the greatest ``cosine`` to its centroid, ties by key."""
+    centres = centroid_table(papers).select("topic", vectors.unit(F.col("centre")).alias("centre"))
+    members = lookup(_in_topics(papers), materialize(centres), "topic", row_id=key)
+    cosine = vectors.dot(F.col("embedding"), F.col("centre")) / vectors.norm(F.col("embedding"))
+    # Spark keeps only the leaders of each partition before it shuffles for this window.
+    closest_first = Window.partitionBy("topic").orderBy(F.round("cosine", 12).desc(), key)
+    return (
+        members.withColumn("cosine", cosine)
+        .select("topic", F.row_number().over(closest_first).alias("place"), key, "cosine")
+        .where(F.col("place") <= count)
+    )
+
+
 def _first_greatest(scores: np.ndarray) -> np.ndarray:
     return (scores >= scores.max(axis=1, keepdims=True) - _TIE_MARGIN).argmax(axis=1)
 

@@ -14,6 +14,7 @@ from titlemill.functions.missing import null_if_missing, publication_year
 from titlemill.functions.text import clean_byline, or_empty
 from titlemill.functions.tokens import PUNCTUATION, spaced_tokens, without, word_tokens
 from titlemill.operators import lexicon
+from titlemill.operators.joins import lookup
 from titlemill.runtime import collect_if_small, concurrently, materialize
 
 MAX_BROADCAST_LEMMAS = 1_000_000
@@ -79,8 +80,9 @@ class TextCleaner:
     def _by_join(self, rows: DataFrame, keys: Sequence[str], text: Column, name: str) -> DataFrame:
         kept = without(word_tokens(text), self._dropped)
         tokens = rows.select(*keys, F.posexplode(kept).alias("pos", "token"))
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "lemma")))["lemma"]
-        lemmas = lexicon.with_lemma(tokens, self._lemmas)
+        lemmas = lookup(tokens, self._lemmas, "token", row_id=F.struct(*keys))
+        lemma = F.coalesce("lemma", "token").alias("lemma")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", lemma)))["lemma"]
         return lemmas.groupBy(*keys).agg(F.array_join(in_order, " ").alias(name))
 
 

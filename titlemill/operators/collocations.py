@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.functions.tokens import cloud_words
+from titlemill.functions import tokens
 from titlemill.operators.joins import lookup
 from titlemill.runtime import materialize
 
@@ -23,11 +23,10 @@ def count_successions(texts: DataFrame, column: str, stop_words: Collection[str]
     ``word2`` is null where a stop word or the end of the text follows, so that this one table
     holds the counts of both pairs and words.
     """
-    words = cloud_words(F.col(column))
+    words = tokens.cloud_words(F.col(column))
     if stop_words:
         words = F.transform(words, lambda word: F.when(~word.isin(*stop_words), word))
-    following = F.slice("word1", 2, F.size("word1")).alias("word2")
-    pairs = texts.select(words.alias("word1")).select(F.inline(F.arrays_zip("word1", following)))
+    pairs = texts.select(words.alias("words")).select(F.inline(tokens.successions(F.col("words"))))
     counted = pairs.where(F.col("word1").isNotNull()).groupBy("word1", "word2")
     return materialize(counted.agg(F.count("*").alias("n")))
 

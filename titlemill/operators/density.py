@@ -2,7 +2,8 @@
 
 Equal vectors are folded into one weighted point. A tile then reports each point's number of
 neighbours, and of the links among points that are already sure to be core only a spanning tree.
-Any other link has an end with few neighbours, so a tile's output is linear in its rows.
+Any other link has an end with few neighbours, so a tile's output is linear in its rows. Within a
+crowd, a dense region that outgrows a tile, points are not even compared.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.centroids import OUTLIER
 from titlemill.operators.components import connected_components, unite
+from titlemill.operators.crowds import mark_crowds
 from titlemill.operators.joins import lookup
-from titlemill.operators.neighbours import BLOCK_ROWS, exact_tiles, tile_pairs
+from titlemill.operators.neighbours import BLOCK_ROWS, exact_tiles, tile_pairs, tiles_around_crowds
 from titlemill.operators.ordering import with_rank
 from titlemill.runtime import materialize
 
@@ -47,8 +49,14 @@ def _scan_tiles(
         linked = pa.table({"id": ids[ones], "other": ids[others]})
         return pa.concat_tables([counted, linked], promote_options="default")
 
-    tiles = exact_tiles(points, min_cosine, block_rows)
-    return materialize(tiles.applyInArrow(summarise, "id bigint, neighbours bigint, other bigint"))
+    schema = "id bigint, neighbours bigint, other bigint"
+    marked = mark_crowds(points, min_cosine, min_neighbours, min_size=block_rows)
+    if marked is None:
+        return exact_tiles(points, min_cosine, block_rows).applyInArrow(summarise, schema)
+    compared = tiles_around_crowds(marked, min_cosine, block_rows).applyInArrow(summarise, schema)
+    # What the pairs within a crowd would have shown: enough neighbours, and a link to the crowd.
+    proven = marked.where(F.col("crowd").isNotNull()).select("id", F.lit(min_neighbours), "crowd")
+    return compared.union(proven)
 
 
 def _group_points(points: DataFrame, findings: DataFrame, min_neighbours: int) -> DataFrame:
@@ -100,7 +108,7 @@ def density_topics(
     """
     points = rows.where(F.col("vector").isNotNull()).groupBy("vector")
     points = materialize(points.agg(F.min("id").alias("id"), F.count("*").alias("weight")))
-    findings = _scan_tiles(points, min_cosine, min_neighbours, block_rows)
+    findings = materialize(_scan_tiles(points, min_cosine, min_neighbours, block_rows))
     members = _group_points(points, findings, min_neighbours)
 
     groups = members.groupBy("group").agg(F.sum("weight").alias("size"), F.min("id").alias("first"))

@@ -15,6 +15,7 @@ from titlemill.functions.literals import array_literal
 from titlemill.functions.matrices import to_matrix, to_vectors
 from titlemill.functions.text import or_empty
 from titlemill.functions.vectors import DIMENSION, is_complete
+from titlemill.operators.joins import lookup
 from titlemill.runtime import collect_if_small
 
 BATCH_SIZE = 16
@@ -118,8 +119,7 @@ class _JoinedWordVectors(Encoder):
         is_token = F.col("token").isNotNull()
         means = (f"coalesce(avg(cells[{cell}]), 0)" for cell in range(self.dimension))
         encoded = (
-            rows.select(*keys, tokens)
-            .join(self.vectors, "token", "left")
+            lookup(rows.select(*keys, tokens), self.vectors, "token", row_id=F.struct(*keys))
             .withColumn("cells", F.when(is_token, F.coalesce("weights", stand_in)))
             .groupBy(*keys)
             .agg(

@@ -60,7 +60,12 @@ def _salt_count(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, row_id: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    row_id: Column | str,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left-join ``rows`` to a stored ``table`` with one row per ``key``; both may be of any size.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,16 +49,26 @@ _HASH_SCALE = 1 << 16
 _ROUNDING_SLACK = 1e-6
 _STRIP_ROWS, _STRIP_COLUMNS = 256, 512
 
+# The kinds of point in a cell, in the order in which their blocks are numbered.
+_KINDS = _CROWD_RESIDENT, _RESIDENT, _VISITOR, _CROWD_VISITOR = range(4)
+# For each kind, the first and the last kind that it is compared with. Two visitors are never
+# compared, and neither are two points of the cell's crowd.
+_FIRST_PARTNER = [_RESIDENT, _CROWD_RESIDENT, _CROWD_RESIDENT, _RESIDENT]
+_LAST_PARTNER = [_VISITOR, _CROWD_VISITOR, _RESIDENT, _RESIDENT]
+
 # Pairs of a tile in portions, each as two arrays of row numbers.
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def _voronoi_cells(points: DataFrame, min_cosine: float) -> DataFrame:
-    """One row per point and cell that it lives in or visits."""
+def _choose_pivots(points: DataFrame) -> np.ndarray:
     n_pivots = min(math.isqrt(points.count()) // 4 + 2, MAX_PIVOTS)
     drawn = points.select("vector", F.lit(1).alias("weight"), random_draw(SEED, "id").alias("draw"))
     sample, weights = sample_for_seeding(drawn, n_pivots)
-    pivots = seed_centres(unit_rows(sample), weights, n_pivots, np.random.default_rng(SEED))
+    return seed_centres(unit_rows(sample), weights, n_pivots, np.random.default_rng(SEED))
+
+
+def _voronoi_cells(points: DataFrame, pivots: np.ndarray, min_cosine: float) -> DataFrame:
+    """One row per point and cell that it lives in or visits."""
     half_radius = math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
 
     def place(units: np.ndarray) -> pa.Array:
@@ -126,27 +136,37 @@ class _Hashing:
             yield ones, others
 
 
-def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
-    """Group rows into tiles: each block of a cell's residents with each block of that cell.
-
-    Blocks of residents are numbered first and those of visitors after them. Visitors are not
-    compared with each other.
-    """
-    visits = F.col("cell") != F.col("home")
-    sizes = members.groupBy("cell").agg(
-        F.ceil(F.count_if(~visits) / block_rows).cast("int").alias("own_blocks"),
-        F.ceil(F.count_if(visits) / block_rows).cast("int").alias("guest_blocks"),
+def _with_block_starts(members: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``starts``: the number of the cell's first block of each kind, then of all its blocks."""
+    fewest = [int(kind in (_RESIDENT, _VISITOR)) for kind in _KINDS]
+    n_blocks = (
+        F.greatest(F.ceil(F.count_if(F.col("kind") == kind) / block_rows), F.lit(fewest[kind]))
+        for kind in _KINDS
     )
-    crowded = sizes.where(F.greatest("own_blocks", "guest_blocks") > 1)
-    own, guests = (F.greatest(name, F.lit(1)) for name in ("own_blocks", "guest_blocks"))
-    block = F.when(visits, own + F.pmod(F.hash("id", "cell"), guests)).otherwise(
-        F.pmod(F.hash("id", "cell"), own)
+    starts = F.array(*accumulate(n_blocks, initial=F.lit(0))).cast("array<int>")
+    usual = F.lit(list(accumulate(fewest, initial=0)))
+    large = members.groupBy("cell").agg(starts.alias("starts")).where(F.col("starts") != usual)
+    joined = members.join(broadcast_if_small(large), "cell", "left")
+    return joined.withColumn("starts", F.coalesce("starts", usual))
+
+
+def _tiles(members: DataFrame, block_rows: int, in_crowd: Column | bool = False) -> GroupedData:
+    """Cut each cell into blocks, and group the rows by the pairs of blocks to be compared."""
+    visits, in_crowd = F.col("cell") != F.col("home"), F.lit(in_crowd)
+    kind = (
+        F.when(visits & in_crowd, _CROWD_VISITOR)
+        .when(visits, _VISITOR)
+        .when(in_crowd, _CROWD_RESIDENT)
+        .otherwise(_RESIDENT)
     )
-    partners = F.sequence(F.lit(0), F.when(visits, own).otherwise(own + guests) - 1)
+    placed = _with_block_starts(members.withColumn("kind", kind), block_rows)
+    starts, kind = F.col("starts"), F.col("kind")
+    block = starts[kind] + F.pmod(F.hash("id", "cell"), starts[kind + 1] - starts[kind])
+    first, last = F.lit(_FIRST_PARTNER)[kind], F.lit(_LAST_PARTNER)[kind]
+    partner = F.explode(F.sequence(starts[first], starts[last + 1] - 1))
     tile = ("cell", "first_block", "second_block")
     return (
-        members.join(broadcast_if_small(crowded), "cell", "left")
-        .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
+        placed.select(*members.columns, block.alias("block"), partner.alias("partner"))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
         .drop("partner")
@@ -158,7 +178,18 @@ def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
 
 def exact_tiles(points: DataFrame, min_cosine: float, block_rows: int = BLOCK_ROWS) -> GroupedData:
     """Tiles of stored ``id`` and non-zero ``vector``; ``tile_pairs`` finds each pair in one."""
-    return _tiles(_voronoi_cells(points, min_cosine), block_rows)
+    return _tiles(_voronoi_cells(points, _choose_pivots(points), min_cosine), block_rows)
+
+
+def tiles_around_crowds(points: DataFrame, min_cosine: float, block_rows: int) -> GroupedData:
+    """As ``exact_tiles``, but without the pairs within the largest ``crowd`` of each cell."""
+    crowd = F.col("crowd")
+    # More than one pivot in a crowd would only make its points visit each other's cells.
+    pivots = _choose_pivots(points.where(crowd.isNull() | (crowd == F.col("id"))))
+    members = _voronoi_cells(points, pivots, min_cosine)
+    largest = members.groupBy("cell").agg(F.mode(crowd, deterministic=True).alias("largest"))
+    members = members.join(broadcast_if_small(largest), "cell")
+    return _tiles(members, block_rows, in_crowd=crowd == F.col("largest"))
 
 
 def _met_elsewhere(tile: pa.Table, residents: np.ndarray, visitors: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ crosses between them. The order must be total: rows that tie in it stay in one r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,17 +74,28 @@ def first_per_group(
     return ranked.where(within_quota).select(*rows.columns)
 
 
-def with_running_max(rows: DataFrame, order: Order, column: str, name: str) -> DataFrame:
-    """Add the greatest value of a whole-number ``column`` up to and including each row."""
+def _with_running(
+    rows: DataFrame, order: Order, aggregate: Column, combine: Callable[[int, int], int]
+) -> DataFrame:
+    """Add a whole-number aggregate twice: ``_before`` a row's range, and ``_within`` it so far."""
     placed = _in_ranges(rows, order)
     # One row per range, so the number of shuffle partitions bounds this list.
-    peaks = sorted(placed.groupBy("_range").agg(F.max(column)).dropna().collect())
-    ranges = [number for number, _ in peaks]
-    carried = zip(ranges[1:], accumulate((peak for _, peak in peaks), max))
+    parts = sorted(placed.groupBy("_range").agg(aggregate).dropna().collect())
+    ranges = [number for number, _ in parts]
+    carried = zip(ranges[1:], accumulate((part for _, part in parts), combine))
     before = small_frame(rows.sparkSession, carried, "_range int, _before bigint")
-    so_far = Window.partitionBy("_range").orderBy("_place")
-    return (
-        placed.join(F.broadcast(before), "_range", "left")
-        .withColumn(name, F.greatest("_before", F.max(column).over(so_far)))
-        .drop("_range", "_place", "_before")
-    )
+    within = aggregate.over(Window.partitionBy("_range").orderBy("_place"))
+    joined = placed.join(F.broadcast(before), "_range", "left")
+    return joined.select(*rows.columns, "_before", within.alias("_within"))
+
+
+def with_running_max(rows: DataFrame, order: Order, column: str, name: str) -> DataFrame:
+    """Add the greatest value of a non-null, whole-number ``column`` up to and with each row."""
+    running = _with_running(rows, order, F.max(column), max)
+    return running.select(*rows.columns, F.greatest("_before", "_within").alias(name))
+
+
+def with_running_count(rows: DataFrame, order: Order, condition: Column, name: str) -> DataFrame:
+    """Add the number of rows that meet the ``condition``, up to and with each row."""
+    running = _with_running(rows, order, F.count_if(condition), operator.add)
+    return running.select(*rows.columns, (F.zeroifnull("_before") + F.col("_within")).alias(name))

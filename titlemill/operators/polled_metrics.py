@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions.missing import is_finite
-from titlemill.functions.times import MICROS, ceil_seconds
+from titlemill.functions.times import MICROS, ceil_seconds, floor_seconds, seconds_between
 
 WINDOW_SECONDS = 300
 REFRESH_SECONDS = 15
@@ -87,6 +87,27 @@ def status_totals(samples: DataFrame) -> DataFrame:
     )
 
 
+def silences(samples: DataFrame, min_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Each span of more than ``min_seconds`` after a target's poll in which it gave no value.
+
+    A silence that has not ended has a null ``silent_until``, and lasts up to the latest poll of any
+    target.
+    """
+    # No silence fits inside a slot of this length, so only a slot's first and last poll matter.
+    slots = (
+        samples.where(is_finite(F.col("sample_value")))
+        .groupBy("target_host", floor_seconds(F.col("ts"), min_seconds).alias("slot"))
+        .agg(F.min("ts").alias("first_poll"), F.max("ts").alias("silent_from"))
+    )
+    next_poll = F.lead("first_poll").over(Window.partitionBy("target_host").orderBy("slot"))
+    end = F.coalesce("silent_until", slots.agg(F.max("silent_from")).scalar())
+    return (
+        slots.select("target_host", "silent_from", next_poll.alias("silent_until"))
+        .withColumn("silent_seconds", seconds_between(F.col("silent_from"), end))
+        .where(F.col("silent_seconds") > min_seconds)
+    )
+
+
 def panels(samples: DataFrame) -> DataFrame:
     """The dashboard's four panels over the five minutes up to the latest sample."""
     valid = _valid(samples)

@@ -75,15 +75,16 @@ def repeated_titles(hits: DataFrame) -> DataFrame:
 def yield_per_query(hits: DataFrame) -> DataFrame:
     """Per search query: its runs, hits, distinct titles, and titles that no other query found."""
     query, key = F.col("search_query"), F.col("title_key")
-    found = hits.groupBy(query, title_key(F.col("title")).alias("title_key")).count()
+    found = materialize(hits.groupBy(query, title_key(F.col("title")).alias("title_key")).count())
     totals = found.groupBy(query).agg(
         F.sum("count").alias("n_rows"),
         _sum_or_zero(F.when(key.isNull(), F.col("count"))).alias("n_untitled"),
         F.count(key).alias("n_titles"),
     )
-    finders = found.groupBy(key).agg(
-        F.count(F.when(key.isNotNull(), F.col("count"))).alias("n_queries"),
-        F.min(query).alias("search_query"),
+    finders = (
+        found.where(key.isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("n_queries"), F.min(query).alias("search_query"))
     )
     exclusive = finders.where(F.col("n_queries") == 1).groupBy(query).count()
     runs = hits.groupBy(query).agg(F.count_distinct("run_id").alias("n_runs"))

@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from titlemill.functions.literals import array_literal
 from titlemill.functions.missing import is_finite
 from titlemill.functions.times import MICROS, seconds_between, utc_date, utc_stamp
-from titlemill.operators.ordering import with_running_max
+from titlemill.operators.copies import once
+from titlemill.operators.ordering import with_running_count, with_running_max
 from titlemill.operators.polled_metrics import REFRESH_SECONDS, WINDOW_SECONDS
 
 # Upper bounds of the duration buckets in seconds, as Prometheus clients label them by default.
 BUCKET_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
 LATENESS_SECONDS = 600
+# Collectors give a request up after this many failed attempts.
+RETRY_LIMIT = 5
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
 
 def _once(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, with its ``ts`` and the given columns. Rows with one id are copies."""
-    wanted = events.select("event_id", "ts", *columns)
-    # With the time in its key, a stream can forget the events that its watermark has passed.
-    return wanted.dropDuplicates(["event_id", "ts"]) if events.isStreaming else wanted.distinct()
+    return once(events, "event_id", *columns)
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -141,6 +141,27 @@ def lateness(events: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFr
     )
 
 
+def failure_streaks(events: DataFrame, min_failures: int = RETRY_LIMIT) -> DataFrame:
+    """Each stretch of a run in which at least ``min_failures`` requests in a row failed."""
+    failed = F.col("status") == "failure"
+    requests = _once(events, "run_id", "status", "raised")
+    # The failures of one streak have the same number of other requests before them.
+    numbered = with_running_count(requests, ["run_id", "ts", "event_id"], ~failed, "streak")
+    return (
+        numbered.where(failed)
+        .groupBy("run_id", "streak")
+        .agg(
+            F.min(F.struct("ts", "event_id"))["event_id"].alias("first_event_id"),
+            F.min("ts").alias("first_at"),
+            F.max("ts").alias("last_at"),
+            F.count("*").alias("n_failures"),
+            F.count_if("raised").alias("n_exceptions"),
+        )
+        .where(F.col("n_failures") >= min_failures)
+        .drop("streak")
+    )
+
+
 def daily_quantiles(events: DataFrame) -> DataFrame:
     """Approximate quantiles of the durations per day and request type, from mergeable summaries."""
     found = F.percentile_approx("duration_s", list(QUANTILES.values()), QUANTILE_ACCURACY)

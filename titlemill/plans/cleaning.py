@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.missing import null_if_missing
 from titlemill.functions.payloads import json_record
-from titlemill.functions.text import clean_byline, content
+from titlemill.functions.text import byline_parts, clean_byline, content, squeeze_spaces
 from titlemill.functions.tokens import terms, word_tokens
-from titlemill.operators import cleaning, lexicon
-from titlemill.plans.corpora import METADATA, TITLES, Corpus, prepare_cleaner
-from titlemill.runtime import materialize, output_folder, spread
-from titlemill.sources.formats import HEADERS, write_csv
-from titlemill.sources.tables import read_as_stored, read_tables
+from titlemill.operators import lexicon
+from titlemill.operators.cleaning import clean_papers, without_own_stop_words
+from titlemill.plans.corpora import METADATA, TITLES, Cleaning, Corpus
+from titlemill.runtime import output_folder, spread
+from titlemill.sources.formats import HEADERS, write_csv, write_table
+from titlemill.sources.tables import read_as_stored, read_tables, table_path
 
 __all__ = [
+    "byline_fields",
     "clean_authors",
     "clean_metadata",
     "clean_text_by_language",
@@ -29,12 +31,13 @@ __all__ = [
 def _clean_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None, corpus: Corpus, language: str
 ) -> DataFrame:
-    cleaner = prepare_cleaner(spark, data_dir, corpus.table, language=language)
-    raw = read_as_stored(spark, data_dir, corpus.table)
-    cleaned = materialize(cleaning.clean_papers(spread(raw, corpus.key), [corpus.key], cleaner))
+    cleaner = Cleaning(language).open(spark, data_dir, corpus.table).cleaner
+    raw = spread(read_as_stored(spark, data_dir, corpus.table), corpus.key)
+    cleaned = clean_papers(raw, [corpus.key], cleaner)
     folder = output_folder(spark, output_dir, f"clean_{corpus.name}")
-    write_csv(cleaned, f"{folder}/{corpus.name}_cleaned", quote_all=True)
-    return cleaned
+    stored = write_table(cleaned, table_path(folder, corpus.cleaned_table))
+    write_csv(stored, f"{folder}/{corpus.cleaned_table}", quote_all=True)
+    return stored
 
 
 def clean_titles(
@@ -42,7 +45,8 @@ def clean_titles(
 ) -> DataFrame:
     """Clean the titles and bylines of all search hits.
 
-    Writes the fully quoted CSV folder ``titles_cleaned``.
+    Writes ``titles_cleaned`` twice: as a fully quoted CSV folder, and as the table that later jobs
+    read when this ``output_dir`` is their ``cleaned_dir``.
     """
     return _clean_corpus(spark, data_dir, output_dir, TITLES, language)
 
@@ -52,16 +56,18 @@ def clean_metadata(
 ) -> DataFrame:
     """Clean titles, abstracts and author lists of all papers, and carry their other columns along.
 
-    Writes the fully quoted CSV folder ``metadata_cleaned``. Optional columns that the input lacks
-    are skipped.
+    Writes ``metadata_cleaned`` twice: as a fully quoted CSV folder, and as the table that later
+    jobs read when this ``output_dir`` is their ``cleaned_dir``. Optional columns that the input
+    lacks are skipped.
     """
     return _clean_corpus(spark, data_dir, output_dir, METADATA, language)
 
 
-def title_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_records_json(
+    spark: SparkSession, data_dir: str, *, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Publish each cleaned search hit as one JSON record, ready to be handed out by a service."""
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table)
-    cleaned = cleaning.clean_papers(TITLES.read(spark, data_dir), [TITLES.key], cleaner)
+    cleaned = cleaning.open(spark, data_dir, TITLES.table).table(TITLES)
     fields = {HEADERS[name]: F.col(name) for name in cleaned.columns if name != TITLES.key}
     return cleaned.select(TITLES.key, json_record(fields).alias("record"))
 
@@ -91,6 +97,13 @@ def clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byline_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each byline into authors, venue, year and host, so that hits compare with papers."""
+    byline = squeeze_spaces(null_if_missing(F.col("authors"))).alias("byline")
+    bylines = TITLES.read(spark, data_dir).select(TITLES.key, byline)
+    return bylines.withColumns(byline_parts(F.col("byline"))).drop("byline")
+
+
 def clean_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise whole documents and drop the stop words of each one's own language."""
     documents, word_lists = read_tables(spark, data_dir, "documents", "word_lists")
@@ -100,7 +113,7 @@ def clean_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
         word_tokens(F.col("text")).alias("tokens"),
     )
     stop_lists = lexicon.stop_lists(word_lists)
-    kept = cleaning.without_own_stop_words(F.col("tokens"), F.col("lang"), stop_lists)
+    kept = without_own_stop_words(F.col("tokens"), F.col("lang"), stop_lists)
     return tokenised.withColumn("kept", kept).select(
         "doc_id",
         F.size("tokens").alias("n_tokens"),

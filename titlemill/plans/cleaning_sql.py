@@ -8,6 +8,7 @@ from titlemill.plans.shared_sql import (
     lemmas,
     numbered,
     present,
+    squeezed,
     term_rows,
     tokens,
     year,
@@ -60,3 +61,19 @@ SELECT doc_id, count(token) AS n_tokens, count(token) FILTER (is_kept) AS n_kept
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+BYLINE_FIELDS = rf"""
+WITH pieces AS (
+    SELECT row_id, string_split({squeezed(present("authors"))}, ' -') AS parts,
+           len(parts) > 1 AND regexp_full_match(parts[-1], ' [^ .]+(\.[^ .]+)+') AS has_host,
+           trim(array_to_string(parts[2:len(parts) - has_host::INTEGER], ' -'), ' ') AS source
+    FROM raw_titles)
+SELECT row_id,
+       [trim(name, ' ') FOR name IN string_split(regexp_replace(parts[1], '…|\.\.+', '', 'g'), ',')
+        IF trim(name, ' ') <> ''] AS author_names,
+       regexp_matches(parts[1], '…|\.\.') AS more_authors,
+       nullif(trim(regexp_replace(source, '(^|, )[0-9]{{4}}$|…|\.\.+', '', 'g'), ' '), '') AS venue,
+       try_cast(regexp_extract(source, '(^|, )([0-9]{{4}})$', 2) AS INTEGER) AS pub_year,
+       CASE WHEN has_host THEN parts[-1][2:] END AS host
+FROM pieces
+"""

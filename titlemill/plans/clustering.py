@@ -12,16 +12,23 @@ from titlemill.functions import vectors
 from titlemill.functions.tokens import terms
 from titlemill.operators import silhouette
 from titlemill.operators.centroids import OUTLIER
-from titlemill.operators.cleaning import TextCleaner
 from titlemill.operators.kmeans import STARTS, Clustering, fit_kmeans
 from titlemill.operators.lsa import COMPONENTS, LsaModel
 from titlemill.operators.points import SEED, distinct_points
 from titlemill.operators.sweep import MAX_K, Sweep, sweep_cluster_counts
 from titlemill.operators.tfidf import MAX_FEATURES, TfidfModel
-from titlemill.plans.corpora import CORPORA, METADATA, TITLES, Corpus, prepare_cleaner
+from titlemill.plans.corpora import (
+    CORPORA,
+    METADATA,
+    TITLES,
+    CleanedCorpora,
+    Cleaning,
+    Corpus,
+    corpus_named,
+)
 from titlemill.runtime import concurrently, materialize, output_folder, small_frame, spread
 from titlemill.sources.formats import write_csv, write_table
-from titlemill.sources.tables import read_table, table_path
+from titlemill.sources.tables import read_table
 from titlemill.tracking import Experiment, Run
 
 __all__ = [
@@ -34,6 +41,8 @@ __all__ = [
 ]
 
 SAMPLE_TITLES = 5
+# The cluster chart gets one dot for all titles whose coordinates agree in this many decimals.
+CHART_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -55,15 +64,20 @@ def _save_clusters(spark: SparkSession, run: Run, clustering: Clustering) -> Non
     write_table(clustering.describe(spark).coalesce(1), run.artifact("centres"))
 
 
-def _analyse(
-    spark: SparkSession, data_dir: str, corpus: Corpus, cleaner: TextCleaner, run: Run
-) -> _Analysis:
-    titles = materialize(corpus.cleaned(spark, data_dir, cleaner, "title"))
-    documents = titles.withColumn("terms", terms(F.col("cleaned_title"), cleaner.stop_words))
+def _chart_dots(rows: DataFrame) -> DataFrame:
+    """The clustered points as few enough dots to plot, each with its ``n_titles``."""
+    place = (F.round(axis, CHART_DECIMALS).alias(axis) for axis in ("x", "y"))
+    return rows.groupBy("cluster", *place).agg(F.count("*").alias("n_titles"))
+
+
+def _analyse(cleaned: CleanedCorpora, corpus: Corpus, run: Run) -> _Analysis:
+    spark, titles = cleaned.spark, cleaned.titles(corpus)
+    listed = terms(F.col("cleaned_title"), cleaned.cleaner.stop_words)
+    documents = materialize(titles.withColumn("terms", listed))
     tfidf, samples = concurrently(
         spark,
         lambda: TfidfModel.fit(documents),
-        lambda: titles.orderBy(corpus.key).take(SAMPLE_TITLES),
+        lambda: documents.orderBy(corpus.key).take(SAMPLE_TITLES),
     )
     features = materialize(tfidf.with_features(documents).select(*titles.columns, "features"))
     lsa = LsaModel.fit(features, tfidf.n_documents, tfidf.width)
@@ -74,7 +88,7 @@ def _analyse(
         *titles.columns, "x", "y", F.lit(sweep.best_k).alias("best_k"), "cluster"
     )
 
-    run.params(dataset=corpus.name, input=table_path(data_dir, corpus.table))
+    run.params(dataset=corpus.name, input=cleaned.source(corpus))
     run.params(n_features=MAX_FEATURES, n_dimensions=COMPONENTS)
     run.metrics(n_records=tfidf.n_documents, vocab_size=len(tfidf))
     run.metrics(explained_variance=lsa.explained_variance)
@@ -85,36 +99,49 @@ def _analyse(
         spark,
         lambda: _save_clusters(spark, run, sweep.best),
         lambda: write_csv(rows.select("cleaned_title", "cluster"), run.artifact("clusters")),
+        lambda: write_table(_chart_dots(rows), run.artifact("chart")),
     )
     return _Analysis(rows, tfidf, sweep)
 
 
-def cluster_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weight the cleaned titles, reduce them to points on a circle and cluster those.
+def cluster_titles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    corpus: str = TITLES.name,
+    cleaning: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Weight a corpus's cleaned titles, reduce them to points on a circle and cluster those.
 
-    The number of clusters is chosen by silhouette. Writes the CSV folder ``clusters`` and the
-    table ``centres``, and logs the run.
+    The number of clusters is chosen by silhouette. Writes the CSV folder ``clusters`` and, for the
+    scatter plot, the tables ``chart`` and ``centres``, and logs the run.
     """
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table)
-    folder = output_folder(spark, output_dir, "cluster_titles")
-    with Experiment.start(spark, folder, "clusters").run("analysis_titles") as run:
-        return _analyse(spark, data_dir, TITLES, cleaner, run).rows
+    chosen = corpus_named(corpus)
+    cleaned = cleaning.open(spark, data_dir, chosen.table)
+    folder = output_folder(spark, output_dir, f"cluster_{corpus}")
+    with Experiment.start(spark, folder, "clusters").run(f"analysis_{corpus}") as run:
+        return _analyse(cleaned, chosen, run).rows
 
 
 def compare_corpus_clusterings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Cluster the titles of both corpora in one experiment and record which separates better.
 
     The search hits win only with a strictly higher silhouette; no score counts as -1.
     """
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table, METADATA.table)
+    cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
     experiment = Experiment.start(spark, output_folder(spark, output_dir, "compare"), "clusters")
 
     def analyse(corpus: Corpus) -> _Analysis:
         name = f"analysis_{corpus.name}"
         with experiment.run(name, experiment.run_folder(name)) as run:
-            return _analyse(spark, data_dir, corpus, cleaner, run)
+            return _analyse(cleaned, corpus, run)
 
     analyses = dict(zip(CORPORA, concurrently(spark, *(partial(analyse, c) for c in CORPORA))))
 

@@ -1,4 +1,4 @@
-"""The two corpora that the jobs work on: search hits, and papers from the metadata service."""
+"""The two corpora, search hits and papers, and how jobs come by their raw and cleaned text."""
 
 from __future__ import annotations
 
@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from titlemill.functions import tokens
 from titlemill.operators import lexicon
-from titlemill.operators.cleaning import TextCleaner, add_cleaned, with_missing_as_null
-from titlemill.runtime import spread
-from titlemill.sources.tables import read_table, read_tables, require_tables
+from titlemill.operators.cleaning import TextCleaner, clean_papers
+from titlemill.operators.encoders import UNKNOWN_TOKEN, Encoder, word_vector_encoder
+from titlemill.runtime import concurrently, spread
+from titlemill.sources.tables import (
+    read_as_stored,
+    read_table,
+    read_tables,
+    require_tables,
+    table_path,
+)
 
 
 @dataclass(frozen=True)
@@ -23,17 +30,15 @@ class Corpus:
     key: str
     texts: tuple[str, ...]
 
+    @property
+    def cleaned_table(self) -> str:
+        """The name under which the cleaning job stores the corpus."""
+        return f"{self.name}_cleaned"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows, shared out for per-row text work."""
         return spread(read_table(spark, data_dir, self.table), self.key)
 
-    def cleaned(
-        self, spark: SparkSession, data_dir: str, cleaner: TextCleaner, *columns: str
-    ) -> DataFrame:
-        """The key and ``cleaned_<column>`` for each given raw column."""
-        raw = with_missing_as_null(self.read(spark, data_dir).select(self.key, *columns))
-        return add_cleaned(raw, [self.key], cleaner).drop(*columns)
-
     def terms(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The key and the ``terms`` of each row's raw texts, less English stop words."""
         _, word_lists = read_tables(spark, data_dir, self.table, "word_lists")
@@ -46,9 +51,80 @@ METADATA = Corpus("metadata", "raw_metadata", "record_id", ("title", "abstract")
 CORPORA = (TITLES, METADATA)
 
 
-def prepare_cleaner(
-    spark: SparkSession, data_dir: str, *other_tables: str, language: str = "english"
-) -> TextCleaner:
-    """Check a job's input tables, then build the cleaner from the landed word lists."""
-    require_tables(spark, data_dir, *other_tables, "word_lists")
-    return TextCleaner(read_table(spark, data_dir, "word_lists"), language)
+def corpus_named(name: str) -> Corpus:
+    """The corpus that a job's ``corpus`` option names."""
+    by_name = {corpus.name: corpus for corpus in CORPORA}
+    if name not in by_name:
+        raise ValueError(f"The corpus is one of {list(by_name)}, not {name!r}.")
+    return by_name[name]
+
+
+@dataclass(frozen=True)
+class CleanedCorpora:
+    """The cleaned text that one job reads. ``Cleaning.open`` makes it."""
+
+    spark: SparkSession
+    data_dir: str
+    cleaned_dir: str | None
+    cleaner: TextCleaner
+
+    def table(self, corpus: Corpus) -> DataFrame:
+        """The cleaned table. Spark reads or cleans only the columns that the job goes on to use."""
+        if self.cleaned_dir:
+            return read_as_stored(self.spark, self.cleaned_dir, corpus.cleaned_table)
+        return clean_papers(corpus.read(self.spark, self.data_dir), [corpus.key], self.cleaner)
+
+    def titles(self, corpus: Corpus) -> DataFrame:
+        """The key and the ``cleaned_title`` of every row."""
+        return self.table(corpus).select(corpus.key, "cleaned_title")
+
+    def source(self, corpus: Corpus) -> str:
+        """The path that ``table`` reads, for the run log."""
+        if self.cleaned_dir:
+            return table_path(self.cleaned_dir, corpus.cleaned_table)
+        return table_path(self.data_dir, corpus.table)
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """How a job comes by cleaned text, and the ``language`` of its stop words.
+
+    With ``cleaned_dir``, the output folder of ``clean_titles`` and ``clean_metadata``, a corpus is
+    cleaned once for any number of jobs. Without it, the job cleans the raw table as it reads it.
+    """
+
+    language: str = "english"
+    cleaned_dir: str | None = None
+
+    def open(self, spark: SparkSession, data_dir: str, *tables: str) -> CleanedCorpora:
+        """Check the job's input ``tables``, then build the cleaner from the landed word lists."""
+        self._require(spark, data_dir, *tables, "word_lists")
+        cleaner = TextCleaner(read_table(spark, data_dir, "word_lists"), self.language)
+        return CleanedCorpora(spark, data_dir, self.cleaned_dir, cleaner)
+
+    def open_with_encoder(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *tables: str,
+        encoder: Encoder | None = None,
+        unknown_token: str | None = UNKNOWN_TOKEN,
+    ) -> tuple[CleanedCorpora, Encoder]:
+        """As ``open``, together with the given encoder or else that of the landed word vectors."""
+        if encoder is not None:
+            return self.open(spark, data_dir, *tables), encoder
+        self._require(spark, data_dir, *tables, "word_lists", "token_vectors")
+        token_vectors = read_table(spark, data_dir, "token_vectors")
+        cleaned, encoder = concurrently(
+            spark,
+            lambda: self.open(spark, data_dir),
+            lambda: word_vector_encoder(token_vectors, unknown_token=unknown_token),
+        )
+        return cleaned, encoder
+
+    def _require(self, spark: SparkSession, data_dir: str, *tables: str) -> None:
+        """Fail if an input is absent. A stored cleaned table stands in for its raw table."""
+        stand_ins = {corpus.table: corpus.cleaned_table for corpus in CORPORA if self.cleaned_dir}
+        require_tables(spark, data_dir, *(name for name in tables if name not in stand_ins))
+        if stored := [stand_ins[name] for name in tables if name in stand_ins]:
+            require_tables(spark, self.cleaned_dir, *stored)

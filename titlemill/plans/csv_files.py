@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.text import file_extension, file_stem
 from titlemill.operators.cleaning import CLEANED_COLUMNS, add_cleaned
-from titlemill.plans.corpora import prepare_cleaner
+from titlemill.plans.corpora import Cleaning
 from titlemill.runtime import concurrently, materialize, output_folder
 from titlemill.sources import csv_text, files
 from titlemill.sources.formats import HEADERS, quoted, write_csv, write_lines, write_table
@@ -134,7 +134,7 @@ def clean_csv_files(
     records, cleaner = concurrently(
         spark,
         lambda: materialize(_split_input(spark, data_dir, csv_path)),
-        lambda: prepare_cleaner(spark, data_dir, language=language),
+        lambda: Cleaning(language).open(spark, data_dir).cleaner,
     )
     cleaned = add_cleaned(csv_text.typed_records(records), _KEYS, cleaner)
     cleaned = cleaned.drop("abstract").withColumn("layout", _allowed_fields(F.lit, "-"))

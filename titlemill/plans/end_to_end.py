@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from titlemill.operators import collocations, profiles
 from titlemill.operators.cleaning import CLEANED_COLUMNS, clean_papers
+from titlemill.operators.encoders import Encoder
+from titlemill.operators.topic_model import TopicSettings
 from titlemill.plans.collection import landed_papers
-from titlemill.plans.discovery import TopicStage
+from titlemill.plans.corpora import Cleaning
 from titlemill.plans.features import fit_title_tfidf
+from titlemill.plans.topic_stage import TopicStage
 from titlemill.runtime import concurrently, output_folder, spread
 from titlemill.sources import files, formats, search_pages
 from titlemill.sources.api_answers import PAPER_FIELDS
@@ -105,7 +108,7 @@ class _CorpusFlow:
 
     def clean(self) -> None:
         raw = spread(self._read("raw", self.raw_columns), *_KEYS)
-        cleaned = clean_papers(raw, _KEYS, self.topics.cleaner)
+        cleaned = clean_papers(raw, _KEYS, self.topics.cleaned.cleaner)
         # Most later stages need only the titles, which Parquet lets them read alone.
         formats.write_table(cleaned, f"{self.folder}/cleaned_table")
 
@@ -116,7 +119,7 @@ class _CorpusFlow:
         formats.write_table(profiles.profile(self._cleaned()), f"{self.folder}/profile")
 
     def word_cloud(self) -> None:
-        stop_words = self.topics.cleaner.stop_words
+        stop_words = self.topics.cleaned.cleaner.stop_words
         weights = collocations.cloud_weights(self._cleaned(), "cleaned_title", stop_words)
         formats.write_table(weights, f"{self.folder}/word_cloud")
 
@@ -159,7 +162,13 @@ class _CorpusFlow:
 
 
 def corpus_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    language: str = "english",
+    settings: TopicSettings = TopicSettings(),
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Collect, clean, profile and model both corpora, and publish them with their topics.
 
@@ -169,7 +178,10 @@ def corpus_end_to_end(
     back. Started again after a stop, it skips the completed stages; after a complete run, it starts
     afresh.
     """
-    topics = TopicStage.prepare(spark, data_dir, "result_pages", "api_responses", "collect_runs")
+    landed = ("result_pages", "api_responses", "collect_runs")
+    topics = TopicStage.prepare(
+        spark, data_dir, *landed, settings=settings, encoder=encoder, cleaning=Cleaning(language)
+    )
     attempt = _Attempt(spark, output_folder(spark, output_dir, "corpus"))
     sources = (
         ("titles", search_pages.HIT_FIELDS, _collected_titles),

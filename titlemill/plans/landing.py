@@ -17,7 +17,7 @@ from titlemill.operators.lexicon import LANGUAGE_CODES
 from titlemill.operators.lsa import LsaModel
 from titlemill.operators.ordering import with_rank
 from titlemill.operators.tfidf import MAX_FEATURES, TfidfModel
-from titlemill.plans.corpora import METADATA, TITLES, prepare_cleaner
+from titlemill.plans.corpora import METADATA, TITLES, Cleaning
 from titlemill.plans.csv_files import read_csv_input
 from titlemill.runtime import concurrently, materialize, output_folder, small_frame
 from titlemill.sources import csv_text, dictionaries, files, search_pages
@@ -91,14 +91,14 @@ def learn_token_vectors(
     output_dir: str | None = None,
     *,
     max_features: int = MAX_FEATURES,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Learn ``token_vectors`` from the search hits, for when no pretrained vectors are at hand.
 
     A word's vector holds its loadings on the leading latent components of the cleaned titles,
     times its inverse document frequency. A text's mean vector then points along its projection.
     """
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table)
-    cleaned = TITLES.cleaned(spark, data_dir, cleaner, "title")
+    cleaned = cleaning.open(spark, data_dir, TITLES.table).titles(TITLES)
     documents = materialize(cleaned.select(split_on_spaces(F.col("cleaned_title")).alias("terms")))
     tfidf = TfidfModel.fit(documents, max_features)
     lsa = LsaModel.fit(tfidf.with_features(documents), tfidf.n_documents, tfidf.width, DIMENSION)

@@ -13,7 +13,9 @@ __all__ = [
     "dashboard_snapshot",
     "duration_histogram",
     "duration_quantiles",
+    "failure_streaks",
     "late_request_events",
+    "poll_gaps",
     "request_counters",
     "run_totals",
     "status_rate",
@@ -36,6 +38,21 @@ def status_totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return polled_metrics.status_totals(read_table(spark, data_dir, "metric_samples"))
 
 
+def poll_gaps(
+    spark: SparkSession, data_dir: str, *, min_seconds: int = polled_metrics.WINDOW_SECONDS
+) -> DataFrame:
+    """Find when collectors went silent for so long that they dropped out of the dashboard."""
+    return polled_metrics.silences(read_table(spark, data_dir, "metric_samples"), min_seconds)
+
+
+def failure_streaks(
+    spark: SparkSession, data_dir: str, *, min_failures: int = request_metrics.RETRY_LIMIT
+) -> DataFrame:
+    """Find the retry storms: where a run failed so often in a row that it may have lost records."""
+    events = read_table(spark, data_dir, "request_events")
+    return request_metrics.failure_streaks(events, min_failures)
+
+
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes, failures, exceptions, records and wall time of every collection run."""
     runs, events = read_tables(spark, data_dir, "collect_runs", "request_events")

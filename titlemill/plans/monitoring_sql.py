@@ -53,6 +53,23 @@ FROM {_rates(_SAMPLES_BY_TICK, f"{_SERIES}, tick")}
 WHERE metric = 'requests_total' GROUP BY tick, label_value
 """
 
+POLL_GAPS = f"""
+SELECT target_host, ts AS silent_from,
+       lead(ts) OVER (PARTITION BY target_host ORDER BY ts) AS silent_until,
+       (epoch_us(coalesce(silent_until, max(ts) OVER ())) - epoch_us(ts)) / 1e6 AS silent_seconds
+FROM (SELECT DISTINCT target_host, ts FROM {_SAMPLES})
+QUALIFY silent_seconds > 300
+"""
+
+FAILURE_STREAKS = f"""
+SELECT run_id, first(event_id ORDER BY ts, event_id) AS first_event_id, min(ts) AS first_at,
+       max(ts) AS last_at, count(*) AS n_failures, count(*) FILTER (raised) AS n_exceptions
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ts, event_id)
+              - row_number() OVER (PARTITION BY run_id, status ORDER BY ts, event_id) AS streak
+      FROM {_EVENTS})
+WHERE status = 'failure' GROUP BY run_id, streak HAVING count(*) >= 5
+"""
+
 RUN_TOTALS = f"""
 SELECT run_id, strftime(make_timestamp(epoch_us(started_at)), '%Y%m%d_%H%M%S') AS run_stamp,
        count(*) FILTER (NOT raised AND status = 'success') AS n_success,

@@ -12,7 +12,7 @@ from titlemill.functions.text import content, word_count
 from titlemill.functions.tokens import bigrams
 from titlemill.operators import collocations, lexicon, profiles, term_counts
 from titlemill.operators.cleaning import with_missing_as_null
-from titlemill.plans.corpora import CORPORA, METADATA, TITLES, Corpus, prepare_cleaner
+from titlemill.plans.corpora import CORPORA, METADATA, TITLES, Cleaning, Corpus
 from titlemill.runtime import concurrently, materialize, output_folder, spread
 from titlemill.sources.formats import write_table
 from titlemill.sources.tables import read_table, read_tables, require_tables
@@ -57,25 +57,27 @@ def _for_both_corpora(spark: SparkSession, describe: Callable[[Corpus], DataFram
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
-def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_profile(
+    spark: SparkSession, data_dir: str, *, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Size, distinct titles, distinct author lists and mean title length of each cleaned corpus."""
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table, METADATA.table)
-
-    def describe(corpus: Corpus) -> DataFrame:
-        return profiles.profile(corpus.cleaned(spark, data_dir, cleaner, "title", "authors"))
-
-    return _for_both_corpora(spark, describe)
+    cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
+    return _for_both_corpora(spark, lambda corpus: profiles.profile(cleaned.table(corpus)))
 
 
 def word_cloud_weights(
-    spark: SparkSession, data_dir: str, *, entries: int = collocations.CLOUD_ENTRIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: int = collocations.CLOUD_ENTRIES,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """The weighted words and two-word phrases from which each corpus's word cloud is drawn."""
-    cleaner = prepare_cleaner(spark, data_dir, TITLES.table, METADATA.table)
+    cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
 
     def describe(corpus: Corpus) -> DataFrame:
-        titles = corpus.cleaned(spark, data_dir, cleaner, "title")
-        return collocations.cloud_weights(titles, "cleaned_title", cleaner.stop_words, entries)
+        titles, stop_words = cleaned.titles(corpus), cleaned.cleaner.stop_words
+        return collocations.cloud_weights(titles, "cleaned_title", stop_words, entries)
 
     return _for_both_corpora(spark, describe)
 

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from titlemill.functions import vectors
 from titlemill.functions.missing import publication_year
-from titlemill.operators.centroids import MIN_COSINE, OUTLIER, CentroidModel, centroid_table
+from titlemill.operators.centroids import (
+    MIN_COSINE,
+    OUTLIER,
+    CentroidModel,
+    centroid_table,
+    representatives,
+)
 from titlemill.operators.coherence import coherence
-from titlemill.operators.joins import lookup
+from titlemill.operators.joins import broadcast_if_small, lookup
 from titlemill.operators.topic_terms import TOP_TERMS, TopicTerms
 from titlemill.plans.corpora import METADATA
 from titlemill.runtime import materialize, output_folder
@@ -27,6 +33,7 @@ __all__ = [
     "topic_map",
     "topic_merge",
     "topic_probabilities",
+    "topic_representatives",
     "topic_share_by_year",
     "topic_similarity",
     "topic_term_weights",
@@ -164,6 +171,16 @@ def topic_centroids(spark: SparkSession, data_dir: str, output_dir: str | None =
     return by_cell.select("topic", "dim", "n_papers", "cell.*")
 
 
+def topic_representatives(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+    """The most typical papers of each topic with their titles, to read beside its top words."""
+    papers, raw = read_tables(spark, data_dir, "paper_vectors", METADATA.table)
+    typical = materialize(representatives(papers, METADATA.key, count))
+    # Picking the few titles first keeps the large table out of any shuffle.
+    wanted = broadcast_if_small(typical.select(METADATA.key))
+    titles = raw.select(METADATA.key, "title").join(wanted, METADATA.key, "left_semi")
+    return typical.join(titles, METADATA.key, "left").select(*typical.columns, "title")
+
+
 def topic_probabilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

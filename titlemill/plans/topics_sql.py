@@ -116,6 +116,15 @@ _CENTROID_COSINES = f"""(
 _IS_NEAREST = """
     row_number() OVER (PARTITION BY record_id ORDER BY round(cosine, 12) DESC, topic) = 1"""
 
+TOPIC_REPRESENTATIVES = f"""
+SELECT topic,
+       row_number() OVER (PARTITION BY topic ORDER BY round(cosine, 12) DESC, record_id) AS place,
+       record_id, cosine, title
+FROM {_CENTROID_COSINES} JOIN paper_vectors USING (record_id)
+LEFT JOIN raw_metadata USING (record_id)
+WHERE label = topic QUALIFY place <= 3
+"""
+
 TOPIC_PROBABILITIES = f"""
 SELECT record_id, topic,
        exp(cosine) / sum(exp(cosine)) OVER (PARTITION BY record_id) AS probability,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.text import or_empty
@@ -39,6 +39,12 @@ _CSV_DIALECT = {
 }
 
 
+def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that leaves no partition of an earlier run, whatever the session's default is."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
+
+
 def _renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.toDF(*(names.get(column, column) for column in rows.columns))
 
@@ -60,7 +66,7 @@ def quoted(text: Column) -> Column:
 
 def write_csv(rows: DataFrame, path: str, *, quote_all: bool = False) -> None:
     """Write a UTF-8 CSV folder under the file headers."""
-    writer = with_headers(rows).write.mode("overwrite")
+    writer = _replacing(with_headers(rows))
     writer.options(**_CSV_DIALECT, quoteAll=quote_all, lineSep="\n").csv(path)
 
 
@@ -79,15 +85,15 @@ def read_csv(
 def write_json_strings(rows: DataFrame, path: str) -> None:
     """Write JSON Lines under the file headers, with every value a string and null as ``""``."""
     texts = rows.select(*(or_empty(rows[name].cast("string")).alias(name) for name in rows.columns))
-    with_headers(texts).write.mode("overwrite").json(path)
+    _replacing(with_headers(texts)).json(path)
 
 
 def write_lines(lines: DataFrame, path: str, *partition_by: str) -> None:
     """Write the one column that is not in ``partition_by`` as lines of UTF-8 text."""
-    lines.write.mode("overwrite").partitionBy(*partition_by).text(path)
+    _replacing(lines, *partition_by).text(path)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that nothing is computed twice."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows, *partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

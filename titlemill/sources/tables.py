@@ -40,6 +40,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# By default a stream passes over a file that is a week older than the newest one. A file that is
+# moved or restored into a table keeps its date, and must be read all the same.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -91,7 +95,7 @@ def stream_table(
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = files.escape_glob(path.removesuffix("parquet")) + "{parquet}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -10,7 +10,7 @@ from titlemill.functions.tokens import terms
 from titlemill.operators.centroids import CentroidModel, centroid_table
 from titlemill.operators.cleaning import add_cleaned, with_missing_as_null
 from titlemill.operators.encoders import word_vector_encoder
-from titlemill.plans.corpora import METADATA, TITLES, prepare_cleaner
+from titlemill.plans.corpora import METADATA, TITLES, Cleaning
 from titlemill.runtime import concurrently, output_folder, spread
 from titlemill.sources import api_answers, files, search_pages
 from titlemill.sources.tables import read_tables
@@ -68,10 +68,15 @@ def stream_distinct_titles(
 
 
 def stream_clean_metadata(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    language: str = "english",
 ) -> DataFrame:
     """Clean newly saved papers into the table ``cleaned``, without touching earlier ones."""
-    cleaner = prepare_cleaner(spark, data_dir, METADATA.table)
+    cleaner = Cleaning(language).open(spark, data_dir, METADATA.table).cleaner
 
     def clean(papers: DataFrame) -> DataFrame:
         present = with_missing_as_null(spread(papers, METADATA.key))

@@ -8,10 +8,6 @@ a watermark instead: state stays bounded, and later events are dropped. The batc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators import request_metrics, run_log
@@ -28,21 +24,8 @@ __all__ = [
 ]
 
 
-def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies that arrive close together, ahead of the exact removal of duplicates.
-
-    That removal shuffles every row of a stream, so a flood of one row would all go to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(first_of_each, stream.schema)
-
-
 def _events(spark: SparkSession, data_dir: str, pace: Pace, lateness: str | None) -> DataFrame:
-    events = _thin_copies(pace.read(spark, data_dir, "request_events"), "event_id")
+    events = pace.read(spark, data_dir, "request_events")
     return events.withWatermark("ts", lateness) if lateness else events
 
 
@@ -107,9 +90,10 @@ def stream_run_log(
 ) -> DataFrame:
     """Keep the table ``run_state`` current: every tracked run's parameters, metrics and tags.
 
-    The three kinds are stored apart, so that each can be read alone.
+    The three kinds are stored apart, so that each can be read alone. The table itself picks the
+    newest entry of a key, so the stream remembers only which entries it has seen.
     """
-    entries = _thin_copies(pace.read(spark, data_dir, "run_log"), "entry_id")
-    current = run_log.current_entries(entries)
+    entries = run_log.distinct_entries(pace.read(spark, data_dir, "run_log"))
     folder = output_folder(spark, output_dir, "run_log")
-    return tables.RUN_STATE.keep_current(folder, current, pace)
+    current = tables.RUN_STATE.keep_current(folder, entries, pace, run_log.newest_entries)
+    return current.drop("entry_id")

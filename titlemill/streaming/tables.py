@@ -3,6 +3,12 @@
 from titlemill.sources.api_answers import PAPER_FIELDS
 from titlemill.streaming.sinks import KeyedTable
 
+
+def _from_latest(order: str, *columns: str) -> dict[str, str]:
+    """Merges that take these columns from the row that is greatest in ``order``."""
+    return {name: f"max_by({name}, struct({order}))" for name in columns}
+
+
 HITS = KeyedTable(
     "hits",
     """title_key string, byline string, n_seen bigint, first_row_id bigint,
@@ -21,10 +27,9 @@ CATALOG = KeyedTable(
     """paper_id string, response_id bigint, fetched_at timestamp, n_answers bigint, title string,
     abstract string, authors string, venue string, publisher string, pub_year int, doi string""",
     keys=("paper_id",),
-    merges={"n_answers": "sum(n_answers)"}
-    | {
-        name: f"max_by({name}, struct(fetched_at, response_id))"
-        for name in ("response_id", "fetched_at", *PAPER_FIELDS)
+    merges={
+        "n_answers": "sum(n_answers)",
+        **_from_latest("fetched_at, response_id", "response_id", "fetched_at", *PAPER_FIELDS),
     },
 )
 
@@ -56,7 +61,12 @@ BUCKET_RATES = KeyedTable(
 RUN_STATE = KeyedTable(
     "run_state",
     """tracking_id string, entry_kind string, entry_key string, experiment string, run_name string,
-    entry_value string, metric_value double, ts timestamp, n_entries bigint""",
+    entry_value string, metric_value double, ts timestamp, n_entries bigint, entry_id bigint""",
     keys=("tracking_id", "entry_kind", "entry_key"),
+    merges={
+        "n_entries": "sum(n_entries)",
+        **_from_latest("ts, entry_id", "ts", "entry_id", "experiment", "run_name"),
+        **_from_latest("ts, entry_id", "entry_value", "metric_value"),
+    },
     partition_by=("entry_kind",),
 )
