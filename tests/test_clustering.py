@@ -140,7 +140,7 @@ def test_euclidean_silhouette_of_the_labels(spark, request, tables):
     assert_near_exact_silhouettes(rows, points[kept], labels[kept].astype(int))
 
 
-@pytest.mark.parametrize("n_labels", [3, 70])
+@pytest.mark.parametrize("n_labels", [3, 70, 3000])
 def test_euclidean_silhouette_with_copies_and_far_outliers(spark, n_labels):
     rng = np.random.default_rng(0)
     labels = rng.integers(n_labels, size=6000)

@@ -9,8 +9,8 @@ from tests.helpers import assert_same_rows, land, physical_plan, records
 from titlemill import runtime
 from titlemill.functions.matrices import column_products
 from titlemill.operators import joins, lsa, ordering
-from titlemill.operators.points import FAN_IN, sum_over_batches
-from titlemill.plans import cleaning, collection, monitoring, topics
+from titlemill.operators.points import FAN_IN, random_draw, sample_points, sum_over_batches
+from titlemill.plans import cleaning, collection, discovery, features, monitoring, topics
 from titlemill.sources.formats import write_table
 from titlemill.sources.tables import read_table
 
@@ -65,6 +65,34 @@ def test_sums_over_more_partitions_than_one_task_reads(spark):
     assert list(sum_over_batches(spark.range(0, 100, 1, FAN_IN + 6), measure, (2,))) == [100, 4950]
 
 
+@pytest.mark.parametrize("size", [50, 5000])
+def test_a_sample_of_many_partitions_equals_that_of_few(spark, size):
+    def sample(n_partitions):
+        weight = F.when(F.col("id") < 3, 10**12).otherwise(1).alias("weight")
+        columns = (F.array("id").alias("vector"), weight, random_draw(0, "id").alias("draw"))
+        return sample_points(spark.range(0, 3000, 1, n_partitions).select(*columns), size)
+
+    vectors, weights = sample(FAN_IN + 6)
+    assert len(vectors) == min(size, 3000)
+    np.testing.assert_equal((vectors, weights), sample(2))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [collection.paper_id_batches, features.tfidf_titles, discovery.density_topics],
+    ids=lambda job: job.__name__,
+)
+def test_results_outlive_everything_that_executors_hold(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    before = records(result)
+    context = spark.sparkContext._jsc
+    services = context.sc().env()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        services.blockManager().master().removeRdd(rdd_id, True)
+    assert_same_rows(records(result), before)
+
+
 def test_collects_check_their_size(spark):
     assert runtime.collect_bounded(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(runtime.SizeLimitError, match="more than 5 rows"):

@@ -72,7 +72,7 @@ def test_a_lateness_limit_trades_late_events_for_bounded_state(
         land(tmp_path, "request_events", events, part)
         rates = metrics.stream_status_rate(spark, tmp_path, tmp_path / "out", lateness=lateness)
     assert sum(row.n for row in rates.collect()) == 20 * n_counted
-    reader = spark.read.format("statestore").option("operatorId", 1)
+    reader = spark.read.format("statestore")
     assert reader.load(str(tmp_path / "out/status_rates/_progress")).count() == n_remembered
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.matrices import slabs, to_matrix, unit_rows
 from titlemill.operators.components import unite
 from titlemill.operators.points import SEED, random_draw
-from titlemill.runtime import materialize
+from titlemill.runtime import collect_bounded, materialize
 
 SAMPLE_POINTS = 2048
 
@@ -25,10 +25,9 @@ _MARGIN = 1e-9
 
 
 def _landmarks(
-    points: DataFrame, min_cosine: float, min_neighbours: int, min_share: float
+    sample: pa.Table, min_cosine: float, min_neighbours: int, min_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The landmarks' unit vectors, and for each the id of the landmark that names its crowd."""
-    sample = points.orderBy(random_draw(SEED, "id")).limit(SAMPLE_POINTS).toArrow()
     units = unit_rows(to_matrix(sample["vector"]))
     near = units @ units.T >= min_cosine + _MARGIN
     is_core = near.sum(axis=1) >= min_neighbours
@@ -48,7 +47,9 @@ def mark_crowds(
     n_points = points.count()
     if n_points <= min_size:
         return None
-    landmarks, crowds = _landmarks(points, min_cosine, min_neighbours, min_size / n_points)
+    drawn = points.where(random_draw(SEED, "id") <= SAMPLE_POINTS / n_points)
+    sample = collect_bounded(drawn, 2 * SAMPLE_POINTS, "sampled points").sort_by("id")
+    landmarks, crowds = _landmarks(sample, min_cosine, min_neighbours, min_size / n_points)
     if not len(landmarks):
         return None
 

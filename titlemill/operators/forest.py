@@ -1,8 +1,8 @@
 """Spark ML's random forest for integer labels of any sign, grown in groves of a few trees.
 
-Between the levels of a fit, Spark ML works alone on all trees grown so far and ships them to every
-task. Trees do not depend on each other, so several small fits side by side give the same kind of
-forest, keep the cluster busy, and let a larger forest reuse the trees of a smaller one.
+Between the levels of a fit, one process works alone on all trees while the cluster waits. Trees do
+not depend on each other, so several small fits side by side give the same kind of forest, keep the
+cluster busy, and let a larger forest reuse the trees of a smaller one.
 """
 
 from __future__ import annotations
@@ -142,6 +142,9 @@ def grow_forests(
             minInstancesPerNode=train.min_leaf_rows(max_depth),
             featureSubsetStrategy="sqrt",
             seed=seeds.getrandbits(31),
+            # Each row remembers its nodes, which lineage restores if an executor is lost.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             rawPredictionCol=f"_votes_{start}",
             probabilityCol="",
             predictionCol="",

@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.stat import Summarizer
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
-from titlemill.runtime import concurrently, materialize
+from titlemill.runtime import concurrently, for_summaries, materialize
 
 COMPONENTS = 2
 # A projection shorter than this has no meaningful direction.
@@ -76,12 +75,12 @@ class LsaModel:
         """Sum the Gram matrix over the cluster, and solve its ``width`` squared cells here."""
         if n_documents == 0:
             return cls(np.zeros((count, width)), [0.0] * count, [None] * count)
-        features = documents.select("features")
+        features = for_summaries(documents.select("features"))
         matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(features), n_documents, width)
         gram, mean = concurrently(
             documents.sparkSession,
             lambda: matrix.computeGramianMatrix().toArray(),
-            lambda: features.agg(Summarizer.mean(F.col("features"))).first()[0].toArray(),
+            lambda: matrix.computeColumnSummaryStatistics().mean(),
         )
         values, components = leading_directions(gram, count)
         explained = np.maximum(values**2 / n_documents - (components @ mean) ** 2, 0)

@@ -39,9 +39,22 @@ def distinct_points(rows: DataFrame, *labels: str, seed: int = SEED) -> DataFram
     return points
 
 
+def _contenders(ranked: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of highest ``priority`` and about as many more, found from a histogram."""
+    level = F.floor(F.log2("priority"))
+    for lowest, n_rows in sorted(ranked.groupBy(level).count().collect(), reverse=True):
+        count -= n_rows
+        if count <= 0:
+            return ranked.where(level >= lowest)
+    return ranked
+
+
 def sample_points(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of at most ``size`` points, with weights that stand for the whole set."""
     ranked = points.select("vector", "weight", (F.col("weight") / F.col("draw")).alias("priority"))
+    # A limit alone would send a whole sample from every partition to one task.
+    if points.rdd.getNumPartitions() > FAN_IN:
+        ranked = _contenders(ranked, size + 1)
     taken = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
     first_left_out = taken["priority"][size].as_py() if taken.num_rows > size else 0.0
     taken = taken.slice(0, size)

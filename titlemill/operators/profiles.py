@@ -10,7 +10,7 @@ from titlemill.functions.text import author_names, has_title, title_key, word_co
 from titlemill.functions.times import utc_date
 from titlemill.functions.tokens import split_on_spaces
 from titlemill.operators.joins import lookup
-from titlemill.runtime import materialize
+from titlemill.runtime import for_summaries, materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -37,9 +37,8 @@ def daily_distinct_estimates(hits: DataFrame) -> DataFrame:
         F.hll_sketch_agg(null_if_missing(F.col(name)), SKETCH_PRECISION).alias(name)
         for name in ("title", "authors")
     )
-    days = hits.groupBy(utc_date(F.col("saved_at")).alias("saved_day")).agg(
-        F.count("*").alias("n_rows"), titles, authors
-    )
+    day = utc_date(F.col("saved_at")).alias("saved_day")
+    days = for_summaries(hits).groupBy(day).agg(F.count("*").alias("n_rows"), titles, authors)
     # The window sees one fixed-size sketch per calendar day.
     so_far = F.hll_union_agg("title").over(Window.orderBy("saved_day"))
     return days.select(

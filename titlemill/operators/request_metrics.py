@@ -1,7 +1,7 @@
 """Counters, histograms and rates from the collectors' request log.
 
-The log is delivered at least once, so every operator counts each ``event_id`` once. The first
-four take a batch or a stream.
+The log is delivered at least once, so each ``event_id`` counts once. Rates are first counted per
+refresh step, and only those counts are spread over the overlapping windows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
 from titlemill.functions.missing import is_finite
-from titlemill.functions.times import MICROS, seconds_between, utc_date, utc_stamp
+from titlemill.functions.times import MICROS, floor_seconds, seconds_between, utc_date, utc_stamp
 from titlemill.operators.copies import once
 from titlemill.operators.ordering import with_running_count, with_running_max
 from titlemill.operators.polled_metrics import REFRESH_SECONDS, WINDOW_SECONDS
@@ -39,10 +39,26 @@ def _total_items() -> Column:
 
 
 def _bucket_counts() -> Column:
-    """An aggregate: the number of events at or below each bound."""
+    """An aggregate: ``buckets``, the number of events at or below each bound."""
     counts = (f"count_if(duration_s <= double('{bound}'))" for bound in BUCKET_BOUNDS)
-    bounds = array_literal(BUCKET_BOUNDS, "string")
-    return F.map_from_arrays(bounds, F.expr(f"array({', '.join(counts)})")).alias("buckets")
+    return F.expr(f"array({', '.join(counts)})").alias("buckets")
+
+
+def _bucket_sums() -> Column:
+    """An aggregate: the sum of ``buckets``, bound by bound."""
+    sums = (f"sum(buckets[{place}])" for place in range(len(BUCKET_BOUNDS)))
+    return F.expr(f"array({', '.join(sums)})").alias("buckets")
+
+
+def _bucket_rows() -> Column:
+    """``buckets`` as one row per bound ``le`` with its count ``n``."""
+    by_bound = F.map_from_arrays(array_literal(BUCKET_BOUNDS, "string"), "buckets")
+    return F.explode(by_bound).alias("le", "n")
+
+
+def _refresh_step() -> Column:
+    """The start of an event's refresh step. Events that share it fall into the same windows."""
+    return F.timestamp_seconds(floor_seconds(F.col("ts"), REFRESH_SECONDS)).alias("ts")
 
 
 def _sliding_window() -> Column:
@@ -50,7 +66,7 @@ def _sliding_window() -> Column:
 
 
 def counters(events: DataFrame) -> DataFrame:
-    """Requests, exceptions, items and the last request time per request type and status."""
+    """Requests, exceptions, items and the last request time by type and status; batch or stream."""
     return (
         _once(events, "request_type", "status", "raised", "n_items")
         .groupBy("request_type", "status")
@@ -64,7 +80,7 @@ def counters(events: DataFrame) -> DataFrame:
 
 
 def duration_histogram(events: DataFrame) -> DataFrame:
-    """The cumulative histogram of durations per request type, empty buckets included."""
+    """The cumulative histogram of durations per request type, for a batch or a stream."""
     return (
         _once(_timed(events), "request_type", "duration_s")
         .groupBy("request_type")
@@ -73,28 +89,40 @@ def duration_histogram(events: DataFrame) -> DataFrame:
             F.count("*").alias("n_total"),
             F.sum("duration_s").alias("sum_seconds"),
         )
-        .select("request_type", F.explode("buckets").alias("le", "n"), "n_total", "sum_seconds")
+        .select("request_type", _bucket_rows(), "n_total", "sum_seconds")
     )
 
 
-def status_rates(events: DataFrame) -> DataFrame:
-    """Requests per second by status, over five minutes from every refresh."""
+def distinct_outcomes(events: DataFrame) -> DataFrame:
+    """The ``ts`` and ``status`` of each request once, for a batch or a stream."""
+    return _once(events, "status")
+
+
+def status_rates(outcomes: DataFrame) -> DataFrame:
+    """``distinct_outcomes`` per second by status, over five minutes from every refresh."""
     return (
-        _once(events, "status")
-        .groupBy(_sliding_window(), "status")
+        outcomes.groupBy(_refresh_step(), "status")
         .agg(F.count("*").alias("n"))
+        .groupBy(_sliding_window(), "status")
+        .agg(F.sum("n").alias("n"))
         .select(F.col("window.start").alias("window_start"), "status", "n")
         .withColumn("rate", F.col("n") / WINDOW_SECONDS)
     )
 
 
-def bucket_rates(events: DataFrame, request_type: str = "page") -> DataFrame:
-    """Requests per second at or below each duration bound, over five minutes from every refresh."""
+def distinct_durations(events: DataFrame, request_type: str = "page") -> DataFrame:
+    """The ``ts`` and finite duration of each request of one type once, for a batch or a stream."""
+    return _once(_timed(events).where(F.col("request_type") == request_type), "duration_s")
+
+
+def bucket_rates(durations: DataFrame) -> DataFrame:
+    """``distinct_durations`` per second up to each bound, over five minutes from every refresh."""
     return (
-        _once(_timed(events).where(F.col("request_type") == request_type), "duration_s")
-        .groupBy(_sliding_window())
+        durations.groupBy(_refresh_step())
         .agg(_bucket_counts())
-        .select(F.col("window.start").alias("window_start"), F.explode("buckets").alias("le", "n"))
+        .groupBy(_sliding_window())
+        .agg(_bucket_sums())
+        .select(F.col("window.start").alias("window_start"), _bucket_rows())
         .withColumn("rate", F.col("n") / WINDOW_SECONDS)
     )
 

@@ -30,9 +30,12 @@ from titlemill.runtime import collect_bounded, small_frame
 
 # Clusters of up to this many rows are landmarks whole; larger ones get about twice as many.
 LANDMARKS = 256
-MAX_LABELS = 2000
+# Every task holds the moments of all labels, and all landmarks.
+MAX_LABELS = 100_000
+MAX_LANDMARKS = 1_000_000
 
 _CLUSTERS_PER_BLOCK = 64
+_DISTANCES_AT_ONCE = 4_000_000
 _ROUNDING_NOISE = 1e-13
 
 # Gives the cluster of each point of a batch, with one column per clustering.
@@ -97,8 +100,7 @@ def _draw_landmarks(
             yield pa.record_batch(columns, ["point", "clusters", "weights"])
 
     schema = "point array<double>, clusters array<double>, weights array<double>"
-    limit = 4 * max(landmarks, LANDMARKS) * len(totals)
-    table = collect_bounded(points.mapInArrow(draw, schema), limit, "landmarks")
+    table = collect_bounded(points.mapInArrow(draw, schema), MAX_LANDMARKS, "landmarks")
     return _Landmarks(*map(to_matrix, table.columns))
 
 
@@ -140,7 +142,11 @@ def _silhouette_sums(
             sums += np.bincount(own, scores * batch["weight"].to_numpy(), n_clusters)
         return sums
 
-    sums = sum_over_batches(points, score, (n_clusters,))
+    def score_in_portions(batch: pa.RecordBatch) -> np.ndarray:
+        size = _DISTANCES_AT_ONCE // n_clusters
+        return sum(score(batch.slice(start, size)) for start in range(0, batch.num_rows, size))
+
+    sums = sum_over_batches(points, score_in_portions, (n_clusters,))
     return [(sizes[start:end], sums[start:end]) for start, end in zip(starts, ends)]
 
 

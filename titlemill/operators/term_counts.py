@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemill.runtime import for_summaries
+
 SKETCH_GROUPS = 256
 
 
@@ -37,8 +39,8 @@ def frequent_terms(occurrences: DataFrame, min_share: float, tolerance: float) -
     # The sketch's error is at most 3.5 / capacity of the total.
     capacity = math.ceil(3.5 / tolerance)
     most_reported = math.ceil(1 / (min_share - tolerance))
-    # Merging in groups first keeps the last task from reading one sketch per input split.
-    groups = occurrences.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+    # Merging in groups first keeps the last task from reading every task's sketch.
+    groups = for_summaries(occurrences).withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
     sketches = groups.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"),
         F.count("*").alias("n"),

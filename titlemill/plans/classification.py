@@ -93,7 +93,9 @@ def _embedding_dataset(spark: SparkSession, data_dir: str) -> _Dataset:
 
 
 def _score_held_out(run: Run, forest: Forest, dataset: _Dataset) -> Row:
-    counts = materialize(evaluation.pair_counts(forest.predict(dataset.rows.where("is_test"))))
+    # Every task has to unpack the whole forest, so there are no more of them than in training.
+    held_out = dataset.rows.where("is_test").coalesce(dataset.train.n_tasks)
+    counts = materialize(evaluation.pair_counts(forest.predict(held_out)))
     write_table(evaluation.square_matrix(counts), run.artifact("confusion_matrix"))
     scores = evaluation.scores(counts).first()
     run.metrics(accuracy=scores.accuracy, precision=scores.weighted_precision)

@@ -77,7 +77,7 @@ def _analyse(cleaned: CleanedCorpora, corpus: Corpus, run: Run) -> _Analysis:
     tfidf, samples = concurrently(
         spark,
         lambda: TfidfModel.fit(documents),
-        lambda: documents.orderBy(corpus.key).take(SAMPLE_TITLES),
+        lambda: documents.drop("terms").orderBy(corpus.key).take(SAMPLE_TITLES),
     )
     features = materialize(tfidf.with_features(documents).select(*titles.columns, "features"))
     lsa = LsaModel.fit(features, tfidf.n_documents, tfidf.width)

@@ -83,9 +83,11 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the live success and failure rates from the whole log."""
-    return request_metrics.status_rates(read_table(spark, data_dir, "request_events"))
+    events = read_table(spark, data_dir, "request_events")
+    return request_metrics.status_rates(request_metrics.distinct_outcomes(events))
 
 
 def bucket_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the live page rates per duration bucket from the whole log."""
-    return request_metrics.bucket_rates(read_table(spark, data_dir, "request_events"))
+    events = read_table(spark, data_dir, "request_events")
+    return request_metrics.bucket_rates(request_metrics.distinct_durations(events))

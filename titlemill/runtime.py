@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
+# Enough tasks to fill a large cluster, and few enough to merge a large summary from each.
+MAX_SUMMARISING_TASKS = 16_384
 
 _folder_lock = threading.Lock()
 
@@ -65,6 +67,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of tasks, for work that makes one large summary per task.
+
+    The sketches or matrices that one task has to merge then stop growing with the input.
+    """
+    return rows.coalesce(MAX_SUMMARISING_TASKS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

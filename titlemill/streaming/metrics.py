@@ -4,6 +4,9 @@ By default an event counts once however late or often it arrives, so the results
 the order of arrival, and every event id is remembered. A ``lateness`` such as ``'10 minutes'`` sets
 a watermark instead: state stays bounded, and later events are dropped. The batch job
 ``late_request_events`` tells how many that would be.
+
+Counters and the histogram have few keys, and are aggregated in the stream's state. Windows keep
+coming, so each batch adds its counts to the stored windows instead.
 """
 
 from __future__ import annotations
@@ -66,9 +69,9 @@ def stream_status_rate(
     lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``status_rates`` current: five-minute rates of successes and failures."""
-    rates = request_metrics.status_rates(_events(spark, data_dir, pace, lateness))
+    outcomes = request_metrics.distinct_outcomes(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "status_rate")
-    return tables.STATUS_RATES.keep_current(folder, rates, pace)
+    return tables.STATUS_RATES.keep_current(folder, outcomes, pace, request_metrics.status_rates)
 
 
 def stream_bucket_rate(
@@ -80,9 +83,9 @@ def stream_bucket_rate(
     lateness: str | None = None,
 ) -> DataFrame:
     """Keep the table ``bucket_rates`` current: five-minute page rates per duration bucket."""
-    rates = request_metrics.bucket_rates(_events(spark, data_dir, pace, lateness))
+    durations = request_metrics.distinct_durations(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "bucket_rate")
-    return tables.BUCKET_RATES.keep_current(folder, rates, pace)
+    return tables.BUCKET_RATES.keep_current(folder, durations, pace, request_metrics.bucket_rates)
 
 
 def stream_run_log(

@@ -1,8 +1,11 @@
 """The tables that streams keep current. ``TABLE.read(spark, output_dir)`` gives their rows."""
 
+from titlemill.operators.polled_metrics import WINDOW_SECONDS
 from titlemill.sources.api_answers import PAPER_FIELDS
 from titlemill.streaming.sinks import KeyedTable
 
+_ADDED_RATES = {"n": "sum(n)", "rate": f"sum(n) / {WINDOW_SECONDS}"}
+
 
 def _from_latest(order: str, *columns: str) -> dict[str, str]:
     """Merges that take these columns from the row that is greatest in ``order``."""
@@ -50,12 +53,14 @@ STATUS_RATES = KeyedTable(
     "status_rates",
     "window_start timestamp, status string, n bigint, rate double",
     keys=("window_start", "status"),
+    merges=_ADDED_RATES,
 )
 
 BUCKET_RATES = KeyedTable(
     "bucket_rates",
     "window_start timestamp, le string, n bigint, rate double",
     keys=("window_start", "le"),
+    merges=_ADDED_RATES,
 )
 
 RUN_STATE = KeyedTable(
