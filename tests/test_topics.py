@@ -112,6 +112,8 @@ def test_topics_of_awkward_rows_by_a_transformer(spark, odd_dir, tmp_path):
     assert_sound_topics(learned.toPandas(), "row_id", english_stop_words(odd_dir))
     applied = discovery.apply_topic_model(spark, odd_dir, model_dir=f"{out}/model", encoder=encoder)
     assert_same_rows(records(applied), records(learned))
+    with pytest.raises(ValueError, match=f"needs encoder {encoder.name}, not token_vectors"):
+        discovery.apply_topic_model(spark, odd_dir, model_dir=f"{out}/model")
 
 
 def test_paper_topics_follow_the_curated_subjects(spark, medium_dir):

@@ -106,7 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")

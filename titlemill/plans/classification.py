@@ -136,6 +136,8 @@ def forest_train_predict(
 ) -> DataFrame:
     """Train a forest on labelled embeddings, score it on a held-out fifth and predict all rows.
 
+    Returns every usable paper with its ``label``, its ``prediction`` and whether it ``is_test``.
+
     Writes ``model``, ``confusion_matrix`` and ``feature_importance``, and logs the scores.
     """
     dataset = _embedding_dataset(spark, data_dir)
@@ -157,6 +159,9 @@ def forest_grid_search(
 
     Forests of one depth share their first trees, so that they differ by the added trees and not by
     luck. Each is a run of its own, with its model, importances and confusion matrix.
+
+    Returns one row per forest with its held-out scores and its ``place``. A depth of ``None`` sets
+    no limit.
     """
     dataset, experiment = _embedding_dataset(spark, data_dir), _experiment(spark, output_dir)
 
@@ -183,6 +188,9 @@ def forest_feature_importance(
 ) -> DataFrame:
     """Rank the embedding's cells by their importance in a forest.
 
+    Returns one row per cell with its share of the decrease in Gini impurity, which shows what the
+    forest relies on.
+
     Writes the CSV folder ``feature_importance`` and logs each importance as a metric.
     """
     dataset = _embedding_dataset(spark, data_dir)
@@ -195,6 +203,9 @@ def classify_papers_by_text(
 ) -> DataFrame:
     """Train a forest on the TF-IDF features of labelled papers and predict a subject for all.
 
+    Returns every paper with its ``prediction``. Its ``data_split`` is ``train``, ``test`` or,
+    without a label, ``new``. Papers need no embedding for this.
+
     Writes ``model`` with the ``vocabulary`` that it needs, and logs the held-out scores.
     """
     *_, papers = read_tables(spark, data_dir, METADATA.table, "word_lists", "paper_vectors")
@@ -218,7 +229,11 @@ def classify_papers_by_text(
 def split_train_test(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the labelled vectors at random, but repeatably, into training and test rows."""
+    """Split the labelled vectors at random, but repeatably, into training and test rows.
+
+    Returns each usable labelled paper with ``is_test``, true for exactly ``test_share`` of them,
+    rounded up. The forest jobs hold out the same papers.
+    """
     labelled = _labelled_vectors(read_table(spark, data_dir, "paper_vectors"))
     return with_test_flag(labelled.select(METADATA.key, "label"), METADATA.key, test_share, seed)
 
@@ -229,10 +244,18 @@ def _tagger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the curated subjects against those that came with the records."""
+    """Cross-tabulate the curated subjects against those that came with the records.
+
+    Returns the count ``n`` of every ``label`` with every ``prediction``, zeros included, which
+    shows the subjects that get mistaken for each other.
+    """
     return evaluation.square_matrix(materialize(_tagger_counts(spark, data_dir)))
 
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and weighted precision, recall and F1 of the subjects that came with the records."""
+    """Accuracy and weighted precision, recall and F1 of the subjects that came with the records.
+
+    Returns one row. Classes are weighted by their curated papers, and a paper that lacks either
+    subject is left out.
+    """
     return evaluation.scores(_tagger_counts(spark, data_dir))

@@ -45,6 +45,9 @@ def clean_titles(
 ) -> DataFrame:
     """Clean the titles and bylines of all search hits.
 
+    A cleaned title is the lemmas of its lower-case tokens, without stop words and lone punctuation.
+    Returns every hit with its raw and cleaned text; cleaned text is never null.
+
     Writes ``titles_cleaned`` twice: as a fully quoted CSV folder, and as the table that later jobs
     read when this ``output_dir`` is their ``cleaned_dir``.
     """
@@ -56,6 +59,9 @@ def clean_metadata(
 ) -> DataFrame:
     """Clean titles, abstracts and author lists of all papers, and carry their other columns along.
 
+    Abstracts are cleaned like titles. Returns every paper, with missing markers as null and the
+    year as a number.
+
     Writes ``metadata_cleaned`` twice: as a fully quoted CSV folder, and as the table that later
     jobs read when this ``output_dir`` is their ``cleaned_dir``. Optional columns that the input
     lacks are skipped.
@@ -66,20 +72,32 @@ def clean_metadata(
 def title_records_json(
     spark: SparkSession, data_dir: str, *, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
-    """Publish each cleaned search hit as one JSON record, ready to be handed out by a service."""
+    """Publish each cleaned search hit as one JSON record, ready to be handed out by a service.
+
+    Returns each hit's ``record`` with the keys Title, Authors, CleanedTitle and CleanedAuthors.
+    Empty values are JSON null, so all records have the same keys.
+    """
     cleaned = cleaning.open(spark, data_dir, TITLES.table).table(TITLES)
     fields = {HEADERS[name]: F.col(name) for name in cleaned.columns if name != TITLES.key}
     return cleaned.select(TITLES.key, json_record(fields).alias("record"))
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every title into the word and punctuation tokens that the cleaner starts from."""
+    """Split every title into the word and punctuation tokens that the cleaner starts from.
+
+    Returns one row per hit and lower-case ``token``, numbered by ``pos``. Use it to see why a title
+    was cleaned as it was.
+    """
     tokens = F.posexplode(word_tokens(F.col("title"))).alias("pos", "token")
     return TITLES.read(spark, data_dir).select(TITLES.key, tokens)
 
 
 def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each distinct word of the papers to its noun lemma, and count its occurrences."""
+    """Map each distinct word of the papers to its noun lemma, and count its occurrences.
+
+    Returns one row per ``token``. A word that the dictionary cannot reduce is its own ``lemma``, so
+    frequent plurals that stay unchanged show where the dictionary has gaps.
+    """
     papers, word_lists = read_tables(spark, data_dir, METADATA.table, "word_lists")
     words = F.explode(terms(content(F.col("title"), F.col("abstract")))).alias("token")
     counted = spread(papers, METADATA.key).select(words).groupBy("token").count()
@@ -88,7 +106,11 @@ def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip venue and host from bylines, by the usual rule and by one that spares double names."""
+    """Strip venue and host from bylines, by the usual rule and by one that spares double names.
+
+    Returns both forms for every hit. ``cleaned`` cuts at any hyphen, as the cleaning jobs do;
+    ``cleaned_strict`` cuts only at a hyphen that follows white space.
+    """
     byline = null_if_missing(F.col("authors"))
     return TITLES.read(spark, data_dir).select(
         TITLES.key,
@@ -98,14 +120,22 @@ def clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byline_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each byline into authors, venue, year and host, so that hits compare with papers."""
+    """Split each byline into authors, venue, year and host, so that hits compare with papers.
+
+    Returns one row per hit, with null for the parts that its byline lacks. ``more_authors`` is true
+    where the search page cut the list of names short.
+    """
     byline = squeeze_spaces(null_if_missing(F.col("authors"))).alias("byline")
     bylines = TITLES.read(spark, data_dir).select(TITLES.key, byline)
     return bylines.withColumns(byline_parts(F.col("byline"))).drop("byline")
 
 
 def clean_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenise whole documents and drop the stop words of each one's own language."""
+    """Tokenise whole documents and drop the stop words of each one's own language.
+
+    Returns each document's ``cleaned`` text and its number of tokens before and after. A document
+    without a language counts as English. No lemmas are taken, as the dictionary is English.
+    """
     documents, word_lists = read_tables(spark, data_dir, "documents", "word_lists")
     tokenised = spread(documents, "doc_id").select(
         "doc_id",

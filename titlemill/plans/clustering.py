@@ -116,6 +116,8 @@ def cluster_titles(
 
     The number of clusters is chosen by silhouette. Writes the CSV folder ``clusters`` and, for the
     scatter plot, the tables ``chart`` and ``centres``, and logs the run.
+
+    Returns every title with its point ``x``, ``y`` and its ``cluster``, one of ``best_k``.
     """
     chosen = corpus_named(corpus)
     cleaned = cleaning.open(spark, data_dir, chosen.table)
@@ -134,6 +136,8 @@ def compare_corpus_clusterings(
     """Cluster the titles of both corpora in one experiment and record which separates better.
 
     The search hits win only with a strictly higher silhouette; no score counts as -1.
+
+    Returns one row per corpus with its best cluster count and score, and whether it ``is_better``.
     """
     cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
     experiment = Experiment.start(spark, output_folder(spark, output_dir, "compare"), "clusters")
@@ -179,6 +183,9 @@ def kmeans_embeddings(
 ) -> DataFrame:
     """Cluster the directions of the papers' embeddings, keeping the best of ten starts.
 
+    Returns every paper with a usable embedding, its ``cluster`` and its squared distance to that
+    cluster's mean.
+
     Writes the table ``centres`` and logs each cluster's size.
     """
     papers = _unit_embeddings(spark, data_dir)
@@ -194,7 +201,11 @@ def kmeans_embeddings(
 def k_sweep_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_k: int = MAX_K
 ) -> DataFrame:
-    """Score every cluster count on the papers' embeddings, mark the best and log the scores."""
+    """Score every cluster count on the papers' embeddings, mark the best and log the scores.
+
+    Returns one row per ``k`` from 2 to ``max_k``, as far as there are ten papers per cluster. The
+    highest silhouette ``is_best``; ``total_cost`` serves an elbow plot.
+    """
     points = distinct_points(_unit_embeddings(spark, data_dir))
     n_points = points.agg(F.sum("weight")).first()[0] or 0
     folder = output_folder(spark, output_dir, "k_sweep")
@@ -219,11 +230,19 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge exactly how well the curated subjects separate, by squared distances."""
+    """Judge exactly how well the curated subjects separate, by squared distances.
+
+    Returns one row per ``label`` with its mean silhouette, from -1 to 1, beside the ``overall``
+    mean. Unlabelled papers and outliers are left out.
+    """
     points = _labelled_points(spark, data_dir)
     return silhouette.score_labels(points, vectors.DIMENSION, squared=True)
 
 
 def silhouette_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how well the curated subjects separate, by Euclidean distances, to within 0.01."""
+    """Judge how well the curated subjects separate, by Euclidean distances, to within 0.01.
+
+    Returns one row per ``label`` with its mean silhouette, from -1 to 1, beside the ``overall``
+    mean. This is the measure by which the clustering jobs choose their number of clusters.
+    """
     return silhouette.score_labels(_labelled_points(spark, data_dir), vectors.DIMENSION)

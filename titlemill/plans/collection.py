@@ -54,6 +54,9 @@ def collect_html_titles(
 ) -> DataFrame:
     """Extract title, byline and link from landed HTML search pages.
 
+    Returns one row per titled result, numbered by ``pos`` within its page. Only pages with status
+    200 are read, and a page that was fetched twice gives its results twice.
+
     Writes the CSV folder ``titles``, and ``empty_pages`` with the start of each body that gave no
     record, which tells a block page from a changed layout.
     """
@@ -70,6 +73,9 @@ def collect_json_titles(
 ) -> DataFrame:
     """Extract title, byline and link from landed JSON search answers.
 
+    Returns one row per result, numbered by ``pos`` within its page. Unlike in HTML, a result
+    without a title is kept.
+
     Writes the CSV folder ``titles``, and ``unreadable_pages`` for bodies that are not valid JSON.
     """
     folder = output_folder(spark, output_dir, "json_titles")
@@ -96,6 +102,9 @@ def collect_paper_metadata(
 ) -> DataFrame:
     """Match the ids that each run found to its metadata answers and save flat paper records.
 
+    Returns one row per run and paper, from the newest answer. Text that the service left out is
+    ``N/A``.
+
     Writes the CSV folder ``papers``, unless there are none, and ``unreadable_responses``. The run
     log gets the number of papers saved and the time of the last readable answer.
     """
@@ -122,39 +131,69 @@ def collect_paper_metadata(
 
 
 def query_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each metadata run's query argument into its single search queries."""
+    """Split each metadata run's query argument into its single search queries.
+
+    An argument of several lines holds one query per line; any other separates them by commas.
+    Returns the trimmed, non-empty queries of each run in their order ``pos``.
+    """
     return collection.split_queries(read_table(spark, data_dir, "collect_runs"))
 
 
 def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the result pages that each title run has to request."""
+    """List the result pages that each title run has to request.
+
+    Returns one row per run and ``page_no``, with the offset of the page's first result and the
+    query string for its URL. A run without settings asks 50 pages of the default query.
+    """
     return collection.planned_pages(read_table(spark, data_dir, "collect_runs"))
 
 
 def pages_to_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the planned pages that stopped or blocked runs still have to fetch."""
+    """Find the planned pages that stopped or blocked runs still have to fetch.
+
+    A page is open until some attempt brings a body with status 200. Returns each open page with its
+    number of attempts and the status and time of the last, which tell a block from a page that was
+    never tried.
+    """
     return collection.open_pages(*read_tables(spark, data_dir, "collect_runs", "result_pages"))
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class each landed page as a success or, if it gave no record, a failure with its cause."""
+    """Class each landed page as a success or, if it gave no record, a failure with its cause.
+
+    Returns one row per fetched page. The ``reason`` of a failure is ``no_response``,
+    ``http_error``, ``no_body``, ``bad_json`` or ``no_records``; the last often means a block page
+    or a changed layout.
+    """
     return search_pages.outcomes(spread(read_table(spark, data_dir, "result_pages"), "page_id"))
 
 
 def paper_id_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the paper ids that a run's queries found, each query within the run's id limit."""
+    """Unite the paper ids that a run's queries found, each query within the run's id limit.
+
+    Queries overlap, and a paper should be requested once. A query over the limit keeps its smallest
+    ids, so the choice is repeatable. Returns each run's ids with the ``n_queries`` that kept them.
+    """
     return _wanted_and_responses(spark, data_dir)[0]
 
 
 def paper_id_batches(
     spark: SparkSession, data_dir: str, *, batch_size: int = collection.IDS_PER_REQUEST
 ) -> DataFrame:
-    """Cut all paper ids ever found into metadata requests."""
+    """Cut all paper ids ever found into metadata requests.
+
+    Returns one row per request, numbered from 0, with its sorted ``paper_ids``. Each id is in one
+    request, and only the last request may be short.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return collection.request_batches(api_answers.found_ids(responses), batch_size)
 
 
 def unresolved_paper_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that a run wanted but got no metadata for, so they can be requested again."""
+    """Find the ids that a run wanted but got no metadata for, so they can be requested again.
+
+    Returns one row per run and id. Where ``answered_elsewhere`` is true, another run already has
+    the paper and the request can be spared.
+    """
     wanted, responses = _wanted_and_responses(spark, data_dir)
     return collection.unanswered_ids(wanted, api_answers.paper_answers(responses))

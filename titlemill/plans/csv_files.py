@@ -40,7 +40,11 @@ def _split_input(spark: SparkSession, data_dir: str, csv_path: str | None) -> Da
 def csv_header_check(
     spark: SparkSession, data_dir: str, *, csv_path: str | None = None
 ) -> DataFrame:
-    """Validate each CSV file: required and optional columns, and records that do not fit."""
+    """Validate each CSV file: required and optional columns, and records that do not fit.
+
+    Returns one row per file: its header, the columns that it lacks, and how many records are
+    shorter or longer than the header. A file is ``accepted`` if it has Title and Authors.
+    """
     return csv_text.header_report(_split_input(spark, data_dir, csv_path))
 
 
@@ -53,6 +57,9 @@ def load_csv_files(
 ) -> DataFrame:
     """Read all CSV files into one typed table, with missing markers as null.
 
+    Returns the accepted records, keyed by ``file_id`` and ``rec_no``. Columns are matched by header
+    name, and those that a file lacks are null.
+
     Writes the tables ``records`` and ``rejects``; the latter gives the reason for every file and
     record that was set aside.
     """

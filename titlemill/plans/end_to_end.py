@@ -172,6 +172,9 @@ def corpus_end_to_end(
 ) -> DataFrame:
     """Collect, clean, profile and model both corpora, and publish them with their topics.
 
+    Returns every collected record with its cleaned text and topic. ``source_id`` and ``item_key``
+    trace it back: to page and position for a search hit, to run and paper id for a paper.
+
     Under ``titles`` and ``metadata`` it writes the CSV folders ``raw``, ``cleaned``,
     ``with_topics`` and ``topic_all_titles``; ``cleaned_table``, ``profile``, ``word_cloud``,
     ``vocabulary``, ``model`` and ``topic_map``; and finally ``json``, from which the result is read

@@ -24,37 +24,61 @@ __all__ = [
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current values of the panels for durations, request rates, statuses and last scrape."""
+    """The current values of the panels for durations, request rates, statuses and last scrape.
+
+    Returns one ``panel_value`` per panel, collector and label, over the five minutes up to the
+    latest sample. The totals by status span all collectors and have an empty ``target_host``.
+    """
     return polled_metrics.panels(read_table(spark, data_dir, "metric_samples"))
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute rate of every polled counter every 15 seconds, allowing for restarts."""
+    """The five-minute rate of every polled counter every 15 seconds, allowing for restarts.
+
+    Returns one row per series and ``tick`` with at least two samples in its window. The ``rate`` is
+    the growth between those samples per second of the window, without extrapolation.
+    """
     return polled_metrics.counter_rates(read_table(spark, data_dir, "metric_samples"))
 
 
 def status_totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests by status summed over all collectors, with shares, at every dashboard refresh."""
+    """Requests by status summed over all collectors, with shares, at every dashboard refresh.
+
+    Returns one row per ``tick`` and status. A collector counts with its latest sample for five
+    minutes, so a total falls when one restarts or goes silent.
+    """
     return polled_metrics.status_totals(read_table(spark, data_dir, "metric_samples"))
 
 
 def poll_gaps(
     spark: SparkSession, data_dir: str, *, min_seconds: int = polled_metrics.WINDOW_SECONDS
 ) -> DataFrame:
-    """Find when collectors went silent for so long that they dropped out of the dashboard."""
+    """Find when collectors went silent for so long that they dropped out of the dashboard.
+
+    Returns one row per silence of more than ``min_seconds``. ``silent_until`` is null if the
+    collector has not come back.
+    """
     return polled_metrics.silences(read_table(spark, data_dir, "metric_samples"), min_seconds)
 
 
 def failure_streaks(
     spark: SparkSession, data_dir: str, *, min_failures: int = request_metrics.RETRY_LIMIT
 ) -> DataFrame:
-    """Find the retry storms: where a run failed so often in a row that it may have lost records."""
+    """Find the retry storms: where a run failed so often in a row that it may have lost records.
+
+    Returns one row per streak of at least ``min_failures``, with its first event, its first and
+    last time, and how many of its requests raised an exception.
+    """
     events = read_table(spark, data_dir, "request_events")
     return request_metrics.failure_streaks(events, min_failures)
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successes, failures, exceptions, records and wall time of every collection run."""
+    """Successes, failures, exceptions, records and wall time of every collection run.
+
+    Returns one row per run, also if it made no request. An exception is counted apart from
+    successes and failures, and ``is_latest`` marks each collector's last run.
+    """
     runs, events = read_tables(spark, data_dir, "collect_runs", "request_events")
     return request_metrics.totals_per_run(runs, events)
 
@@ -62,12 +86,21 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_request_events(
     spark: SparkSession, data_dir: str, *, limit_seconds: int = request_metrics.LATENESS_SECONDS
 ) -> DataFrame:
-    """Count the request events that a lateness limit would drop from the live metrics."""
+    """Count the request events that a lateness limit would drop from the live metrics.
+
+    An event is late if one that arrived before it is more than ``limit_seconds`` newer. Returns the
+    counts and the longest delay per UTC day and request type, from which to choose the streams'
+    ``lateness``.
+    """
     return request_metrics.lateness(read_table(spark, data_dir, "request_events"), limit_seconds)
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail request durations per day and request type."""
+    """Approximate median and tail request durations per day and request type.
+
+    Returns ``p50``, ``p90`` and ``p99`` in seconds for each UTC day. They are durations that
+    occurred, and their rank is off by at most 0.05%.
+    """
     return request_metrics.daily_quantiles(read_table(spark, data_dir, "request_events"))
 
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.functions.text import content, word_count
+from titlemill.functions.text import word_count
 from titlemill.functions.tokens import bigrams
 from titlemill.operators import collocations, lexicon, profiles, term_counts
 from titlemill.operators.cleaning import with_missing_as_null
@@ -60,7 +60,11 @@ def _for_both_corpora(spark: SparkSession, describe: Callable[[Corpus], DataFram
 def corpus_profile(
     spark: SparkSession, data_dir: str, *, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
-    """Size, distinct titles, distinct author lists and mean title length of each cleaned corpus."""
+    """Size, distinct titles, distinct author lists and mean title length of each cleaned corpus.
+
+    Returns one row per corpus. The counts are exact; the gap between ``n_rows`` and ``n_titles``
+    shows how much was collected more than once or has no title.
+    """
     cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
     return _for_both_corpora(spark, lambda corpus: profiles.profile(cleaned.table(corpus)))
 
@@ -72,7 +76,11 @@ def word_cloud_weights(
     entries: int = collocations.CLOUD_ENTRIES,
     cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """The weighted words and two-word phrases from which each corpus's word cloud is drawn."""
+    """The weighted words and two-word phrases from which each corpus's word cloud is drawn.
+
+    Plurals count towards their singular, and two words that belong together become one phrase.
+    Returns each corpus's most frequent ``entries``, whose ``weight`` is 1 for the largest.
+    """
     cleaned = cleaning.open(spark, data_dir, TITLES.table, METADATA.table)
 
     def describe(corpus: Corpus) -> DataFrame:
@@ -83,7 +91,12 @@ def word_cloud_weights(
 
 
 def token_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size up each corpus as encoder input: token lengths, padding waste and unknown tokens."""
+    """Size up each corpus as encoder input: token lengths, padding waste and unknown tokens.
+
+    Returns one row per corpus. ``padding_share`` is the part of the encoder's work that padding to
+    the longest title would waste, and ``unknown_share`` the part of the tokens that it has no
+    vector for.
+    """
     *_, known = read_tables(spark, data_dir, TITLES.table, METADATA.table, "token_vectors")
     return _for_both_corpora(
         spark, lambda corpus: profiles.encoder_input_sizes(corpus.read(spark, data_dir), known)
@@ -93,6 +106,8 @@ def token_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append both corpora into one schema, keeping repeats.
 
+    Returns every row of both, keyed by ``corpus`` and ``source_id``, with missing values as null.
+
     Writes the table ``combined``, partitioned by corpus so that either can be read alone.
     """
     require_tables(spark, data_dir, TITLES.table, METADATA.table)
@@ -107,33 +122,57 @@ def combined_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct titles and bylines per day, and titles up to each day, from sketches."""
+    """Estimate distinct titles and bylines per day, and titles up to each day, from sketches.
+
+    Returns one row per UTC day on which hits were saved, with estimates that are usually within 2%.
+    When ``n_titles_so_far`` levels off, further collecting brings little that is new.
+    """
     return profiles.daily_distinct_estimates(read_table(spark, data_dir, TITLES.table))
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the titles that were collected more than once, case and spacing aside."""
+    """Report the titles that were collected more than once, case and spacing aside.
+
+    Returns one row per repeated title, with how many hits, spellings and runs it has and its first
+    hit. Nothing is removed: the models count repeats.
+    """
     return profiles.repeated_titles(TITLES.read(spark, data_dir))
 
 
 def query_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each search query brought in, and how much of it no other query found."""
+    """Show what each search query brought in, and how much of it no other query found.
+
+    Returns one row per query. A query with few ``n_exclusive`` titles can be dropped from the next
+    collection at little loss.
+    """
     return profiles.yield_per_query(TITLES.read(spark, data_dir))
 
 
 def match_titles_to_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each search hit the latest paper with the same title, showing the overlap."""
+    """Attach to each search hit the latest paper with the same title, showing the overlap.
+
+    Titles match if they differ only in case and spacing. Returns every hit with its ``n_matches``
+    and, if it has any, the latest paper's ``record_id`` and ``doi``.
+    """
     hits, papers = read_tables(spark, data_dir, TITLES.table, METADATA.table)
     return profiles.match_by_title(spread(hits, TITLES.key), papers)
 
 
 def author_paper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break author lists into names and count each name's papers and years."""
+    """Break author lists into names and count each name's papers and years.
+
+    Returns one row per spelling of a name, with its papers, first authorships and first and last
+    year. People who share a name are not told apart.
+    """
     return profiles.papers_per_author(METADATA.read(spark, data_dir))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every term of the titles, by occurrences and by titles, with its share of all terms."""
+    """Count every term of the titles, by occurrences and by titles, with its share of all terms.
+
+    Returns one row per term that is no stop word, however rare: ``n`` occurrences in ``n_titles``
+    hits.
+    """
     counts = materialize(term_counts.count_terms(TITLES.terms(spark, data_dir)))
     share = F.col("n") / counts.agg(F.sum("n")).scalar()
     return counts.select("term", "n", F.col("df").alias("n_titles"), share.alias("share"))
@@ -142,13 +181,22 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001, tolerance: float = 0.0002
 ) -> DataFrame:
-    """Find the frequent title terms with a bounded error, without counting the long tail."""
+    """Find the frequent title terms with a bounded error, without counting the long tail.
+
+    Returns every term with at least ``min_share`` of all ``n_total`` occurrences. ``n_estimate`` is
+    too high by at most ``tolerance`` of that total, so a term just under the limit may appear as
+    well.
+    """
     occurrences = TITLES.terms(spark, data_dir).select(F.explode_outer("terms").alias("term"))
     return term_counts.frequent_terms(occurrences.dropna(), min_share, tolerance)
 
 
 def content_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the one- and two-word terms of titles and abstracts, which describe topics."""
+    """Count the one- and two-word terms of titles and abstracts, which describe topics.
+
+    Pairs are formed after stop words are removed. Returns one row per ``ngram``, however rare, with
+    its occurrences ``n`` and the ``n_papers`` that hold it.
+    """
     words = F.col("terms")
     ngrams = METADATA.terms(spark, data_dir).select(F.concat(words, bigrams(words)).alias("ngrams"))
     return term_counts.count_terms(ngrams, "ngrams").select(
@@ -162,7 +210,11 @@ def content_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_collocations(
     spark: SparkSession, data_dir: str, *, min_score: float = collocations.MIN_SCORE
 ) -> DataFrame:
-    """Find the word pairs whose frequency in titles departs strongly from chance."""
+    """Find the word pairs whose frequency in titles departs strongly from chance.
+
+    Returns the neighbouring words whose log-likelihood ``score`` is above ``min_score``. These are
+    the phrases that a word cloud keeps together.
+    """
     hits, word_lists = read_tables(spark, data_dir, TITLES.table, "word_lists")
     successions = collocations.count_successions(
         spread(hits, TITLES.key), "title", lexicon.stop_words(word_lists)

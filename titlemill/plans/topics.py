@@ -70,17 +70,29 @@ def _topic_terms(spark: SparkSession, data_dir: str) -> TopicTerms:
 
 
 def topic_term_weights(spark: SparkSession, data_dir: str, *, count: int = TOP_TERMS) -> DataFrame:
-    """The most characteristic words and word pairs of each topic, by class-based TF-IDF."""
+    """The most characteristic words and word pairs of each topic, by class-based TF-IDF.
+
+    A term weighs much if it is frequent in the topic and rare elsewhere. Returns each topic's
+    leading ``count`` terms by ``place``, with their count ``f`` and ``weight``.
+    """
     return _topic_terms(spark, data_dir).top_terms(count)
 
 
 def topic_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, readable name and top words of each topic."""
+    """Size, readable name and top words of each topic.
+
+    Returns one row per topic, the outliers' -1 included. The name is the number with the four
+    heaviest terms, and ``top_words`` lists five.
+    """
     return _topic_terms(spark, data_dir).info()
 
 
 def topic_coherence(spark: SparkSession, data_dir: str, *, count: int = TOP_TERMS) -> DataFrame:
-    """Judge each topic, from -1 to 1, by how often its leading words meet in the same papers."""
+    """Judge each topic, from -1 to 1, by how often its leading words meet in the same papers.
+
+    Returns one row per topic that has at least two words. A score near 0 means that they meet only
+    by chance, so the topic is a mixture.
+    """
     require_tables(spark, data_dir, METADATA.table, "paper_vectors", "word_lists")
     papers = materialize(METADATA.terms(spark, data_dir))
     labelled = papers.join(_labels(spark, data_dir), METADATA.key)
@@ -97,6 +109,8 @@ def titles_by_topic(
 ) -> DataFrame:
     """Give every paper its topic's name and export the titles of one topic, or of ``all``.
 
+    Returns the queried papers; under ``all``, those without a label have a null topic.
+
     Writes the table ``papers``, partitioned by topic, and the CSV folder ``topic_<query>_titles``.
     """
     topic = parse_topic_query(topic_query)
@@ -114,7 +128,11 @@ def titles_by_topic(
 
 
 def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and percentage of papers per topic; outliers count in the total only."""
+    """Number and percentage of papers per topic; outliers count in the total only.
+
+    Returns one row per topic, each with the overall ``n_topics`` and ``n_outliers``. What the
+    percentages lack to 100 is the outliers' share.
+    """
     sizes = _labels(spark, data_dir).groupBy("topic").agg(F.count("*").alias("n_papers"))
     is_topic = F.col("topic") != OUTLIER
     overall = F.struct(
@@ -131,7 +149,11 @@ def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each topic's share of the papers over publication years."""
+    """Follow each topic's share of the papers over publication years.
+
+    Returns one row per year and topic with papers, which shows rising and fading subjects. Outliers
+    count in a year's total, and papers without a year or label are left out.
+    """
     papers, _ = read_tables(spark, data_dir, METADATA.table, "paper_vectors")
     dated = papers.select(METADATA.key, publication_year(F.col("pub_year")).alias("pub_year"))
     sizes = (
@@ -145,24 +167,40 @@ def topic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine similarity of the term weights of each two topics."""
+    """Cosine similarity of the term weights of each two topics.
+
+    Returns one row per pair ``topic_a < topic_b``, outliers aside, with the number of terms that
+    they share. Use it to choose the threshold of ``topic_merge``.
+    """
     return _topic_terms(spark, data_dir).similarities()
 
 
 def topic_merge(
     spark: SparkSession, data_dir: str, *, min_cosine: float = MERGE_COSINE
 ) -> DataFrame:
-    """Reduce the number of topics by merging those whose term weights are similar."""
+    """Reduce the number of topics by merging those whose term weights are similar.
+
+    Topics merge if a chain of pairs with at least ``min_cosine`` joins them. Returns each topic's
+    ``merged_topic``, numbered by falling ``merged_size``; the outliers stay -1.
+    """
     return _topic_terms(spark, data_dir).merged(min_cosine)
 
 
 def topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two coordinates and a size per topic, from which the topic chart is drawn."""
+    """Two coordinates and a size per topic, from which the topic chart is drawn.
+
+    Returns one row per topic with terms, outliers aside. Topics with similar term weights lie close
+    together.
+    """
     return _topic_terms(spark, data_dir).coordinates()
 
 
 def topic_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The mean direction of each topic's embeddings, cell by cell. Writes the table ``model``."""
+    """The mean direction of each topic's embeddings, cell by cell. Writes the table ``model``.
+
+    Returns one row per topic and cell ``dim``, as the mean of the papers' unit vectors and scaled
+    to length 1. ``CentroidModel.load`` reads the model to place new papers.
+    """
     centroids = centroid_table(read_table(spark, data_dir, "paper_vectors"))
     stored = write_table(centroids, f"{output_folder(spark, output_dir, 'centroids')}/model")
     centre = F.col("centre")
@@ -172,7 +210,11 @@ def topic_centroids(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def topic_representatives(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """The most typical papers of each topic with their titles, to read beside its top words."""
+    """The most typical papers of each topic with their titles, to read beside its top words.
+
+    Returns the ``count`` papers whose embeddings lie closest to their topic's centroid, by
+    ``place``.
+    """
     papers, raw = read_tables(spark, data_dir, "paper_vectors", METADATA.table)
     typical = materialize(representatives(papers, METADATA.key, count))
     # Picking the few titles first keeps the large table out of any shuffle.
@@ -184,7 +226,11 @@ def topic_representatives(spark: SparkSession, data_dir: str, *, count: int = 3)
 def topic_probabilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each paper's membership probability for every topic. Logs the mean top probability."""
+    """Each paper's membership probability for every topic. Logs the mean top probability.
+
+    Returns one row per paper with a usable embedding and topic. The probabilities are the softmax
+    of the cosines to the centroids, and the greatest ``is_top``.
+    """
     papers = read_table(spark, data_dir, "paper_vectors")
     usable = papers.where(vectors.has_direction(F.col("embedding")))
     model = CentroidModel.from_table(centroid_table(papers))
@@ -206,6 +252,9 @@ def assign_new_papers(
     """Give each unlabelled paper its nearest topic, or mark it as an outlier.
 
     The centroids of the labelled papers are saved as ``model`` and applied from there.
+
+    Returns each unlabelled paper's ``topic`` and best ``cosine``. The topic is -1 if that is under
+    ``min_cosine``, or if the embedding is unusable.
     """
     papers = read_table(spark, data_dir, "paper_vectors")
     path = f"{output_folder(spark, output_dir, 'assign_papers')}/model"

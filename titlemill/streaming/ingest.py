@@ -31,7 +31,11 @@ ENCODER_BATCH_SIZE = 256
 def stream_collect_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Extract title records from HTML and JSON pages as they land, into the table ``titles``."""
+    """Extract title records from HTML and JSON pages as they land, into the table ``titles``.
+
+    Returns the table: one row per page and ``pos``, with the page's run, query and time. A page
+    that cannot be read gives no rows and does not stop the stream.
+    """
 
     def extract(pages: DataFrame) -> DataFrame:
         parsed = search_pages.with_hits(spread(pages, "page_id"))
@@ -47,6 +51,9 @@ def stream_distinct_titles(
     """Keep each search hit once in the table ``hits``, with how often and when it was seen.
 
     The table itself adds up the sightings of a hit, so the stream keeps no state beside it.
+
+    Returns the table. Two hits are the same if their bylines are equal and their titles differ only
+    in case and spacing; hits without a title are skipped.
     """
 
     def sightings(hits: DataFrame) -> DataFrame:
@@ -75,7 +82,11 @@ def stream_clean_metadata(
     pace: Pace = Pace(),
     language: str = "english",
 ) -> DataFrame:
-    """Clean newly saved papers into the table ``cleaned``, without touching earlier ones."""
+    """Clean newly saved papers into the table ``cleaned``, without touching earlier ones.
+
+    Returns the table: each paper's cleaned title, authors and abstract, and the ``content`` that
+    topic models read.
+    """
     cleaner = Cleaning(language).open(spark, data_dir, METADATA.table).cleaner
 
     def clean(papers: DataFrame) -> DataFrame:
@@ -99,6 +110,9 @@ def stream_paper_catalog(
     """Keep the newest answer about each paper in the table ``catalog``.
 
     A second stream sets aside the responses whose body is not JSON in ``unreadable_responses``.
+
+    Returns the table: one row per ``paper_id``. An older answer that lands late only adds to
+    ``n_answers``.
     """
     responses = pace.read(spark, data_dir, "api_responses")
 
@@ -129,6 +143,9 @@ def stream_title_topics(
 
     The first start saves the centroids of the labelled papers as ``model``. Restarts keep that
     model, so early and late titles are judged alike.
+
+    Returns the table: each hit's ``topic`` and ``cosine``. A title that is close to no centroid, or
+    has no known word, gets -1.
     """
     _, token_vectors, papers = read_tables(
         spark, data_dir, TITLES.table, "token_vectors", "paper_vectors"

@@ -40,7 +40,10 @@ def stream_request_counters(
     pace: Pace = Pace(),
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``counters`` current: requests and exceptions by type and status."""
+    """Keep the table ``counters`` current: requests and exceptions by type and status.
+
+    Returns the table, which also holds the items fetched and the Unix time of the newest request.
+    """
     counters = request_metrics.counters(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "request_counters")
     return tables.COUNTERS.keep_current(folder, counters, pace)
@@ -54,7 +57,11 @@ def stream_duration_histogram(
     pace: Pace = Pace(),
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``histogram`` current: cumulative request durations per request type."""
+    """Keep the table ``histogram`` current: cumulative request durations per request type.
+
+    Returns the table: for each bound ``le``, the ``n`` requests that took at most that many
+    seconds, beside the type's count and sum.
+    """
     histogram = request_metrics.duration_histogram(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "duration_histogram")
     return tables.HISTOGRAM.keep_current(folder, histogram, pace)
@@ -68,7 +75,11 @@ def stream_status_rate(
     pace: Pace = Pace(),
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``status_rates`` current: five-minute rates of successes and failures."""
+    """Keep the table ``status_rates`` current: five-minute rates of successes and failures.
+
+    Returns the table: one row per status and window with requests. A window starts every 15
+    seconds, and ``rate`` is per second.
+    """
     outcomes = request_metrics.distinct_outcomes(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "status_rate")
     return tables.STATUS_RATES.keep_current(folder, outcomes, pace, request_metrics.status_rates)
@@ -82,7 +93,11 @@ def stream_bucket_rate(
     pace: Pace = Pace(),
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``bucket_rates`` current: five-minute page rates per duration bucket."""
+    """Keep the table ``bucket_rates`` current: five-minute page rates per duration bucket.
+
+    Returns the table: one row per bound ``le`` and window with page requests. A window starts every
+    15 seconds, and ``rate`` is per second.
+    """
     durations = request_metrics.distinct_durations(_events(spark, data_dir, pace, lateness))
     folder = output_folder(spark, output_dir, "bucket_rate")
     return tables.BUCKET_RATES.keep_current(folder, durations, pace, request_metrics.bucket_rates)
@@ -95,6 +110,8 @@ def stream_run_log(
 
     The three kinds are stored apart, so that each can be read alone. The table itself picks the
     newest entry of a key, so the stream remembers only which entries it has seen.
+
+    Returns the table: one row per run, kind and key, with the value of a metric also as a number.
     """
     entries = run_log.distinct_entries(pace.read(spark, data_dir, "run_log"))
     folder = output_folder(spark, output_dir, "run_log")
