@@ -3,6 +3,7 @@
 import html
 import json
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -59,6 +60,15 @@ def test_hits_of_a_page(body):
     assert [tuple(hit.values()) for hit in extract_hits(body)] == PAGES[body]
 
 
+def test_a_page_full_of_unclosed_elements_is_read_in_linear_time():
+    # Made up for the test: no block is closed, and one end tag has no start.
+    block = "<div class=gs_r><div class=gs_ri><h3 class=gs_rt>T<b>x</h3></span><p>"
+    started = time.process_time()
+    hits = extract_hits(block * 20_000)
+    assert hits == [{"title": "Tx", "authors": None, "link": None}] * 20_000
+    assert time.process_time() - started < 10
+
+
 def test_another_layout():
     layout = ResultLayout(block="li", entry="article", title="h2", byline="p.by")
     body = '<ul><li><article><h2><a href="/x">T</a></h2><p>no</p><p class="by">A</p></article></ul>'

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, land, physical_plan, records
+from tests.helpers import assert_same_rows, at, land, physical_plan, records, run_sql
 from titlemill import runtime
 from titlemill.functions.matrices import column_products
 from titlemill.operators import joins, lsa, ordering
 from titlemill.operators.points import FAN_IN, random_draw, sample_points, sum_over_batches
 from titlemill.plans import cleaning, collection, discovery, features, monitoring, topics
+from titlemill.plans.monitoring_sql import COUNTER_RATE, STATUS_TOTALS
 from titlemill.sources.formats import write_table
 from titlemill.sources.tables import read_table
 
@@ -58,6 +59,17 @@ def test_lookup_equals_a_join_and_splits_the_hot_key(spark, many_partitions, ske
     assert largest_partition(found) < N_ROWS / 3 < largest_partition(joined)
 
 
+def test_a_densely_polled_series_spreads_over_tasks(spark, many_partitions, tmp_path):
+    series = {"target_host": "hot", "metric": "requests_total", "label_value": "success"}
+    samples = [series | {"ts": at(n * 0.7), "sample_value": n % 1111 / 3} for n in range(10_000)]
+    folder = land(tmp_path, "metric_samples", samples + samples[:500])
+    rates = monitoring.counter_rate(spark, folder)
+    assert_same_rows(records(rates), run_sql(folder, COUNTER_RATE))
+    assert largest_partition(rates) < rates.count() / 3
+    totals = monitoring.status_totals_over_time(spark, folder)
+    assert_same_rows(records(totals), run_sql(folder, STATUS_TOTALS))
+
+
 def test_sums_over_more_partitions_than_one_task_reads(spark):
     def measure(batch):
         return np.array([batch.num_rows, batch["id"].to_numpy().sum()])

@@ -1,8 +1,8 @@
 """Rates and totals from counters and gauges that were polled from the collectors.
 
-No window runs over a whole series. Series are cut into half-hour chunks, each of which also sees
-the five minutes before it, so a long series spreads over many tasks. Copies of a sample are folded
-by an aggregation first, so any number of them reach a window as one row.
+No window runs over a whole series. Series are cut into five-minute chunks, each of which also sees
+the five minutes before it, so a long or densely polled series spreads over many tasks. Copies of a
+sample are folded by an aggregation first, so any number of them reach a window as one row.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from titlemill.functions.times import MICROS, ceil_seconds, floor_seconds, secon
 
 WINDOW_SECONDS = 300
 REFRESH_SECONDS = 15
-CHUNK_SECONDS = 1800
+CHUNK_SECONDS = 300
 
 SERIES = ("target_host", "metric", "label_value")
 COUNTER_NAME = r"_(?:total|bucket|count|sum)\z"
@@ -25,7 +25,12 @@ LAST_SCRAPE = "last_scrape_unixtime"
 
 
 def _valid(samples: DataFrame) -> DataFrame:
-    return samples.where(is_finite(F.col("sample_value"))).distinct()
+    return samples.where(is_finite(F.col("sample_value")))
+
+
+def _first_tick() -> Column:
+    """The first refresh of the dashboard that sees a sample, in Unix seconds."""
+    return ceil_seconds(F.col("ts"), REFRESH_SECONDS).alias("first_tick")
 
 
 def _increase(earlier: Column, later: Column) -> Column:
@@ -34,12 +39,11 @@ def _increase(earlier: Column, later: Column) -> Column:
 
 
 def _in_chunks(samples: DataFrame) -> DataFrame:
-    """Add the ``first_tick`` that sees each sample, and repeat it for each ``chunk`` that does."""
+    """Repeat each sample for every ``chunk`` with a tick whose window holds it."""
     first = F.col("first_tick")
     last = first + (WINDOW_SECONDS - REFRESH_SECONDS)
     starts = (tick - F.pmod(tick, F.lit(CHUNK_SECONDS)) for tick in (first, last))
-    ticked = samples.withColumn("first_tick", ceil_seconds(F.col("ts"), REFRESH_SECONDS))
-    return ticked.withColumn("chunk", F.explode(F.sequence(*starts, F.lit(CHUNK_SECONDS))))
+    return samples.withColumn("chunk", F.explode(F.sequence(*starts, F.lit(CHUNK_SECONDS))))
 
 
 def _ticks_before(end: Column) -> Column:
@@ -49,38 +53,54 @@ def _ticks_before(end: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.lit(REFRESH_SECONDS)))
 
 
+def _window_totals(offset: int) -> str:
+    """An SQL aggregate: samples and growth in the window that ends at ``offset`` in the chunk."""
+    start = offset - WINDOW_SECONDS
+    n_samples = f"count_if(seen_at > {start} AND seen_at <= {offset})"
+    # A step counts for as long as its earlier sample is still in the window.
+    growth = f"sum(step) FILTER (WHERE earlier_seen_at > {start} AND seen_at <= {offset})"
+    return f"struct({offset}, {n_samples}, {growth})"
+
+
 def counter_rates(samples: DataFrame) -> DataFrame:
     """The per-second rate of each counter at each tick whose window holds two or more samples."""
+    counters = _valid(samples).where(F.col("metric").rlike(COUNTER_NAME)).distinct()
     in_order = Window.partitionBy(*SERIES, "chunk").orderBy("ts")
-    value = F.col("sample_value")
-    steps = _in_chunks(_valid(samples).where(F.col("metric").rlike(COUNTER_NAME))).withColumns(
+    value, seen_at = F.col("sample_value"), F.col("first_tick") - F.col("chunk")
+    steps = _in_chunks(counters.select("*", _first_tick())).withColumns(
         {
             "step": _increase(F.lag(value).over(in_order), value),
-            # A step counts for as long as its earlier sample is still in the window.
-            "step_end": F.lag("first_tick").over(in_order) + WINDOW_SECONDS,
+            "seen_at": seen_at,
+            "earlier_seen_at": F.lag(seen_at).over(in_order),
         }
     )
-    ticks = F.explode(_ticks_before(F.col("first_tick") + WINDOW_SECONDS))
-    rate = F.sum(F.when(F.col("tick") < F.col("step_end"), F.col("step"))) / WINDOW_SECONDS
+    # With one aggregate per tick, a sample is not repeated for each of the ticks that see it.
+    ticks = ", ".join(map(_window_totals, range(0, CHUNK_SECONDS, REFRESH_SECONDS)))
     return (
-        steps.withColumn("tick", ticks)
-        .groupBy(*SERIES, "chunk", "tick")
-        .agg(F.count("*").cast("int").alias("n_samples"), rate.alias("rate"))
+        steps.groupBy(*SERIES, "chunk")
+        .agg(F.expr(f"array({ticks})").alias("ticks"))
+        .select(*SERIES, "chunk", F.inline("ticks").alias("offset", "n_samples", "growth"))
         .where(F.col("n_samples") >= 2)
-        .select(*SERIES, F.timestamp_seconds("tick").alias("tick"), "n_samples", "rate")
+        .select(
+            *SERIES,
+            F.timestamp_seconds(F.col("chunk") + F.col("offset")).alias("tick"),
+            F.col("n_samples").cast("int"),
+            (F.col("growth") / WINDOW_SECONDS).alias("rate"),
+        )
     )
 
 
 def status_totals(samples: DataFrame) -> DataFrame:
     """At each tick, the targets' current request counters summed by status, with shares."""
-    in_order = Window.partitionBy("target_host", "label_value", "chunk").orderBy("ts")
+    requests = _valid(samples).where(F.col("metric") == REQUESTS).groupBy(*SERIES, _first_tick())
+    in_order = Window.partitionBy("target_host", "label_value", "chunk").orderBy("first_tick")
     replaced_at = F.least(F.lead("first_tick").over(in_order), F.col("first_tick") + WINDOW_SECONDS)
     totals = (
-        _in_chunks(_valid(samples).where(F.col("metric") == REQUESTS))
+        _in_chunks(requests.agg(F.max_by("sample_value", "ts").alias("last")))
         .withColumn("replaced_at", replaced_at)
         .withColumn("tick", F.explode(_ticks_before(F.col("replaced_at"))))
         .groupBy(F.timestamp_seconds("tick").alias("tick"), F.col("label_value").alias("status"))
-        .agg(F.count("*").alias("n_targets"), F.sum("sample_value").alias("total"))
+        .agg(F.count("*").alias("n_targets"), F.sum("last").alias("total"))
     )
     return totals.withColumn(
         "share", F.try_divide("total", F.sum("total").over(Window.partitionBy("tick")))
@@ -95,7 +115,7 @@ def silences(samples: DataFrame, min_seconds: int = WINDOW_SECONDS) -> DataFrame
     """
     # No silence fits inside a slot of this length, so only a slot's first and last poll matter.
     slots = (
-        samples.where(is_finite(F.col("sample_value")))
+        _valid(samples)
         .groupBy("target_host", floor_seconds(F.col("ts"), min_seconds).alias("slot"))
         .agg(F.min("ts").alias("first_poll"), F.max("ts").alias("silent_from"))
     )
@@ -116,7 +136,7 @@ def panels(samples: DataFrame) -> DataFrame:
     since = F.timestamp_micros(F.lit(now - WINDOW_SECONDS * MICROS))
     metric, value = F.col("metric"), F.col("sample_value")
     is_shown = metric.isin(REQUESTS, DURATION_BUCKETS, LAST_SCRAPE)
-    recent = valid.where((F.col("ts") > since) & is_shown)
+    recent = valid.where((F.col("ts") > since) & is_shown).distinct()
     step = _increase(F.lag(value).over(Window.partitionBy(*SERIES).orderBy("ts")), value)
     rate = F.sum("step") / WINDOW_SECONDS
     series = (

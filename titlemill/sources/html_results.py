@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -21,24 +25,26 @@ class ResultLayout:
 
 @dataclass(slots=True)
 class _Element:
-    """An element, whose descendants and text are ranges of the page's flat lists."""
+    """An element as the range of the page's pieces of text that it spans; open if without end."""
 
-    selectors: set[str]
+    tag: str
     href: str | None
-    first_child: int
-    first_piece: int
-    end_child: int | None = None
-    end_piece: int | None = None
+    start: int
+    end: int | None = None
 
 
 class _Page(HTMLParser):
-    """A page's elements and pieces of text in document order."""
+    """A page's pieces of text between tags, and the elements that match each given selector.
 
-    def __init__(self, body: str) -> None:
+    Reading takes linear time even if thousands of elements are left open.
+    """
+
+    def __init__(self, body: str, selectors: Iterable[str]) -> None:
         super().__init__()
-        self.elements: list[_Element] = []
+        self.matches: dict[str, list[_Element]] = {selector: [] for selector in selectors}
         self._pieces = [""]
-        self._open: list[tuple[str, _Element]] = []
+        self._open: list[_Element] = []
+        self._open_tags: Counter[str] = Counter()
         # The closing comment flushes the last text, or ends a comment that was cut off.
         self.feed(body + "<!-- -->")
 
@@ -47,24 +53,25 @@ class _Page(HTMLParser):
         if tag in _VOID_TAGS:
             return
         values = dict(reversed(attrs))
-        selectors = {tag, *(f"{tag}.{name}" for name in (values.get("class") or "").split())}
-        element = _Element(
-            selectors, values.get("href"), len(self.elements) + 1, len(self._pieces) - 1
-        )
-        self.elements.append(element)
-        self._open.append((tag, element))
+        element = _Element(tag, values.get("href"), start=len(self._pieces) - 1)
+        for selector in {tag, *(f"{tag}.{name}" for name in (values.get("class") or "").split())}:
+            if selector in self.matches:
+                self.matches[selector].append(element)
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag) -> None:
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth][0] == tag:
-                for _, element in self._open[depth:]:
-                    element.end_child, element.end_piece = len(self.elements), len(self._pieces)
-                del self._open[depth:]
+        """End the innermost open element with this tag, and all that were left open inside it."""
+        while self._open_tags[tag]:
+            element = self._open.pop()
+            element.end = len(self._pieces)
+            self._open_tags[element.tag] -= 1
+            if element.tag == tag:
                 break
         self._pieces.append("")
 
     def handle_data(self, data) -> None:
-        if not self._open or self._open[-1][0] not in ("script", "style"):
+        if not self._open or self._open[-1].tag not in ("script", "style"):
             self._pieces[-1] += data
 
     def handle_comment(self, data) -> None:
@@ -75,24 +82,26 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def first(self, parent: _Element | None, selector: str) -> _Element | None:
+        """The first descendant of ``parent`` that matches the selector."""
         if parent is None:
             return None
-        descendants = self.elements[parent.first_child : parent.end_child]
-        return next((element for element in descendants if selector in element.selectors), None)
+        found = self.matches[selector]
+        place = bisect_right(found, parent.start, key=attrgetter("start"))
+        is_inside = place < len(found) and (parent.end is None or found[place].start < parent.end)
+        return found[place] if is_inside else None
 
     def text(self, element: _Element | None) -> str | None:
+        """The element's pieces of text, each stripped, with nothing between them."""
         if element is None:
             return None
-        return "".join(map(str.strip, self._pieces[element.first_piece : element.end_piece]))
+        return "".join(map(str.strip, self._pieces[element.start : element.end]))
 
 
 def extract_hits(body: str, layout: ResultLayout = ResultLayout()) -> list[dict[str, str | None]]:
     """``title``, ``authors`` and ``link`` of each result block with a title, in page order."""
-    page = _Page(body)
+    page = _Page(body, (layout.block, layout.entry, layout.title, layout.byline, "a"))
     hits = []
-    for block in page.elements:
-        if layout.block not in block.selectors:
-            continue
+    for block in page.matches[layout.block]:
         entry = page.first(block, layout.entry)
         heading = page.first(entry, layout.title)
         if title := page.text(heading):
