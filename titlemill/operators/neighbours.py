@@ -41,7 +41,7 @@ from titlemill.runtime import materialize, shuffle_partitions
 BLOCK_ROWS = 20_000
 MAX_PIVOTS = 4096
 # Comparing a point with this many others costs about as much as shuffling it once more.
-POINTS_PER_BUCKET = 4000
+POINTS_PER_BUCKET = 2000
 MISS_CHANCE = 0.01
 
 _MIN_HASH_BITS = 4
@@ -195,9 +195,11 @@ def tiles_around_crowds(points: DataFrame, min_cosine: float, block_rows: int) -
 def _met_elsewhere(tile: pa.Table, residents: np.ndarray, visitors: np.ndarray) -> np.ndarray:
     """Two points that visit each other's cells meet twice; the lower cell keeps the pair."""
     homes = tile["home"].to_numpy()[visitors]
-    cells = tile["cells"].combine_chunks()
-    visits = pc.list_parent_indices(cells).to_numpy() * MAX_PIVOTS + cells.flatten().to_numpy()
-    return (homes < tile["cell"][0].as_py()) & np.isin(residents * MAX_PIVOTS + homes, visits)
+    visited = tile["cells"].take(residents).combine_chunks()
+    pairs = pc.list_parent_indices(visited).to_numpy()
+    is_mutual = np.zeros(len(residents), bool)
+    is_mutual[pairs[visited.flatten().to_numpy() == homes[pairs]]] = True
+    return is_mutual & (homes < tile["cell"][0].as_py())
 
 
 def _cosines(units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

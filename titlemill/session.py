@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A model job has more stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
