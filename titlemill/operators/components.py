@@ -39,7 +39,8 @@ def _contract(links: DataFrame, n_tasks: int) -> DataFrame:
             is_leaf = parents != nodes
             yield pa.record_batch([nodes[is_leaf], parents[is_leaf]], ["node", "parent"])
 
-    shares = links.toDF("node", "parent").repartition(n_tasks, "node", "parent").distinct()
+    keys = ("node", "parent") if n_tasks > 1 else ()
+    shares = links.toDF("node", "parent").repartition(n_tasks, *keys)
     return materialize(shares.mapInArrow(to_stars, shares.schema))
 
 
