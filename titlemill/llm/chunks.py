@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
@@ -21,7 +23,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts, or lists of 32-bit numbers, of about equal size up to ``limit`` bytes."""
+    """Runs of whole texts, or lists of 32-bit numbers, of like size up to ``limit`` bytes."""
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), 4)
     else:
@@ -42,6 +44,21 @@ def chunked_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     return F.arrow_udf(apply, returns)
 
 
+class _WithCode:
+    """Unpickles as the object that it holds, without that object's package being installed."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def one_per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this library. A worker loads it once and keeps it between tasks."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``.

@@ -15,6 +15,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def unnest(nested: DataFrame, **added: Column) -> DataFrame:
+    """The columns in ``row`` again, with ``added`` ones that replace any of the same name."""
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return nested.select(row.alias("row")).select("row.*")
+
+
 def _row_hash() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
@@ -30,7 +38,7 @@ def first_rows(nested: DataFrame, key: str, *order: Column) -> DataFrame:
     Spark applies the limit before the shuffle as well, so a hot key sends one row per task.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order, _row_hash()))
-    return nested.withColumn("place", place).where("place = 1").select("row.*")
+    return unnest(nested.withColumn("place", place).where("place = 1"))
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def keep_one_per_group(rows: DataFrame, identity: Column, members: DataFrame) ->
     )
     nested = rows.select(whole_row(), identity.alias("identity"))
     judged = lookup(nested, verdicts, "identity", row_id=_row_hash())
-    kept = judged.where(F.col("is_repeated_winner").isNull()).select("row.*")
+    kept = unnest(judged.where(F.col("is_repeated_winner").isNull()))
     if verdicts.where("is_repeated_winner").isEmpty():
         return kept
     return kept.union(first_rows(judged.where("is_repeated_winner"), "identity"))

@@ -5,32 +5,48 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.llm import sharding
+from titlemill.llm.embedding_dedup import find_similar_vectors
 from titlemill.llm.exact_dedup import find_exact_copies
+from titlemill.llm.html_examples import example_pages
+from titlemill.llm.html_extraction import MainTextExtractor
+from titlemill.llm.lm_scoring import score_texts
 from titlemill.llm.packing import assemble_sequences, pack_pieces
 from titlemill.llm.pii import pseudonyms
+from titlemill.llm.sentence_pieces import SentencePieces
 from titlemill.llm.simhash import find_near_copies
 from titlemill.llm.token_pieces import token_pieces
-from titlemill.runtime import materialize, output_folder, spread
+from titlemill.llm.toxicity import ToxicityModel, fit_toxicity
+from titlemill.runtime import output_folder, spread
 from titlemill.sources.tables import read_as_stored
 
 __all__ = [
     "pseudonymised_documents",
+    "toxicity_scores",
     "near_copies",
     "exact_copies",
     "packed_sequences",
+    "main_texts",
+    "sentence_piece_ids",
+    "similar_embeddings",
     "document_shards",
+    "language_model_scores",
 ]
 
 KEY_SETTING = "spark.titlemill.pseudonym.secret"
 TRIAL_KEY = "titlemill trial key"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
+# Of how many folds by the checksum of the id, which one is held out from training.
+_TOXICITY_FOLD = (5, 0)
+_LANGUAGE_MODEL_FOLD = (7, 2)
+
 _log = logging.getLogger(__name__)
 
 
@@ -42,6 +58,11 @@ def _vocabulary_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_held_out(n_folds: int, fold: int) -> Column:
+    """Whether a document is kept from training. One without an id is in no fold, and always is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms; without one, a public key that is fit for trials only."""
     key = spark.conf.get(KEY_SETTING, None)
@@ -61,6 +82,22 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.withColumn("n_spans", F.array_size("spans"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents, without the fifth of them that is held out."""
+    labels = read_as_stored(spark, data_dir, "labels").where(~_is_held_out(*_TOXICITY_FOLD))
+    return fit_toxicity(read_as_stored(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, as the labelled ones define it.
+
+    Returns whether its label was held out from training, its score from 0 to 1, and the verdict.
+    """
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    held_out = _is_held_out(*_TOXICITY_FOLD).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of up to two bits.
 
@@ -79,17 +116,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_path: str | None = None
+    docs: DataFrame, tokenizer_path: str | None = None, *, with_ids: bool
 ) -> DataFrame:
-    """The result of ``packed_sequences`` for any documents."""
+    """The pieces of any documents at their places, with a checksum of their ids or also those."""
     tokenizer_path = _vocabulary_file(tokenizer_path, PACKING_TOKENIZER)
     pieces = token_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    if output_dir is None:
-        return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
-    packed = materialize(pack_pieces(pieces, SEQUENCE_TOKENS))
-    assemble_sequences(packed).write.parquet(f"{output_dir}/sequences")
-    return packed.drop("ids")
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(
@@ -103,7 +136,47 @@ def packed_sequences(
     Returns each piece of a document with a checksum of its ids, its sequence and its place there.
     With ``output_dir``, the sequences themselves are written to its new folder ``sequences``.
     """
-    return pack_documents(_texts(spark, data_dir), output_dir, tokenizer_path)
+    packed = pack_documents(_texts(spark, data_dir), tokenizer_path, with_ids=bool(output_dir))
+    if output_dir:
+        assemble_sequences(packed).write.parquet(f"{output_dir}/sequences")
+    return packed.drop("ids")
+
+
+def main_texts(spark: SparkSession, data_dir: str, labelled_pages: str | None = None) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts, comments and the like.
+
+    ``labelled_pages`` is a Parquet table of ``html`` and ``main_text`` to learn from, in place of
+    the built-in examples.
+    """
+    examples = spark.read.parquet(labelled_pages) if labelled_pages else example_pages(spark)
+    pages = spread(read_as_stored(spark, data_dir, "pages").select("page_id", "url", "html"))
+    texts = MainTextExtractor.fit(examples).extract(pages)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that it decodes again.
+
+    Returns the ids, their number, and whether they give back exactly the text.
+    """
+    pieces = SentencePieces(spark, _vocabulary_file(model_path, SENTENCE_PIECE_MODEL))
+    encoded = _texts(spark, data_dir).withColumn("coded", pieces.round_trip(F.col("text")))
+    return encoded.select(
+        "doc_id",
+        "coded.ids",
+        F.array_size("coded.ids").alias("n_ids"),
+        F.col("coded.decoded").eqNullSafe(F.col("text")).alias("round_trips"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of at least 0.9.
+
+    Returns each vector's number of links, the smallest id of its group, and whether it is that one.
+    """
+    return find_similar_vectors(read_as_stored(spark, data_dir, "embeddings"))
 
 
 def document_shards(
@@ -144,3 +217,15 @@ def document_shards(
         "virtual_slot",
         F.lit(slot_map.version).alias("map_version"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model of six sevenths of the corpus.
+
+    Returns its counts of tokens, and its log10 probability by word counts alone and by the model.
+    """
+    scores = score_texts(_texts(spark, data_dir), ~_is_held_out(*_LANGUAGE_MODEL_FOLD))
+    held_out = (~F.col("learned")).alias("held_out")
+    return scores.select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

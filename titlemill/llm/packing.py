@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.llm.groups import whole_row
+from titlemill.llm.groups import unnest, whole_row
 from titlemill.operators.joins import broadcast_if_small
 from titlemill.runtime import materialize
 
@@ -113,8 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, tree: PackingTree = PackingTre
     group = F.pmod(F.xxhash64("item"), n_groups).alias("group")
     items = stored.where(F.col("size").between(1, capacity)).select("item", "size", group)
     placed = stored.join(_places(items, n_groups, capacity, tree), "item", "left")
-    row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return unnest(placed, sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

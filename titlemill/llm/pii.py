@@ -89,9 +89,17 @@ def originals(text: Column, spans: Column, key: str | bytes) -> Column:
     return restore(text, spans)
 
 
-def pseudonymise(docs: DataFrame, key: str | bytes, *, text_col: str = "text") -> DataFrame:
+def pseudonymise(
+    docs: DataFrame, key: str | bytes, *, text_col: str = "text", length_col: str = "n_chars"
+) -> DataFrame:
     """The same rows and columns, with pseudonyms in the text. Null and clean texts are unchanged.
 
-    Rows are independent of each other, so repeated rows stay repeated and no rows give no rows.
+    A date may change the length of its text, and ``length_col``, if present, changes with it. Rows
+    are independent of each other, so repeated rows stay repeated and no rows give no rows.
     """
-    return docs.withColumn(text_col, pseudonyms(docs[text_col], key)["text"])
+    text = pseudonyms(docs[text_col], key)["text"]
+    changes = {text_col: text}
+    if length_col in docs.columns:
+        growth = F.zeroifnull(F.length(text) - F.length(docs[text_col]))
+        changes[length_col] = docs[length_col] + growth
+    return docs.withColumns(changes)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
-from titlemill.llm.groups import whole_row
+from titlemill.llm.groups import unnest, whole_row
 from titlemill.operators.ordering import with_rank
 from titlemill.runtime import materialize
 from titlemill.sources import files
@@ -165,8 +165,7 @@ def with_positions(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     draw, serial = F.xxhash64(placed[id_col]), F.monotonically_increasing_id()
     rows = placed.select(whole_row(), "shard", draw.alias("draw"), serial.alias("serial"))
     ranked = with_rank(materialize(rows), ["shard"], ["draw", "serial"], "rank")
-    row = F.col("row").withField("position", F.col("rank") - 1)
-    return ranked.select(row.alias("row")).select("row.*")
+    return unnest(ranked, position=F.col("rank") - 1)
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from titlemill.llm.chunks import Words, chunk_slices, offsets_of
+from titlemill.llm.chunks import Words, chunk_slices, offsets_of, one_per_worker
 from titlemill.llm.word_cache import ID_LISTS, WordCache
 
 _WORDS_PER_CALL = 1024
@@ -59,7 +59,8 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int)
     bounds = (offsets_of(lengths) * ids.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
-    return [doc_ids.take(owners), *map(pa.array, (pieces.astype(np.int32), starts, lengths)), packed]
+    numbers = map(pa.array, (pieces.astype(np.int32), starts, lengths))
+    return [doc_ids.take(owners), *numbers, packed]
 
 
 def token_pieces(
@@ -78,7 +79,7 @@ def token_pieces(
     holds little-endian unsigned 32-bit numbers. Rows with null or repeated ids are cut like others.
     The tokenizer file is read here and travels with the job.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_path))
+    encoder = one_per_worker(docs.sparkSession, _Encoder(tokenizer_path))
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in (batch.columns for batch in batches):
