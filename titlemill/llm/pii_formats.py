@@ -191,7 +191,7 @@ CANDIDATES = re.compile(
       | (?P<date> {_YEAR}[/-]\d\d?[/-]\d\d? | \d\d?[/.-]\d\d?[/.-]{_YEAR}
             | (?:{_MONTH})[ ]\d\d?,[ ]{_YEAR} | \d\d?[ ](?:{_MONTH})[ ]{_YEAR} )
       | (?P<phone> (?:\+1[ .-]?|1[.-])? (?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-]) \d{{3}}[ .-]\d{{4}}
-            | \+1[ ]?\d{{10}} | \+[2-9] (?:\)?[ .-]?\(?\d){{7,14}} )
+            | \+1[ ]?\d{{10}} | \+[2-9] (?:\)?[ .-]?\(?\d){{7,14}} (?![/-]\d) )
     ) (?! \.?\d | (?!T\d)[A-Za-z] )
     """,
     re.VERBOSE | re.ASCII,

@@ -11,11 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from titlemill.functions.matrices import to_vectors
-from titlemill.llm.chunks import Words, chunk_slices, sum_runs
+from titlemill.llm.chunks import Words, chunk_slices, offsets_of, sum_runs
 from titlemill.llm.toxic_lexicon import PUNCTUATION, Lexicon, plain_terms
 
 # The least lexicon weight of each grade of hit.
 GRADES = {"weak": 0.2, "likely": 0.45, "strong": 0.7}
+# A density is that of a text's worst stretch of so many words, so length cannot dilute an insult.
+STRETCH_WORDS = 200
 # Second-person pronouns of English, French, German and Spanish.
 SECOND_PERSON = """
     you your yours yourself yourselves you're u ur
@@ -86,9 +88,13 @@ def feature_matrix(texts: pa.Array, views: np.ndarray, lexicon: Lexicon) -> np.n
         "obfuscation_rate": rate(is_disguised),
         "obfuscated_hits": total(weights * is_disguised[hit_codes]),
     }
+    text_ends = words.offsets[hit_owners + 1]
+    stretch_ends = hits.searchsorted(np.minimum(hits + STRETCH_WORDS, text_ends))
     for grade, least in GRADES.items():
+        so_far = offsets_of(weights >= least)
+        in_stretch = so_far[stretch_ends] - so_far[:-1]
         columns[f"{grade}_hits"] = total(weights >= least)
-        columns[f"{grade}_density"] = columns[f"{grade}_hits"] / n_words
+        columns[f"{grade}_density"] = greatest(in_stretch) / np.minimum(n_words, STRETCH_WORDS)
     return np.column_stack([columns[name] for name in FEATURES])
 
 
