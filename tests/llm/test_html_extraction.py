@@ -34,6 +34,9 @@ LAYOUTS = {
     "unmarked": f"""<div class="a1">{MENU}</div><div class="x9">{STORY}</div>
         <div class="b2"><ul><li><a href=1>One more story</a><li><a href=2>And another</a></ul></div>
         <div class="z">Example Press, 1 Example Street</div>""",
+    "long unmarked comments": f"""<main><article>{STORY}</article>
+        <section><h2>Your say</h2><p>{COMMENT}</p><p>{COMMENT}</p></section></main>""",
+    "long unmarked notice": f"<div>{MENU}</div><div>{STORY}</div><div><p>{COMMENT}</p></div>",
     "table": f"""<table><tr><td>{MENU}<td>{STORY}<td><a href=1>Archive</a>
         <tr><td>Example Press</table>""",
     "one form": f"""<form><nav>{MENU}</nav><article>{STORY}</article></form>

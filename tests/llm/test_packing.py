@@ -43,7 +43,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, small_dir, name):
     texts += ["a " * 63, "a " * 64, "x<|endoftext|> it 's ΟΔΟΣ Σ", "a ́b c   \x85d"]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     docs = with_clashing_columns(documents(spark, rows))
-    assert bag(token_pieces(docs, vocabulary_file(name), 64, 0)) == bag(plain_pieces(rows, name, 64))
+    pieces = token_pieces(docs, vocabulary_file(name), 64, 0)
+    assert bag(pieces) == bag(plain_pieces(rows, name, 64))
 
 
 def test_best_fit_takes_the_tightest_bin_not_the_first():

@@ -1,8 +1,8 @@
 """An n-gram model as a weighted automaton with failure arcs, and its traversal.
 
-A state is a context that was seen in training, and an arc out of it a token that followed. Any other
-token takes the failure arc to the context without its first word, and pays that arc's weight. The
-root is the empty context and has an arc for every token.
+A state is a context that was seen in training, and an arc out of it a token that followed. Any
+other token takes the failure arc to the context without its first word, and pays that arc's weight.
+The root is the empty context and has an arc for every token.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ class Smoothing:
     growth: float = 0.85
 
     def backoff_share(self, context_counts: np.ndarray) -> np.ndarray:
-        """The probability that each context leaves to the shorter one: all, if it was never seen."""
+        """The probability that each context leaves to the shorter one: all of it, if unseen."""
         return self.strength / (context_counts ** (1 - self.growth) + self.strength)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -32,7 +33,9 @@ _BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 # Elements whose end tag may be left out before these start tags.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -45,14 +48,16 @@ _ENDED_BY = {
 }
 # Tags, and words in a class, id or role, that mark the furniture around an article or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related
+    replies reply share side sidebar signup social subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# The words of a container count so many times if they come with a headline.
+_HEADLINE_BONUS = 4
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -65,8 +70,6 @@ class _Element:
     start: int
     end: int = 0
     is_unseen: bool = False
-    is_furniture: bool = False
-    is_article: bool = False
     # The nearest element at or above it that is a block, and that groups blocks.
     block: _Element | None = None
     container: _Element | None = None
@@ -79,14 +82,19 @@ class _Block:
     link_density: float
     element: _Element
 
+    @property
+    def is_headline(self) -> bool:
+        return self.element.tag == "h1"
+
 
 class _Page(HTMLParser):
-    """Reads any markup in linear time. An unfinished tag, comment or script at the end is dropped."""
+    """Reads any markup in linear time, and drops an unfinished tag or comment at its end."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
-        self.marked: list[_Element] = []
+        self.furniture: list[_Element] = []
+        self.articles: list[_Element] = []
         root = _Element("", 0)
         root.block = root.container = root
         self._open, self._open_tags = [root], Counter()
@@ -108,19 +116,16 @@ class _Page(HTMLParser):
     def _mark(self, element: _Element, attributes: dict[str, str | None]) -> None:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         words = {element.tag, *map(str.lower, _NAME_WORDS.findall(names))}
-        is_furniture = not words.isdisjoint(_FURNITURE_WORDS)
-        element.is_unseen |= "hidden" in attributes or (is_furniture and element.tag in ("span", "ins"))
-        element.is_unseen |= bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        if element.tag in _BLOCKS and element.tag not in ("html", "body"):
-            is_article = not words.isdisjoint(_ARTICLE_WORDS)
-            if "header" in words:
-                # An article's own header holds its headline.
-                is_furniture |= not (is_article or self._open_tags["article"] or self._open_tags["main"])
-            else:
-                is_furniture |= element.tag in _FURNITURE_TAGS or element.tag == "form"
-            element.is_furniture, element.is_article = is_furniture, is_article and not is_furniture
-            if is_furniture or is_article:
-                self.marked.append(element)
+        is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
+        if is_hidden or (element.tag == "span" and words & _ADVERT_WORDS):
+            element.is_unseen = True
+        elif element.tag in _BLOCKS and element.tag not in ("html", "body"):
+            # An article's own header holds its headline, and any other is furniture.
+            of_article = words & _ARTICLE_WORDS or any(map(self._open_tags.get, _ARTICLE_WORDS))
+            if words & _FURNITURE_WORDS or ("header" in words and not of_article):
+                self.furniture.append(element)
+            elif words & _ARTICLE_WORDS:
+                self.articles.append(element)
 
     def handle_starttag(self, tag, attrs) -> None:
         if tag == "br" and not self._open[-1].is_unseen:
@@ -170,56 +175,69 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
-def _in_furniture(page: _Page) -> list[bool]:
-    """A form, or a name such as ``has-sidebar``, around the headline and most words is a wrapper."""
-    words = list(accumulate((block.words for block in page.blocks), initial=0))
-    headlines = list(accumulate((block.element.tag == "h1" for block in page.blocks), initial=0))
+class _Sums:
+    """Totals of one number per block, over the blocks of any element."""
 
-    def is_wrapper(element: _Element) -> bool:
-        holds_most = 2 * (words[element.end] - words[element.start]) > words[-1]
-        holds_headline = headlines[element.end] > headlines[element.start]
-        return holds_most and holds_headline and element.tag not in _FURNITURE_TAGS
+    def __init__(self, per_block: Iterable[float]) -> None:
+        self._before = list(accumulate(per_block, initial=0))
 
-    furniture = [each for each in page.marked if each.is_furniture and not is_wrapper(each)]
-    return _covered(furniture, len(page.blocks))
+    def within(self, element: _Element) -> float:
+        return self._before[element.end] - self._before[element.start]
 
+    def mostly_within(self, element: _Element) -> bool:
+        return 2 * self.within(element) > self._before[-1]
 
-def _in_article(page: _Page, plain_words: list[float]) -> list[int]:
-    """1 inside the marked article, -1 outside it, and 0 throughout a page that marks none.
 
-    The article is the innermost marked element that holds most of the plain words.
-    """
-    words = list(accumulate(plain_words, initial=0))
-    holders = [
-        element
-        for element in page.marked
-        if element.is_article and 2 * (words[element.end] - words[element.start]) > words[-1]
+def _in_furniture(page: _Page, headlines: _Sums) -> list[bool]:
+    """A form or a name like ``has-sidebar`` that wraps the headline and most words is none."""
+    words = _Sums(block.words for block in page.blocks)
+    furniture = [
+        each
+        for each in page.furniture
+        if each.tag in _FURNITURE_TAGS or not (words.mostly_within(each) and headlines.within(each))
     ]
-    article = [element for element in holders if element.tag == "article"][-1:] or holders[-1:]
-    return [(1 if inside else -1) * len(article) for inside in _covered(article, len(page.blocks))]
+    return _covered(furniture, len(page.blocks))
+
+
+def _in_article(page: _Page, plain_words: list[float], headlines: _Sums) -> list[int]:
+    """1 inside the marked article, -1 outside it, and 0 throughout a page that marks none."""
+    words = _Sums(plain_words)
+
+    def claim(element: _Element) -> tuple[bool, bool, bool, int]:
+        holds = words.mostly_within(element), headlines.within(element) > 0
+        return element.tag == "article" and any(holds), *holds, element.start - element.end
+
+    likely = [element for element in page.articles if any(claim(element)[:2])]
+    if not likely:
+        return [0] * len(page.blocks)
+    return [1 if inside else -1 for inside in _covered([max(likely, key=claim)], len(page.blocks))]
 
 
 def _in_densest(page: _Page, plain_words: list[float]) -> list[bool]:
     """Whether each block lies in the container whose own blocks have the most plain words."""
+    headed = {block.element.container for block in page.blocks if block.is_headline}
     own_words = Counter()
     for block, words in zip(page.blocks, plain_words):
-        own_words[block.element.container] += words
+        container = block.element.container
+        own_words[container] += words * (_HEADLINE_BONUS if container in headed else 1)
     return _covered([container for container, _ in own_words.most_common(1)], len(page.blocks))
 
 
 def text_blocks(html: str | None) -> list[tuple]:
     """The text and the ``FEATURES`` of each block that a reader sees, in the order of the page."""
     page = _Page(html or "")
-    in_furniture = _in_furniture(page)
+    is_headline = [block.is_headline for block in page.blocks]
+    in_furniture = _in_furniture(page, _Sums(is_headline))
     plain_words = [
         0 if is_furniture else block.words * (1 - block.link_density)
         for block, is_furniture in zip(page.blocks, in_furniture)
     ]
+    in_article = _in_article(page, plain_words, _Sums(is_headline))
+    places = zip(is_headline, in_furniture, in_article, _in_densest(page, plain_words))
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
-    contexts = zip(in_furniture, _in_article(page, plain_words), _in_densest(page, plain_words))
     return [
-        (block.text, *own, *previous, *following, int(block.element.tag == "h1"), *map(int, context))
-        for block, previous, own, following, context in zip(
-            page.blocks, measures, measures[1:], measures[2:], contexts
+        (block.text, *own, *previous, *following, *map(int, place))
+        for block, previous, own, following, place in zip(
+            page.blocks, measures, measures[1:], measures[2:], places
         )
     ]

@@ -1,4 +1,4 @@
-"""A small table of made-up pages with their main text, to train on when no labelled pages are given.
+"""Made-up pages with their main text, to train on when no labelled pages are given.
 
 The classifier never sees the words, so filler stands in for them. What varies is the layout: the
 lengths of the blocks, which furniture there is, and whether tags, class names or nothing marks it.
@@ -84,9 +84,10 @@ class _PageWriter:
     def page(self) -> str:
         """The whole page. Its main text is in ``main_blocks`` afterwards."""
         teasers = f"<h3>{self._filler(1, 3)}</h3>{self._links(9)}<p>{self._filler(3, 40)}</p>"
+        site_name = self._random.choice(["<a>other</a>", "<h1><a>other</a></h1>", "<h1>other</h1>"])
         parts = [
             self._sometimes(self._part("notice", f"{self._filler(6, 40)} <a>other</a>")),
-            self._sometimes(self._part("masthead", f"<a>other</a><p>{self._filler(1, 9)}</p>")),
+            self._sometimes(self._part("masthead", f"{site_name}<p>{self._filler(1, 9)}</p>")),
             self._sometimes(self._part("menu", self._links(2)), 0.9),
             self._sometimes(self._part("advert", self._filler(2, 40))),
             self._sometimes(f"<div>{self._filler(2, 25)}</div>", 0.2),

@@ -182,7 +182,8 @@ _YEAR = r"(?:19|20)\d\d"
 # A number is no candidate as part of a word, or of a longer number with points.
 CANDIDATES = re.compile(
     rf"""
-    (?<![\wÀ-ɏ]) (?P<email> [\wÀ-ɏ][\wÀ-ɏ.%+-]{{0,63}}+ @ (?:[\w-]{{1,63}}\.){{1,8}} [A-Za-z]{{2,24}} )
+    (?<![\wÀ-ɏ])
+        (?P<email> [\wÀ-ɏ][\wÀ-ɏ.%+-]{{0,63}}+ @ (?:[\w-]{{1,63}}\.){{1,8}} [A-Za-z]{{2,24}} )
     | (?<![A-Za-z\d]) (?<!\d\.) (?:
         (?P<iban> [A-Z]{{2}}\d\d (?:[ ]?[A-Z\d]{{4}}){{2,7}} (?:[ ]?[A-Z\d]{{1,3}})? )
       | (?P<card> [2-6]\d{{3}} (?: \d{{9,15}} | (?:[ -]\d{{4}}){{3}} | [ -]\d{{6}}[ -]\d{{4,5}} ) )

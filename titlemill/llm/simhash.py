@@ -36,7 +36,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     # On bytes, both methods know ASCII only.
     words = text.lower().split()
     runs = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
+    shingles = map(b" ".join, runs)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _VOTERS):
         bits = np.unpackbits(hashes[start : start + _VOTERS].view(np.uint8))

@@ -105,7 +105,9 @@ def _weight(view: int, base_rate: float) -> Column:
     return F.when(weight >= MIN_WEIGHT, weight).otherwise(0.0)
 
 
-def learn_lexicon(examples: DataFrame, base_rate: float, known_terms: Iterable[str] = ()) -> Lexicon:
+def learn_lexicon(
+    examples: DataFrame, base_rate: float, known_terms: Iterable[str] = ()
+) -> Lexicon:
     """The ``MAX_ENTRIES`` strongest entries of texts with a ``fold`` and a ``label``.
 
     ``known_terms`` are added with full weight.

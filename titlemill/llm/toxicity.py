@@ -69,7 +69,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` distinct texts with ``label`` and ``fold``, drawn by a hash of their ids."""
+    """Up to ``max_rows`` distinct texts with ``label`` and ``fold``, drawn by a hash of the id."""
     drawn = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("id")
@@ -115,7 +115,7 @@ def fit_toxicity(
     lexicon = learn_lexicon(examples, base_rate, known_terms)
     features = _features(F.col("text"), F.col("fold"), lexicon)
     table = examples.select(features, "label", "calibrates", F.xxhash64("text").alias("order"))
-    # Bounded and narrow, so one task fits it fastest; sorted, so every cluster grows the same trees.
+    # The sample is small, so one task fits it fastest. Sorted, it gives the same trees anywhere.
     table = materialize(table.repartition(1).sortWithinPartitions("order"))
     for_trees = for_calibration = table
     if len(cells) == 4:
