@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import geometry
 from tests.helpers import csv_rows, land, logged, stored
+from titlemill.operators import kmeans
 from titlemill.operators.kmeans import fit_kmeans
 from titlemill.operators.points import distinct_points
 from titlemill.operators.silhouette import score_labels
@@ -44,6 +45,22 @@ def test_kmeans_on_more_points_than_seed_it(spark):
     assert fit.cost <= 1.05 * geometry.best_kmeans_cost(points, 6)
 
 
+def test_every_start_settles_or_is_reported(spark, monkeypatch, caplog):
+    cells = np.random.default_rng(0).normal(size=(6000, 8))
+    points, step, moves = distinct_points(geometry.vector_frame(spark, cells)), kmeans._step, []
+
+    def recorded(points, fits):
+        outcomes = step(points, fits)
+        moves.append([moved for _, moved in outcomes])
+        return outcomes
+
+    monkeypatch.setattr(kmeans, "_step", recorded)
+    assert fit_kmeans(points, [4])[4].is_settled
+    assert sum(moved <= kmeans.SETTLED_SHARE for scan in moves[1:] for moved in scan) == 10
+    assert not fit_kmeans(points, [4], max_scans=2)[4].is_settled
+    assert "10 k-means starts had not settled" in caplog.text
+
+
 def test_sweep_scores(spark, medium_dir, tmp_path):
     points = geometry.unit(geometry.usable_vectors(medium_dir)[1])
     rows = clustering.k_sweep_scores(spark, medium_dir, tmp_path).orderBy("k").collect()

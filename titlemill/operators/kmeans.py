@@ -6,8 +6,9 @@ every iteration of every one of them; here each scan advances all fits that have
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,16 @@ from titlemill.operators.points import SEED, sample_points, sum_over_batches
 from titlemill.runtime import small_frame
 
 STARTS = 10
-MAX_SCANS = 100
+MAX_SCANS = 300
 # A fit has settled when at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
-# A start is given up when it would not catch up with the best in this many scans at its last pace.
-CATCH_UP_SCANS = 10
 
 _SEEDING_POINTS = 2048
 _SEEDING_POINTS_PER_CENTRE = 8
 _SEEDING_STEPS = 12
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -46,6 +47,7 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
     cost: float
+    is_settled: bool = True
 
     @classmethod
     def from_totals(cls, k: int, centres: np.ndarray, totals: np.ndarray) -> Clustering:
@@ -159,7 +161,11 @@ def fit_kmeans(
     seed: int = SEED,
     max_scans: int = MAX_SCANS,
 ) -> dict[int, Clustering]:
-    """For each k, the start with the least total squared distance over all of a point set."""
+    """For each k, the start with the least total squared distance over all of a point set.
+
+    Every start runs until it has settled. One that has not after ``max_scans`` is reported in a
+    warning, and if it is the best all the same, its result says so.
+    """
     ks = list(ks)
     sample, weights = sample_for_seeding(points, max(ks))
     if not len(sample):
@@ -173,13 +179,9 @@ def fit_kmeans(
     for _ in range(max_scans - 1):
         outcomes = list(zip(moving, _step(points, moving)))
         settled += [fit for fit, (_, moved) in outcomes if moved <= SETTLED_SHARE]
-        advanced = [(old, new) for old, (new, moved) in outcomes if moved > SETTLED_SHARE]
-        best = _cheapest([*settled, *(new for _, new in advanced)])
-        moving = [
-            new
-            for old, new in advanced
-            if new.cost - best[new.k].cost <= CATCH_UP_SCANS * max(old.cost - new.cost, 0)
-        ]
+        moving = [new for _, (new, moved) in outcomes if moved > SETTLED_SHARE]
         if not moving:
             break
-    return _cheapest(settled + moving)
+    if moving:
+        logger.warning("%d k-means starts had not settled after %d scans", len(moving), max_scans)
+    return _cheapest(settled + [replace(fit, is_settled=False) for fit in moving])

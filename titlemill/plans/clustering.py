@@ -61,6 +61,7 @@ def _log_sweep(run: Run, sweep: Sweep) -> None:
 def _save_clusters(spark: SparkSession, run: Run, clustering: Clustering) -> None:
     for number, size, percentage in clustering.shares():
         run.metrics(**{f"cluster_{number}_size": size, f"cluster_{number}_percentage": percentage})
+    run.tags(settled=str(clustering.is_settled))
     write_table(clustering.describe(spark).coalesce(1), run.artifact("centres"))
 
 
