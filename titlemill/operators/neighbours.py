@@ -5,8 +5,8 @@ Points are sorted into cells, such that neighbours share one:
 * The exact search uses the Voronoi cells of a few pivots. Neighbours in different cells lie on
   either side of the plane between the two pivots, so one of them is within half the search radius
   of it. A point therefore *lives* in one cell and *visits* those whose border is that close.
-* The approximate search hashes points by random hyperplanes, in as many tables as the wanted
-  recall takes. Only the first table in which a pair meets reports it.
+* The approximate search uses the same cells with fewer visits. Few pairs lie squarely across a
+  border, so a much shorter reach finds nearly all. It is measured on the true pairs of a sample.
 
 A cell of any size is cut into blocks, and one task compares two blocks, a *tile*, by matrix
 products. So a crowded region spreads over many tasks, and only true pairs ever become rows.
@@ -15,37 +15,35 @@ products. So a crowded region spreads over many tasks, and only true pairs ever
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate, islice
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from titlemill.functions.matrices import (
     closeness,
+    nearest,
     slabs,
     squared_lengths,
     to_matrix,
-    to_vectors,
     unit_rows,
 )
 from titlemill.operators.joins import broadcast_if_small
 from titlemill.operators.kmeans import sample_for_seeding, seed_centres
-from titlemill.operators.points import SEED, random_draw
+from titlemill.operators.points import SEED, random_draw, sample_points, sum_over_batches
 from titlemill.runtime import materialize, shuffle_partitions
 
 BLOCK_ROWS = 20_000
 MAX_PIVOTS = 4096
-# Comparing a point with this many others costs about as much as shuffling it once more.
-POINTS_PER_BUCKET = 2000
 MISS_CHANCE = 0.01
+# So many points are compared with all others, to measure the reach of the approximate search.
+PROBES = 2048
 
-_MIN_HASH_BITS = 4
-_HASH_SCALE = 1 << 16
+_REACH_STEPS = 64
 _ROUNDING_SLACK = 1e-6
 _STRIP_ROWS, _STRIP_COLUMNS = 256, 512
 
@@ -60,16 +58,22 @@ _LAST_PARTNER = [_VISITOR, _CROWD_VISITOR, _RESIDENT, _RESIDENT]
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+def _drawn(points: DataFrame, seed: int) -> DataFrame:
+    return points.withColumns({"weight": F.lit(1), "draw": random_draw(seed, "id")})
+
+
+def _half_radius(min_cosine: float) -> float:
+    return math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+
+
 def _choose_pivots(points: DataFrame) -> np.ndarray:
     n_pivots = min(math.isqrt(points.count()) // 4 + 2, MAX_PIVOTS)
-    drawn = points.select("vector", F.lit(1).alias("weight"), random_draw(SEED, "id").alias("draw"))
-    sample, weights = sample_for_seeding(drawn, n_pivots)
+    sample, weights = sample_for_seeding(_drawn(points, SEED), n_pivots)
     return seed_centres(unit_rows(sample), weights, n_pivots, np.random.default_rng(SEED))
 
 
-def _voronoi_cells(points: DataFrame, pivots: np.ndarray, min_cosine: float) -> DataFrame:
-    """One row per point and cell that it lives in or visits."""
-    half_radius = math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+def _voronoi_cells(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
+    """One row per point and cell that it lives in, or whose border is within ``reach``."""
 
     def place(units: np.ndarray) -> pa.Array:
         scores = closeness(units, pivots)
@@ -77,7 +81,7 @@ def _voronoi_cells(points: DataFrame, pivots: np.ndarray, min_cosine: float) ->
         own = pivots[home]
         apart = np.sqrt(np.abs(squared_lengths(own)[:, None] - 2 * closeness(own, pivots)))
         lead = scores.max(axis=1, keepdims=True) - scores
-        near = lead <= half_radius * apart + _ROUNDING_SLACK
+        near = lead <= reach * apart + _ROUNDING_SLACK
         offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
         cells = pa.ListArray.from_arrays(offsets, np.flatnonzero(near) % len(pivots))
         return pa.StructArray.from_arrays([home, cells], ["home", "cells"])
@@ -93,47 +97,39 @@ def _voronoi_cells(points: DataFrame, pivots: np.ndarray, min_cosine: float) ->
     return members.withColumn("cells", F.when(F.col("cell") == F.col("home"), F.col("cells")))
 
 
-@dataclass(frozen=True)
-class _Hashing:
-    """Hash tables whose cells are the sides of ``bits`` random hyperplanes each."""
-
-    bits: int
-    tables: int
-
-    @classmethod
-    def choose(cls, n_points: int, min_cosine: float, miss_chance: float) -> _Hashing:
-        """Enough tables that a pair at the threshold is missed with ``miss_chance``."""
-        bits = max((n_points // POINTS_PER_BUCKET).bit_length(), _MIN_HASH_BITS)
-        meet_chance = min((1 - math.acos(min_cosine) / math.pi) ** bits, 1 - miss_chance)
-        return cls(bits, math.ceil(math.log(miss_chance) / math.log1p(-meet_chance)))
-
-    def _cells(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        # Whole numbers multiply without rounding, so a point gets the same cells in every batch.
-        whole = np.rint(matrix / np.abs(matrix).max(axis=1, keepdims=True) * _HASH_SCALE)
-        rng = np.random.default_rng(SEED)
-        for table in range(self.tables):
-            planes = np.rint(rng.standard_normal((matrix.shape[1], self.bits)) * _HASH_SCALE)
-            yield (whole @ planes > 0) @ (1 << np.arange(self.bits)) + (table << self.bits)
+def _measured_reach(
+    points: DataFrame, pivots: np.ndarray, min_cosine: float, miss_chance: float
+) -> float:
+    """The shortest reach at which all but ``miss_chance`` of the probes' pairs meet in a cell.
 
-    def members(self, points: DataFrame) -> DataFrame:
-        """One row per point and table."""
-
-        @F.arrow_udf("array<bigint>")
-        def find_cells(vectors: pa.Array) -> pa.Array:
-            return to_vectors(np.column_stack(list(self._cells(to_matrix(vectors)))))
-
-        members = points.withColumn("cell", F.explode(find_cells("vector")))
-        return members.withColumn("home", F.col("cell"))
-
-    def new_pairs(self, tile: pa.Table, min_cosine: float) -> Pairs:
-        """Those ``tile_pairs`` that met in no earlier table."""
-        table = tile["cell"][0].as_py() >> self.bits
-        earlier = list(islice(self._cells(to_matrix(tile["vector"])), table))
-        for ones, others in tile_pairs(tile, min_cosine):
-            for cells in earlier:
-                apart = cells[ones] != cells[others]
-                ones, others = ones[apart], others[apart]
-            yield ones, others
+    That must hold for the pairs as a whole and for the average probe, so a crowd cannot hide the
+    loss of lone pairs. Probes with too few pairs to tell leave the reach of the exact search.
+    """
+    probes = unit_rows(sample_points(_drawn(points, SEED + 1), PROBES)[0])
+    steps = np.linspace(0, _half_radius(min_cosine), _REACH_STEPS + 1)
+    homes = nearest(probes, pivots)
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        units, counts = unit_rows(to_matrix(batch["vector"])), np.zeros((len(probes), len(steps)))
+        cells = nearest(units, pivots)
+        for rows in slabs(len(units), len(probes)):
+            cosines = probes @ units[rows].T
+            ones, others = np.nonzero((cosines >= min_cosine) & (cosines < 1 - _ROUNDING_SLACK))
+            own, across = pivots[homes[ones]], pivots[cells[rows][others]]
+            border, normal = (own + across) / 2, unit_rows(own - across)
+            ends = np.stack([probes[ones], units[rows][others]])
+            needed = np.abs(((ends - border) * normal).sum(axis=2)).min(axis=0)
+            np.add.at(counts, (ones, steps.searchsorted(needed).clip(max=_REACH_STEPS)), 1)
+        return counts
+
+    counts = sum_over_batches(points, tally, (len(probes), len(steps)))
+    counts = counts[counts.any(axis=1)]
+    n_pairs = counts.sum(axis=1, keepdims=True)
+    missed = n_pairs - counts.cumsum(axis=1)
+    # One more miss than was seen allows for what a small sample cannot show.
+    of_pairs = (missed.sum(axis=0) + 1) / (n_pairs.sum() + 1)
+    of_probes = ((missed / n_pairs).sum(axis=0) + 1) / (len(counts) + 1)
+    return steps[np.maximum(of_pairs, of_probes) <= miss_chance].min(initial=steps[-1])
 
 
 def _with_block_starts(members: DataFrame, block_rows: int) -> DataFrame:
@@ -178,7 +174,8 @@ def _tiles(members: DataFrame, block_rows: int, in_crowd: Column | bool = False)
 
 def exact_tiles(points: DataFrame, min_cosine: float, block_rows: int = BLOCK_ROWS) -> GroupedData:
     """Tiles of stored ``id`` and non-zero ``vector``; ``tile_pairs`` finds each pair in one."""
-    return _tiles(_voronoi_cells(points, _choose_pivots(points), min_cosine), block_rows)
+    members = _voronoi_cells(points, _choose_pivots(points), _half_radius(min_cosine))
+    return _tiles(members, block_rows)
 
 
 def tiles_around_crowds(points: DataFrame, min_cosine: float, block_rows: int) -> GroupedData:
@@ -186,7 +183,7 @@ def tiles_around_crowds(points: DataFrame, min_cosine: float, block_rows: int) -
     crowd = F.col("crowd")
     # More than one pivot in a crowd would only make its points visit each other's cells.
     pivots = _choose_pivots(points.where(crowd.isNull() | (crowd == F.col("id"))))
-    members = _voronoi_cells(points, pivots, min_cosine)
+    members = _voronoi_cells(points, pivots, _half_radius(min_cosine))
     largest = members.groupBy("cell").agg(F.mode(crowd, deterministic=True).alias("largest"))
     members = members.join(broadcast_if_small(largest), "cell")
     return _tiles(members, block_rows, in_crowd=crowd == F.col("largest"))
@@ -241,13 +238,11 @@ def tile_pairs(tile: pa.Table, min_cosine: float) -> Pairs:
             yield ones[kept], others[kept]
 
 
-def _pair_rows(
-    tiles: GroupedData, min_cosine: float, pairs: Callable[[pa.Table, float], Pairs] = tile_pairs
-) -> DataFrame:
+def _pair_rows(tiles: GroupedData, min_cosine: float) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches).combine_chunks()
         ids, units = tile["id"].to_numpy(), unit_rows(to_matrix(tile["vector"]))
-        for ones, others in pairs(tile, min_cosine):
+        for ones, others in tile_pairs(tile, min_cosine):
             columns = [*np.sort([ids[ones], ids[others]], axis=0), _cosines(units, ones, others)]
             yield pa.record_batch(columns, ["id_a", "id_b", "cosine"])
 
@@ -265,7 +260,8 @@ def approximate_pairs(
     miss_chance: float = MISS_CHANCE,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """As ``similar_pairs``, but any pair may be absent, with a chance of up to ``miss_chance``."""
+    """As ``similar_pairs``, but about the share ``miss_chance`` of the pairs is absent."""
     stored = materialize(points)
-    hashing = _Hashing.choose(stored.count(), min_cosine, miss_chance)
-    return _pair_rows(_tiles(hashing.members(stored), block_rows), min_cosine, hashing.new_pairs)
+    pivots = _choose_pivots(stored)
+    reach = _measured_reach(stored, pivots, min_cosine, miss_chance)
+    return _pair_rows(_tiles(_voronoi_cells(stored, pivots, reach), block_rows), min_cosine)
