@@ -6,11 +6,14 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, at, land, records, stored
 from titlemill.runtime import small_frame
+from titlemill.sources import files
 from titlemill.streaming import ingest, metrics, sinks
 from titlemill.streaming.sinks import KeyedTable, Pace
 
@@ -103,6 +106,37 @@ def test_keyed_table_over_compactions_and_replays(spark, tmp_path):
     assert read == {"batch=3", "batch=5", "batch=6"}
 
 
+def test_a_reader_touches_few_folders_after_thousands_of_batches(spark, tmp_path, monkeypatch):
+    def write(kind, batch_id, n):
+        folder = tmp_path / "t" / kind / f"batch={batch_id}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"key": [0], "n": [n]}), folder / "part-0.parquet")
+        (folder / "_SUCCESS").touch()
+
+    for n_batches in range(1, 2101):
+        write("changes", n_batches - 1, 1)
+        if n_batches % 16 == 0:
+            write("compacted", n_batches - 1, 16 if n_batches % 256 else 256)
+    probed, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: probed.append(place) or exists(*place))
+    monkeypatch.delattr(files, "folders_holding")
+    rows = KeyedTable("t", "key bigint, n bigint", ["key"], {"n": "sum(n)"}).read(spark, tmp_path)
+    assert rows.collect() == [(0, 2100)]
+    assert len(rows.inputFiles()) == 8 + 3 + 4 and len(probed) < 40
+
+
+def test_an_appended_table_is_read_from_its_compacted_runs(spark, tmp_path):
+    for n in range(18):
+        land(tmp_path, "raw_titles", [{"row_id": n}], part=n)
+    pace, path = Pace(files_per_batch=1), f"{tmp_path}/out"
+    stream = pace.read(spark, tmp_path, "raw_titles")
+    rows = sinks.append_to_table(stream, lambda batch: batch.select("row_id"), path, pace)
+    assert sorted(rows.collect()) == [(n,) for n in range(18)]
+    opened = {name.split("/")[-2] for name in rows.inputFiles()}
+    assert opened == {"batch=15", "batch=16", "batch=17"}
+    assert spark.read.parquet(path).count() == 18
+
+
 def test_unreadable_answers_are_set_aside(spark, tmp_path):
     # The second body is cut off on purpose.
     bodies = ['[{"paperId": "a"}]', '[{"paperId": "b"}, {"pa']

@@ -7,6 +7,7 @@ under the same id with the same input, so a replay neither loses nor doubles row
 from __future__ import annotations
 
 import threading
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -70,31 +71,92 @@ def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], path: str,
         query.stop()
 
 
-def _complete(spark: SparkSession, path: str) -> list[int]:
-    """The ids of the batches whose folders under ``path`` are fully written."""
-    names = files.folders_holding(spark, path, "_SUCCESS")
-    return sorted(int(name.removeprefix("batch=")) for name in names)
+@dataclass(frozen=True)
+class _BatchLog:
+    """Batches numbered from 0 without gaps, each in a folder, and combined runs of them.
+
+    Every ``compact_every`` batches are combined ahead of time, and so are every ``compact_every``
+    of those. Which folders there must be follows from the numbers, so nothing is ever listed, and a
+    reader touches a number of folders that grows only with the logarithm of the batches.
+    """
+
+    spark: SparkSession
+    changes_path: str
+    compacted_path: str
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+    partition_by: Sequence[str] = ()
+    compact_every: int = COMPACT_EVERY
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch, and combine the run that it completes."""
+        self._write(rows, self.changes_path, batch_id)
+        span = self._span(batch_id)
+        if span > 1 and not self._is_complete(self.compacted_path, batch_id):
+            combined = self._combined(batch_id - span + 1, batch_id)
+            self._write(combined, self.compacted_path, batch_id)
+
+    def read(self) -> DataFrame:
+        """All complete batches, combined."""
+
+        def is_absent(batch_id: int) -> bool:
+            return not self._is_complete(self.changes_path, batch_id)
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return self._combined(0, bisect_left(range(beyond), True, key=is_absent) - 1)
+
+    def _is_complete(self, path: str, batch_id: int) -> bool:
+        return files.exists(self.spark, f"{path}/batch={batch_id}/_SUCCESS")
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, are compacted when it is written."""
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
+        writer.parquet(f"{path}/batch={batch_id}")
 
+    def _read(self, path: str, batches: Sequence[int]) -> DataFrame:
+        numbered = StructType(list(self.schema.fields)).add("batch", "long")
+        if not batches:
+            return self.spark.createDataFrame([], numbered)
+        reader = self.spark.read.schema(numbered).option("basePath", path)
+        return reader.parquet(*(f"{path}/batch={batch}" for batch in batches))
 
-def _read(spark: SparkSession, path: str, batches: Sequence[int], schema: StructType) -> DataFrame:
-    numbered = StructType(list(schema.fields)).add("batch", "long")
-    if not batches:
-        return spark.createDataFrame([], numbered)
-    reader = spark.read.schema(numbered).option("basePath", path)
-    return reader.parquet(*(f"{path}/batch={batch}" for batch in batches))
+    def _combined(self, first: int, last: int) -> DataFrame:
+        """The merged rows of a range of batches, from as few folders as cover it."""
+        single, compacted = [], []
+        while last >= first:
+            if self._span(last) > 1 and self._is_complete(self.compacted_path, last):
+                compacted.append(last)
+                last -= self._span(last)
+            else:
+                single.append(last)
+                last -= 1
+        rows = self._read(self.changes_path, single)
+        if compacted:
+            rows = rows.unionByName(self._read(self.compacted_path, compacted))
+        if len(single + compacted) > 1:
+            rows = self.merge(rows)
+        return rows.select(*self.schema.names)
 
 
 def append_to_table(
     stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str, pace: Pace
 ) -> DataFrame:
-    """Append ``transform`` of each micro-batch to the table at ``path``, and return the table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Append ``transform`` of each micro-batch to the table at ``path``, and return the table.
 
-    _run(stream, write, path, pace)
-    spark = stream.sparkSession
-    return _read(spark, path, _complete(spark, path), transform(stream).schema).drop("batch")
+    The table is also a plain Parquet folder, since other readers pass over ``_compacted``.
+    """
+    schema = transform(stream).schema
+    log = _BatchLog(stream.sparkSession, path, f"{path}/_compacted", schema, lambda rows: rows)
+    _run(stream, lambda batch, batch_id: log.add(transform(batch), batch_id), path, pace)
+    return log.read()
 
 
 @dataclass(frozen=True)
@@ -103,8 +165,7 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, so its cost does not grow with the table. Reading
     combines the rows of a key: by the SQL aggregate that ``merges`` gives for a column, and
-    otherwise by taking the newest. Every ``compact_every`` batches are combined ahead of time, and
-    so are every ``compact_every`` of those, so that few folders are left for a reader to combine.
+    otherwise by taking the newest. Runs of ``compact_every`` batches are combined ahead of time.
     """
 
     name: str
@@ -116,16 +177,11 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The current rows. A stream may be writing meanwhile."""
-        last = max(_complete(spark, self._path(folder, "changes")), default=-1)
-        return self._combined(spark, folder, 0, last)
+        return self._log(spark, folder).read()
 
     def upsert(self, folder: str, changes: DataFrame, batch_id: int) -> None:
         """Insert new keys and update known ones. Applying a batch twice changes nothing."""
-        spark, span = changes.sparkSession, self._span(batch_id)
-        self._write(changes, folder, "changes", batch_id)
-        if span > 1 and batch_id not in _complete(spark, self._path(folder, "compacted")):
-            combined = self._combined(spark, folder, batch_id - span + 1, batch_id)
-            self._write(combined, folder, "compacted", batch_id)
+        self._log(changes.sparkSession, folder).add(changes, batch_id)
 
     def keep_current(
         self,
@@ -142,41 +198,16 @@ class KeyedTable:
         _run(stream, write, f"{folder}/{self.name}", pace)
         return self.read(stream.sparkSession, folder)
 
-    def _path(self, folder: str, kind: str) -> str:
-        return f"{folder}/{self.name}/{kind}"
-
-    def _span(self, batch_id: int) -> int:
-        """How many batches, up to this one, are compacted when it is written."""
-        span = 1
-        while (batch_id + 1) % (span * self.compact_every) == 0:
-            span *= self.compact_every
-        return span
-
-    def _write(self, rows: DataFrame, folder: str, kind: str, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.parquet(f"{self._path(folder, kind)}/batch={batch_id}")
-
-    def _combined(self, spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
-        """One row per key for a range of batches, from as few folders as cover it."""
-        compacted_path = self._path(folder, "compacted")
-        available = set(_complete(spark, compacted_path))
-        single, compacted = [], []
-        while last >= first:
-            if last in available:
-                compacted.append(last)
-                last -= self._span(last)
-            else:
-                single.append(last)
-                last -= 1
+    def _log(self, spark: SparkSession, folder: str) -> _BatchLog:
         schema = StructType.fromDDL(self.schema)
-        rows = _read(spark, self._path(folder, "changes"), single, schema)
-        if compacted:
-            rows = rows.unionByName(_read(spark, compacted_path, compacted, schema))
-        if len(single + compacted) > 1:
+
+        def merge(rows: DataFrame) -> DataFrame:
             merged = (
                 F.expr(self.merges.get(name, f"max_by({name}, batch)")).alias(name)
                 for name in schema.names
                 if name not in self.keys
             )
-            rows = rows.groupBy(*self.keys).agg(*merged)
-        return rows.select(*schema.names)
+            return rows.groupBy(*self.keys).agg(*merged)
+
+        paths = (f"{folder}/{self.name}/{kind}" for kind in ("changes", "compacted"))
+        return _BatchLog(spark, *paths, schema, merge, self.partition_by, self.compact_every)
