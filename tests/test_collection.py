@@ -207,3 +207,20 @@ def test_metadata_file_and_log(spark, tmp_path, answered_id, n_papers):
     log = logged(spark, out)
     assert log["metric", "papers_saved"] == str(n_papers)
     assert float(log["metric", "last_success_unixtime"]) == at(1).timestamp()
+
+
+def test_a_page_cut_at_any_offset_gives_only_what_it_holds():
+    link, byline = "http://x.example/ab", '<div class="gs_a">'
+    page = (
+        f'<div class="gs_r"><div class="gs_ri"><h3 class="gs_rt">R&D<a href={link}>work</a></h3>'
+        f"<!-- note -->{byline}Xu</div></div></div>"
+    )
+    for end in range(len(page) + 1):
+        part = page[:end]
+        title = part.partition('"gs_rt">')[2][:3] + part.partition(f"{link}>")[2][:4]
+        hit = {
+            "title": title,
+            "authors": part.partition(byline)[2][:2] if byline in part else None,
+            "link": link if f"{link}>" in part else None,
+        }
+        assert extract_hits(part) == ([hit] if title else [])

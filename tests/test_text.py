@@ -131,6 +131,15 @@ def test_byline_parts(spark):
         ),
         "K Xu… - Notes, Letters - B …, 2001": (["K Xu"], True, "Notes, Letters - B", 2001, None),
         "K Xu - 2024 - a.example": (["K Xu"], False, None, 2024, "a.example"),
+        "RM Cole - Journal of Stat, 1971 - ARCHIVE": (
+            ["RM Cole"],
+            False,
+            "Journal of Stat",
+            1971,
+            "ARCHIVE",
+        ),
+        "K Xu - 2024 - Open Shelf": (["K Xu"], False, None, 2024, "Open Shelf"),
+        "K Xu - Expo 2024 - Notes": (["K Xu"], False, "Expo 2024 - Notes", None, None),
         "K Xu - Trans. Soc.": (["K Xu"], False, "Trans. Soc.", None, None),
         "K Xu -": (["K Xu"], False, None, None, None),
         None: (None,) * 5,

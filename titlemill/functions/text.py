@@ -12,7 +12,8 @@ _DASH_TAIL = r"(?U),?\s*-\s*[^,]+"
 _SPACED_DASH_TAIL = r"(?U),?\s+-\s*[^,]+"
 _PERIOD_RUN = r"\.{2,}"
 
-_HOST_TAIL = r" - ([^ .]++(?:\.[^ .]++)++)\z"
+# The last part of a byline is its host if it follows the year, or if it is a dotted name.
+_HOST_TAIL = r" - (?:(?<=(?:,| -) [0-9]{4} - )|(?=[^ .]++(?:\.[^ .]++)++\z))((?!-)(?:(?! -).)++)\z"
 _YEAR_TAIL = r"(?:\A|, )([0-9]{4})\z"
 _ELLIPSIS = r"\N{HORIZONTAL ELLIPSIS}|\.{2,}"
 

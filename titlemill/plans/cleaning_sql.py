@@ -65,7 +65,9 @@ GROUP BY doc_id
 BYLINE_FIELDS = rf"""
 WITH pieces AS (
     SELECT row_id, string_split({squeezed(present("authors"))}, ' -') AS parts,
-           len(parts) > 1 AND regexp_full_match(parts[-1], ' [^ .]+(\.[^ .]+)+') AS has_host,
+           len(parts) > 1 AND regexp_full_match(parts[-1], ' [^ .]+(\.[^ .]+)+')
+           OR len(parts) > 2 AND regexp_matches(parts[-2], '(^|,) [0-9]{{4}}$')
+              AND parts[-1] LIKE ' _%' AS has_host,
            trim(array_to_string(parts[2:len(parts) - has_host::INTEGER], ' -'), ' ') AS source
     FROM raw_titles)
 SELECT row_id,

@@ -45,8 +45,10 @@ class _Page(HTMLParser):
         self._pieces = [""]
         self._open: list[_Element] = []
         self._open_tags: Counter[str] = Counter()
-        # The closing comment flushes the last text, or ends a comment that was cut off.
-        self.feed(body + "<!-- -->")
+        self.feed(body)
+        # What is left over is text that might have gone on, or else markup that was cut off.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def handle_starttag(self, tag, attrs) -> None:
         self._pieces.append("")
