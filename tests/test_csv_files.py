@@ -20,6 +20,7 @@ from tests.helpers import (
 )
 from titlemill.functions.missing import MISSING_MARKERS
 from titlemill.plans import csv_files
+from titlemill.sources.formats import HEADERS
 from titlemill.plans.cleaning_sql import CLEANED_METADATA
 
 REQUIRED = ["Title", "Authors"]
@@ -110,16 +111,18 @@ def test_clean(spark, folder, tmp_path):
         optional = [name.replace("Abstract", "CleanedAbstract") for name in present]
         return [*REQUIRED, "CleanedTitle", "CleanedAuthors", *optional]
 
-    written = {(int(row["file_id"]), int(row["rec_no"])): row for row in csv_rows(out / "cleaned")}
-    assert int(logged(spark, out)["metric", "records_cleaned"]) == len(accepted) == len(written)
+    assert int(logged(spark, out)["metric", "records_cleaned"]) == len(accepted)
     files = {
         file["file_id"]: [written_header(header)]
         for file, header, _ in parsed_files(folder)
         if set(REQUIRED) <= set(header)
     }
-    for (file_id, _), row in sorted(written.items()):
-        assert list(row) == [*files[file_id][0], "output_name", "file_id", "rec_no"]
-        files[file_id].append(list(row.values())[:-3])
+    for n, (file, header, _, values) in enumerate(accepted):
+        fields = {HEADERS.get(name): value for name, value in (cleaned[n] | values).items()}
+        row = ["" if fields[name] is None else str(fields[name]) for name in written_header(header)]
+        files[file["file_id"]].append(row)
+    written = sorted(list(row.items()) for row in csv_rows(out / "cleaned"))
+    assert written == sorted(list(zip(head, row)) for head, *rows in files.values() for row in rows)
 
     csv_files.clean_csv_files(spark, folder, out, per_file=True)
     for file_id, rows in files.items():

@@ -45,7 +45,7 @@ def csv_header_check(
     Returns one row per file: its header, the columns that it lacks, and how many records are
     shorter or longer than the header. A file is ``accepted`` if it has Title and Authors.
     """
-    return csv_text.header_report(_split_input(spark, data_dir, csv_path))
+    return csv_text.header_report(read_csv_input(spark, data_dir, csv_path))
 
 
 def load_csv_files(
@@ -90,8 +90,7 @@ def _output_name() -> Column:
 def _write_by_layout(cleaned: DataFrame, folder: str) -> None:
     def write(layout: str) -> None:
         rows = cleaned.where(F.col("layout") == layout)
-        traced = rows.select(*layout.split("-"), _output_name(), *_KEYS)
-        write_csv(traced, f"{folder}/{layout}", quote_all=True)
+        write_csv(rows.select(*layout.split("-")), f"{folder}/{layout}", quote_all=True)
 
     spark = cleaned.sparkSession
     # Five optional columns allow at most 32 layouts, however many files there are.
@@ -131,12 +130,12 @@ def clean_csv_files(
     """Check, clean and rewrite CSV files, every field quoted.
 
     So that millions of small inputs do not become millions of small outputs, ``cleaned`` gets one
-    CSV folder per combination of optional columns, whose last three columns trace each record to
-    its file. With ``per_file`` it gets one file per input instead, with the records in order.
+    CSV folder per combination of optional columns. With ``per_file`` it gets one file per input
+    instead, with the records in order.
 
-    The table ``records`` holds the same rows with their types. Files without Title or Authors go
-    to ``rejects`` and do not stop the others. ``absent_columns`` lists the optional columns that
-    each file lacks.
+    The table ``records`` holds the same rows with their types, and traces each to its file. Files
+    without Title or Authors go to ``rejects`` and do not stop the others. ``absent_columns`` lists
+    the optional columns that each file lacks.
     """
     records, cleaner = concurrently(
         spark,

@@ -38,9 +38,17 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), plain).otherwise(field)
 
 
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
 def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(raw, _unquoted)
+    return F.transform(_raw_fields(record), _unquoted)
+
+
+def _with_records(files: DataFrame) -> DataFrame:
+    header = F.coalesce(_fields(F.get("records", 0)), F.array())
+    return files.withColumn("records", _records(F.col("csv_text"))).withColumn("header", header)
 
 
 def split_files(files: DataFrame, *carried: str) -> DataFrame:
@@ -48,11 +56,9 @@ def split_files(files: DataFrame, *carried: str) -> DataFrame:
 
     Data records count from 1. Every file also has a row 0 for its header, even an empty file.
     """
-    header = F.coalesce(_fields(F.get("records", 0)), F.array())
     about = ("file_id", "file_name", *carried)
     return (
-        files.select(*about, _records(F.col("csv_text")).alias("records"))
-        .withColumn("header", header)
+        _with_records(files)
         .select(*about, "header", F.posexplode_outer("records").alias("pos", "record"))
         .repartition("file_id", "pos")
         .select(
@@ -74,6 +80,11 @@ def has_column(column: str) -> Column:
     return F.array_contains("header", HEADERS[column])
 
 
+def field_under(header: str) -> Column:
+    """A record's field under the first header of this name; null if there is none."""
+    return F.get("fields", (F.array_position("header", header) - 1).cast("int"))
+
+
 def absent_headers(columns: Sequence[str]) -> Column:
     """The headers of those ``columns`` that the file lacks, in the given order."""
     return F.array_except(F.lit([HEADERS[column] for column in columns]), "header")
@@ -88,13 +99,16 @@ def _surplus_fields() -> Column:
     return F.array_size("fields") - F.array_size("header")
 
 
-def header_report(records: DataFrame) -> DataFrame:
+def header_report(files: DataFrame) -> DataFrame:
     """Per file: the columns found and absent, and how many records do not fit the header."""
-    counted = records.groupBy("file_id", "header").agg(
-        F.count_if(is_data()).alias("n_records"),
-        F.count_if(_surplus_fields() < 0).alias("n_short"),
-        F.count_if(_surplus_fields() > 0).alias("n_long"),
-    )
+    widths = F.transform("records", lambda record: F.size(_raw_fields(record)))
+    counts = {
+        "n_records": F.greatest(F.size("widths") - 1, F.lit(0)),
+        "n_short": F.size(F.filter("widths", lambda width: width < F.size("header"))),
+        "n_long": F.size(F.filter("widths", lambda width: width > F.size("header"))),
+    }
+    measured = _with_records(files).withColumn("widths", widths)
+    counted = measured.withColumns({name: n.cast("bigint") for name, n in counts.items()})
     return counted.select(
         "file_id",
         is_accepted().alias("accepted"),
@@ -110,10 +124,7 @@ def header_report(records: DataFrame) -> DataFrame:
 def typed_records(records: DataFrame) -> DataFrame:
     """The records of accepted files as typed columns; absent and missing values are null."""
     columns = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
-    by_header = {
-        column: F.get("fields", (F.array_position("header", HEADERS[column]) - 1).cast("int"))
-        for column in columns
-    }
+    by_header = {column: field_under(HEADERS[column]) for column in columns}
     typed = {
         column: (publication_year if column == "pub_year" else null_if_missing)(F.col(column))
         for column in columns
