@@ -8,7 +8,8 @@ from tests import geometry
 from tests.helpers import assert_same_rows, land, records, run_sql, stored
 from tests.test_collection import titled
 from tests.test_csv_files import OPTIONAL, accepted_records
-from titlemill.plans import cleaning, collection, discovery, landing
+from titlemill.plans import cleaning, collection, csv_files, discovery, landing
+from titlemill.plans.cleaning_sql import CLEANED_TITLES
 from titlemill.plans.features_sql import TITLE_WEIGHTS
 
 
@@ -30,6 +31,11 @@ def test_csv_files_become_the_two_corpora(spark, request, tables, tmp_path):
             assert {name: row.get(name) for name in papers[number]} == papers[number]
             assert row["saved_at"] is not None
 
+    csv_files.load_csv_files(spark, folder, tmp_path / "loaded")
+    set_aside = records(spark.read.parquet(f"{tmp_path}/loaded/rejects"))
+    assert set_aside or tables == "empty_dir"
+    assert_same_rows(stored(tmp_path, "csv_rejects"), set_aside)
+
 
 def test_a_first_run_needs_only_a_csv_file_and_a_dictionary(spark, tmp_path):
     # A few made-up lines in the layout of WordNet's files.
@@ -67,7 +73,11 @@ def test_learned_word_vectors_give_coherent_topics(spark, medium_dir, tmp_path):
     for name in ("raw_titles", "word_lists"):
         land(tmp_path, name, stored(medium_dir, name))
     vectors = landing.learn_token_vectors(spark, tmp_path, tmp_path).toPandas()
-    assert vectors.token.is_unique and np.stack(vectors.weights).shape == (1000, 32)
+    tokens = " ".join(row["cleaned_title"] for row in run_sql(medium_dir, CLEANED_TITLES))
+    words = {token for token in tokens.split(" ") if any(map(str.isalnum, token))}
+    assert sorted(vectors.token) == sorted(words)
+    weights = np.stack(vectors.weights)
+    assert weights.shape[1] == 32 and weights.any(axis=1).all()
 
     found = discovery.topic_model_titles(spark, tmp_path).toPandas()
     assert found.topic.max() >= 1 and (found.topic != -1).mean() >= 0.25

@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.tokens import split_on_spaces
-from titlemill.functions.vectors import DIMENSION
 from titlemill.operators.lexicon import LANGUAGE_CODES
-from titlemill.operators.lsa import LsaModel
 from titlemill.operators.ordering import with_rank
-from titlemill.operators.tfidf import MAX_FEATURES, TfidfModel
+from titlemill.operators.tfidf import MAX_FEATURES
+from titlemill.operators.word_vectors import latent_word_vectors
 from titlemill.plans.corpora import METADATA, TITLES, Cleaning
 from titlemill.plans.csv_files import read_csv_input
-from titlemill.runtime import concurrently, materialize, output_folder, small_frame
+from titlemill.runtime import concurrently, materialize, output_folder
 from titlemill.sources import csv_text, dictionaries, files, search_pages
-from titlemill.sources.tables import SCHEMAS, create_table
+from titlemill.sources.tables import create_table, table_path
 
 __all__ = ["land_csv_corpus", "land_result_pages", "land_word_lists", "learn_token_vectors"]
 
@@ -39,8 +38,11 @@ def land_csv_corpus(
 
     A file with any optional column holds papers, and the others hold search hits. Returns where
     each record went: its ``corpus`` and its ``source_id``, which numbers all records in order.
+
+    The table ``csv_rejects`` gives the reason for every file and record that was set aside.
     """
-    split = csv_text.split_files(read_csv_input(spark, data_dir, csv_path), "landed_at")
+    handed_in = read_csv_input(spark, data_dir, csv_path)
+    split = materialize(csv_text.split_files(handed_in, "landed_at"))
     optional = csv_text.OPTIONAL_COLUMNS
     holds_papers = F.size(csv_text.absent_headers(optional)) < len(optional)
     corpus = F.when(holds_papers, METADATA.name).otherwise(TITLES.name)
@@ -60,6 +62,7 @@ def land_csv_corpus(
         spark,
         lambda: create_table(saved.where(F.col("corpus") == TITLES.name), folder, TITLES.table),
         lambda: create_table(saved.where(F.col("corpus") == METADATA.name), folder, METADATA.table),
+        lambda: csv_text.rejects(split).write.parquet(table_path(folder, "csv_rejects")),
     )
     return numbered.select("corpus", "source_id", "file_id", "rec_no", "title")
 
@@ -95,16 +98,11 @@ def learn_token_vectors(
 ) -> DataFrame:
     """Learn ``token_vectors`` from the search hits, for when no pretrained vectors are at hand.
 
-    A word's vector holds its loadings on the leading latent components of the cleaned titles,
-    times its inverse document frequency. A text's mean vector then points along its projection.
+    Every token with a letter or digit gets a vector. The latent components of the cleaned titles
+    come from the ``max_features`` most frequent words, and all words are then projected on them.
     """
     cleaned = cleaning.open(spark, data_dir, TITLES.table).titles(TITLES)
-    documents = materialize(cleaned.select(split_on_spaces(F.col("cleaned_title")).alias("terms")))
-    tfidf = TfidfModel.fit(documents, max_features)
-    lsa = LsaModel.fit(tfidf.with_features(documents), tfidf.n_documents, tfidf.width, DIMENSION)
-    rows = (
-        (entry.term, (entry.idf * loadings).tolist())
-        for entry, loadings in zip(tfidf.entries, lsa.components.T)
-    )
-    vectors = small_frame(spark, rows, SCHEMAS["token_vectors"]).coalesce(1)
+    tokens = split_on_spaces(F.col("cleaned_title"))
+    words = F.filter(tokens, lambda token: token.rlike(r"[\p{L}\p{N}]"))
+    vectors = latent_word_vectors(materialize(cleaned.select(words.alias("terms"))), max_features)
     return create_table(vectors, output_folder(spark, output_dir, "tables"), "token_vectors")
