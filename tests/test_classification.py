@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.geometry import usable_vectors, vector_frame
 from tests.helpers import csv_rows, land, logged, stored
-from titlemill.operators.forest import MAX_LEAVES, Forest, TrainingSet, grow_forests
+from titlemill.operators.forest import Forest, TrainingSet, grow_forests
 from titlemill.operators.splits import with_test_flag
 from titlemill.operators.tfidf import TfidfModel
 from titlemill.plans import classification, experiments
@@ -134,7 +135,9 @@ def test_forest_on_text(spark, medium_dir, tmp_path):
 
     vocabulary = TfidfModel.load(spark, str(tmp_path / "vocabulary"))
     features = vocabulary.with_features(METADATA.terms(spark, medium_dir))
-    again = Forest.load(spark, str(tmp_path / "model")).predict(features)
+    forest = Forest.load(spark, str(tmp_path / "model"))
+    assert {grove.getMaxBins() for grove in forest.groves} == {32}
+    again = forest.predict(features)
     assert dict(again.select("record_id", "prediction").collect()) == dict(
         zip(found.record_id, found.prediction)
     )
@@ -159,12 +162,51 @@ def test_groves_vote_as_one_forest_whatever_the_row_order(spark):
     assert again.predict(rows).orderBy("id").collect() == found
 
 
-def test_a_tree_without_a_depth_limit_does_not_grow_with_the_data(spark):
-    features = array_to_vector(F.array(*map(F.rand, range(4)))).alias("features")
-    label = F.pmod(F.hash("id"), 3).alias("label")
-    noise = spark.range(10 * MAX_LEAVES).select("id", label, features)
-    [grove] = grow_forests(TrainingSet.of(noise, "id"), [1], max_depth=None)[1].groves
-    assert grove.trees[0].depth > 15 and grove.totalNumNodes < 2 * MAX_LEAVES
+def noise(spark, n_rows):
+    cells = (F.hash("id", F.lit(cell)) / 2**31 for cell in range(4))
+    features = array_to_vector(F.array(*cells)).alias("features")
+    return spark.range(n_rows).select("id", F.pmod(F.hash("id"), 3).alias("label"), features)
+
+
+def test_unlimited_trees_have_single_row_leaves_and_only_a_sample_bounds_them(spark):
+    [grove] = grow_forests(TrainingSet.of(noise(spark, 9000), "id"), [1], max_depth=None)[1].groves
+    assert grove.getMinInstancesPerNode() == 1 and grove.trees[0].depth > 15
+    bounded = TrainingSet.of(noise(spark, 9000), "id", max_rows=1000)
+    assert bounded.n_rows == pytest.approx(1000, rel=0.1)
+    assert TrainingSet.of(noise(spark, 1000), "id", max_rows=1000).n_rows == 1000
+
+
+def test_the_layout_of_a_training_set_does_not_depend_on_the_cores(spark, monkeypatch):
+    def layout(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = TrainingSet.of(noise(spark, 120_000), "id").rows
+        return sorted(rows.groupBy(F.spark_partition_id()).count().collect())
+
+    assert layout(1) == layout(64) and len(layout(1)) == 3
+
+
+def test_vector_sets_of_any_width(spark, tmp_path):
+    def write(name, rows):
+        frame = spark.createDataFrame(rows, "id int, embedding array<float>, label int")
+        frame.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    cells = np.random.default_rng(0).normal(size=(111, 4)).tolist()
+    narrow = [(n, row, None if n > 100 else -1 + 5 * (row[2] > 0)) for n, row in enumerate(cells)]
+    faults = [None, [], [1.0] * 5, [1.0, None, 1.0, 1.0]]
+    write("narrow", narrow + [(200 + n, row, 4) for n, row in enumerate(faults)])
+    write("tied", [(1, [1.0] * 768, 3), (2, [1.0], 3), (3, [], 3), (4, [], 3)])
+    out, names = tmp_path / "out", ["narrow", "tied"]
+    result = classification.classify_vector_sets(spark, tmp_path, out, vector_sets=names)
+    assert result.where("vector_set = 'tied'").collect() == [("tied", 1, 768, 3, "test", None)]
+
+    found = result.where("vector_set = 'narrow'").toPandas()
+    assert dict(found.data_split.value_counts()) == {"train": 80, "test": 21, "new": 10}
+    is_right = found.prediction == [-1 + 5 * (cells[n][2] > 0) for n in found.source_id]
+    assert set(found.n_features) == {4} and is_right[found.data_split != "train"].mean() > 0.9
+    reasons = dict(spark.read.parquet(f"{out}/narrow/set_aside").collect())
+    assert reasons == {200: "missing", 201: "wrong_length", 202: "wrong_length", 203: "not_finite"}
+    assert logged(spark, out, "rf_narrow")["metric", "n_features"] == "4"
+    assert spark.read.parquet(f"{out}/narrow/model/forest").first().n_features == 4
 
 
 def test_nothing_to_train_on(spark, empty_dir):

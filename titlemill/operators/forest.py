@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.literals import array_literal
 from titlemill.functions.text import log_key
 from titlemill.operators.evaluation import MAX_CLASSES
-from titlemill.operators.points import SEED
+from titlemill.operators.points import SEED, random_draw
 from titlemill.runtime import collect_bounded, concurrently, materialize, small_frame
 from titlemill.sources.formats import write_table
 
@@ -33,12 +33,11 @@ BINS = 32
 GROVE_TREES = 10
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
-# A forest is held whole by every task, so it must not grow with the data. Where its depth allows a
-# tree more leaves than this, each leaf must hold its share of the training rows.
-MAX_LEAVES = 8192
 
-# Every task fills a histogram for every open node, which only pays off over many rows.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 2_000_000
+# Every task fills a histogram for every open node, which only pays off over many rows. Bootstraps
+# are drawn per task, so the layout must follow from the rows alone and not from the cluster.
+_TASK_ROWS = 50_000
+_SAMPLE_SEED = SEED + 1
 
 
 @dataclass(frozen=True)
@@ -51,14 +50,18 @@ class TrainingSet:
     n_tasks: int
 
     @classmethod
-    def of(cls, labelled: DataFrame, key: str) -> TrainingSet:
-        """Lay out rows of ``features`` and ``label`` by their key, so that fits are repeatable."""
+    def of(cls, labelled: DataFrame, key: str, max_rows: int | None = None) -> TrainingSet:
+        """Lay out rows of ``features`` and ``label`` by their key, so that fits are repeatable.
+
+        Of more than ``max_rows`` rows, a repeatable random sample of about that many is taken.
+        """
+        if max_rows is not None:
+            labelled = labelled.where(random_draw(_SAMPLE_SEED, key) * labelled.count() <= max_rows)
         counts = collect_bounded(labelled.groupBy("label").count(), MAX_CLASSES, "classes")
         classes, n_rows = sorted(counts["label"].to_pylist()), sum(counts["count"].to_pylist())
         if not classes:
             raise ValueError("There are no labelled rows to train on.")
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), n_rows // _MAX_TASK_ROWS)
+        n_tasks = math.ceil(n_rows / _TASK_ROWS)
         index = F.array_position(array_literal(classes, "int"), F.col("label")) - 1
         # Declaring the number of classes saves Spark a scan to find it.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
@@ -66,11 +69,6 @@ class TrainingSet:
         rows = in_order.select("features", index.cast("double").alias("label", metadata=nominal))
         return cls(materialize(rows), classes, n_rows, n_tasks)
 
-    def min_leaf_rows(self, max_depth: int | None) -> int:
-        """The fewest rows per leaf that keep a tree of this depth to about ``MAX_LEAVES``."""
-        is_shallow = max_depth is not None and 2**max_depth <= MAX_LEAVES
-        return 1 if is_shallow else math.ceil(self.n_rows / MAX_LEAVES)
-
 
 def _add_votes(some: Column, more: Column) -> Column:
     return F.zip_with(some, more, lambda one, other: one + other)
@@ -86,7 +84,7 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """Read a forest written by ``save``."""
-        n_groves, classes = spark.read.parquet(f"{path}/forest").first()
+        n_groves, classes, *_ = spark.read.parquet(f"{path}/forest").first()
         load = RandomForestClassificationModel.load
         loads = (partial(load, f"{path}/groves/{number}") for number in range(n_groves))
         return cls(concurrently(spark, *loads), classes)
@@ -98,8 +96,9 @@ class Forest:
             for number, grove in enumerate(self.groves)
         )
         concurrently(spark, *saves)
-        about = [(len(self.groves), self.classes)]
-        write_table(small_frame(spark, about, "n_groves int, classes array<int>"), f"{path}/forest")
+        about = [(len(self.groves), self.classes, self.groves[0].numFeatures)]
+        schema = "n_groves int, classes array<int>, n_features int"
+        write_table(small_frame(spark, about, schema), f"{path}/forest")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: the training label with the highest mean probability in the trees."""
@@ -126,7 +125,6 @@ def grow_forests(
     tree_counts: Collection[int] = (TREES,),
     max_depth: int | None = DEPTH,
     *,
-    bins: int = BINS,
     seed: int = SEED,
 ) -> dict[int, Forest]:
     """A forest for each number of trees. Every tree learns from a bootstrap of all rows."""
@@ -138,8 +136,7 @@ def grow_forests(
         RandomForestClassifier(
             numTrees=end - start,
             maxDepth=DEEPEST if max_depth is None else max_depth,
-            maxBins=bins,
-            minInstancesPerNode=train.min_leaf_rows(max_depth),
+            maxBins=BINS,
             featureSubsetStrategy="sqrt",
             seed=seeds.getrandbits(31),
             # Each row remembers its nodes, which lineage restores if an executor is lost.

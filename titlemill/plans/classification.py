@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.functions.vectors import DIMENSION, is_complete
+from titlemill.functions.vectors import DIMENSION, is_complete, verdict
 from titlemill.operators import evaluation
-from titlemill.operators.forest import BINS, DEPTH, TREES, Forest, TrainingSet, grow_forests
+from titlemill.operators.forest import DEPTH, TREES, Forest, TrainingSet, grow_forests
 from titlemill.operators.points import SEED
 from titlemill.operators.splits import TEST_SHARE, with_test_flag
 from titlemill.plans.corpora import METADATA
 from titlemill.plans.features import fit_paper_tfidf
 from titlemill.runtime import concurrently, materialize, output_folder, small_frame, spread
 from titlemill.sources.formats import write_csv, write_table
-from titlemill.sources.tables import read_table, read_tables
+from titlemill.sources.tables import read_as_stored, read_table, read_tables, require_tables
 from titlemill.tracking import Experiment, Run
 
 __all__ = [
@@ -35,9 +35,9 @@ __all__ = [
 
 GRID_TREES = (10, 50, 100)
 GRID_DEPTHS = (None, 5, 10)
-EMBEDDING_FEATURES = tuple(f"embedding (dim {dim})" for dim in range(DIMENSION))
-# A term is absent from most papers, so finer thresholds on its weight would only cost time.
-TERM_WEIGHT_BINS = 4
+# A tree without a depth limit grows with its training rows, and every task holds the whole forest.
+GRID_TRAINING_ROWS = 200_000
+VECTOR_SETS = ("paper_vectors", "embeddings")
 
 _GRID_SCHEMA = """
     run_name string, n_estimators int, max_depth int, n_train bigint, n_test bigint,
@@ -56,12 +56,14 @@ class _Dataset:
     n_classes: int
 
     @classmethod
-    def split(cls, labelled: DataFrame, feature_names: Sequence[str]) -> _Dataset:
+    def split(
+        cls, labelled: DataFrame, feature_names: Sequence[str], max_rows: int | None = None
+    ) -> _Dataset:
         stored = materialize(labelled.select(METADATA.key, "label", "features"))
         rows = with_test_flag(stored, METADATA.key)
         train, (size, n_classes) = concurrently(
             rows.sparkSession,
-            lambda: TrainingSet.of(rows.where(~F.col("is_test")), METADATA.key),
+            lambda: TrainingSet.of(rows.where(~F.col("is_test")), METADATA.key, max_rows),
             rows.agg(F.count("*"), F.count_distinct("label")).first,
         )
         return cls(rows, train, feature_names, size, n_classes)
@@ -69,13 +71,12 @@ class _Dataset:
     def log(self, run: Run, n_trees: int, max_depth: int | None) -> None:
         run.params(model_type="RandomForestClassifier", random_state=SEED)
         run.params(n_estimators=n_trees, max_depth=str(max_depth))
-        run.params(min_samples_leaf=self.train.min_leaf_rows(max_depth))
         run.metrics(dataset_size=self.size, n_features=len(self.feature_names))
-        run.metrics(n_classes=self.n_classes)
+        run.metrics(n_classes=self.n_classes, n_fitted_rows=self.train.n_rows)
 
-    def grow(self, run: Run, n_trees: int, max_depth: int | None, bins: int = BINS) -> Forest:
+    def grow(self, run: Run, n_trees: int, max_depth: int | None) -> Forest:
         self.log(run, n_trees, max_depth)
-        return grow_forests(self.train, [n_trees], max_depth, bins=bins)[n_trees]
+        return grow_forests(self.train, [n_trees], max_depth)[n_trees]
 
 
 def _run_name(n_trees: int, max_depth: int | None) -> str:
@@ -86,10 +87,14 @@ def _labelled_vectors(papers: DataFrame) -> DataFrame:
     return papers.where(is_complete(F.col("embedding")) & F.col("label").isNotNull())
 
 
-def _embedding_dataset(spark: SparkSession, data_dir: str) -> _Dataset:
+def _cell_names(width: int) -> list[str]:
+    return [f"embedding (dim {dim})" for dim in range(width)]
+
+
+def _embedding_dataset(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> _Dataset:
     papers = _labelled_vectors(spread(read_table(spark, data_dir, "paper_vectors"), METADATA.key))
     features = papers.withColumn("features", array_to_vector("embedding"))
-    return _Dataset.split(features, EMBEDDING_FEATURES)
+    return _Dataset.split(features, _cell_names(DIMENSION), max_rows)
 
 
 def _score_held_out(run: Run, forest: Forest, dataset: _Dataset) -> Row:
@@ -122,6 +127,11 @@ def _score_and_save(run: Run, forest: Forest, dataset: _Dataset) -> Row:
     return scores
 
 
+def _data_split() -> Column:
+    is_test = F.col("is_test")
+    return F.when(is_test, "test").when(~is_test, "train").otherwise("new").alias("data_split")
+
+
 def _experiment(spark: SparkSession, output_dir: str | None) -> Experiment:
     return Experiment.start(spark, output_folder(spark, output_dir, "forest"), "forest")
 
@@ -133,14 +143,16 @@ def forest_train_predict(
     *,
     n_trees: int = TREES,
     max_depth: int | None = DEPTH,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Train a forest on labelled embeddings, score it on a held-out fifth and predict all rows.
 
     Returns every usable paper with its ``label``, its ``prediction`` and whether it ``is_test``.
+    With ``max_training_rows``, the trees learn from a random sample of about that many at most.
 
     Writes ``model``, ``confusion_matrix`` and ``feature_importance``, and logs the scores.
     """
-    dataset = _embedding_dataset(spark, data_dir)
+    dataset = _embedding_dataset(spark, data_dir, max_training_rows)
     with _experiment(spark, output_dir).run(_run_name(n_trees, max_depth)) as run:
         forest = dataset.grow(run, n_trees, max_depth)
         _score_and_save(run, forest, dataset)
@@ -154,6 +166,7 @@ def forest_grid_search(
     *,
     tree_counts: Sequence[int] = GRID_TREES,
     depths: Sequence[int | None] = GRID_DEPTHS,
+    max_training_rows: int | None = GRID_TRAINING_ROWS,
 ) -> DataFrame:
     """Train a forest for each tree count and depth on one split, and rank them by accuracy.
 
@@ -161,9 +174,11 @@ def forest_grid_search(
     luck. Each is a run of its own, with its model, importances and confusion matrix.
 
     Returns one row per forest with its held-out scores and its ``place``. A depth of ``None`` sets
-    no limit.
+    no limit. Such trees grow with their rows, so of more than ``max_training_rows`` all forests
+    learn from one random sample of about that many. They are scored on all held-out rows.
     """
-    dataset, experiment = _embedding_dataset(spark, data_dir), _experiment(spark, output_dir)
+    dataset = _embedding_dataset(spark, data_dir, max_training_rows)
+    experiment = _experiment(spark, output_dir)
 
     def judge(forest: Forest, n_trees: int, max_depth: int | None) -> Row:
         name = _run_name(n_trees, max_depth)
@@ -214,18 +229,68 @@ def classify_papers_by_text(
     features = tfidf.with_features(documents).select(METADATA.key, "features")
     dataset = _Dataset.split(features.join(labels, METADATA.key), tfidf.terms)
     with _experiment(spark, output_dir).run("rf_text") as run:
-        forest = dataset.grow(run, TREES, DEPTH, TERM_WEIGHT_BINS)
+        forest = dataset.grow(run, TREES, DEPTH)
         _score_and_save(run, forest, dataset)
         tfidf.save(spark, run.artifact("vocabulary"))
-    is_test = F.col("is_test")
-    data_split = F.when(is_test, "test").when(~is_test, "train").otherwise("new")
     return (
         forest.predict(features)
         .join(dataset.rows.drop("features"), METADATA.key, "left")
-        .select(METADATA.key, "label", data_split.alias("data_split"), "prediction")
+        .select(METADATA.key, "label", _data_split(), "prediction")
     )
 
 
+def _classify_vector_set(table: DataFrame, run: Run) -> DataFrame:
+    key, embedding = METADATA.key, F.col("embedding")
+    rows = table.select(F.col(table.columns[0]).cast("bigint").alias(key), "label", embedding)
+    widths = rows.groupBy(F.array_size(embedding).alias("width")).count().where("width > 0")
+    width = widths.agg(F.max_by("width", F.struct("count", "width"))).first()[0] or 1
+    reasons = rows.select(F.col(key).alias("source_id"), verdict(embedding, width).alias("reason"))
+    write_table(reasons.where(~F.col("reason").isin("ok", "zero")), run.artifact("set_aside"))
+
+    usable = spread(rows, key).where(is_complete(embedding, width))
+    usable = usable.withColumn("features", array_to_vector(embedding)).drop("embedding")
+    labelled, new = usable.where("label IS NOT NULL"), usable.where("label IS NULL")
+    if labelled.limit(2).count() < 2:
+        # A lone labelled row is held out, which leaves none to train on.
+        is_test = F.when(F.col("label").isNotNull(), True)
+        predicted = usable.withColumns({"is_test": is_test, "prediction": F.lit(None).cast("int")})
+    else:
+        dataset = _Dataset.split(labelled, _cell_names(width))
+        _score_and_save(run, dataset.grow(run, TREES, DEPTH), dataset)
+        forest = Forest.load(table.sparkSession, run.artifact("model"))
+        predicted = forest.predict(dataset.rows.unionByName(new, allowMissingColumns=True))
+    n_features = F.lit(width).alias("n_features")
+    return predicted.select(key, n_features, "label", _data_split(), "prediction")
+
+
+def classify_vector_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    vector_sets: Sequence[str] = VECTOR_SETS,
+) -> DataFrame:
+    """Train and score a forest on each table of labelled vectors, of any width, and apply it.
+
+    A table has its id first, and an ``embedding`` and a ``label``. Its width is the commonest one,
+    the greatest on ties. Returns every vector of that many finite cells with its ``prediction``
+    from the saved model, and its ``data_split``: ``train``, ``test`` or, without a label, ``new``.
+
+    Writes to a folder per table what ``forest_train_predict`` writes, and the other rows with their
+    reason as ``set_aside``.
+    """
+    require_tables(spark, data_dir, *vector_sets)
+    experiment = _experiment(spark, output_dir)
+
+    def classify(name: str) -> DataFrame:
+        with experiment.run(f"rf_{name}", f"{experiment.folder}/{name}") as run:
+            predicted = _classify_vector_set(read_as_stored(spark, data_dir, name), run)
+        return predicted.select(F.lit(name).alias("vector_set"), "*")
+
+    results = concurrently(spark, *(partial(classify, name) for name in vector_sets))
+    return reduce(DataFrame.union, results).withColumnRenamed(METADATA.key, "source_id")
+
+
 def split_train_test(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
