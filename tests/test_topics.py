@@ -12,6 +12,7 @@ from tests import geometry, tiny_transformer
 from tests.helpers import (
     assert_same_rows,
     csv_rows,
+    fully_quoted,
     land,
     logged,
     physical_plan,
@@ -21,10 +22,12 @@ from tests.helpers import (
 )
 from titlemill.operators.encoders import word_vector_encoder
 from titlemill.operators.tfidf import TfidfModel
-from titlemill.operators.topic_model import TopicSettings, discover_topics
+from titlemill.operators.topic_model import TopicModel, TopicSettings, discover_topics
 from titlemill.operators.transformer import TransformerEncoder
 from titlemill.plans import discovery, topics
+from titlemill.plans.cleaned_csv import analyze_cleaned_csv
 from titlemill.plans.features_sql import CONTENT_WEIGHTS, TITLE_WEIGHTS
+from titlemill.plans.topic_report import learned_topic_report
 from titlemill.runtime import small_frame
 from titlemill.streaming.ingest_sql import CLEANED_CONTENT
 
@@ -153,6 +156,86 @@ def test_small_groups_dissolve_and_look_alikes_merge(spark):
     assert assigned == [{0}, {0}, {1}, {-1}, {-1}, {-1}]
 
 
+def word_encoder(spark, vectors):
+    words = ((f"w{n}", cells) for n, cells in enumerate(vectors.tolist()))
+    table = small_frame(spark, words, "token string, weights array<float>")
+    return word_vector_encoder(table, dimension=vectors.shape[1], unknown_token=None)
+
+
+@pytest.mark.parametrize(("n_groups", "size", "width"), [(60, 20, 32), (2100, 10, 96)])
+def test_every_separate_group_becomes_a_topic(spark, n_groups, size, width):
+    rng = np.random.default_rng(0)
+    groups = np.repeat(np.arange(n_groups), size)
+    vectors = rng.normal(rng.normal(size=(n_groups, width))[groups], 0.02)
+    rows = spark.range(len(groups)).selectExpr("id", "concat('w', id) AS content")
+    found = discover_topics(rows, ["id"], word_encoder(spark, vectors))
+    assert list(found.rows.orderBy("id").toPandas().topic) == list(groups)
+
+
+def test_a_model_refuses_other_vectors_of_the_same_name(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id", "concat('w', id % 2) AS content")
+    discover_topics(rows, ["id"], word_encoder(spark, np.eye(2))).model.save(spark, str(tmp_path))
+    model = TopicModel.load(spark, str(tmp_path))
+    assert model.apply(rows, ["id"], word_encoder(spark, np.eye(2))).where("topic < 0").isEmpty()
+    with pytest.raises(ValueError, match="other weights of token_vectors"):
+        model.apply(rows, ["id"], word_encoder(spark, np.eye(2)[::-1]))
+
+
+def test_report_on_learned_topics(spark, medium_dir, tmp_path):
+    result = learned_topic_report(spark, medium_dir, tmp_path)
+    found = result.toPandas()
+    weights = term_weights(found.content, found.topic, english_stop_words(medium_dir))
+
+    def cosine(one, other):
+        dot = sum(weight * weights[other].get(term, 0) for term, weight in weights[one].items())
+        return dot / math.hypot(*weights[one].values()) / math.hypot(*weights[other].values())
+
+    for topic, rows in found.groupby("topic"):
+        row, own = rows.iloc[0], weights[topic]
+        assert set(rows.n_papers) == {len(rows)}
+        assert list(row.terms) == sorted(own, key=lambda term: (-own[term], term))[:10]
+        np.testing.assert_allclose(row.weights, [own[term] for term in row.terms])
+        if topic == -1:
+            assert not rows[["nearest_topic", "nearest_cosine", "year_percentage"]].count().any()
+            continue
+        nearest = max(set(weights) - {topic, -1}, key=lambda other: cosine(topic, other))
+        assert row.nearest_topic == nearest
+        assert row.nearest_cosine == pytest.approx(cosine(topic, nearest))
+        shares = 100 * (found.topic == topic).groupby(found.pub_year).mean()
+        np.testing.assert_allclose(rows.year_percentage, rows.pub_year.map(shares))
+
+    assert spark.read.parquet(f"{tmp_path}/model/terms").count() == 10 * len(weights)
+    assert spark.read.parquet(f"{tmp_path}/topic_report").where("coherence IS NULL").isEmpty()
+    again = learned_topic_report(spark, medium_dir, model_dir=f"{tmp_path}/model")
+    assert_same_rows(records(again), records(result))
+
+
+def test_analysis_starts_from_cleaned_csv_files(spark, odd_dir, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    with pytest.raises(FileNotFoundError, match="no cleaned CSV"):
+        analyze_cleaned_csv(spark, odd_dir, csv_path=inbox)
+    (inbox / "more").mkdir(parents=True)
+    title = ' A "cat"\\\nbox '
+    (inbox / "a.csv").write_text(fully_quoted([("Title", "CleanedTitle"), *[(title, "Cats")] * 2]))
+    (inbox / "more/b.csv").write_text("no.,CleanedAbstract,CleanedTitle\n7,,box cat\n8,leaf,N/A\n")
+    found = analyze_cleaned_csv(spark, odd_dir, out, csv_path=inbox).toPandas()
+    described = zip(found.title, found.content, found.terms.map(list), found.weights.map(list))
+    assert sorted(described) == [
+        ("", " leaf", [], []),
+        ("", "box cat ", ["box", "cat"], pytest.approx([0.5**0.5] * 2)),
+        *[(title, "Cats", ["cats"], [1.0])] * 2,
+    ]
+    assert set(found.topic) == {-1} and set(found.cleaned_authors) == {""}
+    assert spark.read.parquet(f"{out}/profile").first() == (4, 2, 0, 1.0)
+    written = csv_rows(out / "with_topics")
+    assert " ".join(written[0]) == "Title no. CleanedAbstract CleanedTitle Content Topic TopicName"
+    assert sorted(row["no."] for row in written) == ["", "", "7", "8"]
+
+    (inbox / "raw.csv").write_text("Title,Authors\n")
+    with pytest.raises(ValueError, match="raw.csv has no column CleanedTitle"):
+        analyze_cleaned_csv(spark, odd_dir, csv_path=inbox)
+
+
 def test_corpus_without_topics_is_named_by_single_words(spark):
     endings = ["", " review paper", " review literature", " education paper review"]
     found = planted(spark, ["research" + ending for ending in endings], with_bigrams=False)
@@ -223,4 +306,5 @@ def test_topic_mixtures(spark, medium_dir, tmp_path):
 
     assert spark.read.parquet(str(tmp_path / "topic_terms")).count() == 100
     vocabulary = TfidfModel.load(spark, str(tmp_path / "vocabulary"))
-    assert LocalLDAModel.load(str(tmp_path / "model")).vocabSize() == len(vocabulary)
+    model = LocalLDAModel.load(str(tmp_path / "model"))
+    assert model.vocabSize() == len(vocabulary) and model.getSubsamplingRate() == 1

@@ -13,6 +13,7 @@ from titlemill.functions import vectors
 from titlemill.functions.literals import array_literal
 from titlemill.functions.matrices import slabs, to_matrix, to_vectors, unit_rows
 from titlemill.operators.joins import lookup
+from titlemill.operators.points import sum_over_batches
 from titlemill.runtime import collect_bounded, materialize, small_frame
 from titlemill.sources.formats import write_table
 
@@ -136,6 +137,20 @@ class CentroidModel:
         odds = np.exp(np.maximum.reduceat(units @ self.centres[real].T, starts, axis=1))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def mean_top_probability(self, stored: DataFrame, vector: str) -> float | None:
+        """The mean of each row's greatest membership, in one scan; none without topics or rows."""
+        if (self.topics == OUTLIER).all():
+            return None
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            units = unit_rows(to_matrix(batch[vector]))
+            portions = slabs(len(units), len(self.centres))
+            total = sum(self.memberships(units[rows]).max(axis=1).sum() for rows in portions)
+            return np.array([total, len(units)])
+
+        total, count = sum_over_batches(stored.select(vector), measure, (2,))
+        return float(total / count) if count else None
+
     def probabilities(self, rows: DataFrame, vector: str) -> DataFrame:
         """One row per row and ``topic``, with the ``probability`` and whether it ``is_top``."""
         topics = np.unique(self.topics[self.topics != OUTLIER]).tolist()

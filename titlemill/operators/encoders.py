@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
@@ -23,6 +26,8 @@ UNKNOWN_TOKEN = "[UNK]"
 PADDING_TOKEN = "[PAD]"
 MAX_BROADCAST_CELLS = 32_000_000
 
+_ENCODED = "n_tokens int, n_unknown int, embedding array<double>"
+
 
 class Encoded(NamedTuple):
     """For each text of a batch: its number of tokens, how many were unknown, and its vector."""
@@ -31,11 +36,23 @@ class Encoded(NamedTuple):
     n_unknown: np.ndarray
     embedding: np.ndarray
 
+    def to_arrow(self) -> pa.Array:
+        """One struct per text."""
+        counts = [pa.array(values, pa.int32()) for values in (self.n_tokens, self.n_unknown)]
+        vectors = to_vectors(self.embedding.astype(np.float64, copy=False))
+        return pa.StructArray.from_arrays([*counts, vectors], self._fields)
+
+
+def _with_encoded(rows: DataFrame, encoded: Column) -> DataFrame:
+    return rows.withColumn("_encoded", encoded).select(*rows.columns, "_encoded.*")
+
 
 class Encoder:
     """An encoder that works on mini-batches inside tasks. A subclass provides ``load``."""
 
     name = "custom"
+    # Tells encoders of one name apart by their weights, so a saved model can refuse the wrong one.
+    digest: str | None = None
 
     def load(self) -> Callable[[list[str]], Encoded]:
         """Set the model up, once per task, and return the function that encodes one batch."""
@@ -47,20 +64,16 @@ class Encoder:
         """Add ``n_tokens``, ``n_unknown`` and ``embedding``. ``keys`` identify a row."""
         load = self.load
 
-        @F.arrow_udf("n_tokens int, n_unknown int, embedding array<double>")
+        @F.arrow_udf(_ENCODED)
         def encode_texts(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode_batch = load()
             for chunk in chunks:
                 texts = chunk.to_pylist()
                 starts = range(0, len(texts), batch_size)
                 batches = [encode_batch(texts[start : start + batch_size]) for start in starts]
-                n_tokens, n_unknown, vectors = map(np.concatenate, zip(*batches))
-                counts = [pa.array(values, pa.int32()) for values in (n_tokens, n_unknown)]
-                fields = [*counts, to_vectors(vectors.astype(np.float64, copy=False))]
-                yield pa.StructArray.from_arrays(fields, Encoded._fields)
+                yield Encoded(*map(np.concatenate, zip(*batches))).to_arrow()
 
-        encoded = rows.withColumn("_encoded", encode_texts(or_empty(F.col(column))))
-        return encoded.select(*rows.columns, "_encoded.*")
+        return _with_encoded(rows, encode_texts(or_empty(F.col(column))))
 
 
 def vector_of(
@@ -72,41 +85,50 @@ def vector_of(
     return listed.weights if listed else [0.0] * dimension
 
 
-class _BroadcastWordVectors(Encoder):
+def _mean_vectors(texts: pa.Array, tokens: pa.Array, vectors: np.ndarray) -> Encoded:
+    """Encode texts by the vectors of ``tokens``; the one further row is for unknown tokens."""
+    listed = pc.split_pattern(texts, " ")
+    words = listed.flatten()
+    is_word = pc.not_equal(words, "")
+    owners = pc.list_parent_indices(listed).filter(is_word).to_numpy()
+    ids = pc.index_in(words.filter(is_word), tokens).fill_null(len(tokens)).to_numpy()
+    n_tokens = np.bincount(owners, minlength=len(texts))
+    n_unknown = np.bincount(owners[ids == len(tokens)], minlength=len(texts))
+    # One cell at a time, so that no matrix of all tokens by all cells is ever held.
+    sums = np.column_stack([np.bincount(owners, cell[ids], len(texts)) for cell in vectors.T])
+    return Encoded(n_tokens, n_unknown, sums / np.maximum(n_tokens, 1)[:, None])
+
+
+@dataclass(frozen=True)
+class _WordVectors(Encoder):
     name = "token_vectors"
 
-    def __init__(self, broadcast, unknown_token: str | None) -> None:
-        self._broadcast = broadcast
-        self._unknown_token = unknown_token
+    vectors: DataFrame
 
-    def load(self) -> Callable[[list[str]], Encoded]:
-        index, known = self._broadcast.value
-        stand_in = np.zeros(known.shape[1])
-        if self._unknown_token in index:
-            stand_in = known[index[self._unknown_token]]
-        vectors, unknown = np.vstack([known, stand_in]), len(known)
-
-        def encode_batch(texts: list[str]) -> Encoded:
-            token_lists = [text.split(" ") if text else [] for text in texts]
-            found = [index.get(token, unknown) for tokens in token_lists for token in tokens]
-            lengths = np.fromiter(map(len, token_lists), np.int64, len(texts))
-            n_unknown, means = np.zeros_like(lengths), np.zeros((len(texts), vectors.shape[1]))
-            if found:
-                ids, filled = np.array(found), lengths > 0
-                starts = (lengths.cumsum() - lengths)[filled]
-                n_unknown[filled] = np.add.reduceat(ids == unknown, starts)
-                sums = np.add.reduceat(vectors[ids], starts, dtype=np.float64)
-                means[filled] = sums / lengths[filled, None]
-            return Encoded(lengths, n_unknown, means)
-
-        return encode_batch
+    @cached_property
+    def digest(self) -> str:
+        hashes = F.xxhash64("token", "weights").cast("decimal(38, 0)")
+        return str(self.vectors.agg(F.sum(hashes)).first()[0])
 
 
 @dataclass(frozen=True)
-class _JoinedWordVectors(Encoder):
-    name = "token_vectors"
+class _BroadcastWordVectors(_WordVectors):
+    table: Broadcast
 
-    vectors: DataFrame
+    def encode(
+        self, rows: DataFrame, keys: Sequence[str], column: str, batch_size: int = BATCH_SIZE
+    ) -> DataFrame:
+        table = self.table
+
+        @F.arrow_udf(_ENCODED)
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            return _mean_vectors(texts, *table.value).to_arrow()
+
+        return _with_encoded(rows, encode_texts(or_empty(F.col(column))))
+
+
+@dataclass(frozen=True)
+class _JoinedWordVectors(_WordVectors):
     dimension: int
     unknown_token: str | None
 
@@ -147,7 +169,10 @@ def word_vector_encoder(
     table = collect_if_small(usable, max_broadcast_cells // dimension)
     if table is None:
         return _JoinedWordVectors(usable, dimension, unknown_token)
-    index = {token: place for place, token in enumerate(table["token"].to_pylist())}
-    known = to_matrix(table["weights"]).reshape(-1, dimension)
-    broadcast = token_vectors.sparkSession.sparkContext.broadcast((index, known))
-    return _BroadcastWordVectors(broadcast, unknown_token)
+    tokens = table["token"].combine_chunks()
+    vectors = np.zeros((len(tokens) + 1, dimension), order="F")
+    vectors[:-1] = to_matrix(table["weights"]).reshape(-1, dimension)
+    # An absent token has the index -1, which leaves the zeros.
+    vectors[-1] = vectors[tokens.index(unknown_token).as_py()]
+    context = token_vectors.sparkSession.sparkContext
+    return _BroadcastWordVectors(usable, context.broadcast((tokens, vectors)))

@@ -14,19 +14,17 @@ from titlemill.operators.points import SEED
 from titlemill.operators.topic_terms import TOP_TERMS
 
 TOPICS = 10
-STEPS = 20
-# Each step reads this share of the documents, and at least this many.
-STEP_SHARE, STEP_DOCUMENTS = 0.05, 1000
+PASSES = 20
 
 
-def fit_mixtures(documents: DataFrame, n_documents: int, k: int = TOPICS) -> LDAModel:
-    """Learn ``k`` topics from the stored vector column ``counts``."""
+def fit_mixtures(documents: DataFrame, k: int = TOPICS) -> LDAModel:
+    """Learn ``k`` topics from the stored vector column ``counts``, in passes over all rows."""
     learner = LDA(
         featuresCol="counts",
         k=k,
         seed=SEED,
-        maxIter=STEPS,
-        subsamplingRate=min(max(STEP_SHARE, STEP_DOCUMENTS / n_documents), 1.0),
+        maxIter=PASSES,
+        subsamplingRate=1.0,
         # With Spark's offset of 1024, a fit of a few steps hardly leaves its random start.
         learningOffset=1.0,
     )

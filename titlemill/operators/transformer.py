@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
@@ -38,6 +39,7 @@ class TransformerEncoder(Encoder):
     def __init__(self, spark: SparkSession, model_dir: str, window: int = WINDOW_TOKENS) -> None:
         contents = [_read_model_file(spark, f"{model_dir}/{name}") for name in MODEL_FILES]
         self.name = str(model_dir).rstrip("/").rpartition("/")[2]
+        self.digest = "-".join(hashlib.sha256(content).hexdigest() for content in contents)
         self._files = spark.sparkContext.broadcast(contents)
         self._window = window
 

@@ -58,6 +58,14 @@ def of_topic(rows: DataFrame, topic: int | None) -> DataFrame:
     return rows if topic is None else rows.where(F.col("topic") == topic)
 
 
+def yearly_shares(papers: DataFrame) -> DataFrame:
+    """Per ``pub_year`` and ``topic`` but the outliers, its papers and their share of that year."""
+    dated = papers.dropna(subset="pub_year")
+    sizes = dated.groupBy("pub_year", "topic").agg(F.count("*").alias("n_papers"))
+    percentage = 100 * F.col("n_papers") / F.sum("n_papers").over(Window.partitionBy("pub_year"))
+    return sizes.withColumn("percentage", percentage).where(F.col("topic") != OUTLIER)
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "paper_vectors").where(F.col("label").isNotNull())
     return labelled.select(METADATA.key, F.col("label").alias("topic"))
@@ -156,14 +164,7 @@ def topic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     papers, _ = read_tables(spark, data_dir, METADATA.table, "paper_vectors")
     dated = papers.select(METADATA.key, publication_year(F.col("pub_year")).alias("pub_year"))
-    sizes = (
-        dated.dropna()
-        .join(_labels(spark, data_dir), METADATA.key)
-        .groupBy("pub_year", "topic")
-        .agg(F.count("*").alias("n_papers"))
-    )
-    percentage = 100 * F.col("n_papers") / F.sum("n_papers").over(Window.partitionBy("pub_year"))
-    return sizes.withColumn("percentage", percentage).where(F.col("topic") != OUTLIER)
+    return yearly_shares(dated.join(_labels(spark, data_dir), METADATA.key))
 
 
 def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,12 +235,11 @@ def topic_probabilities(
     papers = read_table(spark, data_dir, "paper_vectors")
     usable = papers.where(vectors.has_direction(F.col("embedding")))
     model = CentroidModel.from_table(centroid_table(papers))
-    shares = model.probabilities(usable.select(METADATA.key, "embedding"), "embedding")
+    usable = usable.select(METADATA.key, "embedding")
     folder = output_folder(spark, output_dir, "topic_probabilities")
     with Experiment.start(spark, folder, "topics").run("topic_probabilities") as run:
-        mean = shares.where("is_top").agg(F.avg("probability")).first()[0]
-        run.metrics(mean_top_probability=mean)
-    return shares
+        run.metrics(mean_top_probability=model.mean_top_probability(usable, "embedding"))
+    return model.probabilities(usable, "embedding")
 
 
 def assign_new_papers(

@@ -43,9 +43,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def read_whole(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_whole(
+    spark: SparkSession, path: str, name_pattern: str = "*", *, recursive: bool = False
+) -> DataFrame:
     """One row per UTF-8 file: ``file_id``, ``file_name``, ``text`` and ``landed_at``."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern).load(str(path))
+    reader = spark.read.options(pathGlobFilter=name_pattern, recursiveFileLookup=recursive)
+    found = reader.format("binaryFile").load(str(path))
     return found.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
