@@ -77,13 +77,13 @@ def _collect_runs(rng):
         {
             "run_id": run_id,
             "collector": ["html", "json", "metadata"][run_id % 3],
-            "query_text": rng.choice(queries),
+            "query_text": rng.choice(queries) if run_id < 26 else "The cats, box study cat, leaves",
             "max_pages": rng.choice([None, -1, 0, 1, 4]),
             "id_limit": [None, 3, 0, 5, -1, 10_000][run_id % 6],
             "keeps_raw": run_id < 18,
             "started_at": _moment(rng),
         }
-        for run_id in range(24)
+        for run_id in range(27)
     ]
 
 
