@@ -11,6 +11,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.operators.transformer import TransformerEncoder
 from titlemill.plans import (
     classification,
+    cleaned_csv,
     cleaning,
     clustering,
     collection,
@@ -28,7 +30,9 @@ from titlemill.plans import (
     features,
     landing,
     monitoring,
+    search,
     statistics,
+    topic_report,
     topics,
 )
 from titlemill.session import build_session
@@ -42,8 +46,11 @@ _JOB_MODULES = (
     cleaning,
     statistics,
     features,
+    search,
     clustering,
     discovery,
+    topic_report,
+    cleaned_csv,
     topics,
     classification,
     experiments,
@@ -53,9 +60,9 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
-    return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the modules by name."""
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
 def _options(target: Callable) -> Iterator[inspect.Parameter]:
@@ -101,10 +108,10 @@ def _arguments(spark: SparkSession, target: Callable, given: Mapping[str, Any])
     return {option.name: value(option) for option in _options(target)}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="titlemill", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -119,9 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run the named job, then store its rows or show the first of them."""
-    given = _parser().parse_args(arguments)
+    given = _parser(modules).parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("titlemill").setLevel(logging.INFO)
     spark = build_session()
