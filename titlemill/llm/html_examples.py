@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.runtime import small_frame
 
-N_PAGES = 160
+N_PAGES = 330
 
 _TAG_OF_PART = {
     "masthead": "header",
@@ -51,51 +51,59 @@ class _PageWriter:
     def _filler(self, fewest: int, most: int, word: str = "other") -> str:
         return " ".join([word] * self._random.randint(fewest, most))
 
+    def _prose(self, word: str = "other") -> str:
+        """Furniture can be as wordy as an article, only less often."""
+        longest = [4, 30, 90, 250] if word == "main" else [4, 15, 15, 30, 30, 30, 60, 200]
+        return self._filler(1, self._random.choice(longest), word)
+
     def _links(self, most_words: int) -> str:
         links = [f"<a>{self._filler(1, most_words)}</a>" for _ in range(self._random.randint(3, 6))]
         return self._random.choice([" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
 
-    def _main(self, most_words: int) -> str:
-        """A block of the article, now and then with a link in it."""
-        markup = self._filler(1, most_words, "main")
-        markup += self._sometimes(f" <a>{self._filler(1, 4, 'main')}</a> main", 0.2)
-        self.main_blocks.append(re.sub("</?a>", "", markup))
-        return markup
+    def _main(self, layout: str) -> str:
+        """Blocks of the article, now and then with a link in them."""
+        blocks = [
+            (self._prose("main") if "<p>" in layout else self._filler(1, 12, "main"))
+            + self._sometimes(f" <a>{self._filler(1, 4, 'main')}</a> main", 0.2)
+            for _ in range(layout.count("{}"))
+        ]
+        self.main_blocks += (re.sub("</?a>", "", block) for block in blocks)
+        return layout.format(*blocks)
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._main(14)}</h1>"]
+        headline = self._main(self._sometimes("<h1>{}</h1>", 0.9))
+        is_marked, body = self._marks != "nothing", ""
+        wrapper = self._random.choice(["{}", "{}", "<div>{}</div>"]) if is_marked else "{}"
         for layout in self._random.choices(_BODY_BLOCKS, k=self._random.choice([1, 2, 4, 8, 14])):
-            most_words = self._random.choice([4, 30, 90, 250]) if "<p>" in layout else 8
-            parts.append(layout.format(*(self._main(most_words) for _ in range(layout.count("{")))))
-            if self._marks != "nothing":
-                parts.append(self._sometimes(self._part("advert", self._filler(2, 40)), 0.1))
-        parts.append(self._sometimes(f"<div>{self._links(8)}</div>", 0.3))
+            body += wrapper.format(self._main(layout))
+            body += self._sometimes(self._part("advert", self._prose()), 0.15 * is_marked)
+            body += self._sometimes(f"<div>{self._links(8)}</div>", 0.08)
         if self._random.random() < 0.2:
-            return parts[0] + self._part("story", "".join(parts[1:]))
-        return self._part("story", "".join(parts))
+            return headline + self._part("story", body)
+        return self._part("story", headline + body)
 
     def _comments(self) -> str:
         comments = (
-            f"<div><div><a>{self._filler(1, 2)}</a></div><p>{self._filler(2, 50)}</p></div>"
+            self._sometimes(f"<div><a>{self._filler(1, 2)}</a></div>") + f"<p>{self._prose()}</p>"
             for _ in range(self._random.randint(1, 4))
         )
-        return f"<h3>{self._filler(1, 3)}</h3>{''.join(comments)}"
+        return f"<h3>{self._filler(1, 3)}</h3><div>{'</div><div>'.join(comments)}</div>"
 
     def page(self) -> str:
         """The whole page. Its main text is in ``main_blocks`` afterwards."""
-        teasers = f"<h3>{self._filler(1, 3)}</h3>{self._links(9)}<p>{self._filler(3, 40)}</p>"
-        site_name = self._random.choice(["<a>other</a>", "<h1><a>other</a></h1>", "<h1>other</h1>"])
+        teasers = f"<h3>{self._filler(1, 3)}</h3>{self._links(9)}<p>{self._prose()}</p>"
+        logo = self._random.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<h1>{}</h1>"])
+        masthead = logo.format(self._filler(1, 6)) + self._sometimes(f"<p>{self._filler(1, 9)}")
         parts = [
-            self._sometimes(self._part("notice", f"{self._filler(6, 40)} <a>other</a>")),
-            self._sometimes(self._part("masthead", f"{site_name}<p>{self._filler(1, 9)}</p>")),
+            self._sometimes(self._part("notice", self._prose() + self._sometimes(" <a>other</a>"))),
+            self._sometimes(self._part("masthead", masthead)),
             self._sometimes(self._part("menu", self._links(2)), 0.9),
-            self._sometimes(self._part("advert", self._filler(2, 40))),
-            self._sometimes(f"<div>{self._filler(2, 25)}</div>", 0.2),
+            self._sometimes(self._part(self._random.choice(["advert", "box"]), self._prose())),
             self._article() if self._random.random() < 0.95 else "",
-            self._sometimes(self._part("comments", self._comments())),
+            self._sometimes(self._part(self._random.choice(["comments", "box"]), self._comments())),
             self._sometimes(self._part("sidebar", teasers)),
-            self._sometimes(f"<form><p>{self._filler(2, 30)}</p><input></form>", 0.3),
-            self._sometimes(self._part("footer", f"{self._filler(2, 40)}<p>{self._links(2)}"), 0.9),
+            self._sometimes(f"<form><p>{self._prose()}</p><input></form>", 0.3),
+            self._sometimes(self._part("footer", f"{self._prose()}<p>{self._links(2)}"), 0.9),
         ]
         return f"<html><body>{''.join(parts)}</body></html>"
 

@@ -21,7 +21,7 @@ from titlemill.llm.chunks import chunked_udf
 from titlemill.llm.html_blocks import FEATURES, text_blocks
 from titlemill.runtime import materialize
 
-_TREE = {"maxDepth": 7, "minInstancesPerNode": 4, "impurity": "entropy", "seed": 42}
+_TREE = {"maxDepth": 7, "minInstancesPerNode": 20, "impurity": "entropy", "seed": 42}
 _BLOCK = pa.struct([("text", pa.string()), *((name, pa.float64()) for name in FEATURES)])
 
 
