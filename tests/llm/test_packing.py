@@ -81,3 +81,15 @@ def test_odd_pieces_and_other_columns(spark):
     assert sorted(row.item for row in placed if row.sequence_id is None) == [1, 2, 3]
     assert fills_of([row for row in placed if row.sequence_id is not None], 10) == [10, 10]
     assert pack_pieces(lengths_frame(spark, []), 10).collect() == []
+
+
+def test_places_stay_the_same_when_executors_lose_all_that_they_hold(spark):
+    shuffled = lengths_frame(spark, range(1, 100)).repartition(3)
+    placed = pack_pieces(shuffled, 100, PackingTree(group_items=40, fan_in=4))
+    before = bag(placed)
+    context = spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(placed) == before
