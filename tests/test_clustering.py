@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import geometry
 from tests.helpers import csv_rows, land, logged, stored
-from titlemill.operators import kmeans
+from titlemill.operators import kmeans, silhouette
 from titlemill.operators.kmeans import fit_kmeans
 from titlemill.operators.points import distinct_points
 from titlemill.operators.silhouette import score_labels
@@ -84,6 +84,18 @@ def test_every_swept_silhouette_is_close_to_the_exact_one(spark):
         assert score == pytest.approx(geometry.silhouettes(points, clusters).mean(), abs=0.01)
 
 
+def test_labels_with_too_many_landmarks_for_one_scan_get_the_same_scores(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    labels = rng.integers(9, size=400).astype(np.int32)
+    cells = rng.normal(labels[:, None] % 4, size=(400, 3))
+    monkeypatch.setattr(silhouette, "LANDMARKS_PER_SCAN", 120)
+    rows = geometry.vector_frame(spark, cells, label=labels)
+    found = score_labels(distinct_points(rows, "label"), 3)
+    exact = geometry.silhouettes(cells, labels)
+    for row in found.collect():
+        assert row.silhouette == pytest.approx(exact[labels == row.label].mean(), abs=1e-6)
+
+
 def test_counts_that_leave_a_cluster_empty_are_skipped(spark):
     points = np.tile([[0.0, 1.0], [1.0, 0.0], [5.0, 5.0]], (20, 1))
     sweep = sweep_cluster_counts(distinct_points(geometry.vector_frame(spark, points)), 60)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from titlemill.functions.matrices import (
 )
 from titlemill.operators.kmeans import Clustering
 from titlemill.operators.points import sum_over_batches
-from titlemill.runtime import collect_bounded, small_frame
+from titlemill.runtime import collect_bounded, materialize, small_frame
 
 # Clusters of up to this many rows are landmarks whole; larger ones get about twice as many.
 LANDMARKS = 256
-# Every task holds the moments of all labels, and all landmarks.
+# Every task holds the moments of all labels.
 MAX_LABELS = 100_000
-MAX_LANDMARKS = 1_000_000
+# One scan takes as many clusters as have about this many landmarks together.
+LANDMARKS_PER_SCAN = 500_000
 
 _CLUSTERS_PER_BLOCK = 64
 _DISTANCES_AT_ONCE = 4_000_000
@@ -58,10 +60,10 @@ class _Landmarks:
     clusters: np.ndarray
     weights: np.ndarray
 
-    def mean_to_rms(self, points: np.ndarray, n_clusters: int) -> np.ndarray:
+    def mean_to_rms(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
         """The ratio of mean to root-mean-square distance from each point to each cluster."""
-        starts = range(0, n_clusters, _CLUSTERS_PER_BLOCK)
-        blocks = (np.arange(n_clusters)[start : start + _CLUSTERS_PER_BLOCK] for start in starts)
+        starts = range(0, len(clusters), _CLUSTERS_PER_BLOCK)
+        blocks = (clusters[start : start + _CLUSTERS_PER_BLOCK] for start in starts)
         return np.hstack([self._ratios(points, block) for block in blocks])
 
     def _ratios(self, points: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ class _Landmarks:
 
 
 def _draw_landmarks(
-    points: DataFrame, assign: Assigner, totals: np.ndarray, landmarks: int
+    points: DataFrame, assign: Assigner, totals: np.ndarray, wanted: np.ndarray, landmarks: int
 ) -> _Landmarks:
     sizes = np.maximum(totals[:, 0], 1)
     means = totals[:, 2:] / sizes[:, None]
@@ -95,12 +97,12 @@ def _draw_landmarks(
             importance = weights * (1 / sizes[clusters] + offsets / scatter[clusters])
             chance = np.minimum(landmarks * importance, 1)
             drawn = np.where(batch["draw"].to_numpy()[:, None] <= chance, weights / chance, 0)
-            kept = drawn.any(axis=1)
+            kept = (drawn * np.isin(clusters, wanted)).any(axis=1)
             columns = [to_vectors(part[kept].astype(float)) for part in (matrix, clusters, drawn)]
             yield pa.record_batch(columns, ["point", "clusters", "weights"])
 
     schema = "point array<double>, clusters array<double>, weights array<double>"
-    table = collect_bounded(points.mapInArrow(draw, schema), MAX_LANDMARKS, "landmarks")
+    table = collect_bounded(points.mapInArrow(draw, schema), 4 * LANDMARKS_PER_SCAN, "landmarks")
     return _Landmarks(*map(to_matrix, table.columns))
 
 
@@ -124,29 +126,50 @@ def _silhouette_sums(
 
     totals = sum_over_batches(points, describe, (n_clusters, dimension + 2))
     sizes = totals[:, 0]
-    drawn = _draw_landmarks(points, assign, totals, landmarks) if landmarks else None
 
-    def score(batch: pa.RecordBatch) -> np.ndarray:
-        matrix, every = to_matrix(batch["vector"]), np.arange(batch.num_rows)
-        distances = _mean_squared_distances(matrix, totals)
+    def measured(
+        batch: pa.RecordBatch, clusters: np.ndarray, drawn: _Landmarks | None
+    ) -> np.ndarray:
+        """Per point and clustering, how far its own and the nearest other cluster are, so far."""
+        matrix, found = to_matrix(batch["vector"]), []
+        distances = _mean_squared_distances(matrix, totals[clusters])
         if drawn:
-            distances = np.sqrt(distances) * drawn.mean_to_rms(matrix, n_clusters)
-        sums = np.zeros(n_clusters)
+            distances = np.sqrt(distances) * drawn.mean_to_rms(matrix, clusters)
         for own, start, end in zip(assign(batch).T, starts, ends):
-            within = distances[every, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-            distances[every, own] = np.inf
-            between = distances[:, start:end].min(axis=1)
+            part = slice(*clusters.searchsorted([start, end]))
+            is_own = clusters[part] == own[:, None]
+            found += [distances[:, part].min(1, initial=np.inf, where=w) for w in (is_own, ~is_own)]
+        before = to_matrix(batch["so_far"]) if "so_far" in batch.column_names else np.inf
+        return np.minimum(np.column_stack(found), before)
+
+    def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size = _DISTANCES_AT_ONCE // n_clusters
+        return (batch.slice(start, size) for start in range(0, batch.num_rows, size))
+
+    def carry(measure: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in (portion for batch in batches for portion in portions(batch)):
+            yield portion.select(columns).append_column("so_far", to_vectors(measure(portion)))
+
+    def score(measure: Callable, batch: pa.RecordBatch) -> np.ndarray:
+        distances, sums = np.vstack([*map(measure, portions(batch))]).T, np.zeros(n_clusters)
+        for own, to_own, between in zip(assign(batch).T, distances[::2], distances[1::2]):
+            within = to_own * sizes[own] / np.maximum(sizes[own] - 1, 1)
             greater = np.maximum(within, between)
             counts = (greater > 0) & (sizes[own] > 1)
             scores = np.divide(between - within, greater, out=np.zeros(len(own)), where=counts)
             sums += np.bincount(own, scores * batch["weight"].to_numpy(), n_clusters)
         return sums
 
-    def score_in_portions(batch: pa.RecordBatch) -> np.ndarray:
-        size = _DISTANCES_AT_ONCE // n_clusters
-        return sum(score(batch.slice(start, size)) for start in range(0, batch.num_rows, size))
+    def measure_against(clusters: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+        drawn = _draw_landmarks(points, assign, totals, clusters, landmarks) if landmarks else None
+        return partial(measured, clusters=clusters, drawn=drawn)
 
-    sums = sum_over_batches(points, score_in_portions, (n_clusters,))
+    scan_of = np.minimum(sizes, 2 * (landmarks or 0)).cumsum() // LANDMARKS_PER_SCAN
+    *earlier, last = np.split(np.arange(n_clusters), np.flatnonzero(np.diff(scan_of)) + 1)
+    columns, schema = points.columns, f"{points.schema.toDDL()}, so_far array<double>"
+    for clusters in earlier:
+        points = materialize(points.mapInArrow(partial(carry, measure_against(clusters)), schema))
+    sums = sum_over_batches(points, partial(score, measure_against(last)), (n_clusters,))
     return [(sizes[start:end], sums[start:end]) for start, end in zip(starts, ends)]
 
 
