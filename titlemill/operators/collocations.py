@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.functions import tokens
-from titlemill.operators.joins import lookup
+from titlemill.operators.joins import fits_broadcast, lookup
 from titlemill.runtime import materialize
 
 MIN_SCORE = 30.0
@@ -51,8 +52,9 @@ def _form_counts(words: DataFrame) -> DataFrame:
 def _pairs(successions: DataFrame, words: DataFrame) -> DataFrame:
     """The pairs with the ``form1`` and ``form2`` of their words, and those forms' counts."""
     pairs = successions.where(F.col("word2").isNotNull())
-    pairs = lookup(pairs, words.toDF("word1", "form1", "n1"), "word1", row_id="word2")
-    return lookup(pairs, words.toDF("word2", "form2", "n2"), "word2", row_id="word1")
+    join = partial(lookup, is_small=fits_broadcast(words))
+    pairs = join(pairs, words.toDF("word1", "form1", "n1"), "word1", row_id="word2")
+    return join(pairs, words.toDF("word2", "form2", "n2"), "word2", row_id="word1")
 
 
 def _log_likelihood(hits: Column, trials: Column, chance: Column) -> Column:

@@ -66,14 +66,16 @@ def lookup(
     *,
     row_id: Column | str,
     rows_per_salt: int = ROWS_PER_SALT,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a stored ``table`` with one row per ``key``; both may be of any size.
 
     A small table is broadcast. Otherwise the rows of a hot key, null included, are salted by their
     ``row_id``, and the table's row is repeated once per salt. The probe that finds the hot keys
-    only decides the layout; it never changes the result.
+    only decides the layout; it never changes the result. ``is_small`` is the answer of
+    ``fits_broadcast``, for a table that was measured before.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), key, "left")
     salts = _salt_count(rows, key, rows_per_salt)
     if salts is None:

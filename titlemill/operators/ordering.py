@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.operators.joins import fits_broadcast
+from titlemill.operators.joins import fits_broadcast, lookup
 from titlemill.runtime import materialize, small_frame
 
 _RUN_BITS = 10
@@ -65,13 +65,20 @@ def first_per_group(
 ) -> DataFrame:
     """The first rows of each group, as many as its ``quota``, or ``default`` without one.
 
-    ``quotas`` has the column ``quota`` and is keyed by some of the group's columns.
+    ``quotas`` has the column ``quota`` and is keyed by some of the group's columns. Only the
+    groups that are over their quota are sorted.
     """
-    placed = _in_ranges(rows, [*group, *order])
+    stored = materialize(rows).withColumn("_group", F.struct(*group))
     keys = [column for column in quotas.columns if column != "quota"]
-    ranked = _ranked(placed, _pieces(placed, group).join(quotas, keys, "left"), group, "_rank")
-    within_quota = F.col("_rank") <= F.coalesce("quota", F.lit(default))
-    return ranked.where(within_quota).select(*rows.columns)
+    quota = F.coalesce("quota", F.lit(default))
+    sizes = stored.groupBy("_group", *keys).count().join(quotas, keys, "left")
+    over = materialize(sizes.where(F.col("count") > quota).select("_group", quota.alias("_quota")))
+    if over.isEmpty():
+        return stored.select(*rows.columns)
+    marked = lookup(stored, over, "_group", row_id=F.struct(*rows.columns))
+    ranked = with_rank(marked.where("_quota IS NOT NULL"), group, order, "_rank")
+    whole = marked.where("_quota IS NULL").select(*rows.columns)
+    return whole.union(ranked.where("_rank <= _quota").select(*rows.columns))
 
 
 def _with_running(

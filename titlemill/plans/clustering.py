@@ -80,10 +80,10 @@ def _analyse(cleaned: CleanedCorpora, corpus: Corpus, run: Run) -> _Analysis:
         lambda: TfidfModel.fit(documents),
         lambda: documents.drop("terms").orderBy(corpus.key).take(SAMPLE_TITLES),
     )
-    features = materialize(tfidf.with_features(documents).select(*titles.columns, "features"))
+    features = tfidf.with_features(documents)
     lsa = LsaModel.fit(features, tfidf.n_documents, tfidf.width)
-    placed = materialize(lsa.project(features).select(*titles.columns, "x", "y"))
-    placed = placed.withColumn("vector", F.array("x", "y"))
+    placed = lsa.project(features).select(*titles.columns, "x", "y")
+    placed = materialize(placed).withColumn("vector", F.array("x", "y"))
     sweep = sweep_cluster_counts(distinct_points(placed), tfidf.n_documents)
     rows = sweep.best.assign(placed).select(
         *titles.columns, "x", "y", F.lit(sweep.best_k).alias("best_k"), "cluster"
