@@ -30,7 +30,10 @@ def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         sizes = pc.binary_length(values)
     offsets = offsets_of(sizes.fill_null(0).to_numpy() + 1)
     cuts = np.linspace(0, offsets[-1], offsets[-1] // limit + 2)
-    return (slice(*ends) for ends in pairwise(np.unique(offsets.searchsorted(cuts)).tolist()))
+    for start, stop in pairwise(np.unique(offsets.searchsorted(cuts)).tolist()):
+        # Arrow keeps what it has freed, where NumPy cannot use it, and a worker outlives its tasks.
+        pa.default_memory_pool().release_unused()
+        yield slice(start, stop)
 
 
 def chunked_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:

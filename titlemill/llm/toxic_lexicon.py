@@ -27,6 +27,8 @@ MIN_WEIGHT = 0.15
 MAX_ENTRIES = 20_000
 PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—。、！？"
 
+# Counting takes several times the memory of scoring, so it works on smaller chunks.
+_COUNTED_BYTES = 2 << 20
 # Standard errors by which a weight stays below the observed share of toxic texts.
 _CAUTION = 2.5
 # Digits and symbols that are written in place of letters.
@@ -115,7 +117,7 @@ def learn_lexicon(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, cells in (batch.columns for batch in batches):
-            for rows in chunk_slices(texts):
+            for rows in chunk_slices(texts, _COUNTED_BYTES):
                 yield _count_texts(texts[rows], cells[rows].to_numpy().astype(np.int64))
 
     schema = ", ".join(["entry string", *(f"{name} int" for name in _COUNTS)])

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from titlemill.llm.chunks import Words
 
 # About 40 MB. A full cache starts afresh, which costs time and changes no result.
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 1_000_000
 ID_LISTS = pa.list_(pa.int32())
 
 
