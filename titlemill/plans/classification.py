@@ -26,6 +26,7 @@ from titlemill.tracking import Experiment, Run
 __all__ = [
     "classification_scores",
     "classify_papers_by_text",
+    "classify_vector_sets",
     "confusion_matrix",
     "forest_feature_importance",
     "forest_grid_search",
