@@ -35,7 +35,7 @@ def test_kmeans_on_embeddings(spark, request, tables, tmp_path):
 
 def test_kmeans_on_more_points_than_seed_it(spark):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(9000, 5)) + 2 * rng.normal(size=(8, 5))[rng.integers(8, size=9000)]
+    points = rng.normal(2 * rng.normal(size=(8, 5))[rng.integers(8, size=20_000)])
     points[:3000] = points[0]
     rows = geometry.vector_frame(spark, points, id=np.arange(len(points)))
     fit = fit_kmeans(distinct_points(rows), [6])[6]
@@ -46,7 +46,7 @@ def test_kmeans_on_more_points_than_seed_it(spark):
 
 
 def test_every_start_settles_or_is_reported(spark, monkeypatch, caplog):
-    cells = np.random.default_rng(0).normal(size=(6000, 8))
+    cells = np.random.default_rng(0).normal(size=(20_000, 8))
     points, step, moves = distinct_points(geometry.vector_frame(spark, cells)), kmeans._step, []
 
     def recorded(points, fits):
@@ -173,7 +173,7 @@ def test_euclidean_silhouette_of_the_labels(spark, request, tables):
 def test_euclidean_silhouette_with_copies_and_far_outliers(spark, n_labels):
     rng = np.random.default_rng(0)
     labels = rng.integers(n_labels, size=6000)
-    points = rng.normal(size=(6000, 8)) + 2 * rng.normal(size=(n_labels, 8))[labels]
+    points = rng.normal(size=(20_000, 8)) + 2 * rng.normal(size=(n_labels, 8))[labels]
     points[:2000], labels[:2000] = points[0], labels[0]
     points[-3:] *= 1000
     rows = geometry.vector_frame(spark, points, label=labels)

@@ -34,6 +34,8 @@ SETTLED_SHARE = 0.005
 _SEEDING_POINTS = 2048
 _SEEDING_POINTS_PER_CENTRE = 8
 _SEEDING_STEPS = 12
+# Starts that have settled on a large sample need few scans to settle on all points.
+_START_POINTS, _START_STEPS = 8192, 60
 
 logger = logging.getLogger(__name__)
 
@@ -90,7 +92,11 @@ class Clustering:
 
 
 def seed_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+    sample: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    rng: np.random.Generator,
+    steps: int = _SEEDING_STEPS,
 ) -> np.ndarray:
     """Up to ``k`` different starting centres: greedy k-means++ on a sample, then a few steps."""
     lengths = squared_lengths(sample)
@@ -103,7 +109,7 @@ def seed_centres(
         gaps = np.where(outcomes[best] > 1e-12 * lengths, outcomes[best], 0)
         odds = gaps * weights
     centres, values = sample[chosen], moments(sample, weights)
-    for _ in range(_SEEDING_STEPS):
+    for _ in range(steps):
         totals = sum_by_group(values, nearest(sample, centres), len(centres))
         centres, before = Clustering.from_totals(k, centres, totals).means, centres
         if np.array_equal(centres, before):
@@ -111,9 +117,11 @@ def seed_centres(
     return centres
 
 
-def sample_for_seeding(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+def sample_for_seeding(
+    points: DataFrame, k: int, least: int = _SEEDING_POINTS
+) -> tuple[np.ndarray, np.ndarray]:
     """A sample that is large enough to seed ``k`` centres."""
-    return sample_points(points, max(_SEEDING_POINTS, _SEEDING_POINTS_PER_CENTRE * k))
+    return sample_points(points, max(least, _SEEDING_POINTS_PER_CENTRE * k))
 
 
 def _seeded(
@@ -121,7 +129,7 @@ def _seeded(
 ) -> list[np.ndarray]:
     """The different sets of centres that the starts lead to on the sample."""
     generators = (np.random.default_rng([seed, k, start]) for start in range(starts))
-    found = (seed_centres(sample, weights, k, rng) for rng in generators)
+    found = (seed_centres(sample, weights, k, rng, _START_STEPS) for rng in generators)
     in_order = (centres[np.lexsort(centres.T)] for centres in found)
     return list({centres.tobytes(): centres for centres in in_order}.values())
 
@@ -167,7 +175,7 @@ def fit_kmeans(
     warning, and if it is the best all the same, its result says so.
     """
     ks = list(ks)
-    sample, weights = sample_for_seeding(points, max(ks))
+    sample, weights = sample_for_seeding(points, max(ks), _START_POINTS)
     if not len(sample):
         return {k: Clustering(k, sample, sample, np.zeros(0), 0.0) for k in ks}
     unmeasured = [
