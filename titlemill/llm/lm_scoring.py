@@ -174,6 +174,8 @@ def score_texts(
                     }
                 )
 
+    # About one block per task, whatever number of partitions the session has.
+    blocks = blocks.repartition(max(n_blocks, 1), "holder")
     for n, answer in zip(orders, answers):
         answer = answer.select("holder", F.col("totals").alias(f"of_{n}"))
         blocks = blocks.join(answer, "holder", "left")

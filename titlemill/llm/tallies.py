@@ -119,7 +119,8 @@ def _totals(
     n_parts = max(min(n_holders, fan_out), 1)
     slices = _slices(holders, tally_of, n_scopes, n_parts)
     if n_holders <= fan_out:
-        answers = slices.groupBy("scope").applyInArrow(_answer_from_own_sums, _ANSWER)
+        owners = slices.repartition(n_scopes * n_parts, "scope").groupBy("scope")
+        answers = owners.applyInArrow(_answer_from_own_sums, _ANSWER)
     else:
         n_teams = -(-n_holders // fan_out)
         teams = slices.withColumn("team", F.pmod(F.xxhash64("holder"), n_teams))
