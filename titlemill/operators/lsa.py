@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.mllib.linalg.distributed import CoordinateMatrix, RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
+from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
-from titlemill.runtime import concurrently, for_summaries, materialize
+from titlemill.functions.matrices import slabs, to_matrix
+from titlemill.operators.points import sum_over_batches
+from titlemill.runtime import for_summaries, materialize
 
 COMPONENTS = 2
 # A projection shorter than this has no meaningful direction.
@@ -60,6 +62,33 @@ def leading_directions_of_cells(
     return values, directions
 
 
+def gram_and_sums(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The Gram matrix and the column sums of the sparse vectors ``features``, from one scan."""
+    n_products = width * (width + 1) // 2
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        """The lower triangle row by row, then the sums. Vectors of one length go together."""
+        totals = np.zeros(n_products + width)
+        lengths = batch["indices"].value_lengths().to_numpy()
+        for length in np.unique(lengths[lengths > 0]):
+            alike = batch.filter(lengths == length)
+            indices, values = to_matrix(alike["indices"], np.int64), to_matrix(alike["values"])
+            row_starts, (later, earlier) = indices * (indices + 1) // 2, np.tril_indices(length)
+            np.add.at(totals, n_products + indices.ravel(), values.ravel())
+            for rows in slabs(len(alike), len(later)):
+                places = row_starts[rows, later] + indices[rows, earlier]
+                products = values[rows, later] * values[rows, earlier]
+                np.add.at(totals, places.ravel(), products.ravel())
+        return totals
+
+    cells = documents.select(F.unwrap_udt("features").alias("cells"))
+    cells = for_summaries(cells.select("cells.indices", "cells.values"))
+    totals = sum_over_batches(cells, measure, (n_products + width,))
+    gram, lower = np.zeros((width, width)), np.tril_indices(width)
+    gram[lower] = gram.T[lower] = totals[:n_products]
+    return gram, totals[n_products:]
+
+
 @dataclass(frozen=True)
 class LsaModel:
     """Components of the sparse vector column ``features``, and the variance that each explains."""
@@ -75,13 +104,8 @@ class LsaModel:
         """Sum the Gram matrix over the cluster, and solve its ``width`` squared cells here."""
         if n_documents == 0:
             return cls(np.zeros((count, width)), [0.0] * count, [None] * count)
-        features = for_summaries(documents.select("features"))
-        matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(features), n_documents, width)
-        gram, mean = concurrently(
-            documents.sparkSession,
-            lambda: matrix.computeGramianMatrix().toArray(),
-            lambda: matrix.computeColumnSummaryStatistics().mean(),
-        )
+        gram, sums = gram_and_sums(documents, width)
+        mean = sums / n_documents
         values, components = leading_directions(gram, count)
         explained = np.maximum(values**2 / n_documents - (components @ mean) ** 2, 0)
         total = np.trace(gram) / n_documents - mean @ mean

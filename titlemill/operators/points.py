@@ -19,8 +19,9 @@ from titlemill.functions.matrices import to_matrix
 from titlemill.runtime import materialize
 
 SEED = 42
-# No task, and no collect, reads more partial sums than this.
+# No task, and no collect, reads more partial sums than this, or more than two with so many cells.
 FAN_IN = 64
+MAX_MERGED_CELLS = 1 << 23
 
 
 def random_draw(seed: int, *columns: Column | str) -> Column:
@@ -82,8 +83,9 @@ def sum_over_batches(
     This is ``treeAggregate`` for Arrow batches: one scan, in which only the sums are shuffled.
     """
     partials, count = _partial_sums(rows, measure), rows.rdd.getNumPartitions()
-    while count > FAN_IN:
-        count = math.ceil(count / FAN_IN)
+    fan_in = min(max(MAX_MERGED_CELLS // max(math.prod(shape), 1), 2), FAN_IN)
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
         partials = _partial_sums(partials.repartition(count), _add_partials)
     collected = partials.toArrow()
     return _add_partials(collected).reshape(shape) if collected.num_rows else np.zeros(shape)
