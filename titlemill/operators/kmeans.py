@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +126,29 @@ def sample_for_seeding(
 
 
 def _seeded(
-    sample: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int
-) -> list[np.ndarray]:
-    """The different sets of centres that the starts lead to on the sample."""
-    generators = (np.random.default_rng([seed, k, start]) for start in range(starts))
-    found = (seed_centres(sample, weights, k, rng, _START_STEPS) for rng in generators)
-    in_order = (centres[np.lexsort(centres.T)] for centres in found)
-    return list({centres.tobytes(): centres for centres in in_order}.values())
+    spark: SparkSession,
+    sample: np.ndarray,
+    weights: np.ndarray,
+    starts: Sequence[tuple[int, int]],
+    seed: int,
+) -> list[Clustering]:
+    """The different sets of centres that each ``(k, start)`` leads to on the sample, unmeasured."""
+
+    @F.arrow_udf("binary")
+    def settle(numbers: pa.Array) -> pa.Array:
+        found = (
+            seed_centres(sample, weights, k, np.random.default_rng([seed, k, start]), _START_STEPS)
+            for k, start in (starts[number] for number in numbers.to_pylist())
+        )
+        return pa.array([centres[np.lexsort(centres.T)].tobytes() for centres in found])
+
+    n_tasks = min(len(starts), spark.sparkContext.defaultParallelism)
+    settled = spark.range(0, len(starts), 1, n_tasks).withColumn("centres", settle("id"))
+    distinct = {
+        (starts[number][0], bytes(centres)): np.frombuffer(centres).reshape(-1, sample.shape[1])
+        for number, centres in sorted(settled.collect())
+    }
+    return [Clustering(k, found, found, np.zeros(0), np.inf) for (k, _), found in distinct.items()]
 
 
 def _step(points: DataFrame, fits: Sequence[Clustering]) -> list[tuple[Clustering, float]]:
@@ -178,11 +195,8 @@ def fit_kmeans(
     sample, weights = sample_for_seeding(points, max(ks), _START_POINTS)
     if not len(sample):
         return {k: Clustering(k, sample, sample, np.zeros(0), 0.0) for k in ks}
-    unmeasured = [
-        Clustering(k, centres, centres, np.zeros(0), np.inf)
-        for k in ks
-        for centres in _seeded(sample, weights, k, starts, seed)
-    ]
+    all_starts = list(product(ks, range(starts)))
+    unmeasured = _seeded(points.sparkSession, sample, weights, all_starts, seed)
     moving, settled = [fit for fit, _ in _step(points, unmeasured)], []
     for _ in range(max_scans - 1):
         outcomes = list(zip(moving, _step(points, moving)))
