@@ -55,6 +55,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet: for wide rows of which most readers need a part."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, "columns")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out an input of a few small files over all cores, ahead of costly per-row work.
 
