@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, land, physical_plan, records, run_sql
 from titlemill import runtime
 from titlemill.functions.matrices import column_products
-from titlemill.operators import joins, lsa, ordering
+from titlemill.operators import joins, lsa, ordering, points
 from titlemill.operators.points import FAN_IN, random_draw, sample_points, sum_over_batches
 from titlemill.plans import cleaning, collection, discovery, features, monitoring, topics
 from titlemill.plans.monitoring_sql import COUNTER_RATE, STATUS_TOTALS
@@ -59,6 +60,15 @@ def test_lookup_equals_a_join_and_splits_the_hot_key(spark, many_partitions, ske
     assert largest_partition(found) < N_ROWS / 3 < largest_partition(joined)
 
 
+def test_lookup_splits_every_one_of_many_hot_keys(spark, many_partitions):
+    rows = spark.range(600_000).withColumn("key", (F.col("id") % 400).cast("int"))
+    table = spark.range(400).selectExpr("id AS key", "id * 2 AS double")
+    found = joins.lookup(rows, table, "key", row_id="id", rows_per_salt=50)
+    per_key = found.withColumn("task", F.spark_partition_id()).groupBy("key", "double")
+    per_key = per_key.agg(F.count("*"), F.count_distinct("task") > 1)
+    assert sorted(per_key.collect()) == [(key, 2 * key, 1500, True) for key in range(400)]
+
+
 def test_a_densely_polled_series_spreads_over_tasks(spark, many_partitions, tmp_path):
     series = {"target_host": "hot", "metric": "requests_total", "label_value": "success"}
     samples = [series | {"ts": at(n * 0.7), "sample_value": n % 1111 / 3} for n in range(10_000)]
@@ -77,6 +87,24 @@ def test_sums_over_more_partitions_than_one_task_reads(spark):
     assert list(sum_over_batches(spark.range(0, 100, 1, FAN_IN + 6), measure, (2,))) == [100, 4950]
 
 
+@pytest.mark.parametrize("max_merged_cells", [1, points.MAX_MERGED_CELLS])
+def test_one_scan_gives_the_gram_matrix_and_the_sums(spark, monkeypatch, max_merged_cells):
+    monkeypatch.setattr(points, "MAX_MERGED_CELLS", max_merged_cells)
+    rng = np.random.default_rng(0)
+    matrix = rng.uniform(size=(300, 9)) * (rng.uniform(size=(300, 9)) < rng.uniform(size=(300, 1)))
+    vectors = [(Vectors.sparse(9, np.flatnonzero(row), row[row > 0]),) for row in matrix]
+    gram, sums = lsa.gram_and_sums(spark.createDataFrame(vectors, ["features"]), 9)
+    np.testing.assert_allclose(gram, matrix.T @ matrix)
+    np.testing.assert_allclose(sums, matrix.sum(axis=0))
+
+
+def test_readers_of_stored_columns_skip_the_others(spark):
+    stored = runtime.materialize_columns(spark.range(5).withColumn("text", F.lit("wide")))
+    assert "ReadSchema: struct<id:bigint>" in physical_plan(stored.select("id"))
+    assert sorted(stored.collect()) == [(number, "wide") for number in range(5)]
+    assert runtime.materialize_columns(stored.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("size", [50, 5000])
 def test_a_sample_of_many_partitions_equals_that_of_few(spark, size):
     def sample(n_partitions):

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from titlemill.functions.literals import array_literal
 from titlemill.runtime import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 100_000
-# Only the hottest keys are salted. Any other holds too small a share of the rows to matter.
-MAX_SALTED_KEYS = 256
+# Bounds the broadcast of the hot keys. One that it leaves out has about a millionth of the rows.
+MAX_SALTED_KEYS = 1 << 20
 PROBE_SHARE = 0.01
 
 _SLOT_BYTES = 8
@@ -43,20 +42,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def _salt_count(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
-    """Into how many parts to split each key, judged from a probe; ``None`` if no key is hot."""
-    hot = (
+def _hot_keys(rows: DataFrame, digest: Column, rows_per_salt: int) -> DataFrame | None:
+    """The number of ``_salts`` by each hot key's ``_digest``, from a probe; ``None`` if none is."""
+    hot = materialize(
         rows.sample(PROBE_SHARE, seed=0)
-        .groupBy(F.xxhash64(key).alias("digest"))
-        .agg(F.ceil(F.count("*") / (PROBE_SHARE * rows_per_salt)).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .take(MAX_SALTED_KEYS)
+        .groupBy(digest.alias("_digest"))
+        .agg(F.ceil(F.count("*") / (PROBE_SHARE * rows_per_salt)).alias("_salts"))
+        .where(F.col("_salts") > 1)
     )
-    if not hot:
-        return None
-    digests, salts = (array_literal(values, "bigint") for values in zip(*hot))
-    return F.coalesce(F.map_from_arrays(digests, salts)[F.xxhash64(key)], F.lit(1))
+    total = hot.agg(F.sum("_salts")).first()[0]
+    return hot.where(F.col("_salts") >= total / MAX_SALTED_KEYS) if total else None
 
 
 def lookup(
@@ -77,9 +72,17 @@ def lookup(
     """
     if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), key, "left")
-    salts = _salt_count(rows, key, rows_per_salt)
-    if salts is None:
+    # Equal keys of two types, such as int and bigint, would have different digests.
+    digest = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    hot = _hot_keys(rows, digest, rows_per_salt)
+    if hot is None:
         return rows.join(table, key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
+        return sized.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(row_id), salts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
