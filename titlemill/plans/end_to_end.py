@@ -96,9 +96,9 @@ class _CorpusFlow:
         raw = self.raw_columns
         return tuple(name for name in CLEANED_COLUMNS if name.removeprefix("cleaned_") in raw)
 
-    def _read(self, name: str, columns: tuple[str, ...]) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        return formats.read_csv(self.spark, path, _schema(columns), line_end="\n")
+    def _raw(self) -> DataFrame:
+        schema = _schema(self.raw_columns)
+        return formats.read_csv(self.spark, f"{self.folder}/raw", schema, line_end="\n")
 
     def _cleaned(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/cleaned_table")
@@ -107,7 +107,7 @@ class _CorpusFlow:
         formats.write_csv(self.collected().select(*_KEYS, *self.raw_columns), f"{self.folder}/raw")
 
     def clean(self) -> None:
-        raw = spread(self._read("raw", self.raw_columns), *_KEYS)
+        raw = spread(self._raw(), *_KEYS)
         cleaned = clean_papers(raw, _KEYS, self.topics.cleaned.cleaner)
         # Most later stages need only the titles, which Parquet lets them read alone.
         formats.write_table(cleaned, f"{self.folder}/cleaned_table")
@@ -130,11 +130,8 @@ class _CorpusFlow:
     def model_topics(self) -> None:
         with self.attempt.experiment.run(f"topics_{self.name}", self.folder) as run:
             run.params(input=f"{self.folder}/cleaned_table")
-            self.topics.run(run, self._cleaned(), _KEYS)
-
-    def convert(self) -> None:
-        with_topics = self._read("with_topics", self.cleaned_columns + _TOPIC_COLUMNS)
-        formats.write_json_strings(with_topics, f"{self.folder}/json")
+            with_topics = self.topics.run(run, self._cleaned(), _KEYS)
+            formats.write_json_strings(with_topics, run.artifact("json"))
 
     def run(self) -> DataFrame:
         def stage(work: Callable[[], None]) -> None:
@@ -144,7 +141,6 @@ class _CorpusFlow:
         stage(self.clean)
         reports = (self.export_cleaned, self.profile, self.word_cloud, self.vocabulary)
         concurrently(self.spark, *(partial(stage, work) for work in (self.model_topics, *reports)))
-        stage(self.convert)
 
         schema = _schema(self.cleaned_columns + _TOPIC_COLUMNS, id_type="string")
         published = formats.from_headers(self.spark.read.json(f"{self.folder}/json", schema))
