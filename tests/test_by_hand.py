@@ -10,6 +10,7 @@ from tests.helpers import at, land, records
 from titlemill.plans import (
     classification,
     cleaning,
+    clustering,
     collection,
     discovery,
     features,
@@ -256,3 +257,98 @@ def test_windows_hold_their_start_and_buckets_their_bound(spark, given, expect,
     expect(monitoring.request_counters, ("page", "success", 3, 0, 6, int(at(300).timestamp())))
     buckets = dict(monitoring.duration_histogram(spark, tmp_path).select("le", "n").collect())
     assert [buckets[bound] for bound in ("0.25", "0.5", "0.75", "+Inf")] == [0, 1, 2, 2]
+
+
+def test_bylines_are_cut_and_split(given, expect):
+    bylines = ["A Bex-Cor - Annals, 1999 - host", "B Li, C Xu... - 2001 - a.example", "N/A"]
+    given(raw_titles=numbered("row_id", "authors", *bylines))
+    names = [(0, "A Bex, 1999", "A Bex-Cor, 1999"), (1, "B Li, C Xu", "B Li, C Xu"), (2, "", "")]
+    expect(cleaning.clean_authors, *names)
+    expect(
+        cleaning.byline_fields,
+        (0, ["A Bex-Cor"], False, "Annals", 1999, "host"),
+        (1, ["B Li", "C Xu"], True, None, 2001, "a.example"),
+        (2, None, None, None, None, None),
+    )
+
+
+def test_token_lengths_count_rows_without_tokens(given, expect):
+    given(
+        raw_titles=numbered("row_id", "title", "Cat\N{NO-BREAK SPACE}cat, yak", " cat ", None, ""),
+        raw_metadata=numbered("record_id", "title", None),
+        token_vectors=table("token weights", ("cat", cells(1.0))),
+    )
+    without_tokens = ("metadata", 1, 0.0, 0, None, None)
+    expect(statistics.token_length_stats, ("titles", 4, 1.0, 3, 2 / 3, 0.5), without_tokens)
+
+
+def test_both_corpora_are_appended_with_their_repeats(given, expect):
+    papers = [(0, "NaN", " 2019.0"), (1, "nan ", "2019?")]
+    given(
+        raw_titles=numbered("row_id", "title", " Cat", " Cat"),
+        raw_metadata=table("record_id title pub_year", *papers),
+    )
+    expect(
+        statistics.combined_corpus,
+        *[("titles", 0, " Cat", None), ("titles", 1, " Cat", None)],
+        *[("metadata", 0, None, 2019), ("metadata", 1, "nan ", None)],
+        columns="corpus source_id title pub_year",
+    )
+
+
+def test_terms_count_by_occurrence_and_by_row(given, expect):
+    given(raw_titles=numbered("row_id", "title", "The Yak-yak, a b2", "yak", None))
+    expect(statistics.term_frequency, ("yak", 3, 2, 0.75), ("b2", 1, 1, 0.25))
+    rare, common = math.log(4 / 2) + 1, math.log(4 / 3) + 1
+    entries = [("b2", 0, 1, 1, rare), ("the", 1, 1, 1, rare), ("yak", 2, 3, 2, common)]
+    expect(features.tfidf_vocabulary, *entries)
+
+
+def test_pairs_reach_across_stop_words_but_not_across_papers(given, expect):
+    papers = [(1, "Ant the bee, ant", "bee"), (2, None, "ant")]
+    given(raw_metadata=table("record_id title abstract", *papers))
+    pairs = [("ant bee", 2, 2, 1), ("bee ant", 2, 1, 1)]
+    expect(statistics.content_ngrams, ("ant", 1, 3, 2), ("bee", 1, 2, 1), *pairs)
+
+
+def test_unsound_embeddings_are_named_and_not_measured(given, expect):
+    vectors = [cells(3, 4), cells(), cells(math.inf), cells(None), [math.nan] * 33, None]
+    given(paper_vectors=table("record_id embedding label", *zip(range(6), vectors, range(-1, 5))))
+    expect(
+        features.unit_embeddings,
+        *[(0, "ok", 5.0, 0.8), (1, "zero", 0.0, 0.0)],
+        *[(2, "not_finite", None, None), (3, "not_finite", None, None)],
+        *[(4, "wrong_length", None, None), (5, "missing", None, None)],
+        columns="record_id verdict norm unit_embedding[1]",
+    )
+    expect(features.embedding_stats, (6, 2, 33, 2, 7 / 64, math.sqrt((25 - 49 / 64) / 63)))
+
+
+def test_silhouettes_and_centroids_count_every_copy(given, expect):
+    papers = [(cells(1), 0), (cells(1), 0), (cells(-3), 0), (cells(4), 1), (cells(9), -1)]
+    given(paper_vectors=table("embedding label", *papers))
+    # A point at 1 has the mean squared distances 8 and 9, and the point at -3 has 16 and 49.
+    total = 2 * (9 - 8) / 9 + (49 - 16) / 49
+    expect(clustering.silhouette_squared, (0, 3, total / 3, total / 4), (1, 1, 0.0, total / 4))
+    zeros = [(topic, dim, n, 0.0, 0.0) for topic, n in ((0, 3), (1, 1)) for dim in range(1, 32)]
+    expect(topics.topic_centroids, (0, 0, 3, 1 / 3, 1.0), (1, 0, 1, 1.0, 1.0), *zeros)
+
+
+def test_coherence_of_words_that_always_never_or_sometimes_meet(given, expect):
+    titles = ["ant bee", "cod", "doe", "elk fox", "elk", "gnu"]
+    given(
+        raw_metadata=numbered("record_id", "title", *titles),
+        paper_vectors=numbered("record_id", "label", 0, 1, 1, 2, None, 3),
+    )
+    sometimes = math.log(6 / 2) / math.log(6)
+    expect(topics.topic_coherence, (0, 1, 1.0), (1, 1, -1.0), (2, 1, sometimes))
+
+
+def test_bucket_rates_count_each_timed_page_request_once(spark, given, tmp_path):
+    events = [(1, "page", 0.5), (1, "page", 0.5), (2, "page", math.inf), (3, "fetch_id", 0.1)]
+    given(request_events=table("event_id request_type duration_s", *events, ts=at(300)))
+    rates = records(monitoring.bucket_rate(spark, tmp_path))
+    assert len(rates) == 20 * 15
+    assert {row["window_start"] for row in rates} == {at(start) for start in range(15, 301, 15)}
+    for row in rates:
+        assert (row["n"], row["rate"]) == ((1, 1 / 300) if float(row["le"]) >= 0.5 else (0, 0))
