@@ -58,11 +58,13 @@ def misra_gries(rows: DataFrame, block: Column, n_counters: int) -> DataFrame:
 def _heavy_winners(digests: DataFrame, max_heavy: int) -> DataFrame:
     """The exact ``group_size`` and ``winner`` of every heavy digest: under ``max_heavy`` rows."""
     threshold = max(digests.count() / max_heavy, 1)
-    summary = misra_gries(digests, F.shiftright("claim.tie", _BLOCK_BITS), 2 * max_heavy)
+    # The summaries need only eight bytes of hash. A collision adds a candidate that fails below.
+    short, block = F.xxhash64("digest"), F.shiftright("claim.tie", _BLOCK_BITS)
+    summary = misra_gries(digests.withColumn("digest", short), block, 2 * max_heavy)
     # Every heavy digest passes, as it lost under half the threshold, and under 2 * max_heavy do.
-    candidates = summary.where(F.col("count") > threshold / 2)
+    candidates = summary.where(F.col("count") > threshold / 2).withColumnRenamed("digest", "short")
     return materialize(
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
+        digests.join(F.broadcast(candidates), short == F.col("short"), "left_semi")
         .groupBy("digest")
         .agg(F.min("claim").alias("winner"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > threshold)
