@@ -4,16 +4,17 @@ A record hashes to one of some thousand slots, and a stored, versioned map sends
 shard. When the corpus or the number of shards changes, the map is edited: a few whole slots move
 and every other record stays where it is.
 
-The hash is that of the text, so equal texts share a shard. A slot that outweighs a whole shard is
-marked as split, and its records are dealt over all slots by their ids. Rows that agree in both text
-and id cannot be told apart and stay together. A null text counts as empty, and a null id is hashed
-like any other. An empty corpus still gets a map.
+The hash is that of the text, so equal texts share a shard. If a slot outweighs a whole shard, the
+texts that fill it are marked as split, and their copies are dealt over all slots by their ids. Rows
+that agree in both text and id cannot be told apart and stay together. A null text counts as empty,
+and a null id is hashed like any other. An empty corpus still gets a map.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from titlemill.sources import files
 N_SLOTS = 4096
 # Slots stop moving once a shard is within this share of a fair load from the lightest one.
 TOLERANCE = 0.002
+# In an overweight slot, a text is split if its copies weigh more than this share of a fair load.
+SPLIT_SHARE = 0.1
 
 
 def record_size(text: Column) -> Column:
@@ -34,9 +37,13 @@ def record_size(text: Column) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("bigint") + 1
 
 
+def _digest(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: the shard of each slot, and the slots that are split."""
+    """One version of the map: the shard of each slot, and the hashes of the split texts."""
 
     version: int
     shards: tuple[int | None, ...]
@@ -44,10 +51,9 @@ class SlotMap:
 
     def slot_of(self, text: Column, row_id: Column) -> Column:
         """The virtual slot of a record."""
-        digest = F.xxhash64(F.coalesce(text, F.lit("")))
-        home = F.pmod(digest, len(self.shards))
-        dealt = F.pmod(F.xxhash64(digest, row_id), len(self.shards))
-        return F.when(home.isin(sorted(self.split)), dealt).otherwise(home).cast("int")
+        digest = _digest(text)
+        dealt = F.when(digest.isin(sorted(self.split)), F.xxhash64(digest, row_id))
+        return F.pmod(dealt.otherwise(digest), len(self.shards)).cast("int")
 
     def place(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add ``virtual_slot`` and ``shard`` to any records, without a shuffle."""
@@ -56,12 +62,12 @@ class SlotMap:
 
     def save(self, spark: SparkSession, map_dir: str, slot_bytes: Sequence[int]) -> None:
         """Store this version beside the earlier ones. A version is never overwritten."""
-        slot = F.col("id").cast("int")
+        slot, split = F.col("id").cast("int"), array_literal(sorted(self.split), "bigint")
         spark.range(len(self.shards), numPartitions=1).select(
             slot.alias("virtual_slot"),
             F.get(array_literal(self.shards, "int"), slot).alias("shard"),
             F.get(array_literal(slot_bytes, "bigint"), slot).alias("bytes"),
-            slot.isin(sorted(self.split)).alias("is_split"),
+            F.filter(split, lambda digest: F.pmod(digest, len(self.shards)) == slot).alias("split"),
         ).write.mode("errorifexists").parquet(f"{map_dir}/version={self.version}")
 
     @classmethod
@@ -73,7 +79,7 @@ class SlotMap:
                 return None
             version = max(int(name.removeprefix("version=")) for name in names)
         rows = sorted(spark.read.parquet(f"{map_dir}/version={version}").collect())
-        split = frozenset(row.virtual_slot for row in rows if row.is_split)
+        split = frozenset(digest for row in rows for digest in row.split)
         return cls(version, tuple(row.shard for row in rows), split)
 
 
@@ -128,6 +134,25 @@ def _slot_bytes(docs: DataFrame, slot_map: SlotMap, id_col: str, text_col: str)
     return [totals.get(number, 0) for number in range(len(slot_map.shards))]
 
 
+def _hot_texts(docs: DataFrame, sizes: Sequence[int], n_shards: int, text_col: str) -> set[int]:
+    """The hashes of the texts to split, of which there are under ``n_shards / SPLIT_SHARE``."""
+    fair, text = sum(sizes) / n_shards, docs[text_col]
+    overweight = [slot for slot, size in enumerate(sizes) if size > fair]
+    hot = (
+        docs.select(_digest(text).alias("digest"), record_size(text).alias("size"))
+        .where(F.pmod("digest", len(sizes)).isin(overweight))
+        .groupBy("digest")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") > SPLIT_SHARE * fair)
+    )
+    return {row.digest for row in hot.collect()} if overweight else set()
+
+
+def _next_version(spark: SparkSession, map_dir: str, latest: int) -> int:
+    """The first free number. A run that stopped while saving has used up its own."""
+    return next(n for n in count(latest + 1) if not files.exists(spark, f"{map_dir}/version={n}"))
+
+
 def rebalance(
     docs: DataFrame,
     map_dir: str,
@@ -148,14 +173,12 @@ def rebalance(
     if not 0 < n_shards <= len(current.shards):
         raise ValueError(f"n_shards must be between 1 and the {len(current.shards)} slots.")
     sizes = _slot_bytes(docs, current, id_col, text_col)
-    fair = sum(sizes) / n_shards
-    overweight = {slot for slot, size in enumerate(sizes) if size > fair}
-    edited = replace(current, split=current.split | overweight)
+    edited = replace(current, split=current.split | _hot_texts(docs, sizes, n_shards, text_col))
     if edited != current:
         sizes = _slot_bytes(docs, edited, id_col, text_col)
     edited = replace(edited, shards=balance(current.shards, sizes, n_shards))
     if edited != current:
-        edited = replace(edited, version=current.version + 1)
+        edited = replace(edited, version=_next_version(spark, map_dir, current.version))
         edited.save(spark, map_dir, sizes)
     return edited
 
