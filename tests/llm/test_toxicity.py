@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from titlemill.llm import jobs
 from titlemill.llm.toxic_features import FEATURES, feature_matrix
 from titlemill.llm.toxic_lexicon import FULL_VIEW, Lexicon, learn_lexicon, plain_terms
-from titlemill.llm.toxicity import fit_toxicity
+from titlemill.llm.toxicity import ToxicityModel, fit_toxicity
 from titlemill.runtime import small_frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -81,6 +82,15 @@ def test_new_forms_and_the_end_of_a_long_text_count(spark, model):
     assert [row.predicted for row in model.score(docs).collect()] == [1, 1, 1]
 
 
+def test_a_saved_model_scores_unlabelled_documents_alike(spark, model, tmp_path):
+    docs = documents(spark, [(None, None), *((n, made_up(n)) for n in range(2000, 2030))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name, fitted in {"trees": model, "constant": ToxicityModel(0.25)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        found = jobs.toxicity_scores(spark, str(tmp_path), model_dir=f"{tmp_path}/{name}")
+        assert bag(found.drop("held_out")) == bag(fitted.score(docs).drop("text"))
+
+
 def test_odd_rows_stay_with_all_their_columns(spark, model):
     clean = with_clashing_columns(documents(spark, ODD_ROWS))
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, made_up(5))]))

@@ -88,12 +88,19 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_as_stored(spark, data_dir, "documents"), labels)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every document for toxicity, as the labelled ones define it.
 
     Returns whether its label was held out from training, its score from 0 to 1, and the verdict.
+    With ``output_dir``, the model is written to its new folder ``model``. Such a folder, given as
+    ``model_dir``, scores later documents without any labels.
     """
-    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    model = ToxicityModel.load(spark, model_dir) if model_dir else toxicity_model(spark, data_dir)
+    if output_dir:
+        model.save(spark, f"{output_dir}/model")
+    scored = model.score(_texts(spark, data_dir))
     held_out = _is_held_out(*_TOXICITY_FOLD).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted")
 

@@ -14,9 +14,10 @@ from string import ascii_lowercase, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemill.functions.matrices import to_matrix, to_vectors
 from titlemill.llm.chunks import Words, chunk_slices
 
 N_FOLDS = 5
@@ -67,6 +68,18 @@ class Lexicon:
     entries: pa.Array
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new table of each ``entry`` with its ``weights``."""
+        table = pa.table({"entry": self.entries, "weights": to_vectors(self.weights)})
+        spark.createDataFrame(table).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lexicon:
+        """Read a lexicon written by ``save``."""
+        table = spark.read.parquet(path).toArrow()
+        weights = to_matrix(table["weights"], np.float32).reshape(-1, FULL_VIEW + 1)
+        return cls(table["entry"].combine_chunks(), weights)
+
     def weigh(self, terms: pa.Array, codes: np.ndarray, views: np.ndarray) -> np.ndarray:
         """For each occurrence of a term, the weight of its heaviest entry in the given view."""
         by_term = np.zeros((len(terms), FULL_VIEW + 1), np.float32)

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.llm.groups import unnest, whole_row
 from titlemill.llm.toxic_features import toxicity_features
 from titlemill.llm.toxic_lexicon import FULL_VIEW, N_FOLDS, Lexicon, learn_lexicon
-from titlemill.runtime import materialize
+from titlemill.runtime import materialize, small_frame
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.5
@@ -47,6 +47,30 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. The ``summary`` comes last and marks it as whole."""
+        is_fitted = self.trees is not None
+        if is_fitted:
+            self.lexicon.save(spark, f"{path}/lexicon")
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        summary = [(self.base_rate, is_fitted)]
+        summary = small_frame(spark, summary, "base_rate double, is_fitted boolean")
+        summary.coalesce(1).write.parquet(f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a model written by ``save``."""
+        base_rate, is_fitted = spark.read.parquet(f"{path}/summary").first()
+        if not is_fitted:
+            return cls(base_rate)
+        return cls(
+            base_rate,
+            Lexicon.load(spark, f"{path}/lexicon"),
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+        )
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add a ``score`` from 0 to 1, and ``predicted``: 1 if it is at least a half, else 0.
 
