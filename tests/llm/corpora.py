@@ -76,3 +76,12 @@ def reachable(n_rows, linked):
 
 def vocabulary_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def lose_executors(spark):
+    """Drop all cached blocks and shuffle outputs, as if every executor had been replaced."""
+    context = spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

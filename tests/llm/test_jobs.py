@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import stored
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, lose_executors, prose
 from tests.llm.test_packing import fills_of, plain_pieces
 from tests.llm.test_toxicity import made_up
 from titlemill import cli
@@ -53,6 +53,24 @@ def test_a_job_answers_for_every_row(spark, small_dir, job):
     assert not any(column.null_count for column in result.columns)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.near_copies,
+        jobs.exact_copies,
+        jobs.similar_embeddings,
+        jobs.document_shards,
+        jobs.language_model_scores,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_shuffled_results_outlive_their_executors(spark, many_partitions, small_dir, job):
+    result = job(spark, small_dir)
+    before = bag(result)
+    lose_executors(spark)
+    assert before and bag(result) == before
+
+
 def test_held_out_labels_do_not_reach_the_toxicity_scores(spark, tmp_path):
     rows = [(n, made_up(n)) for n in range(300)]
     # Held-out rows have the wrong label and, if that says toxic, a word that would give it away.

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.helpers import stored
-from tests.llm.corpora import ODD_ROWS, bag, documents, vocabulary_file, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, documents, lose_executors, vocabulary_file, with_clashing_columns
 from titlemill.llm.packing import PackingTree, best_fit, pack_pieces
 from titlemill.llm.token_pieces import token_pieces
 from titlemill.runtime import small_frame
@@ -87,9 +87,5 @@ def test_places_stay_the_same_when_executors_lose_all_that_they_hold(spark):
     shuffled = lengths_frame(spark, range(1, 100)).repartition(3)
     placed = pack_pieces(shuffled, 100, PackingTree(group_items=40, fan_in=4))
     before = bag(placed)
-    context = spark.sparkContext._jsc
-    for cached in list(context.getPersistentRDDs().values()):
-        cached.unpersist(True)
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_executors(spark)
     assert bag(placed) == before
