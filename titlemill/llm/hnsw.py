@@ -9,11 +9,13 @@ from itertools import pairwise
 
 import numpy as np
 
+from titlemill.functions.matrices import slabs
+
 # No neighbour. It also indexes a spare last row, so that gathers need no mask.
 _NONE = -1
 _INSERT_BATCH = 256
-# Bounds the marks of visited nodes, and the vectors that one hop gathers.
-_MAX_CELLS = 1 << 24
+# Bounds the numbers in the vectors that one search finds.
+_MAX_CELLS = 1 << 20
 
 
 def _best(nodes: np.ndarray, cosines: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,36 +56,47 @@ class Graph:
 
     def queries_at_once(self, beam: int) -> int:
         """How many queries one search should take to stay within bounded memory."""
-        n_nodes, n_cells = self.vectors.shape
-        return max(_MAX_CELLS // max(n_nodes, 8 * n_cells * beam), 1)
+        return max(_MAX_CELLS // (self.vectors.shape[1] * beam), 1)
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == _NONE, -np.inf, cosines)
+        cosines = np.empty(nodes.shape, np.float32)
+        for rows in slabs(len(nodes), nodes.shape[1] * queries.shape[1]):
+            gathered = self.vectors.take(nodes[rows], axis=0)
+            cosines[rows] = (gathered @ queries[rows, :, None])[:, :, 0]
+        cosines[nodes == _NONE] = -np.inf
+        return cosines
 
     def _search_layer(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Keep each query's ``beam`` closest nodes, expanding the best one that is still open."""
+        """Keep each query's ``beam`` closest nodes, expanding the best one that is still open.
+
+        A beam only gets closer, so a node that has left it cannot return and needs no mark.
+        """
         neighbours = self.layers[level]
         nodes = np.pad(entries, ((0, 0), (0, beam)), constant_values=_NONE)[:, :beam]
         cosines = self._cosines(queries, nodes)
         is_open = nodes != _NONE
         active = np.arange(len(queries))
-        visited = np.zeros((len(queries), len(neighbours) + 1), bool)
-        visited[active[:, None], nodes] = True
         while len(active := active[is_open[active].any(axis=1)]):
             chosen = np.where(is_open[active], cosines[active], -np.inf).argmax(axis=1)
             is_open[active, chosen] = False
             met = neighbours[nodes[active, chosen]]
-            met[visited[active[:, None], met]] = _NONE
-            visited[active[:, None], met] = True
-            all_cosines = np.hstack([cosines[active], self._cosines(queries[active], met)])
+            met_cosines = self._cosines(queries[active], met)
+            is_better = met_cosines > cosines[active].min(axis=1, keepdims=True)
+            askers, places = np.nonzero(is_better)
+            is_held = nodes[active[askers]] == met[askers, places, None]
+            is_better[askers, places] = ~is_held.any(axis=1)
+            gains = np.flatnonzero(is_better.any(axis=1))
+            rows, is_better = active[gains], is_better[gains]
+            met = np.where(is_better, met[gains], _NONE)
+            met_cosines = np.where(is_better, met_cosines[gains], -np.inf)
+            all_cosines = np.hstack([cosines[rows], met_cosines])
             kept = np.argpartition(all_cosines, -beam, axis=1)[:, -beam:]
             kept += np.arange(0, all_cosines.size, all_cosines.shape[1])[:, None]
-            cosines[active] = all_cosines.take(kept)
-            nodes[active] = np.hstack([nodes[active], met]).take(kept)
-            is_open[active] = np.hstack([is_open[active], met != _NONE]).take(kept)
+            cosines[rows] = all_cosines.take(kept)
+            nodes[rows] = np.hstack([nodes[rows], met]).take(kept)
+            is_open[rows] = np.hstack([is_open[rows], is_better]).take(kept)
         return _best(nodes, cosines, beam)
 
     def _diverse(self, nodes: np.ndarray, cosines: np.ndarray, n: int) -> np.ndarray:
