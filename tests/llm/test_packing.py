@@ -8,7 +8,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.helpers import stored
-from tests.llm.corpora import ODD_ROWS, bag, documents, lose_executors, vocabulary_file, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    bag,
+    documents,
+    lose_executors,
+    vocabulary_file,
+    with_clashing_columns,
+)
 from titlemill.llm.packing import PackingTree, best_fit, pack_pieces
 from titlemill.llm.token_pieces import token_pieces
 from titlemill.runtime import small_frame
