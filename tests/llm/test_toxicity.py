@@ -1,5 +1,6 @@
 """Toxicity features by hand, and the model by held-out accuracy. The insults here are invented."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -69,6 +70,18 @@ def test_a_fold_does_not_see_what_only_its_own_labels_show(spark):
     assert snarf.min() == 1 and fine.max() == 0
 
 
+def test_a_wide_vocabulary_keeps_its_weakest_entries(spark):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpq", "aeiou", repeat=2)]
+    words = [word + ending for word in words for ending in "rstvw"]
+    rows = [(" ".join(words), 1, fold) for fold in range(5)] * 2
+    rows += [("zorch", 1, fold) for fold in range(5)] + [("tidy", 0, 0)] * 60
+    lexicon = learn_lexicon(small_frame(spark, rows, "text string, label int, fold int"), 0.2)
+    terms = pa.array([*words, "zorch", "tidy"])
+    weights = lexicon.weigh(terms, np.arange(len(terms)), np.full(len(terms), FULL_VIEW))
+    assert np.count_nonzero(weights[:-1]) == len(words) + 1
+    assert weights[0] > weights[-2] > weights[-1] == 0
+
+
 def test_held_out_texts_are_scored_accurately_and_calibrated(spark, model):
     found = model.score(documents(spark, [(n, made_up(n)) for n in range(1000, 1400)])).toPandas()
     is_toxic = found.doc_id % 5 == 0

@@ -25,7 +25,6 @@ FULL_VIEW = N_FOLDS
 # A word is also an entry by its first letters, so inflected forms share their evidence.
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_WEIGHT = 0.15
-MAX_ENTRIES = 20_000
 PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—。、！？"
 
 # Counting takes several times the memory of scoring, so it works on smaller chunks.
@@ -123,7 +122,7 @@ def _weight(view: int, base_rate: float) -> Column:
 def learn_lexicon(
     examples: DataFrame, base_rate: float, known_terms: Iterable[str] = ()
 ) -> Lexicon:
-    """The ``MAX_ENTRIES`` strongest entries of texts with a ``fold`` and a ``label``.
+    """Every entry that reaches ``MIN_WEIGHT`` in texts with a ``fold`` and a ``label``.
 
     ``known_terms`` are added with full weight.
     """
@@ -140,10 +139,13 @@ def learn_lexicon(
     learned = (
         counts.select("entry", weights.alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "entry")
-        .take(MAX_ENTRIES)
+        .toArrow()
+        .sort_by("entry")
+    )
+    known = _entries(plain_terms(pa.array(known_terms, pa.string()))[0])[0].unique()
+    learned = learned.filter(pc.invert(pc.is_in(learned["entry"], known)))
+    matrix = to_matrix(learned["weights"], np.float32).reshape(-1, FULL_VIEW + 1)
+    return Lexicon(
+        pa.concat_arrays([learned["entry"].combine_chunks().cast(pa.string()), known]),
+        np.vstack([matrix, np.ones((len(known), FULL_VIEW + 1), np.float32)]),
     )
-    known = _entries(plain_terms(pa.array(known_terms, pa.string()))[0])[0].to_pylist()
-    table = dict(learned) | dict.fromkeys(known, [1.0] * (FULL_VIEW + 1))
-    matrix = np.array(list(table.values()), np.float32).reshape(len(table), FULL_VIEW + 1)
-    return Lexicon(pa.array(list(table), pa.string()), matrix)
