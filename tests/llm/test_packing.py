@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     vocabulary_file,
     with_clashing_columns,
 )
-from titlemill.llm.packing import PackingTree, best_fit, pack_pieces
+from titlemill.llm.packing import PackingTree, _places, best_fit, pack_pieces
 from titlemill.llm.token_pieces import token_pieces
 from titlemill.runtime import small_frame
 
@@ -73,6 +73,14 @@ def test_underfull_bins_of_all_groups_merge_into_one(spark):
     assert fills_of(pack_pieces(lengths_frame(spark, [2] * 50), 100, tree).collect(), 100) == [100]
 
 
+def test_every_underfull_bin_of_a_group_can_be_filled_from_other_groups(spark):
+    rows = [(n, 60, 0) for n in range(3)] + [(n + 2, 40, n) for n in range(1, 4)]
+    items = small_frame(spark, rows, "item bigint, size bigint, group bigint")
+    placed = _places(items, 4, 100, PackingTree(group_items=4, fan_in=4)).join(items, "item")
+    placed = placed.withColumnsRenamed({"size": "length", "bin": "sequence_id"})
+    assert fills_of(placed.collect(), 100) == [100] * 3
+
+
 def test_bins_that_can_never_merge_are_all_emitted(spark):
     tree = PackingTree(group_items=8, fan_in=8)
     placed = pack_pieces(lengths_frame(spark, [60] * 40), 100, tree).collect()

@@ -28,8 +28,8 @@ class PackingTree:
     """The shape of the tree.
 
     A group has about ``group_items`` items, and ``fan_in`` groups merge into one. A bin is nearly
-    full if at most the share ``slack`` of it is free. So that a merged group is no larger than its
-    parts, each of them sends up its ``group_items / fan_in`` emptiest bins and emits any others.
+    full if at most the share ``slack`` of it is free. Every other bin goes up, unless not even the
+    emptiest bin of any group would fit into it.
     """
 
     group_items: int = 32_768
@@ -59,24 +59,21 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack_level(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame:
-    """Each item's ``bin`` and ``offset``. A bin that goes up has its fill as ``residue``, once."""
+    """Each item's ``bin`` and ``offset``. An underfull bin has its fill as ``residue``, once."""
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "descending"), ("item", "ascending")])
         sizes = group["size"].to_numpy()
         bins, offsets = best_fit(sizes.tolist(), capacity)
         fills = np.bincount(bins, sizes, len(sizes)).astype(np.int64)
-        underfull = np.flatnonzero((fills > 0) & (fills < capacity * (1 - tree.slack)))
-        emptiest_first = underfull[np.argsort(fills[underfull], kind="stable")]
-        is_emitted = np.ones(len(sizes), bool)
-        is_emitted[emptiest_first[: tree.group_items // tree.fan_in]] = False
+        is_underfull = (fills > 0) & (fills < capacity * (1 - tree.slack))
         return pa.table(
             {
                 "item": group["item"],
                 "group": group["group"],
                 "bin": group["item"].take(bins),
                 "offset": offsets,
-                "residue": pa.array(fills, mask=is_emitted),
+                "residue": pa.array(fills, mask=~is_underfull),
             }
         )
 
@@ -90,6 +87,9 @@ def _places(items: DataFrame, n_groups: int, capacity: int, tree: PackingTree) -
         return placed.select("item", "bin", "offset")
     parent = F.floor(F.col("group") / tree.fan_in).alias("group")
     residues = placed.select("item", F.col("residue").alias("size"), parent).dropna()
+    # Bins only get fuller, so one without room for the emptiest would stay alone on every level.
+    emptiest = residues.agg(F.min("size")).first()[0] or capacity
+    residues = residues.where(F.col("size") <= capacity - emptiest)
     above = _places(residues, -(-n_groups // tree.fan_in), capacity, tree)
     moves = broadcast_if_small(above.where("item != bin").toDF("bin", "target", "shift"))
     return placed.join(moves, "bin", "left").select(
