@@ -178,11 +178,6 @@ def exact_tiles(points: DataFrame, min_cosine: float, block_rows: int = BLOCK_RO
     return _tiles(members, block_rows)
 
 
-def all_tiles(points: DataFrame, block_rows: int = BLOCK_ROWS) -> GroupedData:
-    """As ``exact_tiles``, in one cell: for a cosine so low that a point would visit most cells."""
-    return _tiles(points.withColumns({"cell": F.lit(0), "home": F.lit(0)}), block_rows)
-
-
 def tiles_around_crowds(points: DataFrame, min_cosine: float, block_rows: int) -> GroupedData:
     """As ``exact_tiles``, but without the pairs within the largest ``crowd`` of each cell."""
     crowd = F.col("crowd")
