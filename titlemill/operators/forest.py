@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -70,6 +71,24 @@ class TrainingSet:
         return cls(materialize(rows), classes, n_rows, n_tasks)
 
 
+def write_index(
+    spark: SparkSession, path: str, n_groves: int, classes: list[int], n_features: int
+) -> None:
+    """Complete a saved forest with the table that ``Forest.load`` starts from."""
+    schema = "n_groves int, classes array<int>, n_features int"
+    write_table(small_frame(spark, [(n_groves, classes, n_features)], schema), f"{path}/forest")
+
+
+def importance_table(spark: SparkSession, names: Sequence[str], totals: np.ndarray) -> DataFrame:
+    """The features ranked by their share of ``totals``."""
+    shares = (totals / (totals.sum() or 1)).tolist()
+    ranked = sorted(range(len(names)), key=lambda dim: -shares[dim])
+    rows = [(dim, names[dim], shares[dim], place) for place, dim in enumerate(ranked, start=1)]
+    table = small_frame(spark, rows, "dim int, feature string, importance double, place int")
+    metric_key = F.concat(F.lit("importance_"), log_key(F.col("feature"))).alias("metric_key")
+    return table.select("dim", "feature", metric_key, "importance", "place")
+
+
 def _add_votes(some: Column, more: Column) -> Column:
     return F.zip_with(some, more, lambda one, other: one + other)
 
@@ -96,9 +115,7 @@ class Forest:
             for number, grove in enumerate(self.groves)
         )
         concurrently(spark, *saves)
-        about = [(len(self.groves), self.classes, self.groves[0].numFeatures)]
-        schema = "n_groves int, classes array<int>, n_features int"
-        write_table(small_frame(spark, about, schema), f"{path}/forest")
+        write_index(spark, path, len(self.groves), self.classes, self.groves[0].numFeatures)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: the training label with the highest mean probability in the trees."""
@@ -112,12 +129,7 @@ class Forest:
     def importances(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, greatest first."""
         totals = sum(one.featureImportances.toArray() * one.getNumTrees for one in self.groves)
-        shares = (totals / (totals.sum() or 1)).tolist()
-        ranked = sorted(range(len(names)), key=lambda dim: -shares[dim])
-        rows = [(dim, names[dim], shares[dim], place) for place, dim in enumerate(ranked, start=1)]
-        table = small_frame(spark, rows, "dim int, feature string, importance double, place int")
-        metric_key = F.concat(F.lit("importance_"), log_key(F.col("feature"))).alias("metric_key")
-        return table.select("dim", "feature", metric_key, "importance", "place")
+        return importance_table(spark, names, totals)
 
 
 def grow_forests(
