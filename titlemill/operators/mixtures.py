@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -12,9 +13,22 @@ from pyspark.sql import functions as F
 from titlemill.functions.literals import array_literal
 from titlemill.operators.points import SEED
 from titlemill.operators.topic_terms import TOP_TERMS
+from titlemill.runtime import materialize
 
 TOPICS = 10
 PASSES = 20
+TASK_DOCUMENTS = 25_000
+
+
+def in_even_shares(documents: DataFrame, key: str, n_documents: int) -> DataFrame:
+    """Store documents in equal partitions, the same number of them for every core.
+
+    Each pass of a fit waits for its last task, so the layout of the input files would leave cores
+    idle in every one of them.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    per_core = max(math.ceil(n_documents / (cores * TASK_DOCUMENTS)), 1)
+    return materialize(documents.repartition(cores * per_core, key))
 
 
 def fit_mixtures(documents: DataFrame, k: int = TOPICS) -> LDAModel:
