@@ -3,36 +3,63 @@
 Joining every query with every text that shares a term would grow with the product of the two. So
 the few heaviest texts of each term first give each query a floor under its last wanted score. The
 squares of a query's weights sum to 1, so a text that reaches the floor must weigh some shared term
-at least the floor times the query's weight for it. Only such texts are fetched and scored.
+at least the floor times the query's weight for it. Only such texts are fetched.
+
+Most of them share no second term with the query, as a few bits per text show, and fall short of the
+floor with the one. The others are scored, and only those that reach the floor are shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import broadcast_if_small, lookup
-from titlemill.runtime import materialize
+from titlemill.runtime import materialize, shuffle_partitions
 
 TIE_DECIMALS = 9
 
 # Weights are joined by these steps, so a query never meets the texts far below its floor.
 _WEIGHT_STEPS = 16
+# Each term sets one bit among this many 64-bit words.
+_MARK_WORDS = 4
 
 
 def _step(weight: Column) -> Column:
     return F.floor(weight * _WEIGHT_STEPS)
 
 
+def _mark(word: int) -> Column:
+    """The bit of ``term`` if it lies in this word, else 0."""
+    bit = F.expr("shiftleft(1L, pmod(hash(term), 64))")
+    return F.when(F.pmod(F.xxhash64("term"), _MARK_WORDS) == word, bit).otherwise(0)
+
+
 def _unit_vectors(rows: DataFrame, key: str, idfs: DataFrame) -> DataFrame:
-    """Per key with any known term, its stored ``vector``: a map from term to weight."""
-    uses = rows.select(key, F.explode("terms").alias("term")).groupBy(key, "term").count()
+    """Per key with any known term, its stored ``vector``: a map from term to weight.
+
+    ``marks`` holds the bits of its terms.
+    """
+    # One shuffle of whole rows serves all three groupings by key.
+    mentions = rows.select(key, "terms").repartition(shuffle_partitions(rows.sparkSession), key)
+    uses = mentions.select(key, F.explode_outer("terms").alias("term")).groupBy(key, "term").count()
     known = lookup(uses, idfs, "term", row_id=key).dropna(subset="idf")
     weight = F.col("count") * F.col("idf")
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    entries = known.select(key, F.struct("term", unit_weight).alias("entry"))
+    entries = known.select(key, "term", F.struct("term", unit_weight).alias("entry"))
     vector = F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("vector")
-    return materialize(entries.groupBy(key).agg(vector))
+    marks = F.array(*(F.bit_or(_mark(word)) for word in range(_MARK_WORDS))).alias("marks")
+    return materialize(entries.groupBy(key).agg(vector, marks))
+
+
+def _other_marks() -> Column:
+    """The bits of a query's terms but ``term``; all its bits if two of its terms share one."""
+    words = [F.col("marks")[word] for word in range(_MARK_WORDS)]
+    others = F.array(*(bits.bitwiseXOR(_mark(word)) for word, bits in enumerate(words)))
+    return F.when(sum(map(F.bit_count, words)) == F.size("asks"), others).otherwise(F.col("marks"))
 
 
 def _floors(postings: DataFrame, asked: DataFrame, count: int) -> DataFrame:
@@ -46,6 +73,31 @@ def _floors(postings: DataFrame, asked: DataFrame, count: int) -> DataFrame:
     return at_least.withColumn("place", best).where(F.col("place") == count).select("query", floor)
 
 
+def _contenders(text_vectors: DataFrame, query_vectors: DataFrame, count: int) -> DataFrame:
+    """``query``, ``id`` and ``score`` of the texts that reach the query's floor, some repeated."""
+    postings = text_vectors.select("*", F.explode("vector").alias("term", "weight"))
+    asked = query_vectors.withColumnRenamed("vector", "asks")
+    asked = asked.select("*", F.explode("asks").alias("term", "wanted"))
+
+    floored = asked.join(_floors(postings, asked, count), "query", "left").fillna(0.0, "floor")
+    weight, wanted, floor = F.col("weight"), F.col("wanted"), F.col("floor")
+    step = F.explode(F.sequence(_step(floor * wanted), F.lit(_WEIGHT_STEPS))).alias("step")
+    others = _other_marks().alias("others")
+    probes = floored.select("query", "asks", "term", wanted, floor, others, step)
+    candidates = postings.withColumn("step", _step(weight))
+    candidates = candidates.join(broadcast_if_small(probes), ["term", "step"])
+
+    shared = (F.col("marks")[n].bitwiseAND(F.col("others")[n]) != 0 for n in range(_MARK_WORDS))
+    may_reach = (weight >= floor * wanted) & reduce(or_, shared, weight * wanted >= floor)
+    score = F.aggregate(
+        F.map_entries("asks"),
+        F.lit(0.0),
+        lambda total, ask: total + ask["value"] * F.zeroifnull(F.col("vector")[ask["key"]]),
+    )
+    reaching = candidates.where(F.when(may_reach, score) >= floor)
+    return reaching.select("query", "id", score.alias("score"))
+
+
 def best_matches(texts: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """Per ``query``, the ``id``, ``score`` and ``place`` of its best texts, ties by id.
 
@@ -55,22 +107,8 @@ def best_matches(texts: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     holders = texts.select(F.explode(F.array_distinct("terms")).alias("term"), "n_rows")
     idf = F.ln((1 + n_rows) / (1 + F.sum("n_rows"))) + 1
     idfs = materialize(holders.groupBy("term").agg(idf.alias("idf")))
-    text_vectors = _unit_vectors(texts, "id", idfs)
-    query_vectors = _unit_vectors(queries, "query", idfs).withColumnRenamed("vector", "asks")
-    postings = text_vectors.select("*", F.explode("vector").alias("term", "weight"))
-    asked = query_vectors.select("*", F.explode("asks").alias("term", "wanted"))
-
-    least = F.zeroifnull("floor") * F.col("wanted")
-    step = F.explode(F.sequence(_step(least), F.lit(_WEIGHT_STEPS))).alias("step")
-    floored = asked.join(_floors(postings, asked, count), "query", "left")
-    probes = broadcast_if_small(floored.select("query", "asks", "term", least.alias("least"), step))
-    candidates = postings.withColumn("step", _step(F.col("weight"))).join(probes, ["term", "step"])
-    score = F.aggregate(
-        F.map_entries("asks"),
-        F.lit(0.0),
-        lambda total, ask: total + ask["value"] * F.zeroifnull(F.col("vector")[ask["key"]]),
-    )
-    scored = candidates.where("weight >= least").select("query", "id", score.alias("score"))
+    vectors = _unit_vectors(texts, "id", idfs), _unit_vectors(queries, "query", idfs)
     best_first = Window.partitionBy("query").orderBy(F.round("score", TIE_DECIMALS).desc(), "id")
-    ranked = scored.distinct().withColumn("place", F.row_number().over(best_first))
+    scored = _contenders(*vectors, count).distinct()
+    ranked = scored.withColumn("place", F.row_number().over(best_first))
     return ranked.where(F.col("place") <= count)
