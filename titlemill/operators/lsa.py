@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.literals import array_literal
-from titlemill.functions.matrices import slabs, to_matrix
+from titlemill.functions.matrices import slabs, to_matrix, to_vectors
 from titlemill.operators.points import sum_over_batches
 from titlemill.runtime import for_summaries, materialize
 
@@ -43,15 +43,30 @@ def leading_directions(gram: np.ndarray, count: int = COMPONENTS) -> tuple[np.nd
     return values, directions
 
 
+def _decomposed_in_a_task(cells: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def decompose(upper: pa.Table) -> pa.Table:
+        row, column, value = (part.to_numpy() for part in upper.columns)
+        gram = np.zeros((width, width))
+        gram[row, column] = gram[column, row] = value
+        values, directions = leading_directions(gram)
+        return pa.table({"value": values, "direction": to_vectors(directions)})
+
+    schema = "value double, direction array<double>"
+    found = cells.groupBy().applyInArrow(decompose, schema).toArrow()
+    if not found.num_rows:
+        return np.zeros(COMPONENTS), np.zeros((COMPONENTS, width))
+    return found["value"].to_numpy(), to_matrix(found["direction"])
+
+
 def leading_directions_of_cells(
     cells: DataFrame, width: int, max_local_width: int = MAX_LOCAL_WIDTH
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``leading_directions`` for a Gram matrix held as ``row <= column`` and ``value``."""
+    """``leading_directions`` for a Gram matrix held as ``row <= column`` and ``value``.
+
+    The cells grow with the square of the width, so they stay on the cluster at any width.
+    """
     if width <= max_local_width:
-        row, column, value = (part.to_numpy() for part in cells.toArrow().columns)
-        gram = np.zeros((width, width))
-        gram[row, column] = gram[column, row] = value
-        return leading_directions(gram)
+        return _decomposed_in_a_task(cells, width)
     mirrored = cells.where(F.col("row") < F.col("column")).select("column", "row", "value")
     matrix = CoordinateMatrix(materialize(cells.union(mirrored)).rdd.map(tuple), width, width)
     found = matrix.toRowMatrix().computeSVD(COMPONENTS)
