@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from titlemill.operators import lsa
+from tests.geometry import vector_frame
+from titlemill.operators import lsa, topic_model
 from titlemill.operators.topic_terms import TopicTerms
 
 
@@ -37,3 +38,12 @@ def test_a_matrix_without_cells_has_zero_directions(spark, width):
     cells = spark.createDataFrame([], "row bigint, column bigint, value double")
     found = lsa.leading_directions_of_cells(cells, width)
     np.testing.assert_equal(found, (np.zeros(2), np.zeros((2, width))))
+
+
+def test_densities_arrive_as_one_total_from_many_tasks(spark, monkeypatch, fetched_bytes):
+    centres = np.eye(100)
+    monkeypatch.setattr(topic_model, "cover_dense_regions", lambda *_: centres)
+    points = vector_frame(spark, np.repeat(centres, [9, 10] * 50, axis=0)).repartition(20)
+    peaks = topic_model._find_peaks(points, topic_model.TopicSettings())
+    assert list(peaks.topics) == [*[-1] * 50, *range(1, 100, 2)]
+    assert sum(fetched_bytes) < 2 * 8 * len(centres)
