@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.geometry import vector_frame
+from tests.helpers import land, physical_plan
 from titlemill.operators import lsa, topic_model
 from titlemill.operators.topic_terms import TopicTerms
+from titlemill.plans.topic_report import learned_topic_report
 
 
 @pytest.fixture
@@ -47,3 +49,15 @@ def test_densities_arrive_as_one_total_from_many_tasks(spark, monkeypatch, fetch
     peaks = topic_model._find_peaks(points, topic_model.TopicSettings())
     assert list(peaks.topics) == [*[-1] * 50, *range(1, 100, 2)]
     assert sum(fetched_bytes) < 2 * 8 * len(centres)
+
+
+def test_a_report_does_not_broadcast_the_names_that_it_never_shows(spark, tmp_path):
+    titles = ["star"] * 12 + ["cell"] * 10
+    land(tmp_path, "raw_metadata", ({"record_id": n, "title": t} for n, t in enumerate(titles)))
+    axes = zip(["star", "cell"], np.eye(32).tolist())
+    land(tmp_path, "token_vectors", ({"token": token, "weights": axis} for token, axis in axes))
+    report = learned_topic_report(spark, land(tmp_path, "word_lists", []))
+    found = sorted(report.select("record_id", "topic", "terms").collect())
+    assert found == [(n, int(title == "cell"), [title]) for n, title in enumerate(titles)]
+    # One broadcast brings the shares per year, and one the descriptions.
+    assert physical_plan(report).count("BroadcastExchange") == 2

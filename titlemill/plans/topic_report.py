@@ -66,7 +66,7 @@ def learned_topic_report(
         run.params(input=stage.cleaned.source(chosen))
         if model_dir is None:
             found = stage.discover(run, with_content(table), [key])
-            rows, topic_terms = found.rows.select(*wanted), found.terms
+            rows, topic_terms = found.labelled.select(*wanted), found.terms
         else:
             model = TopicModel.load(spark, model_dir)
             rows = model.apply(with_content(table), [key], stage.encoder)
